@@ -91,18 +91,20 @@ class _Page:
         self.tags = list(map(describe, pieces[1::2]))
         self.ends = ends = list(range(len(self.tags) + 1))
         self.found = found = defaultdict(list)
-        open_names, open_elements = [], []
+        open_elements, open_counts = [], defaultdict(int)
         for index, (name, depth_change, satisfied, _) in enumerate(self.tags):
             if depth_change > 0:
-                open_names.append(name)
-                open_elements.append(index)
-            elif depth_change and name in open_names:
-                ends[open_elements.pop()] = index
-                while open_names.pop() != name:
-                    ends[open_elements.pop()] = index
+                open_elements.append((index, name))
+                open_counts[name] += 1
+            elif depth_change and open_counts[name]:
+                closed = None
+                while closed != name:
+                    element, closed = open_elements.pop()
+                    open_counts[closed] -= 1
+                    ends[element] = index
             for tag in satisfied:
                 found[tag].append(index)
-        for element in open_elements:
+        for element, _ in open_elements:
             ends[element] = len(self.tags)
 
     def descendants(self, element: int, tag: Tag) -> list[int]:

@@ -5,18 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from venuemill.schemas import TEXT
-from venuemill.sources.formats import column_name
 
 
 class UnknownColumnsError(ValueError):
     """A batch has columns for which the layout has no place."""
 
 
-def with_column_names(rows: DataFrame) -> DataFrame:
-    """Turn display names such as ``Restaurant Name`` into column names."""
-    return rows.toDF(*map(column_name, rows.columns))
-
-
 def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     """Put columns in the layout's order, adding absent texts as ``''``. Unknown columns are refused, not dropped."""
     present = set(rows.columns)

@@ -80,5 +80,6 @@ def in_sequence(
             values = [F.col(name).alias(f"{prefix}_{name}") for name in names]
             hot = lookup(hot, numbered.select((F.col("_line") - step).alias("_line"), *keys, *values), ["_line", *keys])
     groups = numbered.groupBy(*keys).agg(F.min("_line").alias("_first_line"), F.count("*").alias("group_size"))
-    hot = lookup(hot, groups, keys).withColumn("position", F.col("_line") - F.col("_first_line") + 1)
+    hot = lookup(hot, groups, keys, salt_by="_line", sample_from=numbered)
+    hot = hot.withColumn("position", F.col("_line") - F.col("_first_line") + 1)
     return rows.where(~is_hot).withColumns(added).unionByName(hot.drop("_line", "_first_line"))

@@ -27,13 +27,14 @@ def block_pairs(members: DataFrame, keys: Sequence[str], condition: Column | boo
     tiles = F.ceil(F.col("block_size") / TILE_ROWS)
     tile = F.pmod(F.xxhash64("id"), tiles)
     member = F.struct(*[name for name in members.columns if name not in (*keys, "block_size")])
-    meeting = [*keys, "_tile_a", "_tile_b"]
+    block = F.struct(*keys).alias("block")
+    meeting = ["block", "tile_a", "tile_b"]
 
     def side(own: str, other: str) -> DataFrame:
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-        placed = members.select(*keys, member.alias(own), tile.alias(f"_tile_{own}"), every_tile.alias(f"_tile_{other}"))
+        placed = members.select(block, member.alias(own), tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"))
         # A fixed number of partitions, because the input's size says little about the work.
         return placed.repartition(shuffle_partitions(members.sparkSession), *meeting)
 
     pairs = side("a", "b").join(side("b", "a").hint("merge"), meeting)
-    return pairs.where((F.col("a.id") < F.col("b.id")) & condition).drop("_tile_a", "_tile_b")
+    return pairs.where((F.col("a.id") < F.col("b.id")) & condition).select("block.*", "a", "b")

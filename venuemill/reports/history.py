@@ -25,14 +25,14 @@ def rating_history(log: DataFrame) -> DataFrame:
     observed = observed.select(*RESTAURANT_KEY, "enhanced_at", "log_id", F.struct(*TRACKED_COLUMNS).alias("tracked"))
     ordered = in_sequence(observed, RESTAURANT_KEY, ["enhanced_at", "log_id"], previous=["tracked"])
     starts = ordered.where("NOT tracked <=> previous_tracked").drop("previous_tracked", "log_id")
-    starts = materialize(starts.withColumnRenamed("position", "start"))
+    starts = materialize(starts.withColumnsRenamed({"position": "start", "group_size": "last"}))
     return in_sequence(starts, RESTAURANT_KEY, ["start"], following=["start", "enhanced_at"]).selectExpr(
         *RESTAURANT_KEY,
         "int(position) AS version_no",
         "tracked.*",
         "enhanced_at AS valid_from",
         "following_enhanced_at AS valid_to",
-        "nvl(following_start, group_size + 1) - start AS observations",
+        "nvl(following_start, last + 1) - start AS observations",
     )
 
 
