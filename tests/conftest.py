@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.tables import CLUSTER_LIKE, Tables, settings, write_tables
+from venuemill.cli import QUERIES
 from venuemill.schemas import TABLES
 from venuemill.session import build_session
 
@@ -18,8 +19,8 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "table_set" in metafunc.fixturenames:
-        metafunc.parametrize("table_set", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
+    if "tables" in metafunc.fixturenames:
+        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -44,24 +45,21 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def sample_tables(data_root) -> Tables:
-    """Tables large enough for models to learn from."""
-    return Tables("sf0.01", data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def table_set(request, tmp_path_factory) -> Tables:
-    built = {"awkward": awkward_tables, "empty": lambda: dict.fromkeys(TABLES, [])}
-    if request.param in built:
-        return Tables(request.param, write_tables(tmp_path_factory.mktemp(request.param), **built[request.param]()))
-    return Tables(request.param, request.getfixturevalue("data_root") / request.param)
-
-
-@pytest.fixture
-def tables(spark, table_set):
+def tables(request, spark, tmp_path_factory) -> Tables:
     """A set of tables. The awkward one is processed as large, skewed tables would be."""
-    with settings(spark, CLUSTER_LIKE if table_set.name == "awkward" else {}):
-        yield table_set
+    name, session = request.param, spark.newSession()
+    if name == "awkward":
+        folder = write_tables(tmp_path_factory.mktemp(name), **awkward_tables())
+        for key, value in CLUSTER_LIKE.items():
+            session.conf.set(key, value)
+    elif name == "empty":
+        folder = write_tables(tmp_path_factory.mktemp(name), **dict.fromkeys(TABLES, []))
+    else:
+        folder = request.getfixturevalue("data_root") / name
+    table_set = Tables(session, folder)
+    if sum("tables" in test.fixturenames for test in request.session.items) > len(QUERIES) / 2:
+        table_set.run_together(QUERIES.values())
+    return table_set
 
 
 @pytest.fixture(params=["small", "cluster-like"])

@@ -33,9 +33,25 @@ ADDRESSES = [
 ]
 ARTICLES = [f"https://guide.example/troy/maps/{number}" for number in range(14)]
 MAP_LINKS = [f"https://maps.example/place/{number}" for number in range(12)]
-URLS = [None, "", "#map", "mailto:a@b.example", "//cdn.example/x", "HTTP://WWW.Menu.example:80/a", "http://menu.example"]
+URLS = [
+    None,
+    "",
+    "#map",
+    "mailto:a@b.example",
+    "//cdn.example/x",
+    "HTTP://WWW.Menu.example:80/a",
+    "http://menu.example",
+]
 OPTIONS = [*UNKNOWN, "patio", "patio, bar", " patio ,  Patio, , patio, Not available", "beer,cider, mead", "bar, wifi"]
-POINTS = [(42.7, -73.69), (42.7, -73.69), (42.71, -73.69), (0.0, 179.9995), (0.0, -180.0), (89.9995, 10.0), (10.0, 10.0)]
+POINTS = [
+    (42.7, -73.69),
+    (42.7, -73.69),
+    (42.71, -73.69),
+    (0.0, 179.9995),
+    (0.0, -180.0),
+    (89.9995, 10.0),
+    (10.0, 10.0),
+]
 
 
 class _Maker:
@@ -53,7 +69,9 @@ class _Maker:
 
     def link(self) -> dict | None:
         article = self.any(*ARTICLES)
-        url = self.any(self.any(*URLS), self.any(*URLS), article + "#top", article.removeprefix("https://guide.example"))
+        url = self.any(
+            self.any(*URLS), self.any(*URLS), article + "#top", article.removeprefix("https://guide.example")
+        )
         return self.any(None, *[{"text": self.any(None, "menu", "it's \"new\"\n\\"), "url": url}] * 6)
 
     def listing(self) -> dict:
@@ -70,10 +88,14 @@ class _Maker:
 
     def cleaned(self) -> dict:
         return self.listing() | {
-            "cleaned_address": self.any(*["1 Elm St"] * 9, "1  ELM St", "2 Oak St", "3 Oak St", "🍽 St", "Ａ St", *UNKNOWN),
+            "cleaned_address": self.any(
+                *["1 Elm St"] * 9, "1  ELM St", "2 Oak St", "3 Oak St", "🍽 St", "Ａ St", *UNKNOWN
+            ),
             "city": self.any(*["Troy"] * 5, "TROY", "Suite 2", "NY", None, None, "", "", "", " "),
             "state": self.any("NY", "NY", "NY", "MA", "ZZ", "ny", None, ""),
-            "zip": self.any(*["12180"] * 5, "12180-0001", "02139", "2139", "2139.0", " 12180\n", "0", "12345-12", None, ""),
+            "zip": self.any(
+                *["12180"] * 5, "12180-0001", "02139", "2139", "2139.0", " 12180\n", "0", "12345-12", None, ""
+            ),
         }
 
     def enhanced(self) -> dict:
@@ -97,12 +119,18 @@ class _Maker:
             markup.contact("#icon-world", "<a href>Site</a>"),
             markup.contact("#icon-clock", "Open late"),
         ]
-        broken = ['<div class="info"><svg></svg></div>', markup.contact("#icon-phone", "<a>1</a>"), markup.contact("#icon-world", "<a>")]
+        broken = [
+            '<div class="info"><svg></svg></div>',
+            markup.contact("#icon-phone", "<a>1</a>"),
+            markup.contact("#icon-world", "<a>"),
+        ]
         return markup.card(
             self.any(*NAMES, *[f"Card {self.random.randrange(12)}"] * 8, "", None, "Name Not Found"),
             self.any(*ADDRESSES, *ADDRESSES[:3] * 3, "", None),
             link=self.any(*[f'href="{link}"' for link in MAP_LINKS], 'href=""', "name=x"),
-            prose=self.any(None, "", "<P> One <a href='/a'> x </a><p>two &amp; <a>three</a>", "<p>a<!--<p>b--></p> <a>c</a>"),
+            prose=self.any(
+                None, "", "<P> One <a href='/a'> x </a><p>two &amp; <a>three</a>", "<p>a<!--<p>b--></p> <a>c</a>"
+            ),
             contacts="".join(self.some(lambda: self.any(*sound * 8, *broken), 3)),
             venue_id=self.any(None, "", "17"),
         )
@@ -117,7 +145,9 @@ class _Maker:
         return self.any(*[odd + markup.archive(self.any(*ARTICLES[:9]), *hrefs)] * 9, odd, None)
 
     def option(self) -> str:
-        label = self.any("Has bar", " Serves  beer,\xa0cider", "No wifi", " No dogs", "Doesn't Has x", "NOT Available now", "")
+        label = self.any(
+            "Has bar", " Serves  beer,\xa0cider", "No wifi", " No dogs", "Doesn't Has x", "NOT Available now", ""
+        )
         classes = self.any("iNvpkb", "iNvpkb", "Rz1y8b", "Rz1y8b", "iNvpkb XJynsc", "Rz1y8b xwmQCjex")
         labelled = markup.option(label, classes, self.any("", "", "", "<span></span>", '<span class="OazX1c"></span>'))
         return self.any(*[labelled] * 6, '<div class="iNvpkb"><span>More</span></div>')
@@ -137,14 +167,20 @@ class _Maker:
         return self.any(page, page, page, page.replace("region", "main"), None)
 
     def csv_text(self) -> str | None:
-        names = self.any(*[LISTING_COLUMNS] * 5, ("address", "restaurant_name"), ("address",), (*LISTING_COLUMNS, "stars"))
+        names = self.any(
+            *[LISTING_COLUMNS] * 5, ("address", "restaurant_name"), ("address",), (*LISTING_COLUMNS, "stars")
+        )
         header = [display_name(name) for name in names]
         text = io.StringIO()
-        writer = csv.writer(text, lineterminator=self.any("\n", "\r\n"), quoting=self.any(csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
+        writer = csv.writer(
+            text, lineterminator=self.any("\n", "\r\n"), quoting=self.any(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
+        )
         writer.writerow(header)
         for listing in self.some(self.listing, 12):
             links = repr([{"text": self.any("it's", "\"'\\\n\xa0\U000e0001\u2028🍽"), "url": ""}] * self.any(0, 1, 2))
-            fields = [(listing | {"embedded_links": self.any(links, links, links[:-1], "")}).get(name) for name in names]
+            fields = [
+                (listing | {"embedded_links": self.any(links, links, links[:-1], "")}).get(name) for name in names
+            ]
             writer.writerow(self.any(*[fields] * 9, fields[1:], [*fields, "x"], header, []))
         whole = text.getvalue()
         return self.any(*[whole] * 4, "\ufeff\n" + whole, whole + 'x,"torn\nhere', whole.rstrip(), "\r\n", None)
@@ -179,9 +215,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         for number in range(1, 151)
     ]
     log += [row | {"log_id": row["log_id"] + 200} for row in log[::6]]
-    keyed = {(row["restaurant_name"], row["cleaned_address"]): row for row in [*log[::4], *(make.enhanced() for _ in range(25))]}
+    loaded_earlier = log[::4] + [make.enhanced() for _ in range(25)]
+    keyed = {(row["restaurant_name"], row["cleaned_address"]): row for row in loaded_earlier}
     stored = [row for key, row in keyed.items() if None not in key]
-    stored += [make.enhanced() | {"restaurant_name": f"Stored {number}", "cleaned_address": "9 Pier"} for number in range(70)]
+    stored += [
+        make.enhanced() | {"restaurant_name": f"Stored {number}", "cleaned_address": "9 Pier"} for number in range(70)
+    ]
     files = [make.csv_text() for _ in range(24)]
 
     tables = {
@@ -208,7 +247,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "raw_listings": [
             make.listing()
-            | {"listing_id": 2 * number, "scraped_at": make.any(None, make.moment()), "source_url": make.any(None, *ARTICLES)}
+            | {
+                "listing_id": 2 * number,
+                "scraped_at": make.any(None, make.moment()),
+                "source_url": make.any(None, *ARTICLES),
+            }
             for number in range(1, 161)
         ],
         "cleaned_listings": cleaned,

@@ -76,7 +76,11 @@ def cleaned(rows: list[dict], *, require_zip: bool) -> list[dict]:
     if require_zip:
         rows = refilled([row for row in rows if row["zip"]], needs_state=False)
     alive = range(len(rows))
-    for column, preference in (("cleaned_address", ("city", "zip")), ("city", ("cleaned_address",)), ("zip", ("city",))):
+    for column, preference in (
+        ("cleaned_address", ("city", "zip")),
+        ("city", ("cleaned_address",)),
+        ("zip", ("city",)),
+    ):
         groups = grouped(alive, lambda index: (rows[index]["restaurant_name"], rows[index][column]))
         alive = [min(group, key=lambda index: [rows[index][name] for name in preference]) for group in groups.values()]
     return [rows[index] for index in sorted(alive)]
@@ -105,7 +109,9 @@ def loaded(stored: list[dict], log: list[dict]) -> list[dict]:
     for row in log:
         unknown = [name for name in TEXT_COLUMNS if not (row[name] or "").strip() or row[name] == "Not available"]
         if "restaurant_name" not in unknown and "cleaned_address" not in unknown:
-            latest[row["restaurant_name"], row["cleaned_address"]] = pick(row, *BUSINESS_COLUMNS) | dict.fromkeys(unknown)
+            latest[
+                row["restaurant_name"], row["cleaned_address"]
+            ] = pick(row, *BUSINESS_COLUMNS) | dict.fromkeys(unknown)
     by_key = grouped(stored, lambda row: (row["restaurant_name"], row["cleaned_address"]))
     new = {"id": None, "created_at": AS_OF, "updated_at": AS_OF, "action": "inserted"}
     return [

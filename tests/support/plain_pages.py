@@ -151,7 +151,9 @@ def place_basics(capture: dict) -> dict:
 
 def place_options(capture: dict) -> list[dict]:
     rows = []
-    for section_pos, section in enumerate(_sections_block(parse(capture["html"])).find_all("div", "iP2t7d", "LBgpqf"), 1):
+    for section_pos, section in enumerate(
+        _sections_block(parse(capture["html"])).find_all("div", "iP2t7d", "LBgpqf"), 1
+    ):
         title = section.find("h2", "iL3Qke")
         for option_pos, option in enumerate(section.find_all("div", "iNvpkb", "Rz1y8b"), 1):
             label = option.find("span", where=lambda span: "aria-label" in span.attributes).get("aria-label")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -59,10 +60,19 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 class Tables:
-    """A folder of tables, as rows (``tables["raw_listings"]``) and through DuckDB."""
+    """A folder of tables: as rows (``tables["raw_listings"]``), through DuckDB, and through the library's queries."""
 
-    def __init__(self, name: str, folder: Path | str):
-        self.name, self.folder = name, str(folder)
+    def __init__(self, spark, folder: Path | str):
+        self.spark, self.folder, self._finished = spark, str(folder), {}
+
+    def run_together(self, queries) -> None:
+        """Run queries side by side ahead of their tests. One at a time they would leave most cores idle."""
+        with ThreadPoolExecutor(6) as pool:
+            running = {query: pool.submit(self.result, query) for query in queries}
+        self._finished = running
+
+    def result(self, query) -> list[dict]:
+        return self._finished[query].result() if query in self._finished else rows_of(query(self.spark, self.folder))
 
     def __getitem__(self, table: str) -> list[dict]:
         return pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()

@@ -17,41 +17,43 @@ def all_cards(tables) -> list[dict]:
     return [card for capture in distinct(tables["article_pages"]) for card in cards(capture)]
 
 
-def test_entry_links(spark, tables):
+def test_entry_links(tables):
     expected = [
         pick(capture, "capture_id", "crawl_id") | {"entry_pos": position, "article_url": url}
         for capture in filter(plain_pages.is_loaded, distinct(tables["archive_pages"]))
         for position, url in enumerate(plain_pages.entry_urls(capture["html"]), 1)
         if url is not None
     ]
-    assert_same_rows(crawl.archive_entry_links(spark, tables.folder), expected)
+    assert_same_rows(tables.result(crawl.archive_entry_links), expected)
 
 
-def test_crawl_links(spark, tables):
-    assert_same_rows(crawl.archive_crawl_links(spark, tables.folder), plain_pages.crawl_links(tables))
+def test_crawl_links(tables):
+    assert_same_rows(tables.result(crawl.archive_crawl_links), plain_pages.crawl_links(tables))
 
 
-def test_stop_report(spark, tables):
+def test_stop_report(tables):
     expected, captures = [], tables["archive_pages"]
     for run in tables["crawl_runs"]:
         links, end = plain_pages.walk(run, captures)
         counts = {"link_count": len(links), "article_count": len({link["article_url"] for link in links})}
         expected.append(pick(run, "crawl_id") | end | counts)
-    assert_same_rows(crawl.crawl_stop_report(spark, tables.folder), expected)
+    assert_same_rows(tables.result(crawl.crawl_stop_report), expected)
 
 
-def test_sound_cards(spark, tables):
-    expected = [pick(card, "capture_id", "card_pos", *LISTING_COLUMNS) for card in all_cards(tables) if not card["reason"]]
-    assert_same_rows(crawl.article_cards(spark, tables.folder), expected)
+def test_sound_cards(tables):
+    expected = [
+        pick(card, "capture_id", "card_pos", *LISTING_COLUMNS) for card in all_cards(tables) if not card["reason"]
+    ]
+    assert_same_rows(tables.result(crawl.article_cards), expected)
 
 
-def test_broken_cards(spark, tables):
+def test_broken_cards(tables):
     columns = ("capture_id", "url", "card_pos", "reason", "cards_after")
     expected = [pick(card, *columns) for card in all_cards(tables) if card["reason"]]
-    assert_same_rows(crawl.article_card_failures(spark, tables.folder), expected)
+    assert_same_rows(tables.result(crawl.article_card_failures), expected)
 
 
-def test_refetch_queue(spark, tables):
+def test_refetch_queue(tables):
     expected, captures = [], plain_pages.best_captures(tables["article_pages"], "url")
     for url, times in Counter(link["article_url"] for link in plain_pages.crawl_links(tables)).items():
         row = {"article_url": url, "times_linked": times, "capture_id": None}
@@ -60,21 +62,25 @@ def test_refetch_queue(spark, tables):
         elif captures[url]["html"] is None:
             expected.append(row | {"reason": "load_failed"})
         elif not (found := cards(captures[url])) or any(card["reason"] for card in found):
-            expected.append(row | pick(captures[url], "capture_id") | {"reason": "broken_card" if found else "no_cards"})
-    assert_same_rows(crawl.article_refetch_queue(spark, tables.folder), expected)
+            expected.append(
+                row | pick(captures[url], "capture_id") | {"reason": "broken_card" if found else "no_cards"}
+            )
+    assert_same_rows(tables.result(crawl.article_refetch_queue), expected)
 
 
-def test_crawl_to_raw_listings(spark, tables):
-    assert_same_rows(crawl.crawl_to_raw_listings(spark, tables.folder), plain_pages.collected(tables))
+def test_crawl_to_raw_listings(tables):
+    assert_same_rows(tables.result(crawl.crawl_to_raw_listings), plain_pages.collected(tables))
 
 
-def test_crawl_to_cleaned_listings(spark, tables):
+def test_crawl_to_cleaned_listings(tables):
     new = [row | {"row_id": None} for row in plain_listings.standardized(plain_pages.collected(tables)) if row["zip"]]
-    expected = [pick(row, "row_id", *CLEANED_COLUMNS) for row in plain_listings.refilled(tables["cleaned_listings"] + new)]
-    assert_same_rows(crawl.crawl_to_cleaned_listings(spark, tables.folder), expected)
+    expected = [
+        pick(row, "row_id", *CLEANED_COLUMNS) for row in plain_listings.refilled(tables["cleaned_listings"] + new)
+    ]
+    assert_same_rows(tables.result(crawl.crawl_to_cleaned_listings), expected)
 
 
-def test_backfill(spark, tables):
+def test_backfill(tables):
     expected, known = [], set(map(sighting, tables["raw_listings"]))
     for key, group in grouped(filter(is_listing, all_cards(tables)), sighting).items():
         if key not in known:
@@ -82,20 +88,20 @@ def test_backfill(spark, tables):
             times = [card["fetched_at"] for card in group]
             seen = {"capture_count": len(distinct(group)), "first_seen": min(times), "last_seen": max(times)}
             expected.append(pick(freshest, *LISTING_COLUMNS, "capture_id") | seen)
-    assert_same_rows(crawl.article_backfill(spark, tables.folder), expected)
+    assert_same_rows(tables.result(crawl.article_backfill), expected)
 
 
-def test_streamed_articles(spark, tables):
+def test_streamed_articles(tables):
     seen = set(map(sighting, tables["raw_listings"]))
     expected = [
         pick(card, "capture_id", "card_pos", *LISTING_COLUMNS)
         for capture in distinct(tables["article_pages"])
         for card in plain_pages.new_cards(capture, seen)
     ]
-    assert_same_rows(streams.stream_article_ingest(spark, tables.folder), expected)
+    assert_same_rows(tables.result(streams.stream_article_ingest), expected)
 
 
-def test_revision_diff(spark, tables):
+def test_revision_diff(tables):
     expected = []
     for url, listings in grouped(filter(is_listing, all_cards(tables)), lambda card: card["url"]).items():
         versions = grouped(listings, lambda card: (card["fetched_at"], card["capture_id"]))
@@ -103,13 +109,17 @@ def test_revision_diff(spark, tables):
             before, after = set(map(sighting, versions[earlier])), set(map(sighting, versions[later]))
             expected += [
                 {"url": url, "capture_id": later[1], "previous_capture_id": earlier[1]}
-                | {"restaurant_name": name, "address": address, "change": "added" if (name, address) in after else "dropped"}
+                | {
+                    "restaurant_name": name,
+                    "address": address,
+                    "change": "added" if (name, address) in after else "dropped",
+                }
                 for name, address in before ^ after
             ]
-    assert_same_rows(crawl.article_revision_diff(spark, tables.folder), expected)
+    assert_same_rows(tables.result(crawl.article_revision_diff), expected)
 
 
-def test_coverage_by_day(spark, tables):
+def test_coverage_by_day(tables):
     fields = {
         "with_name": ("restaurant_name", "Name"),
         "with_address": ("address", "Address"),
@@ -126,12 +136,13 @@ def test_coverage_by_day(spark, tables):
             {"fetch_date": day, "captures": len(captures), "failed_captures": len(captures) - len(pages)}
             | {"cardless_captures": pages.count([]), "broken_cards": sum(map(len, pages)) - len(sound)}
             | {"sound_cards": len(sound)}
-            | {count: sum(card[name] != f"{word} Not Found" for card in sound) for count, (name, word) in fields.items()}
         )
-    assert_same_rows(crawl.extraction_coverage_by_day(spark, tables.folder), expected)
+        for count, (name, word) in fields.items():
+            expected[-1][count] = sum(card[name] != f"{word} Not Found" for card in sound)
+    assert_same_rows(tables.result(crawl.extraction_coverage_by_day), expected)
 
 
-def test_link_reach(spark, tables):
+def test_link_reach(tables):
     raw, edges = tables["raw_listings"], set()
     for listing in raw:
         for link in filter(None, listing["embedded_links"] or []):
@@ -144,10 +155,10 @@ def test_link_reach(spark, tables):
         hops |= dict.fromkeys(found, max(hops.values()) + 1)
     scraped = {listing["source_url"] for listing in raw}
     expected = [{"article_url": url, "hops": count, "scraped": url in scraped} for url, count in hops.items()]
-    assert_same_rows(crawl.article_link_reach(spark, tables.folder), expected)
+    assert_same_rows(tables.result(crawl.article_link_reach), expected)
 
 
-def test_page_links(spark, tables):
+def test_page_links(tables):
     expected = []
     for page in tables["pages"]:
         root = re.match(r"(?i)https?://[^/?#]+", page["url"] or "")
@@ -158,4 +169,4 @@ def test_page_links(spark, tables):
                 {"page_id": page["page_id"], "link_pos": position, "link_text": link.text.strip()}
                 | {"href": href, "link_url": url}
             )
-    assert_same_rows(crawl.page_links(spark, tables.folder), expected)
+    assert_same_rows(tables.result(crawl.page_links), expected)

@@ -9,30 +9,35 @@ from venuemill.queries import analytics, analytics_sql
 from venuemill.reports import estimates
 
 
-def test_distinct_counts_are_within_five_percent(spark, tables):
+def test_distinct_counts_are_within_five_percent(tables):
     raw = tables["raw_listings"]
     periods = grouped(raw, lambda row: str(row["scraped_at"].date()) if row["scraped_at"] else "unknown") | {"all": raw}
-    result = rows_of(analytics.approx_distinct_listings(spark, tables.folder))
+    result = tables.result(analytics.approx_distinct_listings)
     assert sorted(row["period"] for row in result) == sorted(periods)
     for row in result:
         listings = set(map(sighting, periods[row["period"]]))
         assert row["row_count"] == len(periods[row["period"]])
-        for column, truth in (("approx_listings", len(listings)), ("approx_names", len({name for name, _ in listings}))):
+        for column, truth in (
+            ("approx_listings", len(listings)),
+            ("approx_names", len({name for name, _ in listings})),
+        ):
             assert abs(row[column] - truth) <= max(0.05 * truth, 3)
 
 
 def assert_frequent_names(result: list[dict], counts: Counter) -> None:
     total = counts.total()
-    assert {name for name, count in counts.items() if count >= 0.005 * total} <= {row["restaurant_name"] for row in result}
+    assert {
+        name for name, count in counts.items() if count >= 0.005 * total
+    } <= {row["restaurant_name"] for row in result}
     for row in result:
         assert row["total_rows"] == total
         assert counts[row["restaurant_name"]] >= 0.0025 * total
         assert abs(row["approx_count"] - counts[row["restaurant_name"]]) <= math.ceil(0.001 * total)
 
 
-def test_frequent_names(spark, tables):
+def test_frequent_names(tables):
     counts = Counter(row["restaurant_name"] for row in tables["raw_listings"] if row["restaurant_name"] is not None)
-    assert_frequent_names(rows_of(analytics.approx_frequent_names(spark, tables.folder)), counts)
+    assert_frequent_names(tables.result(analytics.approx_frequent_names), counts)
 
 
 def test_frequent_names_among_more_names_than_the_sketch_holds(spark):
@@ -44,10 +49,10 @@ def test_frequent_names_among_more_names_than_the_sketch_holds(spark):
     assert_frequent_names(result, counts)
 
 
-def test_review_quantiles_are_within_half_a_percent_of_rank(spark, tables):
+def test_review_quantiles_are_within_half_a_percent_of_rank(tables):
     reviewed = [row for row in tables.sql(analytics_sql.RESTAURANTS_TYPED) if row["review_count"] is not None]
     categories = grouped(reviewed, lambda row: row["restaurant_category"] or "")
-    result = rows_of(analytics.approx_review_quantiles(spark, tables.folder))
+    result = tables.result(analytics.approx_review_quantiles)
     assert sorted(row["category"] for row in result) == sorted(categories)
     for row in result:
         values = sorted(member["review_count"] for member in categories[row["category"]])

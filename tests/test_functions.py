@@ -82,8 +82,10 @@ def test_addresses_with_states_at_the_end_only(spark):
 @in_batches
 @given(
     texts_of(
-        *(",", ",", " ", " ", " ", "\xa0", "\n", "12345", "12345", "-6789", "٣٣٣٣٣", "7", "&", "#", "b", "ñ", "\u0303", "_"),
-        *("NY", "D.C.", "A", "É", "west ", "Virginia", "ar", "KANSAS", "Kan\u017fas", "OH\u0130O", "Florida", "Suite", "fl"),
+        *(",", ",", " ", " ", " ", "\xa0", "\n", "12345", "12345", "-6789", "٣٣٣٣٣", "7"),
+        *("&", "#", "b", "ñ", "\u0303", "_"),
+        *("NY", "D.C.", "A", "É", "west ", "Virginia", "ar", "KANSAS", "Kan\u017fas", "OH\u0130O"),
+        *("Florida", "Suite", "fl"),
     )
 )
 def test_addresses_split_like_the_plain_rules(spark, addresses):
@@ -140,10 +142,10 @@ def test_anything_but_a_whole_link_list_is_refused(spark):
 @in_batches
 @given(
     texts_of(
-        *("<div class='a b'>", "<DIV CLASS=b>", "<div class=ab>", "</div>", "</DIV >", "<div class='b'/>", "<p>", "</p>"),
+        *("<div class='a b'>", "<DIV CLASS=b>", "<div class=ab>", "</div>", "</DIV >", "<div class='b'/>"),
         *("<a href='/x?a=1&amp;b=>'>", "<a href=/y/>", "<a href>", '<a\nid="<i>">', "</a>", "<br>", "<img src=x />"),
         *("<!-- <a href=no> -->", "<script>'<a></div>'</script>", "<STYLE>a>p{}</style>", "<!DOCTYPE html>"),
-        *("text ", "&lt;b&gt;", "&#x27;&nbsp;", "1 < 2 & 3 ", "</b>"),
+        *("text ", "&lt;b&gt;", "&#x27;&nbsp;", "1 < 2 & 3 ", "</b>", "<p>", "</p>"),
         longest=25,
     )
 )

@@ -35,16 +35,16 @@ def clusters(raw: list[dict]) -> dict[int, list[dict]]:
     return found
 
 
-def test_venue_clusters(spark, tables):
+def test_venue_clusters(tables):
     expected = [
         {"listing_id": row["listing_id"], "cluster_id": cluster_id, "cluster_size": len(rows)}
         for cluster_id, rows in clusters(tables["raw_listings"]).items()
         for row in rows
     ]
-    assert_same_rows(learning.venue_identity_clusters(spark, tables.folder), expected)
+    assert_same_rows(tables.result(learning.venue_identity_clusters), expected)
 
 
-def test_golden_records(spark, tables):
+def test_golden_records(tables):
     expected = []
     for cluster_id, rows in clusters(tables["raw_listings"]).items():
         record = {"cluster_id": cluster_id, "cluster_size": len(rows)}
@@ -54,7 +54,7 @@ def test_golden_records(spark, tables):
             record[name] = max(votes, key=votes.get, default=None)
         last_seen = max((row["scraped_at"] for row in rows if row["scraped_at"]), default=None)
         expected.append(record | address_columns(record["address"]) | {"last_seen": last_seen})
-    assert_same_rows(learning.venue_golden_records(spark, tables.folder), expected)
+    assert_same_rows(tables.result(learning.venue_golden_records), expected)
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -76,9 +76,11 @@ def misspelled_pairs(restaurants: list[dict], zips: dict[int, str | None]) -> li
     ]
 
 
-def test_misspelled_names(spark, tables):
+def test_misspelled_names(tables):
     zips = {row["id"]: row["zip5"] for row in tables.sql(analytics_sql.ZIP_REPAIR)}
-    assert_same_rows(learning.misspelled_name_pairs(spark, tables.folder), misspelled_pairs(tables["restaurants"], zips))
+    assert_same_rows(
+        tables.result(learning.misspelled_name_pairs), misspelled_pairs(tables["restaurants"], zips)
+    )
 
 
 def test_indexing_a_crowded_address_misses_no_misspelling(spark, monkeypatch):
@@ -112,16 +114,16 @@ def similar_pairs(raw: list[dict]) -> dict[tuple[int, int], float]:
     return pairs
 
 
-def assert_exact_and_nearly_complete(result, raw: list[dict]) -> None:
-    rows, truth = rows_of(result), similar_pairs(raw)
+def assert_exact_and_nearly_complete(rows: list[dict], raw: list[dict]) -> None:
+    truth = similar_pairs(raw)
     found = {(row["left_id"], row["right_id"]): row["similarity"] for row in rows}
     assert len(found) == len(rows)
     assert found == pytest.approx({pair: truth.get(pair) for pair in found})
     assert len(found) >= math.floor(0.95 * len(truth))
 
 
-def test_similar_listings(spark, tables):
-    assert_exact_and_nearly_complete(learning.similar_listing_pairs(spark, tables.folder), tables["raw_listings"])
+def test_similar_listings(tables):
+    assert_exact_and_nearly_complete(tables.result(learning.similar_listing_pairs), tables["raw_listings"])
 
 
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, monkeypatch):
@@ -132,7 +134,7 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark, monkeypatch):
     raw = frame(spark, "raw_listings", chain)
     whole = rows_of(similar.similar_listings(raw))
     monkeypatch.setattr(similar, "MAX_BUCKET_TEXTS", 4)
-    split = similar.similar_listings(raw)
+    split = rows_of(similar.similar_listings(raw))
     assert len(whole) > 50
     assert_same_rows(split, whole)
     assert_exact_and_nearly_complete(split, chain)

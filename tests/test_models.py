@@ -33,8 +33,8 @@ def assert_labels(rows: list[dict], labels: dict) -> None:
     assert_same_rows([pick(row, "id", "label", "split") for row in rows], expected)
 
 
-def test_category_model_beats_the_commonest_category(spark, tables):
-    rows = rows_of(learning.category_model(spark, tables.folder))
+def test_category_model_beats_the_commonest_category(tables):
+    rows = tables.result(learning.category_model)
     stored = {row["id"]: row["restaurant_category"] for row in tables["restaurants"]}
     assert_labels(rows, {number: None if is_missing(label) else label for number, label in stored.items()})
     known, test = Counter(row["label"] for row in by_split(rows)["train"]), by_split(rows)["test"]
@@ -44,8 +44,8 @@ def test_category_model_beats_the_commonest_category(spark, tables):
         assert fmean(row["label"] == row["predicted_category"] for row in test) >= baseline + 0.1
 
 
-def test_price_model_beats_the_mean_level(spark, tables):
-    rows = rows_of(learning.price_level_model(spark, tables.folder))
+def test_price_model_beats_the_mean_level(tables):
+    rows = tables.result(learning.price_level_model)
     assert_labels(rows, {row["id"]: row["price_level"] for row in tables.sql(analytics_sql.RESTAURANTS_TYPED)})
     assert all(1 <= row["predicted_level"] <= 4 for row in rows)
     if len(test := by_split(rows)["test"]) >= 50:
@@ -61,10 +61,12 @@ def test_price_model_beats_the_mean_level(spark, tables):
         (price.predict_price_levels, "price_range", "$$$$", "predicted_level"),
     ],
 )
-def test_models_learn_from_train_labels_only(spark, sample_tables, predict, column, other_label, prediction):
-    restaurants = read_table(spark, sample_tables.folder, "restaurants")
+def test_models_learn_from_train_labels_only(spark, data_root, predict, column, other_label, prediction):
+    restaurants = read_table(spark, str(data_root / "sf0.01"), "restaurants")
     relabelled = restaurants.withColumn(column, F.when(F.col("id") % 5 == 0, other_label).otherwise(F.col(column)))
-    assert_same_rows(predict(relabelled).select("id", prediction), rows_of(predict(restaurants).select("id", prediction)))
+    assert_same_rows(
+        predict(relabelled).select("id", prediction), rows_of(predict(restaurants).select("id", prediction))
+    )
     untrained = rows_of(predict(restaurants.where("id % 5 = 0")))
     assert {row[prediction] for row in untrained} == {None}
 
@@ -74,11 +76,15 @@ def squared_distances(vectors: list[frozenset]) -> list[float]:
     return [sum(((option in vector) - share) ** 2 for option, share in mean.items()) for vector in vectors]
 
 
-def test_segments_are_tight_and_their_distances_exact(spark, tables):
-    offers = grouped((row for row in tables.sql(analytics_sql.RESTAURANT_OPTIONS) if row["offered"]), lambda row: row["id"])
+def test_segments_are_tight_and_their_distances_exact(tables):
+    offers = grouped(
+        (row for row in tables.sql(analytics_sql.RESTAURANT_OPTIONS) if row["offered"]), lambda row: row["id"]
+    )
     vectors = {key: frozenset((row["section"], row["option_text"]) for row in rows) for key, rows in offers.items()}
-    rows = rows_of(learning.restaurant_segments(spark, tables.folder))
-    assert sorted((row["id"], row["option_count"]) for row in rows) == sorted((key, len(v)) for key, v in vectors.items())
+    rows = tables.result(learning.restaurant_segments)
+    assert sorted(
+        (row["id"], row["option_count"]) for row in rows
+    ) == sorted((key, len(v)) for key, v in vectors.items())
     assert len({(vectors[row["id"]], row["segment"]) for row in rows}) == len(set(vectors.values()))
     for segment, members in grouped(rows, lambda row: row["segment"]).items():
         assert segment in range(8)
@@ -93,10 +99,13 @@ def test_reruns_agree(spark, data_root, query):
     assert_same_rows(query(spark, folder), rows_of(query(spark, folder)))
 
 
-def test_duplicate_model_beats_comparing_names(spark, tables):
+def test_duplicate_model_beats_comparing_names(tables):
     listings = {row["listing_id"]: row for row in standardized(tables.sql(cleaning_sql.LISTING_FIRST_ARRIVALS))}
     buildings = grouped(
-        sorted(listings), lambda key: (listings[key]["zip"][:5], re.match("[0-9]*", listings[key]["cleaned_address"])[0])
+        sorted(listings), lambda key: (
+            listings[key]["zip"][:5],
+            re.match("[0-9]*", listings[key]["cleaned_address"])[0],
+        )
     )
     expected = []
     for left, right in (pair for building, ids in buildings.items() if all(building) for pair in combinations(ids, 2)):
@@ -104,7 +113,7 @@ def test_duplicate_model_beats_comparing_names(spark, tables):
         label = None if any(map(is_missing, venues)) else venues[0] == venues[1]
         expected.append({"left_id": left, "right_id": right, "label": label, "split": split_of(label, left)})
 
-    rows = rows_of(learning.duplicate_match_model(spark, tables.folder))
+    rows = tables.result(learning.duplicate_match_model)
     assert_same_rows([pick(row, "left_id", "right_id", "label", "split") for row in rows], expected)
     assert all(0 <= row["match_score"] <= 1 and row["is_match"] == (row["match_score"] >= 0.5) for row in rows)
     if len(test := by_split(rows)["test"]) >= 200:
@@ -113,8 +122,8 @@ def test_duplicate_model_beats_comparing_names(spark, tables):
         assert sum(row["label"] == row["is_match"] for row in test) >= by_name
 
 
-def test_address_model_keeps_every_listing_and_every_character(spark, tables):
-    rows = rows_of(learning.address_component_model(spark, tables.folder))
+def test_address_model_keeps_every_listing_and_every_character(tables):
+    rows = tables.result(learning.address_component_model)
     assert sorted(row["listing_id"] for row in rows) == sorted(row["listing_id"] for row in tables["raw_listings"])
     for row in rows:
         assert 0 <= row["confidence"] <= 1
@@ -129,8 +138,9 @@ def made_up_addresses(draw: random.Random, count: int) -> list[dict]:
     cities = [draw.choice([word(), word(), f"Port {word()}", f"{word()} Falls", f"St. {word()}"]) for _ in range(40)]
     addresses = []
     for _ in range(count):
+        house = f"{draw.randrange(1, 20000)} {draw.choice(['', 'N '])}"
         parts = {
-            "street": f"{draw.randrange(1, 20000)} {draw.choice(['', 'N '])}{word()} {draw.choice(['St', 'Ave', 'Road'])}",
+            "street": f"{house}{word()} {draw.choice(['St', 'Ave', 'Road'])}",
             "unit": draw.choice(["", "", "", f"Suite {draw.randrange(300)}", f"#{draw.randrange(30)}"]),
             "city": draw.choice([*cities, *[""] * 4]),
             "state": draw.choice(["NY", "TX", "FL", "OR"]),
@@ -159,14 +169,15 @@ def test_address_model_splits_held_out_addresses_without_commas(spark):
     assert fmean(found == truth for found, truth in zip(split[len(held_out) :], plain)) >= 0.99
 
 
-def test_card_recovery_finds_the_cards_of_the_sample_redesign(spark, tables):
+def test_card_recovery_finds_the_cards_of_the_sample_redesign(tables):
     expected = [
         {"capture_id": capture["capture_id"], "card_pos": position, "restaurant_name": card.find("h2").text.strip()}
         | {"address": card.find("address").text.strip(), "restaurant_description": card.find("p").text.strip()}
         for capture in distinct(tables["article_pages"])
         for position, card in enumerate(parse(capture["html"]).find_all("article", "map-card"), 1)
     ]
-    assert_same_rows(learning.redesigned_card_recovery(spark, tables.folder).drop("url", "support", "is_new"), expected)
+    columns = ("capture_id", "card_pos", "restaurant_name", "address", "restaurant_description")
+    assert_same_rows([pick(row, *columns) for row in tables.result(learning.redesigned_card_recovery)], expected)
 
 
 def test_card_recovery_learns_several_unseen_layouts_at_once(spark):
@@ -184,7 +195,9 @@ def test_card_recovery_learns_several_unseen_layouts_at_once(spark):
     for number in range(4):
         shown = [{name: escape(text) for name, text in venue.items()} for venue in venues[6 * number : 6 * number + 6]]
         body = "".join(layouts[number % 2].format(**venue) for venue in shown)
-        pages.append({"capture_id": number, "url": "/new", "html": f"<h1>Where to eat {number}</h1><main>{body}</main>"})
+        pages.append(
+            {"capture_id": number, "url": "/new", "html": f"<h1>Where to eat {number}</h1><main>{body}</main>"}
+        )
     known = frame(spark, "raw_listings", venues[::3])
     result = card_recovery.recover_cards(frame(spark, "article_pages", pages + pages[:2]), known)
     expected = [

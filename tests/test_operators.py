@@ -91,11 +91,13 @@ def test_tiled_blocks_give_each_pair_once(spark, skewed_rows, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_ROWS", 7)
     members = pairs.shared_blocks(table(spark, skewed_rows), ["key"])
     found = pairs.block_pairs(members, ["key"], F.col("a.value") <= F.col("b.value")).select("a.id", "b.id").collect()
-    expected = [(a["id"], b["id"]) for a, b in combinations(skewed_rows, 2) if a["key"] == b["key"] and a["value"] <= b["value"]]
+    expected = [
+        (a["id"], b["id"]) for a, b in combinations(skewed_rows, 2) if a["key"] == b["key"] and a["value"] <= b["value"]
+    ]
     assert sorted(map(tuple, found)) == expected
 
 
-def test_components_of_a_long_chain_a_star_and_loops(spark):
+def test_components_of_a_long_chain_a_star_and_loops(spark, any_scale):
     nodes = random.Random(2).sample(range(-1000, 9000), 900)
     chain, star, couples = nodes[:400], nodes[400:800], nodes[800:]
     links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(couples[::2], couples[1::2])] * 2
@@ -141,9 +143,10 @@ def distances(points: list[dict]) -> np.ndarray:
     return 2 * 6_371_000 * np.arcsin(np.sqrt(north + np.cos(np.radians(lat)) * np.cos(np.radians(lat[:, None])) * east))
 
 
-@pytest.mark.parametrize("max_cell_points", [10, 1000])
-def test_nearest_targets(spark, points, monkeypatch, max_cell_points):
-    monkeypatch.setattr(spatial, "MAX_CELL_POINTS", max_cell_points)
+@pytest.mark.parametrize(("leaf_points", "fan_out"), [(6, 3), (64, 8)])
+def test_nearest_targets(spark, points, monkeypatch, leaf_points, fan_out):
+    monkeypatch.setattr(spatial, "LEAF_POINTS", leaf_points)
+    monkeypatch.setattr(spatial, "FAN_OUT", fan_out)
     apart, targets = distances(points), range(100, len(points))
     rows = rows_of(spatial.nearest(table(spark, points[:300]), table(spark, points[100:]), 5, 500))
     found = {(row["lat"], row["lon"]): row["neighbors"] for row in rows}
@@ -156,9 +159,10 @@ def test_nearest_targets(spark, points, monkeypatch, max_cell_points):
         assert all(math.isclose(apart[origin["id"], other["id"]], other["distance_m"]) for other in neighbors)
 
 
-@pytest.mark.parametrize("max_cell_points", [10, 1000])
-def test_density_clusters(spark, points, monkeypatch, max_cell_points):
-    monkeypatch.setattr(spatial, "MAX_CELL_POINTS", max_cell_points)
+@pytest.mark.parametrize(("leaf_points", "fan_out"), [(6, 3), (64, 8)])
+def test_density_clusters(spark, points, monkeypatch, leaf_points, fan_out):
+    monkeypatch.setattr(spatial, "LEAF_POINTS", leaf_points)
+    monkeypatch.setattr(spatial, "FAN_OUT", fan_out)
     is_near = distances(points) <= 150
     is_core = is_near.sum(axis=1) > 4
     labels, before = np.where(is_core, np.arange(len(points)), np.inf), None

@@ -9,7 +9,7 @@ import pytest
 from tests.support import plain_listings, plain_pages
 from tests.support.plain_listings import lookup_url, sighting, without_new_ids
 from tests.support.plain_pages import distinct
-from tests.support.tables import assert_same_rows, pick, rows_of
+from tests.support.tables import assert_same_rows, pick
 from venuemill.queries import AS_OF, loading, places, streams
 
 
@@ -22,28 +22,28 @@ def enhanced(tables, listings: list[dict] | None = None) -> list[dict]:
     return plain_listings.enhanced(listings, plain_pages.details_by_url(tables["place_pages"]))
 
 
-def test_basics(spark, tables):
+def test_basics(tables):
     expected = [pick(row, "capture_id") | plain_pages.place_basics(row) for row in distinct(tables["place_pages"])]
-    assert_same_rows(places.place_basics(spark, tables.folder), expected)
+    assert_same_rows(tables.result(places.place_basics), expected)
 
 
-def test_options(spark, tables):
+def test_options(tables):
     expected = [option for row in distinct(tables["place_pages"]) for option in plain_pages.place_options(row)]
-    assert_same_rows(places.place_options(spark, tables.folder), expected)
+    assert_same_rows(tables.result(places.place_options), expected)
 
 
-def test_details(spark, tables):
+def test_details(tables):
     captures = distinct(tables["place_pages"])
     expected = [pick(row, "capture_id", "lookup_url") | plain_pages.place_details(row) for row in captures]
-    assert_same_rows(places.place_details(spark, tables.folder), expected)
+    assert_same_rows(tables.result(places.place_details), expected)
 
 
-def test_streamed_details(spark, tables):
+def test_streamed_details(tables):
     expected = list(plain_pages.details_by_url(tables["place_pages"]).values())
-    assert_same_rows(streams.stream_latest_place_details(spark, tables.folder), expected)
+    assert_same_rows(tables.result(streams.stream_latest_place_details), expected)
 
 
-def test_fetch_queue(spark, tables):
+def test_fetch_queue(tables):
     captures = distinct(tables["place_pages"])
     best, attempts = plain_pages.best_captures(captures, "lookup_url"), Counter(row["lookup_url"] for row in captures)
 
@@ -60,35 +60,37 @@ def test_fetch_queue(spark, tables):
         for url, count in Counter(map(lookup_url, tables["cleaned_listings"])).items()
         if (why := reason(best.get(url)))
     ]
-    assert_same_rows(places.place_fetch_queue(spark, tables.folder), expected)
+    assert_same_rows(tables.result(places.place_fetch_queue), expected)
 
 
 @pytest.mark.parametrize("query", [places.enhance_listings, streams.stream_enhance_listings])
-def test_enhancing_keeps_every_listing(spark, tables, query):
-    assert_same_rows(query(spark, tables.folder), enhanced(tables))
+def test_enhancing_keeps_every_listing(tables, query):
+    assert_same_rows(tables.result(query), enhanced(tables))
 
 
-def test_enhancing_matched_listings_only(spark, tables):
+def test_enhancing_matched_listings_only(tables):
     expected = [row for row in enhanced(tables) if row["capture_id"] is not None]
-    assert_same_rows(places.enhance_listings_matched_only(spark, tables.folder), expected)
+    assert_same_rows(tables.result(places.enhance_listings_matched_only), expected)
 
 
-def test_resuming_takes_the_first_row_of_each_unlogged_listing(spark, tables):
+def test_resuming_takes_the_first_row_of_each_unlogged_listing(tables):
     logged = set(map(sighting, tables["enhanced_listings"]))
-    expected = [rows[0] for key, rows in plain_listings.grouped(enhanced(tables), sighting).items() if key not in logged]
-    assert_same_rows(places.enhance_resume(spark, tables.folder), expected)
+    expected = [
+        rows[0] for key, rows in plain_listings.grouped(enhanced(tables), sighting).items() if key not in logged
+    ]
+    assert_same_rows(tables.result(places.enhance_resume), expected)
 
 
-def assert_loaded(result, tables, new_log_rows: list[dict]) -> None:
+def assert_loaded(result: list[dict], tables, new_log_rows: list[dict]) -> None:
     stored, log = tables["restaurants"], in_order(tables["enhanced_listings"], "log_id") + new_log_rows
-    assert_same_rows(without_new_ids(rows_of(result), stored), plain_listings.loaded(stored, log))
+    assert_same_rows(without_new_ids(result, stored), plain_listings.loaded(stored, log))
 
 
-def test_enhance_and_load(spark, tables):
-    assert_loaded(loading.enhance_and_load(spark, tables.folder), tables, enhanced(tables))
+def test_enhance_and_load(tables):
+    assert_loaded(tables.result(loading.enhance_and_load), tables, enhanced(tables))
 
 
-def test_full_run(spark, tables):
+def test_full_run(tables):
     raw = in_order(tables["raw_listings"], "listing_id") + plain_pages.collected(tables)
     survivors = plain_listings.cleaned(raw, require_zip=False)
-    assert_loaded(loading.collect_clean_enhance_load(spark, tables.folder), tables, enhanced(tables, survivors))
+    assert_loaded(tables.result(loading.collect_clean_enhance_load), tables, enhanced(tables, survivors))

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.plain_listings import without_new_ids
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows
 from venuemill.queries import (
     analytics,
     analytics_sql,
@@ -39,8 +39,8 @@ STATED = [
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_returns_what_its_sql_states(spark, tables, query, statement):
-    assert_same_rows(query(spark, tables.folder), tables.sql(statement))
+def test_query_returns_what_its_sql_states(tables, query, statement):
+    assert_same_rows(tables.result(query), tables.sql(statement))
 
 
 @pytest.mark.parametrize(
@@ -52,11 +52,11 @@ def test_query_returns_what_its_sql_states(spark, tables, query, statement):
         pytest.param(loading.load_keep_known_values, loading_sql.MERGED_TABLE_WITHOUT_NEW_IDS, id="keep-known"),
     ],
 )
-def test_load_gives_the_stated_table_with_fresh_ids(spark, tables, query, statement):
-    table = rows_of(query(spark, tables.folder))
+def test_load_gives_the_stated_table_with_fresh_ids(tables, query, statement):
+    table = tables.result(query)
     assert_same_rows(without_new_ids(table, tables["restaurants"]), tables.sql(statement))
 
 
-def test_first_load_ignores_the_stored_table(spark, tables):
-    table = rows_of(loading.restaurant_table_first_load(spark, tables.folder))
+def test_first_load_ignores_the_stored_table(tables):
+    table = tables.result(loading.restaurant_table_first_load)
     assert_same_rows(without_new_ids(table, []), tables.sql(loading_sql.FIRST_LOADED_TABLE_WITHOUT_NEW_IDS))

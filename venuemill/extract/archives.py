@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from venuemill.functions.html import Tag, attribute, every, first, from_html
 from venuemill.functions.text import or_default
+from venuemill.functions.times import utc_date
 from venuemill.functions.urls import absolute_url, archive_page_url
-from venuemill.operators.balance import shuffle_partitions, spread
+from venuemill.operators.balance import spread, work_partitions
 from venuemill.operators.grouping import keep_first
 from venuemill.operators.joins import lookup
 from venuemill.session import materialize
@@ -22,7 +23,7 @@ def page_urls(crawls: DataFrame) -> DataFrame:
     ranges = crawls.where("start_page <= end_page")
     block_starts = F.sequence(F.col("start_page").cast("bigint"), "end_page", F.lit(_PAGES_PER_BLOCK))
     blocks = ranges.select("crawl_id", "base_url", "end_page", F.explode(block_starts).alias("first_page"))
-    blocks = blocks.repartition(shuffle_partitions(crawls.sparkSession), "crawl_id", "first_page")
+    blocks = blocks.repartition(work_partitions(crawls), "crawl_id", "first_page")
     numbers = F.sequence("first_page", F.least("end_page", F.col("first_page") + (_PAGES_PER_BLOCK - 1)))
     pages = blocks.withColumn("page_number", F.explode(numbers.cast("array<int>")))
     url = archive_page_url(F.col("base_url"), F.col("page_number"))
@@ -109,3 +110,28 @@ def stop_report(crawls: DataFrame, captures: DataFrame) -> DataFrame:
         "link_count",
         "article_count",
     )
+
+
+def fetch_health(captures: DataFrame) -> DataFrame:
+    """Per UTC day of a page's first attempt: how many pages loaded at once, on a retry or never, and why not."""
+    status = F.col("http_status")
+    faults = {
+        "timeouts": status.isNull(),
+        "rate_limited": status == 429,
+        "client_errors": status.between(400, 499) & (status != 429),
+        "server_errors": status >= 500,
+    }
+    attempts = captures.withColumn("loaded", _is_loaded()).drop("html").distinct()
+    pages = attempts.groupBy("crawl_id", "url").agg(
+        utc_date(F.min("fetched_at")).alias("fetch_date"),
+        F.min_by("loaded", "capture_id").alias("at_once"),
+        F.max("loaded").alias("loaded"),
+        F.count("*").alias("attempts"),
+        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+    )
+    return pages.groupBy("fetch_date").agg(
+        F.expr("count_if(at_once) AS loaded_at_once"),
+        F.expr("count_if(loaded AND NOT at_once) AS loaded_on_retry"),
+        F.expr("count_if(NOT loaded) AS never_loaded"),
+        *[F.sum(name).alias(name) for name in ("attempts", *faults)],
+    )

@@ -1,5 +1,8 @@
 """Place pages of the map site: rating, category, price, coordinates and sections of options."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ _OPTION = record(
 )
 _SECTION = record(title=first(Tag("h2", "iL3Qke"), TEXT), options=every(Tag("div", "iNvpkb", "Rz1y8b"), _OPTION))
 _SECTIONS = first(_SECTIONS_BLOCK, every(Tag("div", "iP2t7d", "LBgpqf"), _SECTION))
-_REFUSING_CLASS = "XJynsc|wmQCje"
+_REFUSING_CLASSES = ("XJynsc", "wmQCje")
 _REFUSING_LABEL = r"\A(?:No|Doesn't) |(?i:not available)"
 _LABEL_PREFIX = r"\A(?:Has|Serves|No|Doesn't) "
 _RATING = r"([0-9]+\.[0-9]+)"
@@ -70,7 +73,8 @@ def _basics() -> dict[str, Column]:
 
 
 def _is_offered(option: Column) -> Column:
-    return option["cross"].isNull() & ~option["classes"].rlike(_REFUSING_CLASS) & ~option["label"].rlike(_REFUSING_LABEL)
+    is_marked = reduce(or_, map(option["classes"].contains, _REFUSING_CLASSES), option["cross"].isNotNull())
+    return ~(is_marked | option["label"].rlike(_REFUSING_LABEL))
 
 
 def _option_text(option: Column) -> Column:

@@ -37,7 +37,8 @@ def strip(text: Column | str) -> Column:
 
 def collapse(text: Column | str) -> Column:
     """Strip, and turn each inner run of white space into one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    # A single plain space, by far the commonest run, is not even matched.
+    return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s++|(?<! ))", " "))
 
 
 def fold(text: Column | str) -> Column:

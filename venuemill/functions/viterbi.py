@@ -1,6 +1,7 @@
 """Tagging token sequences with a hidden Markov model."""
 
 import sys
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,18 +29,20 @@ class MarkovModel(NamedTuple):
 def _decode(model: MarkovModel, symbols: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For equally long sequences, one per row: the likeliest tags, and their probability among all taggings."""
     best = total = model.start * model.emissions[symbols[:, 0]]
-    origins = []
+    earlier = []
     for step in range(1, symbols.shape[1]):
-        moves = model.moves[breaks[:, step]]
-        scaled_emission = model.emissions[symbols[:, step]] / total.sum(axis=1, keepdims=True)
-        paths = best[:, :, None] * moves
-        origins.append(paths.argmax(axis=1))
-        best = paths.max(axis=1) * scaled_emission
-        total = np.einsum("ni,nij->nj", total, moves) * scaled_emission
+        earlier.append(best)
+        is_break = breaks[:, step]
+        # Rescaling both by the same factor keeps long sequences from underflowing.
+        emission = model.emissions[symbols[:, step]] / total.sum(axis=1, keepdims=True)
+        arrivals = (best[:, [tag]] * model.moves[is_break, tag] for tag in range(len(model.start)))
+        best = reduce(np.maximum, arrivals) * emission
+        total = np.where(is_break[:, None], total @ model.moves[1], total @ model.moves[0]) * emission
     best, total = best * model.end, total * model.end
     tags = [best.argmax(axis=1)]
-    for origin in reversed(origins):
-        tags.append(origin[np.arange(len(origin)), tags[-1]])
+    while earlier:
+        moves = model.moves[breaks[:, len(earlier)], :, tags[-1]]
+        tags.append((earlier.pop() * moves).argmax(axis=1))
     return np.stack(tags[::-1], axis=1), best.max(axis=1) / total.sum(axis=1)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions.states import STATE_CODES, WORD_CHARACTER, abbreviate_states
-from venuemill.functions.text import WHITE_SPACE, is_filled, matches, or_default, strip
+from venuemill.functions.text import is_filled, matches, or_default, strip
 from venuemill.operators.balance import computed_once
 from venuemill.schemas import ADDRESS_COLUMNS
 
@@ -16,8 +16,8 @@ _STATE_AND_ZIP = rf"(?U)\A(D\.C\.|[A-Z]{{2}})\s*{_ZIP}\z"
 _ZIP_AS_WORD = rf"(?U)(?<!{WORD_CHARACTER}){_ZIP}(?!{WORD_CHARACTER})"
 _LIKE_A_STATE_CODE = r"(?s)(?=.?\p{IsUppercase})[^\p{IsLowercase}\p{IsTitlecase}]{2}"
 _NUMBER_RANGE = r"(?U)(\d+)\s*&\s*(\d+[A-Za-z]?)"
-_UNIT = rf"(?iU)(?:(?<!{WORD_CHARACTER})(?:floor|fl|ste|suite)|(?<={WORD_CHARACTER})#)\s*(\d+)"
-_SEPARATOR = r"(?U)(?<!\s)\s*+,[\s,]*+"
+_UNIT = rf"(?iU)(?=[fs#])(?:(?<!{WORD_CHARACTER})(?:floor|fl|ste|suite)|(?<={WORD_CHARACTER})#)\s*(\d+)"
+_PART = r"(?U)[^\s,](?:[^,]*[^\s,])?"
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def _without_last_part(parts: Column) -> Column:
 
 def comma_parts(address: Column | str) -> Column:
     """The address's stripped, non-empty parts, joined by bare commas."""
-    return F.btrim(F.regexp_replace(or_default(address), _SEPARATOR, ","), F.lit(f"{WHITE_SPACE},"))
+    return F.array_join(F.regexp_extract_all(or_default(address), F.lit(_PART), 0), ",")
 
 
 def standardize(listings: DataFrame, rules: AddressRules = STORED_KEY_RULES) -> DataFrame:
@@ -82,9 +82,10 @@ def standardize(listings: DataFrame, rules: AddressRules = STORED_KEY_RULES) ->
 
     has_city = rest.contains(",")
     street = F.replace(F.when(has_city, _without_last_part(rest)).otherwise(rest), F.lit(","), F.lit(", "))
+    street = F.when(rest.contains("&"), F.regexp_replace(street, _NUMBER_RANGE, "$1-$2")).otherwise(street)
     return computed_once(
         rows,
-        cleaned_address=F.regexp_replace(F.regexp_replace(street, _NUMBER_RANGE, "$1-$2"), _UNIT, "#$1"),
+        cleaned_address=F.regexp_replace(street, _UNIT, "#$1"),
         city=F.when(has_city, _last_part(rest)).when(state == "DC", rules.capital).otherwise(""),
         state=state,
         zip=zip_code,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from venuemill.extract.articles import explode_cards, is_listing, with_cards
 from venuemill.listings.dedupe import SIGHTING_KEY, unseen, with_sighting_key
+from venuemill.operators.balance import spread
 from venuemill.operators.grouping import keep_first
 from venuemill.operators.joins import unmatched
 from venuemill.schemas import LISTING_COLUMNS, LISTING_KEY
@@ -24,7 +25,8 @@ def visited_articles(links: DataFrame, captures: DataFrame) -> DataFrame:
     )
     latest = keep_first(captures, ["url"], [F.col("html").isNull(), F.desc("fetched_at"), F.desc("capture_id")])
     visits = visits.select("article_url", "visit.*", "times_linked")
-    return with_cards(visits.join(latest, F.col("article_url") == F.col("url"), "left"))
+    pages = visits.join(latest, F.col("article_url") == F.col("url"), "left")
+    return with_cards(spread(pages, "article_url", sized_like=captures))
 
 
 def refetch_queue(visited: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from venuemill.extract.places import best_captures, with_basics, with_details
 from venuemill.functions.text import or_default
 from venuemill.functions.times import in_utc
 from venuemill.functions.urls import lookup_url
+from venuemill.operators.balance import spread
 from venuemill.operators.joins import lookup, unmatched
 from venuemill.schemas import BUSINESS_COLUMNS, DETAIL_COLUMNS
 
@@ -48,6 +49,7 @@ def fetch_queue(
     wanted = with_lookup_url(listings).groupBy("lookup_url").agg(F.count("*").alias("listing_count"))
     attempts = captures.groupBy("lookup_url").agg(F.count_distinct("capture_id").alias("attempts"))
     pages = wanted.join(attempts, "lookup_url", "left").join(best_captures(captures), "lookup_url", "left")
+    pages = spread(pages, "lookup_url", sized_like=captures)
     reason = (
         F.when(F.col("capture_id").isNull(), "never_fetched")
         .when(~F.col("loaded"), "load_failed")

@@ -114,7 +114,7 @@ def change_report(log: DataFrame, stored: DataFrame) -> DataFrame:
             "erased_columns": columns_where("{0} IS NULL AND stored.{0} IS NOT NULL"),
         }
     )
-    change = F.when(F.col("id").isNull(), "insert").when(F.col("changed_columns") != "", "update").otherwise("unchanged")
+    change = F.expr("CASE WHEN id IS NULL THEN 'insert' WHEN changed_columns <> '' THEN 'update' ELSE 'unchanged' END")
     return compared.select(*RESTAURANT_KEY, "log_id", "id", change.alias("change"), "changed_columns", "erased_columns")
 
 

@@ -1,6 +1,6 @@
 """Venue identity: following shared identifiers from sighting to sighting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions.text import fold, is_missing, unless_missing
@@ -13,28 +13,35 @@ from venuemill.session import materialize
 VOTED_COLUMNS = ("restaurant_name", "address", "phone", "website", "google_maps_link", "venue_id")
 
 
-def _cluster_ids(raw: DataFrame) -> DataFrame:
+def _identifiers() -> list[Column]:
     name, address = (fold(unless_missing(column)) for column in ("restaurant_name", "address"))
     # Folded text holds no line break, so one keeps name and address apart.
-    identifiers = F.array(
-        unless_missing("venue_id"), unless_missing("google_maps_link"), F.concat(name, F.lit("\n"), address)
-    )
-    keys = ["kind", "identifier"]
-    held = raw.select("listing_id", F.posexplode(identifiers).alias(*keys)).where("identifier IS NOT NULL")
-    firsts = held.groupBy(*keys).agg(F.min("listing_id").alias("first"))
-    # A row is linked only to the first holder of each of its identifiers, never to all of them. Most rows have one
-    # such first holder, and so add no edge at all.
-    links = lookup(held, firsts, keys, "inner", salt_by="listing_id")
-    links = materialize(links.groupBy("listing_id").agg(F.min("first").alias("node"), F.collect_set("first").alias("to")))
-    components = connected_components(links.selectExpr("node AS source", "explode(to) AS target"))
-    linked = lookup(links.drop("to"), components, ["node"], salt_by="listing_id")
-    rows = raw.select("listing_id").join(linked, "listing_id", "left")
-    return rows.select("listing_id", F.coalesce("component", "node", "listing_id").alias("cluster_id"))
+    return [unless_missing("venue_id"), unless_missing("google_maps_link"), F.concat(name, F.lit("\n"), address)]
+
+
+def _cluster_ids(raw: DataFrame) -> DataFrame:
+    """A row is linked only to the first holder of each of its identifiers, never to all of them.
+
+    For most rows that is one and the same holder, so they add no edge to the graph at all.
+    """
+    identifiers, keys = _identifiers(), ["kind", "identifier"]
+    held = raw.select("listing_id", F.posexplode(F.array(*identifiers)).alias(*keys))
+    # The first kind stays even where it is missing, so that a row without any identifier is not lost.
+    held = held.where("identifier IS NOT NULL OR kind = 0")
+    holders = held.where("identifier IS NOT NULL").groupBy(*keys).agg(F.min("listing_id").alias("holder"))
+    by_kind = F.array(*[F.min(F.when(F.col("kind") == kind, F.col("holder"))) for kind in range(len(identifiers))])
+    rows = lookup(held, holders, keys, salt_by="listing_id").groupBy("listing_id").agg(by_kind.alias("holders"))
+    rows = materialize(rows.withColumn("node", F.coalesce(F.array_min("holders"), "listing_id")))
+    components = connected_components(rows.selectExpr("node AS source", "explode(holders) AS target"))
+    clustered = lookup(rows.drop("holders"), components, ["node"], salt_by="listing_id")
+    return clustered.select("listing_id", F.coalesce("component", "node").alias("cluster_id"))
 
 
 def venue_clusters(raw: DataFrame) -> DataFrame:
-    """Each sighting's cluster, named by its lowest id: all sightings connected by venue id, map link, or name and
-    address, over chains of any length."""
+    """Each sighting's cluster, named by its lowest id.
+
+    Sightings are connected by their venue id, their map link, or their name and address, over chains of any length.
+    """
     rows = materialize(_cluster_ids(raw))
     sizes = rows.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(rows, sizes, ["cluster_id"], salt_by="listing_id")

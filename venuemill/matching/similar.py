@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from venuemill.functions.minhash import trigram_sketch, trigrams
 from venuemill.functions.text import fold, unless_missing
-from venuemill.operators.balance import computed_once, shuffle_partitions, spread
+from venuemill.operators.balance import computed_once, spread, work_partitions
 from venuemill.operators.joins import lookup
 from venuemill.operators.pairs import block_pairs, shared_blocks
 from venuemill.session import materialize
@@ -64,7 +64,7 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     pairs = block_pairs(members, ["bucket"], _may_be_similar(threshold))
     pairs = pairs.selectExpr("a.id AS left_id", "b.id AS right_id")
-    pairs = pairs.repartition(shuffle_partitions(texts.sparkSession), "left_id", "right_id").distinct()
+    pairs = pairs.repartition(work_partitions(sketched), "left_id", "right_id").distinct()
     for side in ("left", "right"):
         pairs = lookup(pairs, texts.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
     sets = pairs.withColumns({side: trigrams(side) for side in ("left", "right")})

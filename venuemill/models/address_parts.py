@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions.states import STATE_CODES, abbreviate_states
-from venuemill.functions.text import collapse, fold
+from venuemill.functions.text import collapse, fold, unless_missing
 from venuemill.functions.viterbi import MarkovModel, likeliest_tags
 from venuemill.listings.addresses import STORED_KEY_RULES, TAIL_STATE_RULES, comma_parts, standardize
 from venuemill.models.common import SCORE_DIGITS
@@ -21,65 +21,66 @@ from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
 COMPONENTS = ("street", "unit", "city", "state", "zip", "country")
-# A tag is a component together with whether the token opens it and whether it closes it.
-TAGS = tuple(product(COMPONENTS, (False, True), (False, True)))
+# The places that components can take, in their order. A zip may stand before or after the state.
+SLOTS = ("street", "unit", "city", "zip", "state", "zip", "country")
+# A tag is a slot together with whether the token opens it and whether it closes it.
+TAGS = tuple(product(range(len(SLOTS)), (False, True), (False, True)))
 MAX_WORDS = 100_000
 
-# A token is a word, a hash sign, or letters glued to a number as in STE12 or TX78701, with any comma before it.
-_TOKEN = r",?(?:#|\p{L}{2,}(?=[0-9]{1,5}\b)|[^ ,#]+)"
+# A token is a word, a hash sign, or letters glued to a number as in STE12 or TX78701, with the separator before it.
+_TOKEN = r"[ ,]?(?:#|\p{L}{2,}(?=[0-9]{1,5}\b)|[^ ,#]+)"
 _ZIP = r"[0-9]{5}(?:-[0-9]{4})?"
 _STATE = "|".join([*STATE_CODES, *STATE_CODES.values(), r"D\.C\."])
 _UNIT = r"(?:(?:suite|ste|floor|fl|unit|apt|room)\.?|#) ?[0-9]{1,4}[a-z]?"
-_FOREIGN_POSTCODE = rf"(?!{_UNIT}(?:,|\z))(?=[^ ,]*[0-9])[a-z0-9]{{2,6}}(?:[ -][a-z0-9]{{2,4}})?"
+_FOREIGN_POSTCODE = rf"(?<=,)(?!{_UNIT},)(?=[^ ,]*[0-9])[a-z0-9]{{2,6}}(?:[ -][a-z0-9]{{2,4}})?(?=,)"
+# An address whose commas leave no doubt, with one group for each slot.
 _PLAIN_LAYOUT = (
-    rf"(?i)\A([0-9][^,]*?)(?:[ ,]({_UNIT}))?(?:,(?!(?:{_STATE})\z)([^,0-9]+))?"
-    rf"(?:,(?:({_ZIP}) )?({_STATE})(?: ?({_ZIP}))?|,({_FOREIGN_POSTCODE})(?=,))?(?:(?<=[0-9][a-z]{{0,2}}),([^,0-9]+))?\z"
+    rf"(?i)\A([0-9][^,]*?)(?:[ ,]({_UNIT}))?(?=,)(?:,(?!(?:{_STATE})\z)([^,0-9]++))?"
+    rf"(?:,(?:(?:({_ZIP}) )?({_STATE}))? ?({_ZIP}|{_FOREIGN_POSTCODE})?)?(?:(?<=[0-9][a-z]{{0,2}}),([^,0-9]+))?\z"
 )
-_LAYOUT_GROUPS = ("street", "unit", "city", "zip", "state", "zip", "zip", "country")
 # How likely a comma is inside a component and between two, and the weight of what training never showed.
 _COMMA_INSIDE, _COMMA_BETWEEN, _UNSEEN = 1e-4, 0.5, 0.01
 
 
+def _token_texts(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _with_digits_alike(text: Column | str) -> Column:
+    return F.translate(text, "012345678", "9" * 9)
+
+
 def _token(text: Column) -> Column:
-    """What the model sees of a token: its word with all digits alike, its shape, and whether a comma precedes it."""
-    bare = F.regexp_replace(F.ltrim(text, F.lit(", ")), "[0-9]", "9")
-    shape = F.regexp_replace(F.regexp_replace(bare, r"[\p{L}\p{M}]", "a"), "a{3,}", "aaa")
+    """What the model sees of a token: its word, its shape, and whether a comma precedes it."""
+    word = F.lower(F.ltrim(text, F.lit(", ")))
+    shape = F.regexp_replace(F.regexp_replace(word, r"[\p{L}\p{M}]{3,}", "*"), r"[\p{L}\p{M}]", "a")
     return F.struct(
-        F.lower(bare).alias("word"),
-        F.concat(F.lit("like "), shape).alias("shape"),
-        text.startswith(",").alias("after_break"),
+        word.alias("word"), F.concat(F.lit("like "), shape).alias("shape"), text.startswith(",").alias("after_break")
     )
 
 
-def _token_texts(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f" ?{_TOKEN}"), 0)
-
+def _tagged(texts: Column, slot: Column) -> Column:
+    """The token texts of one slot, each with its index in ``TAGS``."""
 
-def _tagged_tokens(addresses: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """How often each ``word`` had a ``tag`` between a ``previous`` and a ``following`` one, in plain addresses."""
-    groups = "\n".join(f"${number}" for number in range(1, len(_LAYOUT_GROUPS) + 1))
-    split = computed_once(addresses, parts=F.split(F.regexp_replace("text", _PLAIN_LAYOUT, groups), "\n"))
-    plain = split.where((F.size("parts") > 1) & F.col("text").contains(","))
-    # Cleaned listings spell a city the way the stored-key rules left it.
-    city = fold(abbreviate_states(F.get("parts", _LAYOUT_GROUPS.index("city")), STORED_KEY_RULES.state_names))
-    known_cities = cleaned.select(fold("city").alias("city"), F.lit(True).alias("is_known")).distinct()
-    trusted = lookup(computed_once(plain, city=city), known_cities, ["city"]).where("is_known OR city = ''")
+    def tag(at: Column) -> Column:
+        return 4 * slot + 2 * (at == 0).cast("int") + (at == F.size(texts) - 1).cast("int")
 
-    first_tags = F.lit([TAGS.index((component, False, False)) for component in _LAYOUT_GROUPS])
+    return F.transform(texts, lambda text, at: F.struct(text.alias("text"), tag(at).alias("tag")))
 
-    def tagged(texts: Column, group: Column) -> Column:
-        def tag(at: Column) -> Column:
-            return first_tags[group] + 2 * (at == 0).cast("int") + (at == F.size(texts) - 1).cast("int")
 
-        return F.transform(texts, lambda text, at: F.struct(text.alias("text"), tag(at).alias("tag")))
+def _token_counts(addresses: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """How often each word of the plain addresses had a ``tag`` after a ``previous`` one, and whether it came last."""
+    groups = "\n".join(f"${number + 1}" for number in range(len(SLOTS)))
+    split = computed_once(addresses, slots=F.split(F.regexp_replace("text", _PLAIN_LAYOUT, groups), "\n"))
+    # Cleaned listings spell a city the way the stored-key rules left it.
+    city = fold(abbreviate_states(F.get("slots", SLOTS.index("city")), STORED_KEY_RULES.state_names))
+    plain = computed_once(split.where("size(slots) > 1"), city=city)
+    known_cities = cleaned.select(fold("city").alias("city"), F.lit(True).alias("is_known")).distinct()
+    trusted = lookup(plain, known_cities, ["city"]).where("is_known OR city = ''")
 
-    sequences = computed_once(trusted, tokens=F.flatten(F.transform(F.transform("parts", _token_texts), tagged)))
-    tokens = sequences.select(F.col("tokens.tag").alias("tags"), F.posexplode("tokens").alias("at", "token")).selectExpr(
-        "translate(token.text, '012345678', '999999999') AS text",
-        "token.tag",
-        "get(tags, at - 1) AS previous",
-        "at = size(tags) - 1 AS is_last",
-    )
+    sequences = computed_once(trusted, tokens=F.flatten(F.transform(F.transform("slots", _token_texts), _tagged)))
+    tokens = sequences.select(F.col("tokens.tag").alias("tags"), F.posexplode("tokens").alias("at", "token"))
+    tokens = tokens.selectExpr("token.*", "get(tags, at - 1) AS previous", "at = size(tags) - 1 AS is_last")
     counts = tokens.groupBy(*tokens.columns).count().withColumn("token", _token(F.col("text")))
     return materialize(counts.select("token.word", "token.shape", "tag", "previous", "is_last", "count"))
 
@@ -91,10 +92,10 @@ def _transitions(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     for previous, tag, is_last, count in tokens.groupBy("previous", "tag", "is_last").sum("count").collect():
         counts[edge if previous is None else previous, tag] += count
         counts[tag, edge] += count * is_last
-    component, opens, closes = map(np.array, zip(*TAGS, ("", True, True)))
-    same_component = component[:, None] == component
-    between = closes[:, None] & opens & ~same_component
-    inside = ~closes[:, None] & ~opens & same_component
+    slot, opens, closes = map(np.array, zip(*TAGS, (len(SLOTS), True, True)))
+    slot_left = np.append(slot[:edge], -1)[:, None]
+    between = closes[:, None] & opens & (slot_left < slot)
+    inside = ~closes[:, None] & ~opens & (slot_left == slot)
     counts = (counts + 1) * (between | inside)
     shares = counts / counts.sum(axis=1, keepdims=True)
     comma = np.where(between, _COMMA_BETWEEN, _COMMA_INSIDE)
@@ -128,7 +129,7 @@ def _emissions(tokens: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def train(addresses: DataFrame, cleaned: DataFrame) -> MarkovModel:
     """Count a model from tidy address ``text`` rows. Only counts, bounded by ``MAX_WORDS``, leave the cluster."""
-    tokens = _tagged_tokens(addresses, cleaned)
+    tokens = _token_counts(addresses, cleaned)
     return MarkovModel(*_transitions(tokens), *_emissions(tokens))
 
 
@@ -137,15 +138,16 @@ def split_addresses(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
 
     ``differs_from_rules`` marks the listings whose city, state or zip the fixed rules see otherwise.
     """
-    rows = spread(raw.select("listing_id", "address"), "listing_id").withColumn("text", collapse(comma_parts("address")))
-    model = train(spread(rows.select("text").distinct(), "text"), cleaned)
+    text = collapse(comma_parts(unless_missing("address")))
+    rows = spread(raw.select("listing_id", "address"), "listing_id").withColumn("text", text)
+    model = train(spread(rows.select(_with_digits_alike("text").alias("text")).distinct(), "text"), cleaned)
 
     rows = standardize(rows, TAIL_STATE_RULES).withColumn("by_rules", F.struct("city", "state", "zip"))
-    rows = computed_once(rows, texts=_token_texts(F.col("text")))
-    rows = rows.withColumn("tagging", likeliest_tags(F.transform("texts", _token), model))
+    tokens = F.transform(F.transform("texts", _with_digits_alike), _token)
+    rows = computed_once(rows, texts=_token_texts(F.col("text"))).withColumn("tagging", likeliest_tags(tokens, model))
 
     def component(name: str) -> Column:
-        own_tags = [number for number, tag in enumerate(TAGS) if tag[0] == name]
+        own_tags = [number for number, (slot, _, _) in enumerate(TAGS) if SLOTS[slot] == name]
         texts = F.zip_with("texts", "tagging.tags", lambda text, tag: F.when(tag.isin(own_tags), text))
         return F.replace(F.ltrim(F.array_join(texts, ""), F.lit(", ")), F.lit(","), F.lit(", "))
 

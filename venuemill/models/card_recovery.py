@@ -60,7 +60,9 @@ def learn_paths(blocks: DataFrame, raw: DataFrame) -> DataFrame:
         .where(F.col("support") >= MIN_KNOWN_WORD_SHARE)
         .selectExpr("path", "'restaurant_description' AS field", "support")
     )
-    return keep_first(keys.union(prose), ["path"], [F.col("field") == "restaurant_description", F.desc("support"), "field"])
+    return keep_first(
+        keys.union(prose), ["path"], [F.col("field") == "restaurant_description", F.desc("support"), "field"]
+    )
 
 
 def _cards(fields: DataFrame) -> DataFrame:

@@ -1,39 +1,54 @@
 """Restaurant categories from the words of names and descriptions, by naive Bayes."""
 
+import math
+
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions.text import unless_missing
-from venuemill.models.common import SCORE_DIGITS, most_common, with_split
+from venuemill.models.common import SCORE_DIGITS, most_common, with_features, with_split
 from venuemill.operators.balance import spread
+from venuemill.session import materialize
+
+MAX_CATEGORIES, MAX_WORDS = 500, 20_000
+MIN_WORD_USES = 3
+# How many standard deviations above chance a word's chi-squared statistic has to lie.
+MIN_SIGNIFICANCE = 3
+SMOOTHING = 0.5
+
 
-MAX_CATEGORIES = 500
-WORD_BUCKETS = 2**14
-SMOOTHING = 0.1
+def _telling_words(examples: DataFrame, class_sizes: list[int]) -> list[str]:
+    """The words whose use depends on the category. Most do not, and their noise would drown the others."""
+    share = F.lit([size / sum(class_sizes) for size in class_sizes])[F.col("class")]
+    uses = examples.select("class", F.explode("terms").alias("word")).groupBy("word", "class").count()
+    chi_squared = F.sum(F.pow("count", 2) / share) / F.sum("count") - F.sum("count")
+    words = uses.groupBy("word").agg(F.sum("count").alias("uses"), F.round(chi_squared, 3).alias("chi_squared"))
+    freedom = len(class_sizes) - 1
+    threshold = freedom + MIN_SIGNIFICANCE * math.sqrt(2 * freedom)
+    telling = words.where((F.col("uses") >= MIN_WORD_USES) & (F.col("chi_squared") > threshold))
+    return [row.word for row in telling.orderBy(F.desc("chi_squared"), "word").limit(MAX_WORDS).collect()]
 
 
 def predict_categories(restaurants: DataFrame) -> DataFrame:
     """Every restaurant's ``predicted_category`` and ``confidence``, learned from the ``train`` split only."""
     text = F.lower(F.concat_ws(" ", "restaurant_name", unless_missing("restaurant_description")))
-    rows = spread(restaurants, "id").select(
-        "id",
-        unless_missing("restaurant_category").alias("label"),
-        F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0).alias("words"),
-    )
-    hashing = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="features")
-    rows = hashing.transform(with_split(rows, "id"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
+    label = unless_missing("restaurant_category")
+    rows = materialize(spread(restaurants, "id").select("id", label.alias("label"), words.alias("terms")))
+    rows = with_split(rows, "id")
     train = rows.where("split = 'train'")
-    known = most_common(train, F.col("label"), MAX_CATEGORIES)
-    if not known:
+    sizes = most_common(train, F.col("label"), MAX_CATEGORIES)
+    if not sizes:
         return rows.selectExpr("id", "label", "split", "string(NULL) AS predicted_category", "0D AS confidence")
 
-    categories = F.lit(known)
+    categories = F.lit(list(sizes))
     examples = train.withColumn("class", F.array_position(categories, F.col("label")) - 1).where("class >= 0")
-    model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(examples)
-    return model.transform(rows).select(
+    # Without any telling word, one that never occurs leaves the model with the categories' shares.
+    vocabulary = _telling_words(examples, list(sizes.values())) or [" "]
+    model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(with_features(examples, vocabulary))
+    return model.transform(with_features(rows, vocabulary)).select(
         "id",
         "label",
         "split",

@@ -1,5 +1,7 @@
 """What the models share."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,10 @@ def with_split(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.withColumn("split", split)
 
 
-def most_common(rows: DataFrame, value: Column, limit: int) -> list:
-    """The commonest values in a repeatable order. This is what bounds a model's size, however large the data."""
+def most_common(rows: DataFrame, value: Column, limit: int) -> dict[str, int]:
+    """The commonest values and their counts, in a repeatable order. This bounds a model's size, whatever the data's."""
     counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]
+    return dict(counts.orderBy(F.desc("count"), "value").limit(limit).collect())
 
 
 def option_terms(sections: tuple[str, ...] = OPTION_COLUMNS) -> Column:
@@ -29,6 +31,6 @@ def option_terms(sections: tuple[str, ...] = OPTION_COLUMNS) -> Column:
     return F.sort_array(terms)
 
 
-def with_features(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+def with_features(rows: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """Add ``features``: for each term of the vocabulary, whether it is among the row's ``terms``."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True).transform(rows)
+    return CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "features", binary=True).transform(rows)

@@ -1,7 +1,7 @@
 """Whether two listings at one street number are the same restaurant, learned from the pairs that have venue ids."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +73,7 @@ def judge_pairs(raw: DataFrame) -> DataFrame:
         scored = pairs.withColumn("match_score", F.col("evidence")[0] ** 2)
     else:
         examples = patterns.withColumns({"features": features, "label": F.col("label").cast("double")})
-        model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30).fit(examples)
-        scored = model.transform(pairs.withColumn("features", features))
-        scored = scored.withColumn("match_score", F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS))
+        logistic = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-3)
+        scored = logistic.fit(examples).transform(pairs.withColumn("features", features))
+        scored = scored.withColumn("match_score", F.round("prediction", SCORE_DIGITS))
     return scored.selectExpr("left_id", "right_id", "label", "split", "match_score", "match_score >= 0.5 AS is_match")

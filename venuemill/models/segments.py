@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.models.common import most_common, option_terms, with_features
-from venuemill.operators.balance import shuffle_partitions, spread
+from venuemill.operators.balance import spread, work_partitions
 from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
@@ -40,7 +40,7 @@ def segment_restaurants(restaurants: DataFrame, segments: int = 8) -> DataFrame:
         return _with_squared_distance(rows.withColumn("segment", F.lit(0)))
 
     # Seeding samples by position, so a fixed layout of the rows is what makes reruns agree.
-    fixed = rows.repartition(shuffle_partitions(rows.sparkSession), "id").sortWithinPartitions("id")
+    fixed = rows.repartition(work_partitions(rows), "id").sortWithinPartitions("id")
     kmeans = KMeans(k=segments, maxIter=ITERATIONS, seed=1, predictionCol="segment")
     members = kmeans.fit(with_features(fixed, vocabulary)).transform(with_features(rows, vocabulary))
     return _with_squared_distance(materialize(members.drop("features")))

@@ -14,40 +14,54 @@ _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MIN_BYTES_PER_ROW = 16
 _SPREAD_BYTES_PER_CORE = 32 * 2**20
+_COSTLY_BYTES_PER_TASK = 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which follows from file sizes. No job runs."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, id_column: str) -> DataFrame:
+def spread(rows: DataFrame, id_column: str, *, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
-    An input large enough to be scanned by all cores anyway is returned as it is, unshuffled.
+    An input large enough to be scanned by all cores anyway is returned as it is, unshuffled. The size of a join cannot
+    be estimated, so ``sized_like`` can name the table that makes up most of it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _SPREAD_BYTES_PER_CORE:
+    if rows.isStreaming or estimated_bytes(rows if sized_like is None else sized_like) > cores * _SPREAD_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, id_column)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def work_partitions(rows: DataFrame) -> int:
+    """How many tasks to give stored rows that cost far more than their size suggests: at least one per core."""
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // _COSTLY_BYTES_PER_TASK, shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str], sample_by: str) -> Column | None:
     """A test on ``keys`` that holds for the hot keys of ``rows``, or None if there are none.
 
-    Hot keys are found in a sample of the key columns. The answer only steers how work is divided, so results never
-    depend on it.
+    Hot keys are found in a sample, drawn by the hash of a column that varies within a key, so that Spark can draw it
+    right at the scan. The answer only steers how work is divided; results never depend on it.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     if rows.isStreaming or estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    sample = rows.where(F.hash(sample_by) < (fraction - 0.5) * 2**32)
+    counts = sample.groupBy(key_hash.alias("key_hash")).count()
     hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
     return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
 

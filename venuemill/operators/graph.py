@@ -1,47 +1,74 @@
 """Graph algorithms over edges ``(source, target)``. Every step is stored, so lost executors cost at most one step."""
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuemill.operators.balance import max_group_rows
 from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
 _MAX_SEPARATE_LAYERS = 8
 
 
+def _merge_into_neighbors(graph: DataFrame, step: int) -> DataFrame:
+    """``(node, leader)``: whichever of the node and its neighbors hashes lowest in this step."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node)
+
+    leader = F.when(rank("source") < rank("target"), F.col("source")).otherwise(F.col("target"))
+    offers = graph.select(F.explode(F.array("source", "target")).alias("node"), leader.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
+
+
+def _merge_remainder(graph: DataFrame) -> DataFrame:
+    """``(node, leader)`` with one leader per component, for a graph known to be no larger than an ordinary group."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for source, target in zip(*batch.to_pydict().values()):
+                parents[root(source)] = root(target)
+        yield pa.record_batch({"node": list(parents), "leader": list(map(root, parents))})
+
+    return graph.coalesce(1).mapInArrow(union_find, "node bigint, leader bigint")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node with an edge to another; the component is named by its lowest node.
+    """``(node, component)`` for every integer node with an edge to another; a component is named by its lowest node.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of itself and its
-    neighbors hashes lowest. The graph shrinks by a constant factor per step whatever its diameter, finished components
-    drop out, and a hub's neighbors are only ever aggregated, never gathered.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant factor per step
+    whatever its diameter, finished components drop out, and a hub's neighbors are only ever aggregated, never gathered.
+    Once contraction has left no more edges than one group may have rows, union-find saves the many tiny last steps.
     """
 
     def simplified(graph: DataFrame) -> DataFrame:
         ordered = graph.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         return materialize(ordered.where("source <> target").distinct())
 
-    merges = []
-    graph = simplified(edges)
-    while not graph.isEmpty():
-        step = F.lit(len(merges))
-        lower_end = F.when(F.xxhash64(step, "source") < F.xxhash64(step, "target"), F.col("source"))
-        offers = graph.select(
-            F.explode(F.array("source", "target")).alias("node"), lower_end.otherwise(F.col("target")).alias("leader")
-        )
-        merge = materialize(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(step, "leader")).alias("leader")))
-        merges.append(merge)
-        for end in ("source", "target"):
-            graph = lookup(graph, merge.withColumnRenamed("node", end), [end], "inner")
-            graph = graph.drop(end).withColumnRenamed("leader", end)
-        graph = simplified(graph)
-    if not merges:
-        return graph.toDF("node", "component")
-
-    leaders = merges.pop()
+    merges, graph = [], simplified(edges)
+    while True:
+        merges.append(materialize(_merge_into_neighbors(graph, len(merges))))
+        merged = graph
+        for end, other_end in (("source", "target"), ("target", "source")):
+            leaders = merges[-1].toDF(end, f"{end}_leader")
+            merged = lookup(merged, leaders, [end], "inner", salt_by=other_end, sample_from=graph)
+        graph = simplified(merged.selectExpr("source_leader AS source", "target_leader AS target"))
+        if (remaining := graph.count()) <= max_group_rows(edges.sparkSession):
+            break
+
+    leaders = _merge_remainder(graph) if remaining else merges.pop()
     for merge in reversed(merges):
         followed = lookup(merge, leaders.toDF("leader", "last_leader"), ["leader"], salt_by="node")
         leaders = followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
@@ -59,7 +86,7 @@ def hop_counts(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         reached = reduce(DataFrame.union, layers)
         if len(layers) > _MAX_SEPARATE_LAYERS:
             layers = [reached := materialize(reached)]
-        leaving = lookup(edges, frontier.selectExpr("node AS source"), ["source"], "left_semi")
+        leaving = lookup(edges, frontier.selectExpr("node AS source"), ["source"], "left_semi", salt_by="target")
         arrivals = leaving.selectExpr("target AS node").distinct().join(reached, "node", "left_anti")
         frontier = materialize(arrivals.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():

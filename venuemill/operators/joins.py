@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venuemill.operators.balance import estimated_bytes, hot_key_test, shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
-_SMALL_KEY_SET_BYTES = 8 * 2**20
+_SMALL_BATCH_BYTES = 8 * 2**20
 
 
 def lookup(
@@ -31,7 +31,7 @@ def lookup(
     finds it small enough.
     """
     keys = list(keys)
-    if salt_by and (is_hot := hot_key_test(rows if sample_from is None else sample_from, keys)) is not None:
+    if salt_by and (is_hot := hot_key_test(rows if sample_from is None else sample_from, keys, salt_by)) is not None:
         salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
         table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
@@ -55,10 +55,10 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, salt_by
 def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``history`` whose key occurs in ``batch``.
 
-    If the batch is small, its keys filter the history where it is read, so that a following outer or anti join does
-    not shuffle all of it. Otherwise the history is returned whole.
+    If the batch is small, its keys filter the history where it is read, so that a following outer or anti join
+    does not shuffle all of it. Otherwise the history is returned whole.
     """
     wanted = batch.select(*keys)
-    if estimated_bytes(wanted) > _SMALL_KEY_SET_BYTES:
+    if estimated_bytes(wanted) > _SMALL_BATCH_BYTES:
         return history
     return lookup(history, wanted, keys, "left_semi")

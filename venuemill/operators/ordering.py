@@ -58,9 +58,9 @@ def in_sequence(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, the ``group_size``, and values of its neighbors in ``order``.
 
-    Column ``x`` of the row before becomes ``previous_x``, and that of the row after ``following_x``. Ordinary groups
-    use a window. Hot groups are sorted across many tasks instead. ``rows`` is read more than once, so it should be
-    cheap to compute.
+    ``order`` ends with the name of a column that is unique within a group. Column ``x`` of the row before becomes
+    ``previous_x``, and that of the row after ``following_x``. Ordinary groups use a window, while hot ones are sorted
+    across many tasks. ``rows`` is read more than once, so it should be cheap to compute.
     """
     steps = {"previous": (previous, -1), "following": (following, 1)}
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -70,7 +70,7 @@ def in_sequence(
     }
     for prefix, (names, step) in steps.items():
         added |= {f"{prefix}_{name}": F.lead(name, step).over(window) for name in names}
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows, keys, order[-1])
     if is_hot is None:
         return rows.withColumns(added)
 

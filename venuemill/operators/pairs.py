@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuemill.operators.balance import shuffle_partitions
+from venuemill.operators.balance import work_partitions
 from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
@@ -34,7 +34,7 @@ def block_pairs(members: DataFrame, keys: Sequence[str], condition: Column | boo
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
         placed = members.select(block, member.alias(own), tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"))
         # A fixed number of partitions, because the input's size says little about the work.
-        return placed.repartition(shuffle_partitions(members.sparkSession), *meeting)
+        return placed.repartition(work_partitions(members), *meeting)
 
     pairs = side("a", "b").join(side("b", "a").hint("merge"), meeting)
     return pairs.where((F.col("a.id") < F.col("b.id")) & condition).select("block.*", "a", "b")

@@ -1,99 +1,143 @@
 """Exact neighbor searches over points with ``lat`` and ``lon``.
 
 Points are placed in a grid of cubes around the Earth's centre, so the poles and the 180th meridian need no special
-care. Searches first pair up cells, and compare points only where a cell holds few of them. Crowded cells are split
-into finer ones, and pairs that cannot matter are dropped on the way. So the work stays close to linear even if a large
-share of all points lies in one city block.
+care. Each cell's points are sorted along a Z-order curve and cut into leaves of bounded size. A search pairs up the
+bounding boxes of runs of leaves, drops the pairs that cannot matter, and repeats that with ever shorter runs. Points
+are compared only for the pairs of leaves that remain, so the work stays close to linear and evenly divided even if a
+large share of all points lies in one city block.
 """
 
-from __future__ import annotations
-
 import math
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions.geo import cartesian, chord_m, distance_m
+from venuemill.operators.balance import spread
 from venuemill.operators.graph import connected_components
-from venuemill.operators.grouping import top_per_group
-from venuemill.operators.joins import lookup, matching, unmatched
+from venuemill.operators.grouping import keep_first, top_per_group
+from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
 POINT = ("lat", "lon")
-MAX_CELL_POINTS = 64
+LEAF_POINTS = 64
+FAN_OUT = 8
 
 _AXES = "xyz"
-_SPLIT = 4
-# Covers floating-point error in coordinates of the Earth's size; cells are not split below it.
+_CELLS_PER_BLOCK = 4
+_Z_ORDER_STEPS = 2**20
+# Covers floating-point error in coordinates of the Earth's size.
 _SLACK_M = 1e-6
 
 
-def _cell(side: float) -> Column:
-    return F.expr("struct({})".format(", ".join(f"floor({axis} / {side!r}D) AS {axis}" for axis in _AXES)))
+def _per_axis(template: str, separator: str = ", ") -> str:
+    return separator.join(template.format(axis) for axis in _AXES)
+
+
+def _length(component: str) -> str:
+    """SQL for the length of the vector with this component along each axis ``{0}``."""
+    return f"sqrt({_per_axis(f'pow({component}, 2)', ' + ')})"
 
 
-def _length(component: str) -> Column:
-    """The length of the vector whose component along each axis ``{0}`` is the given SQL expression."""
-    return F.expr("sqrt({})".format(" + ".join(f"pow({component.format(axis)}, 2)" for axis in _AXES)))
+def _with_cell(points: DataFrame, side: float) -> DataFrame:
+    cell = F.expr(f"struct({_per_axis(f'floor({{0}} / {side!r}D) AS {{0}}')})")
+    return points.withColumns(cartesian(*POINT)).withColumn("cell", cell)
 
 
-def _boxes(points: DataFrame, side: float, name: str) -> DataFrame:
-    """Per cell, a struct with the number of its points and their bounding box, and the coarser cell it lies in."""
-    bounds = [f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in _AXES]
-    cells = points.groupBy(_cell(side * _SPLIT).alias(f"{name}_parent"), _cell(side).alias(f"{name}_cell"))
-    return cells.agg(F.expr(f"struct(count(*) AS size, {', '.join(bounds)})").alias(name))
+def _pack(points: DataFrame, side: float, *groups: str) -> DataFrame:
+    """Cut the points of each cell and group into numbered leaves, with their ``size``, bounds and ``points``."""
+    # Reading binary digits as octal ones spaces them three bits apart, ready to be interleaved.
+    spaced = f"bigint(conv(bin(floor(({{0}} / {side!r}D - cell.{{0}}) * {_Z_ORDER_STEPS})), 8, 10))"
+    z_order = F.expr(" + ".join(f"{weight} * {spaced.format(axis)}" for weight, axis in zip((4, 2, 1), _AXES)))
+    point = F.struct(*[name for name in points.columns if name not in ("cell", *groups)])
+    order = [*groups, "cell", "z_order", "point"]
+    ordered = points.select(*groups, "cell", z_order.alias("z_order"), point.alias("point"))
+    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
+    cut = ordered.withColumn("leaf", F.expr(f"monotonically_increasing_id() div {LEAF_POINTS}"))
+    bounds = [F.expr(f"{end}(point.{axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    leaves = cut.groupBy(*groups, "cell", "leaf")
+    return materialize(leaves.agg(F.count("*").alias("size"), *bounds, F.collect_list("point").alias("points")))
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """Two sets of points, ``a`` and ``b``, in cells of one size. Pairs of cells carry the ``reach`` still of use."""
+def _run_of(length: int, name: str) -> Column:
+    return F.expr(f"struct(cell, leaf div {length} AS number) AS {name}")
 
-    a: DataFrame
-    b: DataFrame
-    side: float
 
-    def pairs_within(self, reach: float) -> DataFrame:
-        probes, parent_side = _boxes(self.a, self.side, "a"), self.side * _SPLIT
-        for axis in _AXES:
-            lowest, highest = F.col(f"a.low_{axis}") - reach, F.col(f"a.high_{axis}") + reach
-            span = F.sequence(F.floor(lowest / parent_side), F.floor(highest / parent_side))
-            probes = probes.withColumn(axis, F.explode(span))
-        probes = probes.select("a_cell", "a", F.struct(*_AXES).alias("b_parent"), F.lit(reach).alias("reach"))
-        return self._measured(lookup(probes, _boxes(self.b, self.side, "b"), ["b_parent"], "inner"))
+def _runs(leaves: DataFrame, length: int, name: str) -> DataFrame:
+    """Runs of up to ``length`` leaves of a cell, each with its size and bounds and the longer run it is part of."""
+    keys = [_run_of(length * FAN_OUT, f"{name}_parent"), _run_of(length, f"{name}_run")]
+    if length == 1:
+        return leaves.select(*keys, F.expr(f"struct(size, {_per_axis('min_{0}, max_{0}')}) AS {name}"))
+    bounds = _per_axis("min(min_{0}) AS min_{0}, max(max_{0}) AS max_{0}")
+    return leaves.groupBy(*keys).agg(F.expr(f"struct(sum(size) AS size, {bounds}) AS {name}"))
 
-    def split(self, pairs: DataFrame) -> tuple[_Grid, DataFrame]:
-        """The finer grid over the cells of ``pairs``, and the pairs of their parts that are still within reach."""
-        a, b = (
-            materialize(matching(points, pairs, [cell], salt_by="x").drop(cell))
-            for cell, points in (("a_cell", self._placed("a")), ("b_cell", self._placed("b")))
-        )
-        finer = _Grid(a, b, self.side / _SPLIT)
-        parts = pairs.drop("a", "b").withColumnsRenamed({"a_cell": "a_parent", "b_cell": "b_parent"})
-        parts = lookup(parts, _boxes(a, finer.side, "a"), ["a_parent"], "inner")
-        return finer, self._measured(lookup(parts, _boxes(b, finer.side, "b"), ["b_parent"], "inner"))
 
-    def is_crowded(self) -> Column:
-        return (F.col("b.size") > MAX_CELL_POINTS) & F.lit(self.side > _SLACK_M)
+def _leaf_points(leaves: DataFrame, name: str) -> DataFrame:
+    return leaves.select(_run_of(1, f"{name}_run"), F.col("points").alias(f"{name}_points"))
 
-    def point_pairs(self, pairs: DataFrame, radius_m: float) -> DataFrame:
-        """For pairs of cells that are not crowded, their points ``a`` and ``b`` at most ``radius_m`` apart."""
-        a, b = (self._placed(name).selectExpr(f"{name}_cell", f"struct(*) AS {name}") for name in "ab")
-        candidates = lookup(b, pairs.where(~self.is_crowded()).drop("a", "b"), ["b_cell"], "inner", salt_by="b.x")
-        met = lookup(a, candidates, ["a_cell"], "inner", salt_by="a.x").where(_length("a.{0} - b.{0}") <= F.col("reach"))
-        measured = met.withColumn("distance_m", distance_m("a.lat", "a.lon", "b.lat", "b.lon"))
-        return measured.where(F.col("distance_m") <= radius_m)
 
-    def _placed(self, name: str) -> DataFrame:
-        return getattr(self, name).withColumn(f"{name}_cell", _cell(self.side))
+def _leaf_pairs(
+    a: DataFrame, b: DataFrame, side: float, radius_m: float, prune: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The pairs of leaves ``a_run`` and ``b_run`` within the radius, less those whose longer runs ``prune`` drops.
 
-    @staticmethod
-    def _measured(pairs: DataFrame) -> DataFrame:
-        """Add the least and greatest distance possible between two cells' points, and drop pairs out of reach."""
-        near = _length("greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)")
-        far = _length("greatest(a.high_{0} - b.low_{0}, b.high_{0} - a.low_{0})") + _SLACK_M
-        return pairs.drop("a_parent", "b_parent").withColumns({"near": near, "far": far}).where("near <= reach")
+    ``near`` and ``far`` are the least and greatest straight-line distance possible between a pair's points. ``prune``
+    may also lower a pair's ``reach``, beyond which its parts are dropped.
+    """
+    most_leaves = b.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
+    length = 1
+    while length * FAN_OUT < most_leaves:
+        length *= FAN_OUT
+
+    reach, block_side = chord_m(radius_m) + _SLACK_M, side * _CELLS_PER_BLOCK
+    probes = _runs(a, length, "a").withColumn("reach", F.lit(reach))
+    for axis in _AXES:
+        lowest, highest = F.col(f"a.min_{axis}") - reach, F.col(f"a.max_{axis}") + reach
+        blocks = F.sequence(F.floor(lowest / block_side), F.floor(highest / block_side))
+        probes = probes.withColumn(axis, F.explode(blocks))
+    placed = _runs(b, length, "b").withColumns({axis: F.floor(F.col(f"b.min_{axis}") / block_side) for axis in _AXES})
+    pairs = lookup(probes, placed, _AXES, "inner")
+
+    near = _length("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0)")
+    far = _length("greatest(a.max_{0} - b.min_{0}, b.max_{0} - a.min_{0})")
+    measures = ("b.size AS b_size", f"{near} AS near", f"{far} + {_SLACK_M} AS far")
+    while True:
+        pairs = materialize(pairs.selectExpr("a_run", "b_run", "reach", *measures).where("near <= reach"))
+        if length == 1:
+            return pairs
+        length //= FAN_OUT
+        pairs = prune(pairs).selectExpr("a_run AS a_parent", "b_run AS b_parent", "reach")
+        for name, leaves in (("a", a), ("b", b)):
+            pairs = lookup(pairs, _runs(leaves, length, name), [f"{name}_parent"], "inner")
+
+
+def _guides(pairs: DataFrame, count: int) -> DataFrame:
+    """For each ``a_run``, the closest run with ``count`` points. Nothing beyond it can be among so many nearest."""
+    full = pairs.where(F.col("b_size") >= count).selectExpr("a_run", "b_run AS guide_run", "far AS guide_far")
+    return keep_first(full, ["a_run"], ["guide_far", "guide_run"])
+
+
+def _near_candidates(a: DataFrame, b: DataFrame, side: float, count: int, radius_m: float) -> DataFrame:
+    """Points ``a`` and ``b`` of these leaves: for each ``a`` its ``count`` nearest within the radius, and few more."""
+
+    def prune(pairs: DataFrame) -> DataFrame:
+        guided = lookup(pairs, _guides(pairs, count), ["a_run"]).withColumn("reach", F.least("reach", "guide_far"))
+        return guided.where("near <= reach")
+
+    pairs = _leaf_pairs(a, b, side, radius_m, prune)
+    # Each point measures its leaf's guide, which gives it a much tighter bound than the boxes can.
+    gap = _length("a.{0} - b.{0}")
+    bound = f"nvl(sort_array(transform(guide_points, b -> {gap}))[{count - 1}], {chord_m(radius_m)!r}D) + {_SLACK_M}"
+    guides = lookup(_guides(pairs, count), _leaf_points(b, "guide"), ["guide_run"])
+    origins = lookup(spread(_leaf_points(a, "a"), "a_run"), guides, ["a_run"])
+    origins = origins.selectExpr(
+        "a_run", f"transform(a_points, a -> named_struct('a', a, 'bound', {bound})) AS origins"
+    )
+    met = lookup(origins, pairs, ["a_run"], "inner").where("near <= array_max(origins.bound)")
+    met = spread(lookup(met, _leaf_points(b, "b"), ["b_run"]), "a_run", sized_like=b)
+    met = met.select(F.inline("origins"), "near", "b_points").where("near <= bound")
+    return met.select("a", "bound", F.explode("b_points").alias("b")).where(f"{gap} <= bound")
 
 
 def nearest(origins: DataFrame, targets: DataFrame, count: int, radius_m: float) -> DataFrame:
@@ -104,47 +148,37 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, radius_m: float)
     """
     carried = ["id", *(name for name in targets.columns if name != "id")]
     # Of targets at the very same point, only the lowest ids can be among anyone's nearest.
-    targets = top_per_group(targets, POINT, ["id"], count, "_rank").drop("_rank")
-    origins = origins.select(*POINT).distinct()
-    a, b = (materialize(points.withColumns(cartesian(*POINT))) for points in (origins, targets))
-    grid = _Grid(a, b, radius_m / 2)
-    pairs = grid.pairs_within(chord_m(radius_m) + _SLACK_M)
-
-    # Once some cells hold enough targets, nothing beyond the farthest of them matters.
-    around = Window.partitionBy("a_cell")
-    enough = F.sum("b.size").over(around.orderBy("far")) >= count
-    reach = F.least("reach", F.min(F.when(F.col("enough"), F.col("far"))).over(around))
-    found = []
-    while True:
-        pairs = materialize(pairs.withColumn("enough", enough).withColumn("reach", reach).where("near <= reach"))
-        neighbor = F.struct("distance_m", *[f"b.{name}" for name in carried]).alias("neighbor")
-        found.append(grid.point_pairs(pairs, radius_m).select("a.lat", "a.lon", neighbor))
-        crowded = pairs.where(grid.is_crowded())
-        if crowded.isEmpty():
-            break
-        grid, pairs = grid.split(crowded)
-    best = top_per_group(reduce(DataFrame.union, found), POINT, ["neighbor.distance_m", "neighbor.id"], count, "_rank")
+    targets = top_per_group(targets, POINT, ["id"], count, "_rank").selectExpr(*carried, "true AS is_target")
+    origins = origins.selectExpr(*POINT, "false AS is_target").distinct()
+    side = radius_m / 2
+    leaves = _pack(_with_cell(targets.unionByName(origins, allowMissingColumns=True), side), side, "is_target")
+    candidates = _near_candidates(leaves.where("NOT is_target"), leaves.where("is_target"), side, count, radius_m)
+
+    distance = distance_m("a.lat", "a.lon", "b.lat", "b.lon")
+    neighbor = F.struct(distance.alias("distance_m"), *[f"b.{name}" for name in carried]).alias("neighbor")
+    found = candidates.where(distance <= radius_m).select("a.lat", "a.lon", neighbor)
+    best = top_per_group(found, POINT, ["neighbor.distance_m", "neighbor.id"], count, "_rank")
     return best.groupBy(*POINT).agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
 
 
-def _touching_cells(points: DataFrame, side: float, radius_m: float) -> DataFrame:
+def _touching_cells(leaves: DataFrame, side: float, radius_m: float) -> DataFrame:
     """The pairs of cells ``(source, target)`` that have points at most ``radius_m`` apart."""
-    ends = ["source", "target"]
-    grid = _Grid(points, points, side)
-    pairs = grid.pairs_within(chord_m(radius_m) + _SLACK_M).where("a_cell < b_cell")
-    pairs = pairs.selectExpr("*", "a_cell AS source", "b_cell AS target")
-    is_certain = F.col("far") <= chord_m(radius_m)
-    found = []
-    while True:
-        pairs = materialize(pairs)
-        certain, doubtful = pairs.where(is_certain).select(*ends), pairs.where(~is_certain)
-        if found:
-            doubtful = materialize(unmatched(doubtful, certain, ends))
-        found += [certain, grid.point_pairs(doubtful, radius_m).select(*ends)]
-        crowded = doubtful.where(grid.is_crowded())
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        grid, pairs = grid.split(crowded)
+    ends = {"source": F.col("a_run.cell"), "target": F.col("b_run.cell")}
+
+    def prune(pairs: DataFrame) -> DataFrame:
+        """Where two cells certainly touch, one pair of runs that proves it is enough."""
+        pairs = pairs.withColumns(ends).where("source < target")
+        own = F.struct("a_run", "b_run")
+        proofs = pairs.where(F.col("far") <= chord_m(radius_m)).groupBy(*ends).agg(F.min(own).alias("proof"))
+        return lookup(pairs, proofs, list(ends)).where(F.col("proof").isNull() | (F.col("proof") == own))
+
+    def has_neighbor(a: Column) -> Column:
+        return F.exists("b_points", lambda b: distance_m(a["lat"], a["lon"], b["lat"], b["lon"]) <= radius_m)
+
+    pairs = _leaf_pairs(leaves, leaves, side, radius_m, prune).withColumns(ends).where("source < target")
+    for name in "ab":
+        pairs = lookup(pairs, _leaf_points(leaves, name), [f"{name}_run"])
+    return pairs.where(F.exists("a_points", has_neighbor)).select(*ends)
 
 
 def density_clusters(points: DataFrame, radius_m: float, min_neighbors: int) -> DataFrame:
@@ -156,7 +190,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbors: int) ->
     rather than from pairs of points.
     """
     side = (chord_m(radius_m) - _SLACK_M) / math.sqrt(3)
-    points = materialize(points.select("id", *POINT).withColumns(cartesian(*POINT)).withColumn("cell", _cell(side)))
+    points = materialize(_with_cell(points.select("id", *POINT), side))
     thin_cells = points.groupBy("cell").count().where(F.col("count") <= min_neighbors)
     in_thin_cells = lookup(points, thin_cells, ["cell"], "left_semi", salt_by="id")
     # A point finds itself too. One that does not find enough has found all its neighbors.
@@ -165,11 +199,11 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbors: int) ->
     cores = materialize(lookup(points, outer, POINT, "left_anti", salt_by="id"))
 
     cells = cores.groupBy("cell").agg(F.min("id").alias("node"))
-    edges = _touching_cells(cores.select(*POINT, *_AXES).distinct(), side, radius_m)
+    edges = _touching_cells(_pack(cores.drop("id").distinct(), side), side, radius_m)
     for end in ("source", "target"):
-        edges = edges.join(cells.withColumnRenamed("cell", end), end).drop(end).withColumnRenamed("node", end)
-    clusters = cells.join(connected_components(edges), "node", "left")
-    clusters = clusters.select("cell", F.coalesce("component", "node").alias("cluster_id"))
+        edges = lookup(edges, cells.toDF(end, f"{end}_node"), [end])
+    components = connected_components(edges.selectExpr("source_node AS source", "target_node AS target"))
+    clusters = cells.join(components, "node", "left").selectExpr("cell", "nvl(component, node) AS cluster_id")
     core_roles = lookup(cores, clusters, ["cell"], salt_by="id").selectExpr("id", "'core' AS role", "cluster_id")
     core_roles = materialize(core_roles)
 

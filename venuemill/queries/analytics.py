@@ -19,6 +19,11 @@ def zip_repair(spark: SparkSession, folder: str) -> DataFrame:
     return restaurants.repaired_zips(read_table(spark, folder, "restaurants"))
 
 
+def restaurant_damaged_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ratings, counts, coordinates, states and zips that need repair."""
+    return restaurants.damaged_values(read_table(spark, folder, "restaurants"))
+
+
 def restaurant_options(spark: SparkSession, folder: str) -> DataFrame:
     """One row per restaurant and option."""
     return restaurants.options(spread(read_table(spark, folder, "restaurants"), "id"))

@@ -1,5 +1,6 @@
 """The restaurant statistics in DuckDB's SQL. The geographic ones simply measure every pair of restaurants."""
 
+from venuemill.functions.states import STATE_CODES
 from venuemill.queries.shared_sql import TYPED_RESTAURANTS, each, fold, missing, standardized, strip
 from venuemill.schemas import OPTION_COLUMNS
 
@@ -21,6 +22,23 @@ SELECT id, zip, zip5, CASE WHEN zip_status = 'valid' THEN nullif(bare_zip[7:], '
 FROM {TYPED_RESTAURANTS}
 """
 
+_NOT_DEGREES = r"""SELECT id, '{0}', {0}, 'not a {0}' FROM typed
+WHERE NOT (regexp_full_match({0}, '-?[0-9]+(\.[0-9]+)?') AND abs(try_cast({0} AS DOUBLE)) <= {1})"""
+
+RESTAURANT_DAMAGED_VALUES = f"""
+WITH typed AS {TYPED_RESTAURANTS}
+SELECT id, 'star_rating' AS column_name, star_rating AS column_value, 'not a rating from 1 to 5' AS problem
+FROM typed WHERE star_rating IS NOT NULL AND rating IS NULL
+UNION ALL SELECT id, 'number_of_reviews', number_of_reviews, 'not a whole number'
+FROM typed WHERE number_of_reviews IS NOT NULL AND review_count IS NULL
+UNION ALL {_NOT_DEGREES.format("latitude", 90)}
+UNION ALL {_NOT_DEGREES.format("longitude", 180)}
+UNION ALL SELECT id, 'state', state, 'not a state code' FROM typed
+WHERE state NOT IN ({each("'@'", STATE_CODES.values())})
+UNION ALL SELECT id, 'zip', zip, if(zip_status = 'repaired', 'read as a number', 'not a zip')
+FROM typed WHERE zip IS NOT NULL AND zip_status <> 'valid'
+"""
+
 _ITEMS = "SELECT id, '@' AS section, unnest(string_split(@, ', ')) AS item FROM restaurants"
 
 RESTAURANT_OPTIONS = f"""
@@ -53,7 +71,8 @@ SELECT CASE grouping(s, c, z) WHEN 0 THEN 'zip' WHEN 1 THEN 'city' WHEN 3 THEN '
     avg(rating) AS mean_rating, coalesce(sum(review_count), 0)::BIGINT AS review_total,
     sum(rating * review_count) / nullif(sum(review_count) FILTER (rating IS NOT NULL), 0) AS weighted_rating
 FROM (
-    SELECT coalesce(state, '') AS s, coalesce(city, '') AS c, coalesce(zip, '') AS z, restaurant_name, rating, review_count
+    SELECT coalesce(state, '') AS s, coalesce(city, '') AS c, coalesce(zip, '') AS z,
+        restaurant_name, rating, review_count
     FROM {TYPED_RESTAURANTS})
 GROUP BY ROLLUP (s, c, z)
 """
@@ -86,7 +105,8 @@ FROM {_NEIGHBORS} WHERE distance_m <= 500 QUALIFY neighbor_rank <= 5
 """
 
 COORDINATE_OUTLIERS = f"""
-WITH centers AS (SELECT zip5, count(*) AS group_size, median(lat) AS lat, median(lon) AS lon FROM {_POINTS} GROUP BY zip5)
+WITH centers AS (
+    SELECT zip5, count(*) AS group_size, median(lat) AS lat, median(lon) AS lon FROM {_POINTS} GROUP BY zip5)
 SELECT id, zip5, group_size, b.lat AS center_lat, b.lon AS center_lon, {_DISTANCE} AS distance_m
 FROM {_POINTS} a JOIN centers b USING (zip5) WHERE group_size >= 5 AND distance_m > 25000
 """

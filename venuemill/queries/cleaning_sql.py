@@ -67,12 +67,14 @@ by_city AS (
         first_value(row_id) OVER (PARTITION BY restaurant_name, city ORDER BY cleaned_address NULLS LAST) AS winner_id)
     FROM by_address WHERE row_id = by_address.winner_id),
 by_zip AS (
-    SELECT * REPLACE (first_value(row_id) OVER (PARTITION BY restaurant_name, zip ORDER BY city NULLS LAST) AS winner_id)
+    SELECT * REPLACE (
+        first_value(row_id) OVER (PARTITION BY restaurant_name, zip ORDER BY city NULLS LAST) AS winner_id)
     FROM by_city WHERE row_id = by_city.winner_id)
 SELECT row_id, 'same_address' AS outcome, winner_id FROM by_address WHERE row_id <> winner_id
 UNION ALL SELECT row_id, 'same_city', winner_id FROM by_city WHERE row_id <> winner_id
 UNION ALL SELECT row_id, 'same_zip', winner_id FROM by_zip WHERE row_id <> winner_id
-UNION ALL SELECT row_id, if(city IS NULL AND zip IS NULL, 'unlocated', 'kept'), NULL FROM by_zip WHERE row_id = winner_id
+UNION ALL SELECT row_id, if(city IS NULL AND zip IS NULL, 'unlocated', 'kept'), NULL
+FROM by_zip WHERE row_id = winner_id
 """
 
 LISTING_DEDUPE_BLANK_AS_NULL = f"""

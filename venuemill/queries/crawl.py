@@ -30,6 +30,11 @@ def crawl_stop_report(spark: SparkSession, folder: str) -> DataFrame:
     return archives.stop_report(read_table(spark, folder, "crawl_runs"), read_table(spark, folder, "archive_pages"))
 
 
+def archive_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many archive pages needed retries or never loaded, and why attempts failed."""
+    return archives.fetch_health(read_table(spark, folder, "archive_pages"))
+
+
 def article_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The listing on every sound card of every article capture."""
     return articles.sound_cards(articles.with_cards(read_table(spark, folder, "article_pages")))

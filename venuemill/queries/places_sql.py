@@ -47,7 +47,8 @@ FROM (
 """
 
 COLUMN_COMPLETENESS = f"""
-WITH cells AS ({each("SELECT '@' AS column_name, log_id, @ AS cell FROM enhanced_listings", TEXT_COLUMNS, " UNION ALL ")})
+WITH cells AS (
+    {each("SELECT '@' AS column_name, log_id, @ AS cell FROM enhanced_listings", TEXT_COLUMNS, " UNION ALL ")})
 SELECT column_name,
     count(log_id) FILTER (cell IS NULL) AS null_count,
     count(cell) FILTER ({blank("cell")}) AS blank_count,

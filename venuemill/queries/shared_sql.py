@@ -55,7 +55,8 @@ def standardized(source: str, tail_states: bool = False) -> str:
         text, capital, parts = _abbreviated("coalesce(address, '')", STATE_CODES), "WA", "split"
     return rf"""(
     WITH a AS (
-        SELECT *, list_filter(list_transform(string_split({text}, ','), lambda p: {strip("p")}), lambda p: p <> '') AS split
+        SELECT *,
+            list_filter(list_transform(string_split({text}, ','), lambda p: {strip("p")}), lambda p: p <> '') AS split
         FROM {source}),
     b AS MATERIALIZED (SELECT *, {parts} AS parts FROM a),
     c AS (
@@ -112,7 +113,8 @@ FIRST_ARRIVALS = f"(FROM raw_listings QUALIFY row_number() OVER (PARTITION BY {S
 
 TYPED_RESTAURANTS = rf"""(
     SELECT *,
-        CASE WHEN regexp_full_match(star_rating, '[0-9]+(\.[0-9]+)?') AND try_cast(star_rating AS DOUBLE) BETWEEN 1 AND 5
+        CASE WHEN regexp_full_match(star_rating, '[0-9]+(\.[0-9]+)?')
+                  AND try_cast(star_rating AS DOUBLE) BETWEEN 1 AND 5
              THEN try_cast(star_rating AS DOUBLE) END AS rating,
         CASE WHEN regexp_full_match(replace(number_of_reviews, ',', ''), '[0-9]{{1,12}}(\.0)?')
              THEN try_cast(split_part(replace(number_of_reviews, ',', ''), '.', 1) AS BIGINT) END AS review_count,
@@ -127,6 +129,6 @@ TYPED_RESTAURANTS = rf"""(
              WHEN regexp_full_match(bare_zip, '[0-9]{{5}}(-[0-9]{{4}})?') THEN 'valid'
              WHEN regexp_full_match(bare_zip, '[0-9]{{3,5}}(\.0)?') THEN 'repaired'
              ELSE 'invalid' END AS zip_status,
-        CASE zip_status WHEN 'valid' THEN bare_zip[:5] WHEN 'repaired' THEN lpad(split_part(bare_zip, '.', 1), 5, '0') END
-            AS zip5
+        CASE zip_status WHEN 'valid' THEN bare_zip[:5]
+                        WHEN 'repaired' THEN lpad(split_part(bare_zip, '.', 1), 5, '0') END AS zip5
     FROM restaurants)"""

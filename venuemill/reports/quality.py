@@ -32,6 +32,8 @@ def column_completeness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     value, kind = F.col("value"), F.col("kind")
     values = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    # A count of zero for each column keeps it in the report when there are no rows.
+    values = values.union(rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)))
     kinds = F.when(value.isNull(), "null").when(is_blank(value), "blank").when(is_placeholder(value), "placeholder")
     counts = [
         F.sum(F.when(kind == name, F.col("count")).otherwise(0)).alias(f"{name}_count")

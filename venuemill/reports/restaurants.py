@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions import values
+from venuemill.functions.states import is_state_code
 from venuemill.functions.text import NOT_AVAILABLE, fold, is_filled, or_default, strip
 from venuemill.functions.times import utc_text
 from venuemill.operators.grouping import top_per_group
@@ -123,6 +124,23 @@ def chain_footprint(restaurants: DataFrame) -> DataFrame:
     return chains.where("location_count > 1")
 
 
+def damaged_values(restaurants: DataFrame) -> DataFrame:
+    """One row per stored value that is present but cannot be used as it is, with the ``problem``."""
+    problems = {
+        "star_rating": F.when(values.rating().isNull(), "not a rating from 1 to 5"),
+        "number_of_reviews": F.when(values.review_count().isNull(), "not a whole number"),
+        "latitude": F.when(values.coordinates(longitude=F.lit("0"))["lat"].isNull(), "not a latitude"),
+        "longitude": F.when(values.coordinates(latitude=F.lit("0"))["lon"].isNull(), "not a longitude"),
+        "state": F.when(~is_state_code(F.col("state")), "not a state code"),
+        "zip": F.when(values.zip_status() == "repaired", "read as a number").when(values.zip5().isNull(), "not a zip"),
+    }
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("column_value"), problem.alias("problem"))
+        for name, problem in problems.items()
+    ]
+    return restaurants.select("id", F.inline(F.array(*cells))).dropna()
+
+
 def sample_record(restaurants: DataFrame) -> DataFrame:
     """The non-null fields of the restaurant with the lowest id, as ``column_name`` and ``column_value``."""
     texts = {

@@ -104,5 +104,6 @@ def watch_progress(spark: SparkSession, source: str, target: str | None = None,
     window_start = F.window("written_at", f"{REFILL_SECONDS:.0f} seconds")["start"].alias("window_start")
     counts = listings.groupBy(window_start).agg(*progress_counts())
     progress = replace(tables.output("cleaning_progress", counts.schema), key=["window_start"])
-    run_batches(counts, tables, "progress", progress.upsert, pace, output_mode="update")
+    # Totals can be written twice without harm, and a replayed batch has to be computed again to restore the state.
+    run_batches(counts, tables, "progress", lambda totals, _: progress.upsert(totals), pace, output_mode="update")
     return finished("stream-progress", progress.read())

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from venuemill.session import materialize, scratch_scope
+from venuemill.session import scratch_scope
 from venuemill.sources.warehouse import Warehouse
 
 
@@ -32,8 +32,7 @@ def run_batches(
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            # Stored once, because every action on a micro-batch would otherwise read and compute all of it again.
-            publish(materialize(batch), f"{name}-{number}")
+            publish(batch, f"{name}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     if pace.interval_seconds is None:
