@@ -4,17 +4,17 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward import awkward_tables
-from tests.support.tables import CLUSTER_LIKE, Tables, settings, write_tables
+from tests.support.tables import CLUSTER_LIKE, Tables, write_tables
 from venuemill.cli import QUERIES
 from venuemill.schemas import TABLES
-from venuemill.session import build_session
+from venuemill.session import build_session, session_settings
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.01,awkward",
-        help="Table sets to check the queries on: folders in TEST_DATA_DIR, or the built ones, awkward and empty.",
+        help="Table sets to check the queries on: folders in TEST_DATA_DIR, empty, or awkward with an optional seed.",
     )
 
 
@@ -48,8 +48,9 @@ def data_root() -> Path:
 def tables(request, spark, tmp_path_factory) -> Tables:
     """A set of tables. The awkward one is processed as large, skewed tables would be."""
     name, session = request.param, spark.newSession()
-    if name == "awkward":
-        folder = write_tables(tmp_path_factory.mktemp(name), **awkward_tables())
+    if name.startswith("awkward"):
+        seed = int(name.removeprefix("awkward") or 1)
+        folder = write_tables(tmp_path_factory.mktemp(name), **awkward_tables(seed))
         for key, value in CLUSTER_LIKE.items():
             session.conf.set(key, value)
     elif name == "empty":
@@ -65,5 +66,5 @@ def tables(request, spark, tmp_path_factory) -> Tables:
 @pytest.fixture(params=["small", "cluster-like"])
 def any_scale(request, spark):
     """Runs a test twice: as usual, and without broadcasts and with most keys taken for hot."""
-    with settings(spark, CLUSTER_LIKE if request.param == "cluster-like" else {}):
+    with session_settings(spark, CLUSTER_LIKE if request.param == "cluster-like" else {}):
         yield

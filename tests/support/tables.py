@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -28,21 +27,6 @@ def at(minutes: float) -> datetime:
     return datetime(2024, 12, 1, tzinfo=UTC) + timedelta(minutes=minutes)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows under a table's declared schema. Columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))

@@ -1,6 +1,7 @@
 """Publishing: all or nothing, once per label, and without touching what is already there."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,22 @@ def test_many_upserts_are_compacted(table, rows, monkeypatch):
     assert content(table.spark.read.parquet(*table.folders())) == [(0, "own"), (1, "own"), (2, "own"), (9, "last 2")]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(dataset_module, "MAX_PENDING_UPSERTS", 0)
+    table.append(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    table.upsert(rows({1: "new"}))
+    assert len(table.folders()) == 2
+
+
+def test_trace_columns_are_optional_and_survive_compaction(table, rows):
+    table = replace(table, trace_columns={"origin": TEXT})
+    table.append(rows({1: "a"}))
+    table.upsert(rows({2: "b"}).withColumn("origin", F.lit("crawl")))
+    table.compact()
+    assert content(table.read()) == [(1, "a"), (2, "b")]
+    assert content(table.traced.read()) == [(1, "a", None), (2, "b", "crawl")]
+
+
 def test_a_failed_write_leaves_the_previous_version(table, rows):
     table.overwrite(rows({1: "a", 2: "b"}))
     failing = table.read().withColumn("value", F.when(F.col("key") == 2, F.raise_error("disk full")))

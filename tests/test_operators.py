@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.plain_listings import grouped
-from tests.support.tables import CLUSTER_LIKE, assert_same_rows, rows_of, settings
+from tests.support.tables import CLUSTER_LIKE, assert_same_rows, rows_of
 from venuemill.operators import pairs, spatial
 from venuemill.operators.balance import MAX_GROUP_ROWS
 from venuemill.operators.graph import connected_components, hop_counts
 from venuemill.operators.joins import lookup, narrowed_to, unmatched
 from venuemill.operators.ordering import fill_ids, in_sequence, number_rows
+from venuemill.session import session_settings
 
 
 def table(spark, rows: list[dict]):
@@ -51,11 +52,11 @@ def test_a_key_with_a_third_of_the_rows_is_divided_among_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, CLUSTER_LIKE | {MAX_GROUP_ROWS: "1000", "spark.sql.shuffle.partitions": "32"}):
+    with session_settings(spark, CLUSTER_LIKE | {MAX_GROUP_ROWS: "1000", "spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(lookup(rows, names, ["key"])) > 0.33
         assert largest_task_share(lookup(rows, names, ["key"], salt_by="id")) < 0.1
         assert largest_task_share(in_sequence(rows, ["key"], ["id"]).withColumnRenamed("position", "name")) < 0.1
-        with settings(spark, small_partitions):
+        with session_settings(spark, small_partitions):
             joined = lookup(rows.withColumn("payload", F.expr("md5(string(id))")), names, ["key"])
             joined.collect()
             assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -93,11 +93,14 @@ def with_identity(changes: DataFrame, highest_id: int, load_time: datetime) -> D
     return fill_ids(changes, "id", RESTAURANT_KEY, after=highest_id).withColumns(times)
 
 
-def with_actions(before: DataFrame, changes: DataFrame, highest_id: int) -> DataFrame:
-    """The table after a load, with each row's ``action``: ``inserted``, ``updated`` or ``kept``."""
+def with_actions(before: DataFrame, changes: DataFrame, highest_id: int, carried: Sequence[str] = ()) -> DataFrame:
+    """The table after a load, with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
+
+    The ``carried`` columns of the changes are null for kept rows.
+    """
     columns = TABLES["restaurants"].names
     kept = before.join(changes.select("id"), "id", "left_anti").selectExpr(*columns, "'kept' AS action")
-    changed = changes.withColumn("action", F.when(F.col("id") > highest_id, "inserted").otherwise("updated"))
+    changed = changes.selectExpr(*columns, f"if(id > {highest_id}, 'inserted', 'updated') AS action", *carried)
     return kept.unionByName(changed, allowMissingColumns=True)
 
 
@@ -108,7 +111,7 @@ def change_report(log: DataFrame, stored: DataFrame) -> DataFrame:
         names = ", ".join(f"if({test.format(name)}, '{name}', NULL)" for name in sorted(_VALUE_COLUMNS))
         return F.expr(f"if(id IS NULL, '', concat_ws(',', {names}))")
 
-    compared = _beside_stored(latest_rows(log), stored).withColumns(
+    compared = _beside_stored(latest_rows(log), keep_first(stored, RESTAURANT_KEY, ["id"])).withColumns(
         {
             "changed_columns": columns_where("NOT {0} <=> stored.{0}"),
             "erased_columns": columns_where("{0} IS NULL AND stored.{0} IS NOT NULL"),

@@ -73,7 +73,7 @@ def judge_pairs(raw: DataFrame) -> DataFrame:
         scored = pairs.withColumn("match_score", F.col("evidence")[0] ** 2)
     else:
         examples = patterns.withColumns({"features": features, "label": F.col("label").cast("double")})
-        logistic = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-3)
+        logistic = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=10)
         scored = logistic.fit(examples).transform(pairs.withColumn("features", features))
         scored = scored.withColumn("match_score", F.round("prediction", SCORE_DIGITS))
     return scored.selectExpr("left_id", "right_id", "label", "split", "match_score", "match_score >= 0.5 AS is_match")

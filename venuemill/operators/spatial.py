@@ -25,6 +25,7 @@ LEAF_POINTS = 64
 FAN_OUT = 8
 
 _AXES = "xyz"
+_BLOCK = tuple(f"block_{axis}" for axis in _AXES)
 _CELLS_PER_BLOCK = 4
 _Z_ORDER_STEPS = 2**20
 # Covers floating-point error in coordinates of the Earth's size.
@@ -45,6 +46,19 @@ def _with_cell(points: DataFrame, side: float) -> DataFrame:
     return points.withColumns(cartesian(*POINT)).withColumn("cell", cell)
 
 
+def _block_of(position: str, side: float) -> dict[str, Column]:
+    """The cube of the given side in which the columns ``position`` lie, with ``{}`` standing for the axis."""
+    return {block: F.floor(F.col(position.format(axis)) / side) for block, axis in zip(_BLOCK, _AXES)}
+
+
+def _in_each_block(rows: DataFrame, lowest: str, highest: str, reach: float, side: float) -> DataFrame:
+    """Repeat each row for every such cube within ``reach`` of its box."""
+    for block, axis in zip(_BLOCK, _AXES):
+        first, last = F.col(lowest.format(axis)) - reach, F.col(highest.format(axis)) + reach
+        rows = rows.withColumn(block, F.explode(F.sequence(F.floor(first / side), F.floor(last / side))))
+    return rows
+
+
 def _pack(points: DataFrame, side: float, *groups: str) -> DataFrame:
     """Cut the points of each cell and group into numbered leaves, with their ``size``, bounds and ``points``."""
     # Reading binary digits as octal ones spaces them three bits apart, ready to be interleaved.
@@ -92,12 +106,8 @@ def _leaf_pairs(
 
     reach, block_side = chord_m(radius_m) + _SLACK_M, side * _CELLS_PER_BLOCK
     probes = _runs(a, length, "a").withColumn("reach", F.lit(reach))
-    for axis in _AXES:
-        lowest, highest = F.col(f"a.min_{axis}") - reach, F.col(f"a.max_{axis}") + reach
-        blocks = F.sequence(F.floor(lowest / block_side), F.floor(highest / block_side))
-        probes = probes.withColumn(axis, F.explode(blocks))
-    placed = _runs(b, length, "b").withColumns({axis: F.floor(F.col(f"b.min_{axis}") / block_side) for axis in _AXES})
-    pairs = lookup(probes, placed, _AXES, "inner")
+    probes = _in_each_block(probes, "a.min_{}", "a.max_{}", reach, block_side)
+    pairs = lookup(probes, _runs(b, length, "b").withColumns(_block_of("b.min_{}", block_side)), _BLOCK, "inner")
 
     near = _length("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0)")
     far = _length("greatest(a.max_{0} - b.min_{0}, b.max_{0} - a.min_{0})")
@@ -181,6 +191,15 @@ def _touching_cells(leaves: DataFrame, side: float, radius_m: float) -> DataFram
     return pairs.where(F.exists("a_points", has_neighbor)).select(*ends)
 
 
+def _around(centers: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """Each point with every ``center`` within the radius. Centers must be sparse, so that a point meets few of them."""
+    side = 2 * radius_m
+    probes = centers.selectExpr("struct(id, lat, lon, x, y, z) AS center")
+    probes = _in_each_block(probes, "center.{}", "center.{}", radius_m + _SLACK_M, side)
+    met = lookup(points.withColumns(_block_of("{}", side)), probes, _BLOCK, "inner", salt_by="id")
+    return met.where(distance_m("center.lat", "center.lon", "lat", "lon") <= radius_m)
+
+
 def density_clusters(points: DataFrame, radius_m: float, min_neighbors: int) -> DataFrame:
     """Exact DBSCAN on a grid (Gan and Tao, 2015): ``(id, role, cluster_id)`` for every point.
 
@@ -193,10 +212,10 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbors: int) ->
     points = materialize(_with_cell(points.select("id", *POINT), side))
     thin_cells = points.groupBy("cell").count().where(F.col("count") <= min_neighbors)
     in_thin_cells = lookup(points, thin_cells, ["cell"], "left_semi", salt_by="id")
-    # A point finds itself too. One that does not find enough has found all its neighbors.
-    surroundings = nearest(in_thin_cells, points.select("id", *POINT), min_neighbors + 1, radius_m)
-    outer = materialize(surroundings.where(F.size("neighbors") <= min_neighbors))
-    cores = materialize(lookup(points, outer, POINT, "left_anti", salt_by="id"))
+    # A point finds itself too.
+    company = _around(in_thin_cells, points, radius_m).groupBy("center").count()
+    outer = materialize(company.where(F.col("count") <= min_neighbors).select("center.*"))
+    cores = materialize(points.join(outer, "id", "left_anti"))
 
     cells = cores.groupBy("cell").agg(F.min("id").alias("node"))
     edges = _touching_cells(_pack(cores.drop("id").distinct(), side), side, radius_m)
@@ -204,10 +223,10 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbors: int) ->
         edges = lookup(edges, cells.toDF(end, f"{end}_node"), [end])
     components = connected_components(edges.selectExpr("source_node AS source", "target_node AS target"))
     clusters = cells.join(components, "node", "left").selectExpr("cell", "nvl(component, node) AS cluster_id")
-    core_roles = lookup(cores, clusters, ["cell"], salt_by="id").selectExpr("id", "'core' AS role", "cluster_id")
-    core_roles = materialize(core_roles)
+    cores = materialize(lookup(cores, clusters, ["cell"], salt_by="id"))
 
-    reached = outer.select(*POINT, F.explode("neighbors.id").alias("id")).join(core_roles, "id", "left")
-    joined = reached.groupBy(*POINT).agg(F.min("cluster_id").alias("cluster_id"))
-    role = F.when(F.col("cluster_id").isNull(), "isolated").otherwise("border").alias("role")
-    return core_roles.union(lookup(points, joined, POINT, "inner", salt_by="id").select("id", role, "cluster_id"))
+    borders = _around(outer, cores, radius_m).groupBy("center.id").agg(F.min("cluster_id").alias("cluster_id"))
+    outer_roles = outer.join(borders, "id", "left").selectExpr(
+        "id", "nvl2(cluster_id, 'border', 'isolated')", "cluster_id"
+    )
+    return cores.selectExpr("id", "'core' AS role", "cluster_id").union(outer_roles)

@@ -11,7 +11,7 @@ from venuemill.listings.cities import refill_cities
 from venuemill.operators.ordering import shifted_ids
 from venuemill.plans.result import JobResult, finished
 from venuemill.reports.quality import progress_counts
-from venuemill.schemas import CLEANED_COLUMNS, FLAG
+from venuemill.schemas import CLEANED_COLUMNS
 from venuemill.sources.dataset import Dataset
 from venuemill.sources.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def clean(
 def refill(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Fill absent cities from listings of the same state and zip, and replace the cleaned listings where they are."""
     cleaned = Warehouse(spark, source, target).writable("cleaned_listings")
-    rows = cleaned.with_columns(city_filled=FLAG).overwrite(refill_cities(cleaned.read()))
+    rows = cleaned.overwrite(refill_cities(cleaned.traced.read())).drop("listing_id")
     return finished("refill", rows, filled=rows.where("city_filled").count())
 
 

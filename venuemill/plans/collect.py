@@ -14,7 +14,7 @@ from venuemill.listings.cities import refill_cities
 from venuemill.operators.ordering import number_rows
 from venuemill.plans.clean import append_cleaned
 from venuemill.plans.result import JobResult, finished
-from venuemill.schemas import CLEANED_COLUMNS, ID, LISTING_COLUMNS, NUMBER, TIME
+from venuemill.schemas import CLEANED_COLUMNS, LISTING_COLUMNS
 from venuemill.session import materialize
 from venuemill.sources.dataset import Dataset
 from venuemill.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def append_cards(raw: Dataset, cards: DataFrame, order: Sequence[str], label: st
     """Append cards to the raw listings under the next ids, in ``order``. Each keeps its capture and position."""
     sightings = cards.withColumnsRenamed({"url": "source_url", "fetched_at": "scraped_at"})
     numbered = number_rows(sightings, order, "listing_id", after=raw.highest("listing_id"))
-    return raw.with_columns(capture_id=ID, card_pos=NUMBER).append(numbered, label)
+    return raw.append(numbered, label)
 
 
 def _visited_articles(tables: Warehouse) -> DataFrame:
@@ -39,7 +39,7 @@ def collect_new_listings(tables: Warehouse, label: str | None = None) -> DataFra
     tables.publish("quarantine/crawled_cards", broken_cards(visited))
     raw = tables.writable("raw_listings")
     cards = collecting.new_listings(visited, raw.read(), collecting.VISIT_ORDER)
-    return append_cards(raw.with_columns(crawl_id=ID), cards, [*collecting.VISIT_ORDER, "card_pos"], label)
+    return append_cards(raw, cards, [*collecting.VISIT_ORDER, "card_pos"], label)
 
 
 def crawl(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
@@ -65,7 +65,7 @@ def crawl_and_clean(
     label = cleaned.next_label("crawl")
     last_old_id = cleaned.highest("row_id")
     append_cleaned(cleaned, standardize(collect_new_listings(tables, label)).where("zip <> ''"), now, label)
-    rewritten = cleaned.overwrite(refill_cities(cleaned.read()))
+    rewritten = cleaned.overwrite(refill_cities(cleaned.traced.read()))
     old_id = F.when(F.col("row_id") <= last_old_id, F.col("row_id")).alias("row_id")
     return finished("crawl-and-clean", rewritten.select(old_id, *CLEANED_COLUMNS))
 
@@ -75,10 +75,9 @@ def backfill(spark: SparkSession, source: str, target: str | None = None) -> Job
     tables = Warehouse(spark, source, target)
     raw = tables.writable("raw_listings")
     cards = collecting.recovered_listings(tables.read("article_pages"), raw.read())
-    sightings = {"capture_count": ID, "first_seen": TIME, "last_seen": TIME}
-    cards = cards.withColumn("fetched_at", F.col("last_seen"))
-    appended = append_cards(raw.with_columns(**sightings), cards, ["capture_id", "card_pos"])
-    return finished("backfill", appended.select(*LISTING_COLUMNS, "capture_id", *sightings), appended=appended.count())
+    appended = append_cards(raw, cards.withColumn("fetched_at", F.col("last_seen")), ["capture_id", "card_pos"])
+    rows = appended.select(*LISTING_COLUMNS, "capture_id", "capture_count", "first_seen", "last_seen")
+    return finished("backfill", rows, appended=appended.count())
 
 
 def quarantine_cards(spark: SparkSession, source: str, target: str | None = None) -> JobResult:

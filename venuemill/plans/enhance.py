@@ -12,7 +12,7 @@ from venuemill.listings.dedupe import unseen
 from venuemill.operators.grouping import tally
 from venuemill.operators.ordering import shifted_ids
 from venuemill.plans.result import JobResult, finished
-from venuemill.schemas import CLEANED_COLUMNS, DETAIL_COLUMNS, FLAG, ID, TEXT
+from venuemill.schemas import CLEANED_COLUMNS, DETAIL_COLUMNS
 from venuemill.session import materialize
 from venuemill.sources.dataset import Dataset
 from venuemill.sources.formats import CSV
@@ -36,7 +36,7 @@ def append_enhanced(
         "enhanced_at": F.lit(in_utc(now)),
     }
     rows = enhancing.enhance(listings, details, keep_unmatched=keep_unmatched).withColumns(bookkeeping)
-    return log.with_columns(row_id=ID, lookup_url=TEXT, capture_id=ID, loaded=FLAG).append(rows, label)
+    return log.append(rows, label)
 
 
 def enhance(

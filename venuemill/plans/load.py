@@ -10,7 +10,6 @@ from venuemill.functions.times import in_utc
 from venuemill.listings import loading
 from venuemill.operators.grouping import tally
 from venuemill.plans.result import JobResult, finished, stopped
-from venuemill.schemas import ID
 from venuemill.sources.dataset import no_rows
 from venuemill.sources.warehouse import Warehouse
 
@@ -41,12 +40,11 @@ def load(
     """
     tables, load_time = Warehouse(spark, source, target), in_utc(now)
     log, table = tables.read_or_empty("enhanced_listings"), tables.writable("restaurants")
-    stored = table.read()
-    if policy == "strict":
-        table = table.with_columns(run_id=ID)
-    log_rows = log.count()
+    stored, log_rows = table.read(), log.count()
+    carried = ["run_id"] if policy == "strict" else []
+    # A labelled load goes ahead even without rows, because publishing the label is what finishes its run.
     if not log_rows and not label:
-        unchanged = loading.with_actions(stored, no_rows(spark, table.schema), 0)
+        unchanged = loading.with_actions(stored, no_rows(spark, table.traced.schema), 0, carried)
         return stopped("load", unchanged, "The enhanced log is absent or empty.")
 
     table.create()
@@ -67,7 +65,8 @@ def load(
             raise ValueError(f"Unknown load policy: {policy}")
     highest_id = table.highest("id")
     written = table.upsert(loading.with_identity(changes, highest_id, load_time), label)
-    return finished("load", loading.with_actions(stored, written, highest_id), **counts, upserted=written.count())
+    rows = loading.with_actions(stored, written, highest_id, carried)
+    return finished("load", rows, **counts, upserted=written.count())
 
 
 def set_up(spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None) -> JobResult:

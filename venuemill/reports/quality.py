@@ -100,7 +100,7 @@ def reconcile_stages(listings: DataFrame, log: DataFrame, restaurants: DataFrame
     """
     logged = with_sighting_key(log).groupBy(*SIGHTING_KEY).agg(F.count("*").alias("log_count"))
     names = with_sighting_key(log).selectExpr("_name", "true AS name_is_logged").distinct()
-    ids = restaurants.selectExpr(*RESTAURANT_KEY, "id AS restaurant_id").dropna()
+    ids = restaurants.groupBy(*RESTAURANT_KEY).agg(F.min("id").alias("restaurant_id")).dropna()
     rows = keyed = with_sighting_key(listings.select("row_id", "restaurant_name", "address", "cleaned_address"))
     for table, keys in ((names, ["_name"]), (logged, SIGHTING_KEY), (ids, RESTAURANT_KEY)):
         rows = lookup(rows, table, keys, salt_by="row_id", sample_from=keyed)

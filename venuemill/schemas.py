@@ -102,3 +102,13 @@ TABLE_KEYS = {
     "restaurants": ("id",),
     "latest_place_details": ("lookup_url",),
 }
+
+# Optional columns in which jobs note where a row came from, or what was done to it.
+TRACE_COLUMNS = {
+    "raw_listings": dict(
+        crawl_id=ID, capture_id=ID, card_pos=NUMBER, capture_count=ID, first_seen=TIME, last_seen=TIME
+    ),
+    "cleaned_listings": dict(listing_id=ID, city_filled=FLAG),
+    "enhanced_listings": dict(row_id=ID, lookup_url=TEXT, capture_id=ID, loaded=FLAG),
+    "restaurants": dict(action=TEXT, run_id=ID, log_id=ID),
+}

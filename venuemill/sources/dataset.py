@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from venuemill.operators.balance import estimated_bytes
 from venuemill.operators.grouping import keep_first
 from venuemill.operators.joins import lookup, narrowed_to
 from venuemill.schemas import extended
@@ -26,7 +27,8 @@ from venuemill.sources.storage import Location
 
 # What a batch holds: all rows, a pointer to another dataset's rows, further rows, or newer rows for some keys.
 FULL, FORK, APPEND, UPSERT = "full", "fork", "append", "upsert"
-# Upserts are merged in when reading. After this many, the next one rewrites the table so that reads stay cheap.
+# Upserts are merged in when reading. The table is rewritten once there are more than this many and they outweigh the
+# rest of it, so a rewrite never costs much more than the upserts did.
 MAX_PENDING_UPSERTS = 8
 _COMPACTION = "compaction"
 
@@ -55,7 +57,7 @@ class ConcurrentWriteError(RuntimeError):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
@@ -64,18 +66,22 @@ class Dataset:
     """A table at a location. Files that another tool left directly in the location are its version 0.
 
     Writes take an optional ``label``. A label is published at most once, which is what lets a restarted job or a
-    replayed micro-batch repeat a write without doubling rows.
+    replayed micro-batch repeat a write without doubling rows. They return what was published, as read back.
+
+    ``trace_columns`` say where a row came from. They are stored if the rows have them, and are null otherwise.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: Sequence[str] = ()
+    trace_columns: Mapping[str, DataType] = field(default_factory=dict)
     file_format: ParquetFormat | CsvFormat = PARQUET
 
-    def with_columns(self, **columns: DataType) -> Dataset:
-        """The same table with extra columns, which are null in rows that were written without them."""
-        return replace(self, schema=extended(self.schema, **columns))
+    @property
+    def traced(self) -> Dataset:
+        """The same table, read with its trace columns."""
+        return replace(self, schema=extended(self.schema, **self.trace_columns), trace_columns={})
 
     def history(self) -> list[Batch]:
         return sorted(map(Batch.named, (self._root / "_published").names()))
@@ -84,7 +90,7 @@ class Dataset:
         return max((batch.version for batch in self.history()), default=0)
 
     def exists(self) -> bool:
-        return self.version() > 0 or self._root.holds_data()
+        return self._root.exists() and (self._root.holds_data() or self.version() > 0)
 
     def was_overwritten(self) -> bool:
         return any(batch.kind == FULL and not batch.label.startswith(_COMPACTION) for batch in self.history())
@@ -93,40 +99,28 @@ class Dataset:
         """The data folders of the current version. Any other folder under ``_data`` is superseded or unfinished."""
         return [self._folder(batch).uri for batch in self._live()]
 
+    def next_label(self, series: str) -> str:
+        """``series-N`` for the first N not published here. It stays the same until a run gets through."""
+        return f"{series}-{1 + sum(batch.label.startswith(f'{series}-') for batch in self.history())}"
+
     def read(self, version: int | None = None, *, about: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the current one. An absent dataset has no rows.
 
         ``about`` holds values of columns that upserts never change. Rows with other values may then be left out.
         """
-        live = self._live(version)
-
-        def needed(rows: DataFrame) -> DataFrame:
-            return rows if about is None else narrowed_to(rows, about, about.columns)
-
-        rows = needed(self._base_rows(live))
-        upserts = [
-            self._files([batch]).withColumn("_version", F.lit(batch.version)) for batch in live if batch.kind == UPSERT
-        ]
-        if not upserts:
+        rows, upserted = (
+            part if part is None or about is None else narrowed_to(part, about, about.columns)
+            for part in self._parts(version)
+        )
+        if upserted is None:
             return rows
-        newer = needed(reduce(DataFrame.union, upserts))
-        untouched = lookup(rows, newer.select(*self.key), self.key, "left_anti")
-        if len(upserts) > 1:
-            newer = keep_first(newer, self.key, [F.desc("_version")])
-        return untouched.union(newer.drop("_version"))
+        latest = keep_first(upserted, self.key, [F.desc("_version")]).drop("_version")
+        return lookup(rows, upserted.select(*self.key), self.key, "left_anti").union(latest)
 
     def highest(self, column: str) -> int:
-        """The highest value of an id column, and 0 if none is positive."""
-        return max(self.read().agg(F.max(column)).first()[0] or 0, 0)
-
-    def labelled(self, label: str | None) -> DataFrame | None:
-        """The rows published under ``label``, if any were."""
-        batches = [batch for batch in self.history() if batch.label == label] if label else []
-        return self._files(batches) if batches else None
-
-    def next_label(self, series: str) -> str:
-        """``series-N`` for the first N not published here. It stays the same until a run gets through."""
-        return f"{series}-{1 + sum(batch.label.startswith(f'{series}-') for batch in self.history())}"
+        """The highest value that an id column has or had before an upsert, and 0 if none is positive."""
+        ids = reduce(DataFrame.union, [part.select(column) for part in self._parts() if part is not None])
+        return max(ids.agg(F.max(column)).first()[0] or 0, 0)
 
     def create(self) -> None:
         """Publish an empty table with the declared schema, unless there is a table already."""
@@ -143,25 +137,27 @@ class Dataset:
         return fork
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Publish ``rows`` as the whole table, and return them as read back."""
+        """Publish ``rows`` as the whole table."""
         return self._write(FULL, rows, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows``, leaving earlier ones untouched, and return them as read back."""
+        """Add ``rows``, leaving earlier ones untouched."""
         return self._write(APPEND, rows, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as read back."""
+        """Insert or replace ``rows``, which hold each key once."""
         if not self.key:
             raise ValueError(f"{self.location} has no key to upsert by.")
         written = self._write(UPSERT, rows, label)
         if sum(batch.kind == UPSERT for batch in self._live()) > MAX_PENDING_UPSERTS:
-            self.compact()
+            rest_bytes, upserted_bytes = map(estimated_bytes, self._parts())
+            if upserted_bytes > rest_bytes:
+                self.compact()
         return written
 
     def compact(self) -> DataFrame:
         """Rewrite the current rows into one folder, which any Parquet or CSV reader can then use as it is."""
-        return self.overwrite(self.read(), self.next_label(_COMPACTION))
+        return self.overwrite(self.traced.read(), self.next_label(_COMPACTION))
 
     @property
     def _root(self) -> Location:
@@ -178,8 +174,9 @@ class Dataset:
         start = max((index for index, batch in enumerate(history) if batch.kind in (FULL, FORK)), default=0)
         return history[start:]
 
-    def _base_rows(self, live: Sequence[Batch]) -> DataFrame:
-        parts = []
+    def _parts(self, version: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """A version's rows before any upserts, and the upserted rows with their ``_version``, if there are any."""
+        live, parts, upserted = self._live(version), [], None
         first_kind = live[0].kind if live else None
         if first_kind == FORK:
             origin = json.loads((self._folder(live[0]) / "origin.json").read_text())
@@ -189,18 +186,23 @@ class Dataset:
             parts.append(plain if plain.columns == self.schema.names else plain.select(*self.schema.names))
         if written := [batch for batch in live if batch.kind in (FULL, APPEND)]:
             parts.append(self._files(written))
-        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
+        if upserts := [batch for batch in live if batch.kind == UPSERT]:
+            from_folder_name = F.regexp_extract("_metadata.file_path", r".*/_data/([0-9]+)", 1).cast("int")
+            upserted = self._files(upserts).withColumn("_version", from_folder_name)
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema), upserted
 
     def _next_batch(self, kind: str, label: str | None) -> Batch:
         return Batch(self.version() + 1, kind, label or "", uuid.uuid4().hex[:12])
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
-        if (published := self.labelled(label)) is not None:
-            return published
-        batch = self._next_batch(kind, label)
-        self.file_format.write(rows.selectExpr(*self.schema.names).to(self.schema), self._folder(batch).uri)
-        self._publish(batch)
-        return self._files([batch])
+        batch = next((batch for batch in self.history() if batch.label == label), None) if label else None
+        if batch is None:
+            batch, present = self._next_batch(kind, label), rows.columns
+            traces = {name: data_type for name, data_type in self.trace_columns.items() if name in present}
+            schema = extended(self.schema, **traces)
+            self.file_format.write(rows.selectExpr(*schema.names).to(schema), self._folder(batch).uri)
+            self._publish(batch)
+        return self.traced._files([batch])
 
     def _publish(self, batch: Batch) -> None:
         if self.version() >= batch.version:

@@ -18,12 +18,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
-    def _hadoop_class(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
-
     @cached_property
     def _path(self):
-        return self._hadoop_class("fs.Path")(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _files(self):
@@ -35,12 +32,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
-
     def holds_data(self) -> bool:
         """Whether this is a file, or a folder with entries that Spark would not skip as hidden."""
-        return self.is_file() or bool(self._files.globStatus((self / "[!_.]*")._path))
+        return self._files.isFile(self._path) or bool(self._files.globStatus((self / "[!_.]*")._path))
 
     def names(self) -> list[str]:
         """The names in this folder; none if it is absent."""

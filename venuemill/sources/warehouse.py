@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from venuemill.schemas import TABLE_KEYS, TABLES
+from venuemill.schemas import TABLE_KEYS, TABLES, TRACE_COLUMNS
 from venuemill.sources.dataset import APPEND, Dataset, no_rows
 from venuemill.sources.formats import PARQUET, CsvFormat, ParquetFormat
 
@@ -26,7 +26,7 @@ class Warehouse:
         self.target = target or source
 
     def _at(self, location: str, name: str) -> Dataset:
-        return Dataset(self.spark, location, TABLES[name], TABLE_KEYS.get(name, ()))
+        return Dataset(self.spark, location, TABLES[name], TABLE_KEYS.get(name, ()), TRACE_COLUMNS.get(name, {}))
 
     def find(self, name: str) -> Dataset | None:
         locations = dict.fromkeys([f"{self.target}/{name}", f"{self.source}/{name}", f"{self.source}/{name}.parquet"])

@@ -21,12 +21,13 @@ from venuemill.plans.clean import append_cleaned
 from venuemill.plans.collect import append_cards
 from venuemill.plans.result import JobResult, finished
 from venuemill.reports.quality import progress_counts
-from venuemill.schemas import CLEANED_COLUMNS, FLAG, ID, LISTING_COLUMNS, NUMBER, TABLES
+from venuemill.schemas import CLEANED_COLUMNS, LISTING_COLUMNS, TABLES
 from venuemill.session import materialize
 from venuemill.sources.warehouse import Warehouse
-from venuemill.streaming.runner import CATCH_UP, Pace, run_batches
+from venuemill.streaming.runner import CATCH_UP, Pace, run_batches, run_totals
 
 REFILL_SECONDS = 300.0
+PROGRESS_WINDOW = "5 minutes"
 
 
 def ingest_articles(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> JobResult:
@@ -43,7 +44,7 @@ def ingest_articles(spark: SparkSession, source: str, target: str | None = None,
         append_cards(raw, new_listings(pages, raw.read(), ["capture_id"]), ["capture_id", "card_pos"], label)
 
     run_batches(tables.stream("article_pages", pace.files_per_batch), tables, "articles", publish, pace)
-    extracted = raw.with_columns(capture_id=ID, card_pos=NUMBER).read().where("capture_id IS NOT NULL")
+    extracted = raw.traced.read().where("capture_id IS NOT NULL")
     return finished("stream-articles", extracted.select("capture_id", "card_pos", *LISTING_COLUMNS))
 
 
@@ -74,7 +75,7 @@ def clean_on_arrival(
     A refill writes only the rows whose city changes, and withdraws an earlier fill that has become ambiguous.
     """
     tables = Warehouse(spark, source, target)
-    cleaned = tables.writable("cleaned_listings", inherit=False).with_columns(listing_id=ID, city_filled=FLAG)
+    cleaned = tables.writable("cleaned_listings", inherit=False).traced
     last_refill = time.monotonic()
 
     def refill() -> None:
@@ -101,9 +102,8 @@ def watch_progress(spark: SparkSession, source: str, target: str | None = None,
     """
     tables = Warehouse(spark, source, target)
     listings = tables.stream("cleaned_listings", pace.files_per_batch)
-    window_start = F.window("written_at", f"{REFILL_SECONDS:.0f} seconds")["start"].alias("window_start")
+    window_start = F.window("written_at", PROGRESS_WINDOW)["start"].alias("window_start")
     counts = listings.groupBy(window_start).agg(*progress_counts())
     progress = replace(tables.output("cleaning_progress", counts.schema), key=["window_start"])
-    # Totals can be written twice without harm, and a replayed batch has to be computed again to restore the state.
-    run_batches(counts, tables, "progress", lambda totals, _: progress.upsert(totals), pace, output_mode="update")
+    run_totals(counts, tables, "progress", progress.upsert, pace)
     return finished("stream-progress", progress.read())

@@ -12,7 +12,7 @@ from venuemill.listings.enhancing import ENHANCED_COLUMNS, details_by_url, with_
 from venuemill.operators.joins import narrowed_to
 from venuemill.plans.enhance import append_enhanced
 from venuemill.plans.result import JobResult, finished
-from venuemill.schemas import ID, RESTAURANT_KEY, TEXT
+from venuemill.schemas import RESTAURANT_KEY
 from venuemill.session import materialize
 from venuemill.sources.warehouse import Warehouse
 from venuemill.streaming.runner import CATCH_UP, Pace, run_batches
@@ -33,8 +33,7 @@ def enhance_on_arrival(
         append_enhanced(log, listings, narrowed_to(details, with_lookup_url(listings), ["lookup_url"]), label=label)
 
     run_batches(tables.stream("cleaned_listings", pace.files_per_batch), tables, "enhancing", publish, pace)
-    traced = log.with_columns(row_id=ID, lookup_url=TEXT, capture_id=ID).read()
-    return finished("stream-enhance", traced.selectExpr(*ENHANCED_COLUMNS))
+    return finished("stream-enhance", log.traced.read().selectExpr(*ENHANCED_COLUMNS))
 
 
 def track_place_details(
@@ -61,7 +60,7 @@ def load_on_arrival(
     ``action`` by which it differs from the table that the stream started with.
     """
     tables = Warehouse(spark, source, target)
-    table = tables.writable("restaurants").with_columns(action=TEXT, log_id=ID)
+    table = tables.writable("restaurants").traced
 
     def publish(log: DataFrame, label: str) -> None:
         rejects = loading.rejected_rows(log)
@@ -73,4 +72,4 @@ def load_on_arrival(
         table.upsert(loading.with_identity(changes, table.highest("id"), in_utc(now)), label)
 
     run_batches(tables.stream("enhanced_listings", pace.files_per_batch), tables, "loading", publish, pace)
-    return finished("stream-load", table.read().drop("log_id").fillna("kept", ["action"]))
+    return finished("stream-load", table.read().drop("run_id", "log_id").fillna("kept", ["action"]))

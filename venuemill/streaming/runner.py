@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from venuemill.session import scratch_scope
+from venuemill.session import scratch_scope, session_settings
 from venuemill.sources.warehouse import Warehouse
 
 
@@ -18,29 +19,45 @@ class Pace:
 
 
 CATCH_UP = Pace()
+_STATE_STORES = 4
 
 
-def run_batches(
-    stream: DataFrame,
-    tables: Warehouse,
-    name: str,
-    publish: Callable[[DataFrame, str], object],
-    pace: Pace,
-    output_mode: str = "append",
-) -> None:
-    """Call ``publish(rows, label)`` for each micro-batch. A replayed batch has the label it had before."""
-
-    def handle(batch: DataFrame, number: int) -> None:
-        with scratch_scope():
-            publish(batch, f"{name}-{number}")
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+def _start(writer: DataStreamWriter, tables: Warehouse, name: str, pace: Pace) -> StreamingQuery:
     if pace.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    query = writer.start(checkpointLocation=f"{tables.target}/_checkpoints/{name}")
+    return writer.start(checkpointLocation=f"{tables.target}/_checkpoints/{name}")
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_batches(
+    stream: DataFrame, tables: Warehouse, name: str, publish: Callable[[DataFrame, str], object], pace: Pace
+) -> None:
+    """Call ``publish(rows, label)`` for each micro-batch. A replayed batch has the label it had before."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            publish(batch, f"{name}-{number}")
+
+    _wait_for(_start(stream.writeStream.foreachBatch(handle), tables, name, pace))
+
+
+def run_totals(
+    totals: DataFrame, tables: Warehouse, name: str, publish: Callable[[DataFrame], object], pace: Pace
+) -> None:
+    """Call ``publish(rows)`` with the changed totals of a small streaming aggregate after each micro-batch.
+
+    Totals can be published twice without harm, so they need no label.
+    """
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: publish(changed))
+    # A stream keeps one state store per shuffle partition that the session had when it first started.
+    with session_settings(tables.spark, {"spark.sql.shuffle.partitions": str(_STATE_STORES)}):
+        query = _start(writer, tables, name, pace)
+    _wait_for(query)
