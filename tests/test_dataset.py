@@ -61,6 +61,14 @@ def test_many_upserts_are_compacted(table, rows, monkeypatch):
     assert content(table.spark.read.parquet(*table.folders())) == [(0, "own"), (1, "own"), (2, "own"), (9, "last 2")]
 
 
+def test_many_appends_are_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr(dataset_module, "MAX_FOLDERS", 2)
+    for number in range(4):
+        table.append(rows({number: "a"}))
+    assert len(table.folders()) == 2
+    assert content(table.read()) == [(number, "a") for number in range(4)]
+
+
 def test_small_upserts_do_not_rewrite_a_large_table(spark, table, rows, monkeypatch):
     monkeypatch.setattr(dataset_module, "MAX_PENDING_UPSERTS", 0)
     table.append(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
@@ -124,6 +132,15 @@ def test_csv_keeps_every_text(spark, tmp_path):
     assert_same_rows(back, [{"key": key, "value": text or ""} for key, text in enumerate(texts)])
 
 
+def test_each_csv_append_has_a_header_and_reads_back_with_the_others(spark, tmp_path, rows):
+    table = Dataset(spark, str(tmp_path), SCHEMA, file_format=CSV)
+    table.create()
+    for key in (1, 2):
+        table.append(rows({key: "a"}))
+    assert {file.read_text().splitlines()[0] for file in tmp_path.rglob("*.csv")} == {'"Key","Value"'}
+    assert content(table.read()) == [(1, "a"), (2, "a")]
+
+
 def test_empty_csv_still_has_its_header_of_display_names(spark, tmp_path):
     schema = table_schema(*INTERCHANGE_COLUMNS)
     Dataset(spark, str(tmp_path), schema, file_format=CSV).overwrite(no_rows(spark, schema))

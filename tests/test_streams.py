@@ -1,6 +1,7 @@
 """The streams end with the same rows whatever the batches, and wherever they are stopped and restarted."""
 
 import os
+import shutil
 import threading
 import time
 from pathlib import Path
@@ -94,6 +95,23 @@ def test_streams_feed_each_other_and_ids_stay(spark, tmp_path):
     assert ids[1]["2 Elm St"] > ids[1]["1 Elm St"] > 0
 
 
+def test_a_stop_upstream_doubles_no_row_downstream(spark, tmp_path):
+    folder = write_tables(tmp_path, place_pages=[], raw_listings=[listing(1, "1 Elm St, Troy, NY 12180")])
+    with stop_at("cleaned_listings", "append", published=False):
+        listings.clean_on_arrival(spark, folder)
+    listings.clean_on_arrival(spark, folder)
+    assert restaurants.enhance_on_arrival(spark, folder).rows.count() == 1
+
+
+def test_a_stream_with_a_new_checkpoint_skips_no_batch(spark, tmp_path):
+    old, new = tmp_path / "old", tmp_path / "new"
+    deliver(tmp_path, "raw_listings", [listing(1, "1 Elm St")])
+    listings.pass_first_arrivals(spark, str(tmp_path), str(old))
+    shutil.copytree(old / "first_arrivals", new / "first_arrivals")
+    deliver(tmp_path, "raw_listings", [listing(2, "2 Elm St")])
+    assert listings.pass_first_arrivals(spark, str(tmp_path), str(new)).rows.count() == 2
+
+
 def test_a_paced_stream_runs_until_it_is_stopped(spark, tmp_path):
     deliver(tmp_path, "raw_listings", [listing(1, "1 Elm St")])
 

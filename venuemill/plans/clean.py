@@ -12,6 +12,7 @@ from venuemill.operators.ordering import shifted_ids
 from venuemill.plans.result import JobResult, finished
 from venuemill.reports.quality import progress_counts
 from venuemill.schemas import CLEANED_COLUMNS
+from venuemill.session import scratch_scope
 from venuemill.sources.dataset import Dataset
 from venuemill.sources.warehouse import Warehouse
 
@@ -22,6 +23,7 @@ def append_cleaned(cleaned: Dataset, listings: DataFrame, now: datetime | None,
     return cleaned.append(listings.withColumns({"row_id": row_id, "written_at": F.lit(in_utc(now))}), label)
 
 
+@scratch_scope()
 def clean(
     spark: SparkSession,
     source: str,
@@ -55,6 +57,5 @@ def refill(spark: SparkSession, source: str, target: str | None = None) -> JobRe
 def report_progress(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Log how many cleaned listings there are, how many lack a city, and how many are fully located."""
     listings = Warehouse(spark, source, target).read_or_empty("cleaned_listings")
-    counts = listings.agg(*progress_counts()).first().asDict()
-    row = spark.range(1, numPartitions=1).selectExpr(*[f"{count}L AS {name}" for name, count in counts.items()])
-    return finished("report-progress", row, **counts)
+    totals = listings.agg(*progress_counts())
+    return finished("report-progress", totals, **totals.first().asDict())

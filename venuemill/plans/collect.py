@@ -15,7 +15,7 @@ from venuemill.operators.ordering import number_rows
 from venuemill.plans.clean import append_cleaned
 from venuemill.plans.result import JobResult, finished
 from venuemill.schemas import CLEANED_COLUMNS, LISTING_COLUMNS
-from venuemill.session import materialize
+from venuemill.session import materialize, scratch_scope
 from venuemill.sources.dataset import Dataset
 from venuemill.sources.warehouse import Warehouse
 
@@ -42,6 +42,7 @@ def collect_new_listings(tables: Warehouse, label: str | None = None) -> DataFra
     return append_cards(raw, cards, [*collecting.VISIT_ORDER, "card_pos"], label)
 
 
+@scratch_scope()
 def crawl(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Walk the captured archives and append the linked articles' unseen listings to the raw listings.
 
@@ -52,6 +53,7 @@ def crawl(spark: SparkSession, source: str, target: str | None = None) -> JobRes
     return finished("crawl", rows, appended=appended.count())
 
 
+@scratch_scope()
 def crawl_and_clean(
     spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> JobResult:
@@ -70,6 +72,7 @@ def crawl_and_clean(
     return finished("crawl-and-clean", rewritten.select(old_id, *CLEANED_COLUMNS))
 
 
+@scratch_scope()
 def backfill(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Re-extract every article capture ever taken, and append the listings that the raw listings lack."""
     tables = Warehouse(spark, source, target)
@@ -87,6 +90,7 @@ def quarantine_cards(spark: SparkSession, source: str, target: str | None = None
     return finished("quarantine-cards", rows, broken_cards=rows.count())
 
 
+@scratch_scope()
 def queue_articles(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Write the queue of linked articles that have to be fetched again."""
     tables = Warehouse(spark, source, target)

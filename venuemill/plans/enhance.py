@@ -13,7 +13,7 @@ from venuemill.operators.grouping import tally
 from venuemill.operators.ordering import shifted_ids
 from venuemill.plans.result import JobResult, finished
 from venuemill.schemas import CLEANED_COLUMNS, DETAIL_COLUMNS
-from venuemill.session import materialize
+from venuemill.session import materialize, scratch_scope
 from venuemill.sources.dataset import Dataset
 from venuemill.sources.formats import CSV
 from venuemill.sources.warehouse import Warehouse
@@ -39,6 +39,7 @@ def append_enhanced(
     return log.append(rows, label)
 
 
+@scratch_scope()
 def enhance(
     spark: SparkSession,
     source: str,

@@ -12,6 +12,7 @@ from venuemill.plans.result import JobResult, finished, stopped
 from venuemill.reports.history import rating_history
 from venuemill.reports.restaurants import TYPED_COLUMNS, sample_record, with_numbers
 from venuemill.schemas import TABLES
+from venuemill.session import scratch_scope
 from venuemill.sources.warehouse import Warehouse
 
 
@@ -60,6 +61,7 @@ def publish_typed(spark: SparkSession, source: str, target: str | None = None) -
     return finished("publish-typed", tables.publish("restaurants_typed", typed))
 
 
+@scratch_scope()
 def publish_history(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Write each restaurant's successive versions of rating, price and category."""
     tables = Warehouse(spark, source, target)
@@ -67,6 +69,7 @@ def publish_history(spark: SparkSession, source: str, target: str | None = None)
     return finished("publish-history", tables.publish("rating_history", history))
 
 
+@scratch_scope()
 def publish_venues(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Write one merged record for each venue among the raw listings."""
     tables = Warehouse(spark, source, target)

@@ -67,7 +67,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block at its end, so that a long-lived stream piles up none."""
+    """Remove the scratch folders made within a block or function at its end. What it returns must not read them."""
     folders = []
     outer = _scoped_folders.set(folders)
     try:

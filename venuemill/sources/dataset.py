@@ -30,6 +30,8 @@ FULL, FORK, APPEND, UPSERT = "full", "fork", "append", "upsert"
 # Upserts are merged in when reading. The table is rewritten once there are more than this many and they outweigh the
 # rest of it, so a rewrite never costs much more than the upserts did.
 MAX_PENDING_UPSERTS = 8
+# A long-lived stream would otherwise leave ever more small folders to list and read.
+MAX_FOLDERS = 1000
 _COMPACTION = "compaction"
 
 
@@ -148,12 +150,7 @@ class Dataset:
         """Insert or replace ``rows``, which hold each key once."""
         if not self.key:
             raise ValueError(f"{self.location} has no key to upsert by.")
-        written = self._write(UPSERT, rows, label)
-        if sum(batch.kind == UPSERT for batch in self._live()) > MAX_PENDING_UPSERTS:
-            rest_bytes, upserted_bytes = map(estimated_bytes, self._parts())
-            if upserted_bytes > rest_bytes:
-                self.compact()
-        return written
+        return self._write(UPSERT, rows, label)
 
     def compact(self) -> DataFrame:
         """Rewrite the current rows into one folder, which any Parquet or CSV reader can then use as it is."""
@@ -197,13 +194,34 @@ class Dataset:
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
         batch = next((batch for batch in self.history() if batch.label == label), None) if label else None
         if batch is None:
-            batch, present = self._next_batch(kind, label), rows.columns
-            traces = {name: data_type for name, data_type in self.trace_columns.items() if name in present}
-            schema = extended(self.schema, **traces)
-            self.file_format.write(rows.selectExpr(*schema.names).to(schema), self._folder(batch).uri)
+            batch = self._stage(self._next_batch(kind, label), rows)
             self._publish(batch)
+            if kind != FULL and self._is_fragmented():
+                self.compact()
         return self.traced._files([batch])
 
+    def _stage(self, batch: Batch, rows: DataFrame) -> Batch:
+        """Write a batch's files, or take over those of an attempt that stopped just before publishing them.
+
+        A stream that follows this table may have read that attempt's files already, and must not get them twice.
+        """
+        for earlier in map(Batch.named, (self._root / "_data").names() if batch.label else []):
+            if earlier._replace(attempt=batch.attempt) == batch and (self._folder(earlier) / "_SUCCESS").exists():
+                return earlier
+        present = rows.columns
+        schema = extended(self.schema, **{name: kind for name, kind in self.trace_columns.items() if name in present})
+        self.file_format.write(rows.selectExpr(*schema.names).to(schema), self._folder(batch).uri)
+        return batch
+
+    def _is_fragmented(self) -> bool:
+        live = self._live()
+        if len(live) > MAX_FOLDERS:
+            return True
+        if sum(batch.kind == UPSERT for batch in live) <= MAX_PENDING_UPSERTS:
+            return False
+        rest_bytes, upserted_bytes = map(estimated_bytes, self._parts())
+        return upserted_bytes > rest_bytes
+
     def _publish(self, batch: Batch) -> None:
         if self.version() >= batch.version:
             raise ConcurrentWriteError(f"{self.location} changed while version {batch.version} was being written.")

@@ -38,9 +38,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder; none if it is absent."""
-        if not self.exists():
+        entries = self._files.listStatus(self._path) if self.exists() else None
+        if not entries:
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Fetched as one text, ``{path,path}``, because a call for each entry would take seconds for a long history.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

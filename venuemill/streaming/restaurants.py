@@ -13,11 +13,12 @@ from venuemill.operators.joins import narrowed_to
 from venuemill.plans.enhance import append_enhanced
 from venuemill.plans.result import JobResult, finished
 from venuemill.schemas import RESTAURANT_KEY
-from venuemill.session import materialize
+from venuemill.session import materialize, scratch_scope
 from venuemill.sources.warehouse import Warehouse
 from venuemill.streaming.runner import CATCH_UP, Pace, run_batches
 
 
+@scratch_scope()
 def enhance_on_arrival(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> JobResult:

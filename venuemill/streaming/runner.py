@@ -43,8 +43,10 @@ def run_batches(
     """Call ``publish(rows, label)`` for each micro-batch. A replayed batch has the label it had before."""
 
     def handle(batch: DataFrame, number: int) -> None:
+        # A new checkpoint counts from 0 again, but under another query id.
+        query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            publish(batch, f"{name}-{number}")
+            publish(batch, f"{name}-{query_id}-{number}")
 
     _wait_for(_start(stream.writeStream.foreachBatch(handle), tables, name, pace))
 
