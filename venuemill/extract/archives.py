@@ -64,7 +64,7 @@ def _attempted_pages(crawls: DataFrame, captures: DataFrame) -> DataFrame:
         number.between(start, end) & (url == archive_page_url(base_url, number)), F.array(number)
     )
     outcome = F.when(~F.col("loaded"), "fetch_failed").when(F.size("hrefs") == 0, "empty_page").otherwise("read")
-    pages = lookup(used, crawls, ["crawl_id"], "inner")
+    pages = lookup(used, crawls, ["crawl_id"], "inner", salt_by="capture_id", sample_from=captures)
     return materialize(
         pages.select("crawl_id", F.explode(numbers).alias("page_number"), outcome.alias("outcome"), "hrefs")
     )

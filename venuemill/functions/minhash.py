@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 # Tasks receive this module with the function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SKETCH_TYPE = "struct<bands: array<bigint>, size: int, parity: bigint>"
+PARITY_WORDS = ("parity_0", "parity_1", "parity_2", "parity_3")
+_SKETCH_TYPE = "struct<bands: array<bigint>, size: int, {}>".format(
+    ", ".join(f"{word}: bigint" for word in PARITY_WORDS)
+)
 _CODE_POINT_BITS = 21
 
 
@@ -41,21 +44,25 @@ def trigram_sketch(text: Column | str, bands: int, hashes_per_band: int) -> Colu
 
     * ``bands``: MinHash keys. Texts of Jaccard similarity s share each with probability s ** ``hashes_per_band``.
     * ``size``: the number of distinct trigrams.
-    * ``parity``: 64 bits, one of which each trigram flips. Two texts differ in at least as many trigrams as bits.
+    * ``PARITY_WORDS``: bits, one of which each trigram flips. Two texts differ in at least as many trigrams as bits.
     """
-    multipliers = (_mixed(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64)) | 1).reshape(bands, -1)
+    seeds = np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64)
+    multipliers = (_mixed(seeds).astype(np.uint32) | 1).reshape(bands, hashes_per_band)
 
     def sketch(texts: pa.Array) -> pa.Array:
         hashes, sizes = _trigram_hashes(texts.to_pylist())
-        starts = np.cumsum(sizes) - sizes
+        starts, low_halves = np.cumsum(sizes) - sizes, hashes.astype(np.uint32)
         keys = np.zeros((bands, len(sizes)), np.uint64)
         for band, band_multipliers in enumerate(multipliers):
             for multiplier in band_multipliers:
-                keys[band] = _mixed(keys[band]) + np.minimum.reduceat(hashes * multiplier, starts)
-        parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> 58), starts)
+                keys[band] = _mixed(keys[band] + np.minimum.reduceat(low_halves * multiplier, starts))
         offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
-        columns = [pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64)), sizes, parity.view(np.int64)]
-        return pa.StructArray.from_arrays(columns, ["bands", "size", "parity"])
+        band_lists = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+
+        bits, words = np.uint64(1) << (hashes >> 58), (hashes >> 32) % len(PARITY_WORDS)
+        parity = [np.bitwise_xor.reduceat(bits * (words == word), starts) for word in range(len(PARITY_WORDS))]
+        columns = [band_lists, sizes, *(word.view(np.int64) for word in parity)]
+        return pa.StructArray.from_arrays(columns, ["bands", "size", *PARITY_WORDS])
 
     # The flag keeps the optimizer from copying the call into filters, which would compute it twice.
     return F.arrow_udf(sketch, _SKETCH_TYPE).asNondeterministic()(text)

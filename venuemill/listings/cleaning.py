@@ -18,7 +18,7 @@ def clean(raw: DataFrame, id_columns: Sequence[str] = ("listing_id",), *, requir
 
     With ``require_zip``, listings without a zip are dropped first, and empty cities are filled from the others.
     """
-    parsed = standardize(spread(raw.select(*id_columns, *LISTING_KEY), id_columns[0]))
+    parsed = standardize(spread(raw.select(*id_columns, *LISTING_KEY), *id_columns))
     located = parsed.select(*id_columns, "restaurant_name", *ADDRESS_COLUMNS)
     if require_zip:
         located = fill_empty_cities(materialize(located.where("zip <> ''")), id_columns[0])

@@ -6,7 +6,7 @@ MinHash bands propose candidates, two exact filters thin them out, and every rem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuemill.functions.minhash import trigram_sketch, trigrams
+from venuemill.functions.minhash import PARITY_WORDS, trigram_sketch, trigrams
 from venuemill.functions.text import fold, unless_missing
 from venuemill.operators.balance import computed_once, spread, work_partitions
 from venuemill.operators.joins import lookup
@@ -16,7 +16,8 @@ from venuemill.session import materialize
 HASHES_PER_BAND = 7
 # How often a pair right at the threshold may be missed. More similar pairs are missed far less often.
 MISS_RATE = 0.01
-MAX_BUCKET_TEXTS = 2000
+# Up to this size, comparing a bucket's parity bits costs less than splitting it.
+MAX_BUCKET_TEXTS = 20_000
 _ROUNDING = 1e-9
 
 
@@ -30,7 +31,7 @@ def _band_count(threshold: float) -> int:
 def _may_be_similar(threshold: float) -> Column:
     """The bitmap filter of Sandes, Teodoro and Melo (2017), which never rejects a similar pair."""
     allowed_difference = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + _ROUNDING
-    return F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= allowed_difference
+    return F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in PARITY_WORDS)) <= allowed_difference
 
 
 def _by_rare_trigram(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -45,7 +46,7 @@ def _by_rare_trigram(members: DataFrame, texts: DataFrame, threshold: float) ->
     rarity = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("count", "trigram"))
     needed = F.col("size") - F.ceil(F.col("size") * threshold - _ROUNDING) + 1
     rare = counted.withColumn("rarity", rarity).where((F.col("rarity") <= needed) & (F.col("count") > 1))
-    return materialize(rare.select("id", "size", "parity", F.xxhash64(*keys).alias("bucket")))
+    return materialize(rare.select("id", "size", *PARITY_WORDS, F.xxhash64(*keys).alias("bucket")))
 
 
 def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -55,7 +56,7 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     sketch = trigram_sketch("text", _band_count(threshold), HASHES_PER_BAND)
     sketched = materialize(spread(texts.where(F.length("text") >= 3), "id").withColumn("sketch", sketch))
     texts = sketched.select("id", "text")
-    buckets = sketched.select("id", "sketch.size", "sketch.parity", F.explode("sketch.bands").alias("bucket"))
+    buckets = sketched.select("id", "sketch.*", F.explode("sketch.bands").alias("bucket")).drop("bands")
     members = shared_blocks(buckets, ["bucket"])
     is_crowded = F.col("block_size") > MAX_BUCKET_TEXTS
     if not members.where(is_crowded).isEmpty():

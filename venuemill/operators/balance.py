@@ -30,7 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, id_column: str, *, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, *id_columns: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
     An input large enough to be scanned by all cores anyway is returned as it is, unshuffled. The size of a join cannot
@@ -39,7 +39,7 @@ def spread(rows: DataFrame, id_column: str, *, sized_like: DataFrame | None = No
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows if sized_like is None else sized_like) > cores * _SPREAD_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, id_column)
+    return rows.repartition(cores, *id_columns)
 
 
 def work_partitions(rows: DataFrame) -> int:

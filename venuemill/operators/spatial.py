@@ -145,7 +145,7 @@ def _near_candidates(a: DataFrame, b: DataFrame, side: float, count: int, radius
         "a_run", f"transform(a_points, a -> named_struct('a', a, 'bound', {bound})) AS origins"
     )
     met = lookup(origins, pairs, ["a_run"], "inner").where("near <= array_max(origins.bound)")
-    met = spread(lookup(met, _leaf_points(b, "b"), ["b_run"]), "a_run", sized_like=b)
+    met = spread(lookup(met, _leaf_points(b, "b"), ["b_run"]), "a_run", "b_run", sized_like=b)
     met = met.select(F.inline("origins"), "near", "b_points").where("near <= bound")
     return met.select("a", "bound", F.explode("b_points").alias("b")).where(f"{gap} <= bound")
 

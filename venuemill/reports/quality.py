@@ -83,7 +83,7 @@ def city_conflicts(listings: DataFrame) -> DataFrame:
         F.expr("sum(if(city = '', listing_count, 0)) AS unfilled_count"),
     )
     ranked = in_sequence(counts.where("city <> ''"), AREA, [F.desc("listing_count"), "city"])
-    return lookup(ranked, areas.where("cities > 1"), AREA, "inner").selectExpr(
+    return lookup(ranked, areas.where("cities > 1"), AREA, "inner", salt_by="city", sample_from=counts).selectExpr(
         *AREA,
         "city",
         "listing_count",
