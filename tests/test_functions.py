@@ -145,7 +145,7 @@ def test_anything_but_a_whole_link_list_is_refused(spark):
         *("<div class='a b'>", "<DIV CLASS=b>", "<div class=ab>", "</div>", "</DIV >", "<div class='b'/>"),
         *("<a href='/x?a=1&amp;b=>'>", "<a href=/y/>", "<a href>", '<a\nid="<i>">', "</a>", "<br>", "<img src=x />"),
         *("<!-- <a href=no> -->", "<script>'<a></div>'</script>", "<STYLE>a>p{}</style>", "<!DOCTYPE html>"),
-        *("text ", "&lt;b&gt;", "&#x27;&nbsp;", "1 < 2 & 3 ", "</b>", "<p>", "</p>"),
+        *("text ", "&lt;b&gt;", "&#x27;&nbsp;", "1 < 2 & 3 ", "</b>", "<p>", "</p>", "<script/>", "<styled>"),
         longest=25,
     )
 )

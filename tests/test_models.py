@@ -14,9 +14,10 @@ from tests.support import markup
 from tests.support.dom import parse
 from tests.support.plain_listings import grouped, is_missing, standardized
 from tests.support.plain_pages import distinct
-from tests.support.tables import assert_same_rows, frame, pick, rows_of
+from tests.support.tables import CLUSTER_LIKE, assert_same_rows, frame, pick, rows_of
 from venuemill.models import address_parts, card_recovery, category, price
 from venuemill.queries import analytics_sql, cleaning_sql, learning
+from venuemill.session import session_settings
 from venuemill.sources.warehouse import read_table
 
 
@@ -94,9 +95,11 @@ def test_segments_are_tight_and_their_distances_exact(tables):
 
 
 @pytest.mark.parametrize("query", [learning.restaurant_segments, learning.duplicate_match_model])
-def test_reruns_agree(spark, data_root, query):
+def test_reruns_agree_whatever_the_partitioning(spark, data_root, query):
     folder = str(data_root / "sf0.001")
-    assert_same_rows(query(spark, folder), rows_of(query(spark, folder)))
+    first_run = rows_of(query(spark, folder))
+    with session_settings(spark, CLUSTER_LIKE | {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(query(spark, folder), first_run)
 
 
 def test_duplicate_model_beats_comparing_names(tables):

@@ -27,12 +27,14 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 # Tasks receive this module with the function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# The rest of a tag up to its ``>``, which does not count inside a quoted value.
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
+# Matches all markup, but captures only ordinary tags. The last choice is markup that the page's end cut off.
 _MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)
-           |script(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</script\s*>|\Z)
-           |style(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</style\s*>|\Z)
-           |(/?[a-z]{_TAG_REST})>
+    rf"""<(?:(/[a-z0-9]++|(?!(?:script|style)(?=[\s>]){_TAG_REST}(?<!/)>)/?[a-z]{_TAG_REST})>
+           |!--.*?(?:-->|\Z)
+           |script.*?(?:</script\s*>|\Z)
+           |style.*?(?:</style\s*>|\Z)
            |[!?/][^>]*+>
            |[!?/a-z].*)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -74,7 +76,8 @@ def _describe(tags: Sequence[Tag], source: str | None) -> tuple[str, int, Sequen
         return name, -1, (), {}
     attributes, bare = {}, ""
     for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source, named.end()):
-        attributes[key.lower()] = _ENTITY.sub(_decode_entity, double_quoted or single_quoted or bare)
+        value = double_quoted or single_quoted or bare
+        attributes[key.lower()] = _ENTITY.sub(_decode_entity, value) if "&" in value else value
     is_empty = name in _VOID or (source[-1] == "/" and not (bare and source.endswith(bare)))
     satisfied = [tag for tag in tags if tag.name == name and tag.accepts(attributes)]
     return name, 0 if is_empty else 1, satisfied, attributes
@@ -102,8 +105,9 @@ class _Page:
                     element, closed = open_elements.pop()
                     open_counts[closed] -= 1
                     ends[element] = index
-            for tag in satisfied:
-                found[tag].append(index)
+            if satisfied:
+                for tag in satisfied:
+                    found[tag].append(index)
         for element, _ in open_elements:
             ends[element] = len(self.tags)
 
@@ -171,8 +175,9 @@ def first(tag: Tag, shape: Shape) -> Shape:
     read_one = shape.read
 
     def read(page: _Page, element: int) -> object:
-        found = page.descendants(element, tag)
-        return read_one(page, found[0]) if found else None
+        found = page.found[tag]
+        at = bisect_right(found, element)
+        return read_one(page, found[at]) if at < len(found) and found[at] < page.ends[element] else None
 
     return Shape(shape.data_type, (tag, *shape.tags), read)
 

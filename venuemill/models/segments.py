@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.models.common import most_common, option_terms, with_features
-from venuemill.operators.balance import spread, work_partitions
+from venuemill.operators.balance import spread
 from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
 MAX_TERMS = 10_000
 ITERATIONS = 12
+_MIN_TASKS, _OPTIONS_PER_TASK = 8, 5_000_000
 
 
 def _with_squared_distance(members: DataFrame) -> DataFrame:
@@ -39,8 +40,9 @@ def segment_restaurants(restaurants: DataFrame, segments: int = 8) -> DataFrame:
     if not vocabulary:
         return _with_squared_distance(rows.withColumn("segment", F.lit(0)))
 
-    # Seeding samples by position, so a fixed layout of the rows is what makes reruns agree.
-    fixed = rows.repartition(work_partitions(rows), "id").sortWithinPartitions("id")
+    # Seeding samples by position. A layout that depends on the data alone makes reruns agree on any cluster.
+    tasks = max(_MIN_TASKS, sum(vocabulary.values()) // _OPTIONS_PER_TASK)
+    fixed = rows.repartition(tasks, "id").sortWithinPartitions("id")
     kmeans = KMeans(k=segments, maxIter=ITERATIONS, seed=1, predictionCol="segment")
     members = kmeans.fit(with_features(fixed, vocabulary)).transform(with_features(rows, vocabulary))
     return _with_squared_distance(materialize(members.drop("features")))
