@@ -3,13 +3,14 @@
 import csv
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows
 from venuemill.schemas import ID, INTERCHANGE_COLUMNS, TEXT, table_schema
-from venuemill.session import materialize, scratch_scope
+from venuemill.session import materialize, scratch_folder, scratch_scope
 from venuemill.sources import dataset as dataset_module
 from venuemill.sources.dataset import ConcurrentWriteError, Dataset, no_rows
 from venuemill.sources.formats import CSV, ParquetFormat, column_name
@@ -160,3 +161,9 @@ def test_a_scratch_scope_removes_only_its_own_folders(spark):
         assert passing.exists()
     assert lasting.exists()
     assert not passing.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -37,7 +37,13 @@ def test_lookup_matches_null_keys_and_keeps_every_row(spark, any_scale, skewed_r
     assert_same_rows(lookup(rows, other, ["key"], salt_by="id"), expected)
     strangers = [row for row in skewed_rows if row["key"] not in names]
     assert_same_rows(unmatched(rows, other.union(other), ["key"], salt_by="id"), strangers)
-    assert_same_rows(narrowed_to(rows, other, ["key"]), [row for row in skewed_rows if row["key"] in names])
+
+
+def test_history_is_narrowed_only_where_that_takes_no_shuffle(spark, skewed_rows):
+    history, batch = table(spark, skewed_rows), table(spark, [{"key": key} for key in ("hot", "hot", None, "absent")])
+    assert_same_rows(narrowed_to(history, batch, ["key"]), [row for row in skewed_rows if row["key"] in ("hot", None)])
+    with session_settings(spark, CLUSTER_LIKE):
+        assert narrowed_to(history, batch, ["key"]) is history
 
 
 def largest_task_share(rows) -> float:

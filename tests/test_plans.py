@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from venuemill.extract import archives, articles, files, places
 from venuemill.listings import dedupe, loading
 from venuemill.listings.addresses import standardize
+from venuemill.listings.enhancing import details_by_url
 from venuemill.operators import balance
 from venuemill.queries import analytics, cleaning
 from venuemill.queries import places as place_queries
@@ -68,6 +69,15 @@ def test_each_pass_of_duplicate_removal_is_cut_before_its_shuffle(table, plan_of
     assert "restaurant_description" not in plan
 
 
+def test_finding_unseen_listings_shuffles_each_side_once(table, plan_of):
+    assert plan_of(dedupe.unseen(table("cleaned_listings"), table("raw_listings"), ["row_id"])).count("Exchange") == 2
+
+
+def test_only_the_best_wanted_place_captures_are_parsed(table, plan_of):
+    _, before = plan_of(details_by_url(table("place_pages"), table("cleaned_listings"))).split("ArrowEvalPython")
+    assert re.search(r"(?s)LeftSemi.*Exchange.*WindowGroupLimit[^\n]*Partial", before)
+
+
 def test_a_load_reads_only_keys_and_ids_of_the_stored_table(table, plan_of):
     changes = loading.overwriting_changes(loading.latest_rows(table("enhanced_listings")), table("restaurants"))
     (columns,) = re.findall("ReadSchema: struct<(id:.*)>", plan_of(changes, "formatted"))

@@ -9,8 +9,7 @@ from venuemill.extract.articles import explode_cards, is_listing, with_cards
 from venuemill.listings.dedupe import SIGHTING_KEY, unseen, with_sighting_key
 from venuemill.operators.balance import spread
 from venuemill.operators.grouping import keep_first
-from venuemill.operators.joins import unmatched
-from venuemill.schemas import LISTING_COLUMNS, LISTING_KEY
+from venuemill.schemas import LISTING_COLUMNS
 
 VISIT_ORDER = ("crawl_id", "page_number", "entry_pos")
 
@@ -52,14 +51,14 @@ def recovered_listings(captures: DataFrame, raw: DataFrame) -> DataFrame:
     cards = explode_cards(with_cards(captures))
     freshness = F.struct("fetched_at", "capture_id", -F.col("card_pos"))
     venues = (
-        cards.where(is_listing(cards))
-        .groupBy(*LISTING_KEY)
+        with_sighting_key(cards.where(is_listing(cards)))
+        .groupBy(*SIGHTING_KEY)
         .agg(
             F.max_by(F.struct(*LISTING_COLUMNS, "url", "card_pos", "capture_id"), freshness).alias("card"),
             F.count_distinct("capture_id").alias("capture_count"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        .select("card.*", "capture_count", "first_seen", "last_seen")
     )
-    return unmatched(with_sighting_key(venues), with_sighting_key(raw), SIGHTING_KEY).drop(*SIGHTING_KEY)
+    lacking = venues.join(with_sighting_key(raw).select(*SIGHTING_KEY).distinct(), list(SIGHTING_KEY), "left_anti")
+    return lacking.select("card.*", "capture_count", "first_seen", "last_seen")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from venuemill.functions.text import is_blank, or_default
 from venuemill.operators.grouping import keep_first
-from venuemill.operators.joins import lookup, narrowed_to, unmatched
+from venuemill.operators.joins import lookup, narrowed_to
 from venuemill.schemas import ADDRESS_COLUMNS, LISTING_KEY
 from venuemill.session import materialize
 
@@ -31,8 +31,9 @@ def first_arrivals(listings: DataFrame, id_column: str = "listing_id") -> DataFr
 def unseen(batch: DataFrame, history: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The first row, in ``order``, of each name and address in ``batch`` that ``history`` does not have."""
     keyed = with_sighting_key(batch)
-    seen = narrowed_to(with_sighting_key(history), keyed, SIGHTING_KEY)
-    return unmatched(keep_first(keyed, SIGHTING_KEY, order), seen, SIGHTING_KEY).drop(*SIGHTING_KEY)
+    seen = narrowed_to(with_sighting_key(history), keyed, SIGHTING_KEY).select(*SIGHTING_KEY).distinct()
+    # Both sides are down to one row per key and already partitioned by it, so the join adds no shuffle.
+    return keep_first(keyed, SIGHTING_KEY, order).join(seen, list(SIGHTING_KEY), "left_anti").drop(*SIGHTING_KEY)
 
 
 class DuplicateRule(NamedTuple):

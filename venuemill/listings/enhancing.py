@@ -11,7 +11,6 @@ from venuemill.extract.places import best_captures, with_basics, with_details
 from venuemill.functions.text import or_default
 from venuemill.functions.times import in_utc
 from venuemill.functions.urls import lookup_url
-from venuemill.operators.balance import spread
 from venuemill.operators.joins import lookup, unmatched
 from venuemill.schemas import BUSINESS_COLUMNS, DETAIL_COLUMNS
 
@@ -48,15 +47,15 @@ def fetch_queue(
     """The lookup URLs whose place page is absent, failed, incomplete or older than ``max_age``, once each."""
     wanted = with_lookup_url(listings).groupBy("lookup_url").agg(F.count("*").alias("listing_count"))
     attempts = captures.groupBy("lookup_url").agg(F.count_distinct("capture_id").alias("attempts"))
-    pages = wanted.join(attempts, "lookup_url", "left").join(best_captures(captures), "lookup_url", "left")
-    pages = spread(pages, "lookup_url", sized_like=captures)
+    pages = with_basics(best_captures(captures).join(wanted, "lookup_url", "left_semi"))
+    urls = wanted.join(attempts, "lookup_url", "left").join(pages, "lookup_url", "left")
     reason = (
         F.when(F.col("capture_id").isNull(), "never_fetched")
         .when(~F.col("loaded"), "load_failed")
         .when(~F.col("has_sections"), "incomplete")
         .when(F.col("fetched_at") < F.lit(in_utc(now) - max_age), "stale")
     )
-    queue = with_basics(pages).select("lookup_url", reason.alias("reason"), "listing_count", "attempts", "fetched_at")
+    queue = urls.select("lookup_url", reason.alias("reason"), "listing_count", "attempts", "fetched_at")
     return queue.where("reason IS NOT NULL").fillna(0, ["attempts"])
 
 

@@ -76,7 +76,7 @@ def _token_counts(addresses: DataFrame, cleaned: DataFrame) -> DataFrame:
     city = fold(abbreviate_states(F.get("slots", SLOTS.index("city")), STORED_KEY_RULES.state_names))
     plain = computed_once(split.where("size(slots) > 1"), city=city)
     known_cities = cleaned.select(fold("city").alias("city"), F.lit(True).alias("is_known")).distinct()
-    trusted = lookup(plain, known_cities, ["city"]).where("is_known OR city = ''")
+    trusted = lookup(plain, known_cities, ["city"], salt_by="text").where("is_known OR city = ''")
 
     sequences = computed_once(trusted, tokens=F.flatten(F.transform(F.transform("slots", _token_texts), _tagged)))
     tokens = sequences.select(F.col("tokens.tag").alias("tags"), F.posexplode("tokens").alias("at", "token"))

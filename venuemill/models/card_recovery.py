@@ -40,9 +40,9 @@ def _words(text: Column | str) -> Column:
 def learn_paths(blocks: DataFrame, raw: DataFrame) -> DataFrame:
     """``(path, field, support)``: the field that a markup path holds, and the share of its content that says so."""
     texts = blocks.select("path", "folded").distinct()
-    values = raw.unpivot(["restaurant_description"], list(LISTING_KEY), "field", "value").where(~is_missing("value"))
-    values = lookup(values.withColumn("folded", fold("value")), texts.select("folded"), ["folded"], "left_semi")
-    values = materialize(values)
+    values = raw.unpivot(["listing_id", "restaurant_description"], list(LISTING_KEY), "field", "value")
+    values = values.where(~is_missing("value")).withColumn("folded", fold("value"))
+    values = materialize(lookup(values, texts.select("folded"), ["folded"], "left_semi", salt_by="listing_id"))
 
     hits = texts.join(values.select("folded", "field").distinct(), "folded").groupBy("path", "field").count()
     sizes = texts.groupBy("path").agg(F.count("*").alias("texts"))

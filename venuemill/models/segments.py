@@ -25,7 +25,8 @@ def _with_squared_distance(members: DataFrame) -> DataFrame:
         .groupBy("id", "segment")
         .agg(F.count("*").cast("int").alias("option_count"), F.sum("holders").alias("overlap"))
     )
-    return lookup(overlaps, segments, ["segment"]).selectExpr(
+    # There is one row per segment, so this side is bounded whatever the data.
+    return overlaps.join(F.broadcast(segments), "segment").selectExpr(
         "id",
         "option_count",
         "segment",

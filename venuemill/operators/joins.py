@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from venuemill.operators.balance import estimated_bytes, hot_key_test, shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
-_SMALL_BATCH_BYTES = 8 * 2**20
 
 
 def lookup(
@@ -42,11 +41,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
 
 
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, salt_by: str | None = None) -> DataFrame:
-    """The rows whose key occurs in ``other``, however often."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", salt_by=salt_by)
-
-
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, salt_by: str | None = None) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", salt_by=salt_by)
@@ -55,10 +49,10 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, salt_by
 def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``history`` whose key occurs in ``batch``.
 
-    If the batch is small, its keys filter the history where it is read, so that a following outer or anti join
-    does not shuffle all of it. Otherwise the history is returned whole.
+    If the batch's keys are so few that Spark will broadcast them, they filter the history where it is read, and a
+    following outer or anti join need not shuffle all of it. Otherwise the history is returned whole.
     """
     wanted = batch.select(*keys)
-    if estimated_bytes(wanted) > _SMALL_BATCH_BYTES:
+    if estimated_bytes(wanted) > history.sparkSession._jconf.autoBroadcastJoinThreshold():
         return history
     return lookup(history, wanted, keys, "left_semi")
