@@ -1,7 +1,7 @@
 """Every job and report as a function ``(spark, folder) -> DataFrame`` over a folder of tables.
 
 The folder is never changed: jobs that write do so in a scratch folder of their own, and their result is read back from
-there. Beside each module, one of the same name ending in ``_sql`` states in DuckDB's SQL what its queries return.
+there. Where SQL can state what a query returns, the module of the same name ending in ``_sql`` does, for DuckDB.
 """
 
 from datetime import UTC, datetime
