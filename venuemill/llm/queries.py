@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from venuemill.llm.decontamination import find_contamination
 from venuemill.llm.exact_dedup import exact_duplicates
 from venuemill.llm.language_id import identify_languages, train_language_filters
+from venuemill.llm.language_model import score_documents
 from venuemill.llm.packing import pack_documents
+from venuemill.llm.quality import score_quality, train_quality_model
 from venuemill.llm.simhash import near_duplicates
+from venuemill.llm.substring_dedup import remove_repeats
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
@@ -34,10 +37,32 @@ def packing_manifest(documents: DataFrame, tokenizer_folder: str | None = None)
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability and perplexity. A seventh of the documents is held out from training."""
+    return score_documents(read(spark, folder, "documents"), ~in_fold(2, 7))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and whether to keep it, learned from the corpus without labels."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return score_quality(documents, train_quality_model(documents)).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is repeated anywhere in the corpus, and a digest of what is left without it."""
+    return remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and from which items."""
-    found = find_contamination(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
-    return found.select(
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return find_contamination(documents, read(spark, folder, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
