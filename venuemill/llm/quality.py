@@ -5,9 +5,7 @@ its posteriors are the soft labels for a linear scorer on hashed words and word
 """
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 from math import ceil
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -47,12 +45,12 @@ def vote(*, bad: Column | bool = False, good: Column | bool = False) -> Column:
 
 # Each sees the struct of ``text_statistics``. They are meant for languages that put spaces between words.
 LABELLERS: dict[str, Labeller] = {
-    "symbols": lambda text: vote(bad=text.symbolic > 0.3, good=text.symbolic < 0.05),
+    "symbols": lambda text: vote(bad=text.symbolic > 0.3),
     "letters": lambda text: vote(bad=text.lettered < 0.7),
     "capitals": lambda text: vote(bad=text.shouted > 0.5),
     "plain_words": lambda text: vote(bad=text.plain < 0.55, good=text.plain > 0.8),
     "function_words": lambda text: vote(bad=(text.words >= 20) & (text.short < 0.1), good=text.short.between(0.2, 0.7)),
-    "sentences": lambda text: vote(bad=(text.words >= 40) & (text.closing < 0.02), good=text.closing.between(0.04, 0.3)),
+    "stops": lambda text: vote(bad=(text.words >= 40) & (text.closing < 0.02), good=text.closing.between(0.04, 0.3)),
     "echoes": lambda text: vote(bad=text.echoed > 0.3),
     "variety": lambda text: vote(bad=text.distinct * text.words < F.sqrt(text.words)),
 }
@@ -91,8 +89,8 @@ def _statistics(texts: list[bytes]) -> pa.Array:
         "short": (classes == _LOWER) & (length <= 4),
         "closing": (last == _STOP) & (before_last & _LETTER > 0),
     }
-    flags = {name: flag[words.ids] for name, flag in by_word.items()}
-    flags["echoed"] = words.ids == _previous(words.ids, words)
+    echoed = words.ids == _previous(words.ids, words)
+    flags = {name: flag[words.ids] & ~echoed for name, flag in by_word.items()} | {"echoed": echoed}
     flags["distinct"] = run_heads(np.sort(owners_of(words.bounds) * len(length) + words.ids))
     sizes = np.diff(words.bounds)
     return structs(words=sizes, **{name: part_sums(flags[name], words.bounds) / sizes.clip(1) for name in _SHARES})
@@ -102,17 +100,21 @@ def text_statistics() -> Column:
     """A struct of the number of ``words`` in ``text``, and the shares of them that are of each kind.
 
     The kinds: with a letter, with a symbol, in capitals, plain (no symbol or digit, a letter at or next to the end),
-    short and lower-case, closing a sentence, the same as the word before, and first occurrences.
+    short and lower-case, closing a sentence, the same as the word before, and first occurrences. An echo of the word
+    before is of no other kind, so that repeating good words does not make a good text.
     """
     return map_texts(_statistics, f"struct<words: bigint, {', '.join(f'{name}: double' for name in _SHARES)}>")
 
 
 def _features(texts: list[bytes], dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """Three hashed features for each word, in three rows, and the bounds of each text's words."""
+    """Hashed features in three rows, and the bounds of each text's words.
+
+    The rows hold each word, its shape, and either that it echoes the word before or the shapes of both.
+    """
     words = split_words(texts, lower=False)
     length, classes, first, before_last, last = _shapes(words)
     shape = mixed(length.clip(max=5) << 28 | classes << 21 | first << 14 | before_last << 7 | last)[words.ids]
-    transition = mixed(_previous(shape, words) + (words.ids == _previous(words.ids, words))) ^ shape
+    transition = np.where(words.ids == _previous(words.ids, words), 0, mixed(_previous(shape, words)) ^ shape)
     return np.stack([words.hashes()[words.ids], shape, transition]) & dimension - 1, words.bounds
 
 
@@ -162,8 +164,8 @@ def train_quality_model(
 
     size = min(max_examples, int(counts.sum()))
     drawn = texts.where(F.col("lot") / 2.0**64 + 0.5 <= size / max(int(counts.sum()), 1))
-    prior, evidence = label_model.log_odds()
-    log_odds = reduce(add, [F.lit(own.tolist())[F.col("votes")[at]] for at, own in enumerate(evidence)], float(prior))
+    prior, trust = label_model.log_odds()
+    log_odds = prior + sum(weight * F.col("votes")[at] for at, weight in enumerate(trust))
     trainers = max(ceil(size / _DOCUMENTS_PER_TRAINER), 1)
     examples = voted(drawn.distinct()).select(
         F.pmod("lot", F.lit(trainers)).alias("trainer"),

@@ -1,50 +1,52 @@
-"""Combining labellers of unknown accuracy, by expectation-maximisation (Dawid and Skene, 1979)."""
+"""Combining labellers of unknown accuracy, by expectation-maximisation (Dawid and Skene, 1979).
+
+A labeller is right with one probability whenever it votes. Abstaining says nothing: bad documents come in many kinds,
+and a detector's silence about one kind must not vouch for the others.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
 
-BAD, ABSTAIN, GOOD = 0, 1, 2
+BAD, ABSTAIN, GOOD = -1, 0, 1
+# What is believed of a labeller beforehand, and how many votes that belief is worth.
+_PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 5
 
 
 class LabelModel(NamedTuple):
-    """``confusion[labeller, vote, truth]`` is the chance of a vote on a bad (0) or good (1) document."""
-
     good_share: float
-    confusion: np.ndarray
+    accuracies: np.ndarray
 
-    def log_odds(self) -> tuple[float, np.ndarray]:
-        """The prior log odds of a good document, and what each vote of each labeller adds to them."""
-        return np.log(self.good_share / (1 - self.good_share)), np.log(self.confusion[..., 1] / self.confusion[..., 0])
+    def log_odds(self) -> tuple[float, list[float]]:
+        """The prior log odds of a good document, and by how much each labeller's vote moves them."""
+        shares = np.append(self.good_share, self.accuracies)
+        prior, *weights = np.log(shares / (1 - shares)).tolist()
+        return prior, weights
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that the document is good."""
-        prior, evidence = self.log_odds()
-        return sigmoid(prior + evidence[np.arange(len(evidence)), votes].sum(axis=1))
-
-    def accuracies(self) -> np.ndarray:
-        """How often each labeller is right when it votes."""
-        joint = self.confusion * [1 - self.good_share, self.good_share]
-        return (joint[:, BAD, 0] + joint[:, GOOD, 1]) / joint[:, [BAD, GOOD]].sum(axis=(1, 2))
+        prior, weights = self.log_odds()
+        return sigmoid(prior + votes @ weights)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-8) -> LabelModel:
-    """Fit the distinct rows of votes, which occur ``counts`` times.
+def fit_label_model(
+    patterns: np.ndarray, counts: np.ndarray, good_share: float = 0.5, tolerance: float = 1e-8
+) -> LabelModel:
+    """Fit the accuracies to the distinct rows of votes, which occur ``counts`` times.
 
-    The first guess takes a document for bad if at least a third of the votes cast on it say so, which also settles
-    which of the two classes is the good one.
+    The prior ``good_share`` is given, not fitted. Were it fitted on a mostly good corpus, a labeller that only ever
+    votes against documents would be explained away as mostly wrong.
     """
-    cast = patterns[:, :, None] == np.arange(3)
-    good = (3 * (patterns == BAD).sum(axis=1) < np.maximum((patterns != ABSTAIN).sum(axis=1), 1)).astype(float)
-    for _ in range(10_000):
-        weights = counts[:, None] * np.column_stack([1 - good, good])
-        tallies = np.einsum("plv,pt->lvt", cast, weights) + 1
-        model = LabelModel((weights[:, 1].sum() + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=1, keepdims=True))
+    model = LabelModel(good_share, np.full(patterns.shape[1], _PRIOR_ACCURACY))
+    votes, good = counts @ (patterns != ABSTAIN), model.posterior(patterns)
+    while True:
+        right = (counts * good) @ (patterns == GOOD) + (counts * (1 - good)) @ (patterns == BAD)
+        accuracies = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (votes + _PRIOR_VOTES)
+        model = LabelModel(good_share, accuracies)
         previous, good = good, model.posterior(patterns)
         if np.abs(good - previous).max(initial=0) < tolerance:
-            break
-    return model
+            return model
