@@ -23,6 +23,7 @@ SEQUENCE_LENGTH = 4096
 # Ids are hashed by their remainder, which spreads them evenly.
 _HASHED_FEATURES = 2048
 _KEY_BITS = 60
+_ENCODED_AT_ONCE = 2**21
 
 
 def curve_positions(encoded: list[bytes], dimensions: int) -> np.ndarray:
@@ -46,7 +47,7 @@ def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int, dimension
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value, end_id)
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], _ENCODED_AT_ONCE):
                 encoded = encoder(batch["text"][block].to_pylist())
                 yield pa.record_batch(
                     {

@@ -58,7 +58,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A non-negative 63-bit hash for each word of the vocabulary."""
-        hashes = np.fromiter(map(xxh64_intdigest, self.vocabulary.to_pylist()), np.uint64, len(self.vocabulary))
+        hashes = np.fromiter(map(xxh64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
         return (hashes >> np.uint64(1)).view(np.int64)
 
 

@@ -1,50 +1,81 @@
 """Token ids from a published tokenizer, as little-endian unsigned 32-bit integers in a binary cell."""
 
+import os
 import re
-from itertools import batched, chain
+from itertools import pairwise
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from venuemill.llm.texts import split_words
+
 ID_TYPE, ID_BYTES = "<u4", 4
 _MAX_CACHED_WORDS = 750_000
-_TEXTS_AT_ONCE = 4096
-_WORD_AND_PUNCTUATION = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)")
-# Any tokenizer that keeps white space, or merges across it or into closing punctuation, gives itself away on this.
-_PROBE = b"One of the things, e.g. in the U.S. etc. is:  it's\n\n1 2\tof the end!? Mr. Smith said so. "
+_LETTER, _PUNCTUATION = 1, 2
+_BYTE_KINDS = bytes(_LETTER * bytes([byte]).isalpha() + _PUNCTUATION * (byte in b".,;:!?") for byte in range(256))
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
+# A tokenizer gives itself away on this if it keeps white space, merges across it or into closing punctuation, or
+# splits a run of letters before its model sees it.
+_PROBE = f"One of the things, e.g. in the U.S. etc. is:  it's\n\n1 2\tof theEnd!? {_LATIN_LETTERS} said so. ".encode()
 
 
 def _packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+def _punctuation_apart(text: bytes) -> bytes:
+    """The text with a space between each ASCII letter and any closing punctuation after it."""
+    kinds = np.frombuffer(text.translate(_BYTE_KINDS), np.uint8)
+    cuts = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)) + 1
+    return b" ".join([text[start:end] for start, end in pairwise([0, *cuts.tolist(), None])])
+
+
 class Encoder:
-    """A ``tokenizers`` tokenizer that encodes each distinct word only once, if it encodes words independently."""
+    """A ``tokenizers`` tokenizer, made several times faster if it encodes words independently of each other.
+
+    Each distinct word is then encoded only once. A word of Latin letters goes straight to the tokenizer's model,
+    spelled as the normalizer and pre-tokenizer spell those letters. Any other tokenizer gets whole texts.
+    """
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core, and each further thread would keep a cache and a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end, self._known = _packed([end_id]), {}
-        self.by_word = self._encode_by_word([_PROBE]) == self._encode([_PROBE])
+        self._model, self._end, self._known = self._tokenizer.model, _packed([end_id]), {}
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LATIN_LETTERS}
+        self.by_word = self._encode_by_word([_PROBE]) == [self._encode(_PROBE)]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids, without special tokens around them, followed by the end id."""
-        return [ids + self._end for ids in (self._encode_by_word if self.by_word else self._encode)(texts)]
+        return [ids + self._end for ids in (self._encode_by_word(texts) if self.by_word else map(self._encode, texts))]
+
+    def _spelling(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+    def _encode(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return _packed(encoding.ids)
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        groups = batched((text.decode(errors="replace") for text in texts), _TEXTS_AT_ONCE)
-        encodings = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        return [_packed(encoding.ids) for encoding in chain.from_iterable(encodings)]
+    def _encode_word(self, word: bytes) -> bytes:
+        letters = word.decode(errors="replace")
+        if not _LATIN_WORD.fullmatch(letters):
+            return self._encode(word)
+        return _packed([token.id for token in self._model.tokenize(letters.translate(self._spellings))])
 
     def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
         known = self._known
         if len(known) > _MAX_CACHED_WORDS:
             known.clear()
-        split = [text.split() for text in texts]
-        new = set(chain.from_iterable(split)).difference(known)
-        compound = {word: parts.groups() for word in new if (parts := _WORD_AND_PUNCTUATION.fullmatch(word))}
-        simple = list(new.difference(compound).union(*compound.values()).difference(known))
-        known.update(zip(simple, self._encode(simple)))
-        known.update({word: known[stem] + known[tail] for word, (stem, tail) in compound.items()})
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        words = split_words([_punctuation_apart(text) for text in texts], lower=False)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        by_word = [known.get(word) or known.setdefault(word, self._encode_word(word)) for word in vocabulary]
+        _, offsets, ids = pa.array(by_word, pa.large_binary()).take(words.ids).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
+        return [ids[start:end].to_pybytes() for start, end in pairwise(bounds)]
