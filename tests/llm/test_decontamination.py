@@ -82,7 +82,8 @@ def test_hits_match_brute_force(spark, sizes):
 def test_hit_spans_are_cut_from_the_text(spark):
     rows = documents(spark, [(1, "Für mich: the Secret-answer, then é the secret answer"), (2, "clean"), (3, None)])
     found = find_contamination(rows, benchmark(spark, [(1, "the secret answer")]))
-    assert dict(remove_hits(found).select("doc_id", "text").collect()) == {1: "Für mich: , then é ", 2: "clean", 3: None}
+    remaining = dict(remove_hits(found).select("doc_id", "text").collect())
+    assert remaining == {1: "Für mich: , then é ", 2: "clean", 3: None}
 
 
 def test_empty_tables(spark):

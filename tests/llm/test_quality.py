@@ -47,7 +47,8 @@ def test_empty_tables(spark):
     model = train_quality_model(documents(spark, []))
     assert score_quality(documents(spark, []), model).collect() == []
     assert score_quality(documents(spark, [(1, "Any text.")]), model).first().score == 0.5
-    assert score_quality(documents(spark, [(1, None)]), train_quality_model(documents(spark, [(1, "")]))).first().score == 0
+    wordless = train_quality_model(documents(spark, [(1, "")]))
+    assert score_quality(documents(spark, [(1, None)]), wordless).first().score == 0
 
 
 def test_query_agrees_with_labels_that_it_never_saw(spark, data_root):

@@ -32,7 +32,7 @@ def plain_components(rows, distance=3, shown=signed):
             component += [row for row in remaining if (row[1] ^ reached).bit_count() <= distance]
             remaining = [row for row in remaining if (row[1] ^ reached).bit_count() > distance]
         lowest = min((doc_id for doc_id, _ in component if doc_id is not None), default=None)
-        yield from ({"doc_id": doc_id, "fingerprint": shown(value), "component_id": lowest} for doc_id, value in component)
+        yield from ({"doc_id": key, "fingerprint": shown(value), "component_id": lowest} for key, value in component)
 
 
 def fingerprint_rows(spark, values):

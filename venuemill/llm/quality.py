@@ -124,7 +124,8 @@ def _fit_scorer(examples: pa.Table, dimension: int) -> np.ndarray:
     for block in blocks(texts):
         features, bounds = _features(texts[block].to_pylist(), dimension)
         cells, counts = np.unique(owners_of(bounds) * dimension + features, return_counts=True)
-        parts.append((cells // dimension + block.start, cells % dimension, counts / np.diff(bounds)[cells // dimension]))
+        rows, columns = np.divmod(cells, dimension)
+        parts.append((rows + block.start, columns, counts / np.diff(bounds)[rows]))
     bias = (np.arange(len(targets)), np.full(len(targets), dimension), np.ones(len(targets)))
     rows, columns, values = map(np.concatenate, zip(*parts, bias))
     used, columns = np.unique(columns, return_inverse=True)
