@@ -15,7 +15,7 @@ from tests.support.dom import parse
 from tests.support.plain_listings import grouped, is_missing, standardized
 from tests.support.plain_pages import distinct
 from tests.support.tables import CLUSTER_LIKE, assert_same_rows, frame, pick, rows_of
-from venuemill.models import address_parts, card_recovery, category, price
+from venuemill.models import address_parts, card_recovery, category, price, segments
 from venuemill.queries import analytics_sql, cleaning_sql, learning
 from venuemill.session import session_settings
 from venuemill.sources.warehouse import read_table
@@ -72,6 +72,39 @@ def test_models_learn_from_train_labels_only(spark, data_root, predict, column,
     assert {row[prediction] for row in untrained} == {None}
 
 
+def made_up_word(number: int) -> str:
+    return "q" + f"{number:03d}".translate(str.maketrans("0123456789", "bdfgklmnpr"))
+
+
+def test_every_one_of_many_categories_and_words_is_learned(spark):
+    rows = [
+        {"id": 5 * kind + copy, "restaurant_category": f"Kind {kind}"}
+        | {"restaurant_description": " ".join(made_up_word(40 * kind + word) for word in range(40 if copy else 1))}
+        for kind in range(601)
+        for copy in range(5)
+    ]
+    predicted = category.predict_categories(frame(spark, "restaurants", rows))
+    assert predicted.where("label = predicted_category").count() == len(rows)
+
+
+def test_every_one_of_many_price_terms_counts(spark):
+    rows = [
+        {"id": number, "restaurant_category": f"Kind {number // 25}", "price_range": ["$", "$$$$"][number // 25 % 2]}
+        for number in range(25 * 4001)
+    ]
+    test = price.predict_price_levels(frame(spark, "restaurants", rows)).where("split = 'test'")
+    assert test.agg(F.avg(F.expr("int(abs(predicted_level - label) < 0.6)"))).first()[0] > 0.99
+
+
+def test_segments_see_every_one_of_many_options(spark):
+    def offer(first: int, count: int) -> str:
+        return ", ".join(map(made_up_word, range(first, first + count)))
+
+    rows = [{"id": key, "amenities": offer(0, 10_050), "pets": offer(key % 2 * 50, 50)} for key in range(6)]
+    found = rows_of(segments.segment_restaurants(frame(spark, "restaurants", rows), 2))
+    assert [row["squared_distance"] for row in found] == pytest.approx([0] * 6)
+
+
 def squared_distances(vectors: list[frozenset]) -> list[float]:
     mean = {option: count / len(vectors) for option, count in Counter(item for row in vectors for item in row).items()}
     return [sum(((option in vector) - share) ** 2 for option, share in mean.items()) for vector in vectors]
@@ -172,6 +205,17 @@ def test_address_model_splits_held_out_addresses_without_commas(spark):
     assert fmean(found == truth for found, truth in zip(split[len(held_out) :], plain)) >= 0.99
 
 
+def test_address_model_remembers_rare_words_among_very_many(spark):
+    streets = (" ".join(made_up_word(6 * number + word) for word in range(6)) for number in range(17_000))
+    texts = [f"1 {street}, Troy, NY 12180" for street in streets]
+    texts += ["1 Zza Zzb, Zzc, NY 12180", "1 Zzd, Zze Zzf, NY 12180"]
+    texts += ["1 Zza Zzb Zzc NY 12180", "1 Zzd Zze Zzf NY 12180"]
+    raw = frame(spark, "raw_listings", [{"listing_id": number, "address": text} for number, text in enumerate(texts)])
+    cleaned = frame(spark, "cleaned_listings", [{"city": city} for city in ("Troy", "Zzc", "Zze Zzf")])
+    last = address_parts.split_addresses(raw, cleaned).where("listing_id > 17001").orderBy("listing_id")
+    assert [row.city for row in last.collect()] == ["Zzc", "Zze Zzf"]
+
+
 def test_card_recovery_finds_the_cards_of_the_sample_redesign(tables):
     expected = [
         {"capture_id": capture["capture_id"], "card_pos": position, "restaurant_name": card.find("h2").text.strip()}

@@ -6,9 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Tasks receive this module with the function, so executors need not have the package installed.
@@ -16,25 +15,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class MarkovModel(NamedTuple):
-    """Probabilities over n tags: ``start`` and ``end`` (n), ``moves`` (2, n, n) without and across a break, and
-    ``emissions`` with a row for each of the ``symbols`` and a last one for anything else."""
+    """Probabilities over n tags: ``start`` and ``end`` (n), ``moves`` (2, n, n) without and across a break."""
 
     start: np.ndarray
     moves: np.ndarray
     end: np.ndarray
-    symbols: list[str]
-    emissions: np.ndarray
 
 
-def _decode(model: MarkovModel, symbols: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _decode(model: MarkovModel, emissions: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For equally long sequences, one per row: the likeliest tags, and their probability among all taggings."""
-    best = total = model.start * model.emissions[symbols[:, 0]]
+    best = total = model.start * emissions[:, 0]
     earlier = []
-    for step in range(1, symbols.shape[1]):
+    for step in range(1, emissions.shape[1]):
         earlier.append(best)
         is_break = breaks[:, step]
         # Rescaling both by the same factor keeps long sequences from underflowing.
-        emission = model.emissions[symbols[:, step]] / total.sum(axis=1, keepdims=True)
+        emission = emissions[:, step] / total.sum(axis=1, keepdims=True)
         arrivals = (best[:, [tag]] * model.moves[is_break, tag] for tag in range(len(model.start)))
         best = reduce(np.maximum, arrivals) * emission
         total = np.where(is_break[:, None], total @ model.moves[1], total @ model.moves[0]) * emission
@@ -47,17 +43,11 @@ def _decode(model: MarkovModel, symbols: np.ndarray, breaks: np.ndarray) -> tupl
 
 
 def likeliest_tags(tokens: Column, model: MarkovModel) -> Column:
-    """``tags`` and their ``confidence`` for arrays of tokens with a ``word``, a ``shape`` and ``after_break``.
-
-    A word that the model does not know is judged by its shape.
-    """
-    shared = SparkSession.active().sparkContext.broadcast(tuple(model))
+    """``tags`` and their ``confidence`` for arrays of tokens with ``after_break`` and, by tag, their ``emissions``."""
 
     def tag(sequences: pa.Array) -> pa.Array:
-        loaded, flat = MarkovModel(*shared.value), sequences.flatten()
-        known = pa.array(loaded.symbols, flat.type["word"].type)
-        found = pc.coalesce(pc.index_in(flat.field("word"), known), pc.index_in(flat.field("shape"), known))
-        symbols = found.fill_null(len(known)).to_numpy()
+        flat = sequences.flatten()
+        emissions = flat.field("emissions").flatten().to_numpy().reshape(-1, len(model.start))
         breaks = flat.field("after_break").cast(pa.int8()).to_numpy()
         lengths = sequences.value_lengths().to_numpy()
         offsets = np.append(0, lengths.cumsum()).astype(np.int32)
@@ -65,7 +55,7 @@ def likeliest_tags(tokens: Column, model: MarkovModel) -> Column:
         for length in np.unique(lengths[lengths > 0]):
             rows = np.flatnonzero(lengths == length)
             cells = offsets[rows, None] + np.arange(length)
-            tags[cells], confidence[rows] = _decode(loaded, symbols[cells], breaks[cells])
+            tags[cells], confidence[rows] = _decode(model, emissions[cells], breaks[cells])
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, tags), confidence], ["tags", "confidence"])
 
     return F.arrow_udf(tag, "struct<tags: array<int>, confidence: double>").asNondeterministic()(tokens)

@@ -25,7 +25,6 @@ COMPONENTS = ("street", "unit", "city", "state", "zip", "country")
 SLOTS = ("street", "unit", "city", "zip", "state", "zip", "country")
 # A tag is a slot together with whether the token opens it and whether it closes it.
 TAGS = tuple(product(range(len(SLOTS)), (False, True), (False, True)))
-MAX_WORDS = 100_000
 
 # A token is a word, a hash sign, or letters glued to a number as in STE12 or TX78701, with the separator before it.
 _TOKEN = r"[ ,]?(?:#|\p{L}{2,}(?=[0-9]{1,5}\b)|[^ ,#]+)"
@@ -103,34 +102,46 @@ def _transitions(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return shares[edge, :edge], moves, shares[:edge, edge]
 
 
-def _emissions(tokens: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Witten-Bell estimates: the more different words a tag has shown in a shape, the more it expects new ones."""
+def _emissions(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``emissions`` by tag of each ``(word, shape)``. A word that training never showed is judged by its shape.
+
+    They are Witten-Bell estimates: the more different words a tag has shown in a shape, the more it expects new ones.
+    """
     uses = tokens.groupBy("shape", "word", "tag").agg(F.sum("count").alias("count"))
-    by_shape = uses.groupBy("shape", "tag").agg(F.sum("count").alias("count"), F.count("*").alias("words"))
-    shape_rows = by_shape.orderBy(F.desc("count"), "shape", "tag").limit(MAX_WORDS).collect()
-    word_rows = uses.orderBy(F.desc("count"), "word", "tag").limit(MAX_WORDS).collect()
-
-    shapes = sorted({row.shape for row in shape_rows + word_rows})
-    shape_of = {row.word: row.shape for row in word_rows}
-    symbols = [*shapes, *shape_of]
-    index = {symbol: number for number, symbol in enumerate(symbols)}
-    weights = np.full((len(symbols) + 1, len(TAGS)), _UNSEEN)
     totals = np.ones(len(TAGS))
-    for shape, tag, count, words in shape_rows:
-        weights[index[shape], tag] += words
-        totals[tag] += count + words
-    # A known word may be new to another tag, but is then only one of the many that its shape could stand for.
-    new_words = weights[[index[shape] for shape in shape_of.values()]]
-    weights[len(shapes) : -1] = new_words / (new_words.sum(axis=1, keepdims=True) + 1)
-    for _, word, tag, count in word_rows:
-        weights[index[word], tag] += count
-    return symbols, weights / np.maximum(totals, totals.mean() / len(TAGS))
+    for tag, total in uses.groupBy("tag").agg(F.sum(F.col("count") + 1)).collect():
+        totals[tag] += total
+    totals = F.lit(np.maximum(totals, totals.mean() / len(TAGS)).tolist())
+
+    by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "count")))
+    shapes = uses.groupBy("shape", "tag").count().groupBy("shape")
+    shapes = shapes.agg(by_tag.alias("kinds"), F.sum("count").alias("all_kinds"))
+    words = vocabulary.join(uses.groupBy("word").agg(by_tag.alias("uses")), "word", "left")
+
+    def emission(total: Column, tag: Column) -> Column:
+        as_new = _UNSEEN + F.zeroifnull(F.try_element_at("kinds", tag))
+        # A known word may be new to another tag, but is then only one of the many that its shape could stand for.
+        as_known = as_new / (F.col("all_kinds") + _UNSEEN * len(TAGS) + 1) + F.zeroifnull(F.try_element_at("uses", tag))
+        return (F.when(F.col("uses").isNull(), as_new).otherwise(as_known) / total).cast("float")
 
+    words = lookup(words, shapes, ["shape"], salt_by="word", sample_from=vocabulary)
+    return words.select("word", F.transform(totals, emission).alias("emissions"))
 
-def train(addresses: DataFrame, cleaned: DataFrame) -> MarkovModel:
-    """Count a model from tidy address ``text`` rows. Only counts, bounded by ``MAX_WORDS``, leave the cluster."""
-    tokens = _token_counts(addresses, cleaned)
-    return MarkovModel(*_transitions(tokens), *_emissions(tokens))
+
+def tag_addresses(addresses: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Learn from distinct, tidy address ``text`` rows, and give the ``tagging`` of each that has any token.
+
+    Only the moves between tags are collected. What is known about words stays a table, and is joined to the tokens.
+    """
+    counts = _token_counts(addresses, cleaned)
+    tokens = addresses.select("text", F.posexplode(_token_texts(F.col("text"))).alias("at", "token"))
+    tokens = materialize(tokens.withColumn("token", _token(F.col("token"))).select("text", "at", "token.*"))
+    emissions = _emissions(counts, tokens.select("word", "shape").distinct())
+    in_order = F.sort_array(F.collect_list(F.struct("at", "after_break", "emissions")))
+    sequences = lookup(tokens, emissions, ["word"], "inner", salt_by="text")
+    sequences = sequences.groupBy("text").agg(in_order.alias("tokens"))
+    tagging = likeliest_tags(F.col("tokens"), MarkovModel(*_transitions(counts)))
+    return sequences.select("text", tagging.alias("tagging"))
 
 
 def split_addresses(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -140,11 +151,14 @@ def split_addresses(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """
     text = collapse(comma_parts(unless_missing("address")))
     rows = spread(raw.select("listing_id", "address"), "listing_id").withColumn("text", text)
-    model = train(spread(rows.select(_with_digits_alike("text").alias("text")).distinct(), "text"), cleaned)
-
-    rows = standardize(rows, TAIL_STATE_RULES).withColumn("by_rules", F.struct("city", "state", "zip"))
-    tokens = F.transform(F.transform("texts", _with_digits_alike), _token)
-    rows = computed_once(rows, texts=_token_texts(F.col("text"))).withColumn("tagging", likeliest_tags(tokens, model))
+    rows = materialize(rows.withColumn("pattern", _with_digits_alike("text")))
+    taggings = tag_addresses(spread(rows.selectExpr("pattern AS text").distinct(), "text"), cleaned)
+
+    ruled = standardize(rows, TAIL_STATE_RULES).withColumn("by_rules", F.struct("city", "state", "zip"))
+    ruled = computed_once(ruled, texts=_token_texts(F.col("text")))
+    rows = lookup(ruled, taggings.toDF("pattern", "tagging"), ["pattern"], salt_by="listing_id", sample_from=rows)
+    untagged = F.struct(F.array().cast("array<int>").alias("tags"), F.lit(0.0).alias("confidence"))
+    rows = rows.withColumn("tagging", F.coalesce("tagging", untagged))
 
     def component(name: str) -> Column:
         own_tags = [number for number, (slot, _, _) in enumerate(TAGS) if SLOTS[slot] == name]

@@ -1,34 +1,46 @@
-"""Restaurant categories from the words of names and descriptions, by naive Bayes."""
+"""Restaurant categories from the words of names and descriptions, by naive Bayes.
+
+The model is a table of word and category weights, and scoring is a join, so any number of either is fine.
+"""
 
 import math
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions.text import unless_missing
-from venuemill.models.common import SCORE_DIGITS, most_common, with_features, with_split
+from venuemill.models.common import SCORE_DIGITS, with_split
 from venuemill.operators.balance import spread
+from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
-MAX_CATEGORIES, MAX_WORDS = 500, 20_000
 MIN_WORD_USES = 3
 # How many standard deviations above chance a word's chi-squared statistic has to lie.
 MIN_SIGNIFICANCE = 3
-SMOOTHING = 0.5
+# The weight of all categories' words in each category's word distribution.
+SMOOTHING = 0.3
 
 
-def _telling_words(examples: DataFrame, class_sizes: list[int]) -> list[str]:
-    """The words whose use depends on the category. Most do not, and their noise would drown the others."""
-    share = F.lit([size / sum(class_sizes) for size in class_sizes])[F.col("class")]
-    uses = examples.select("class", F.explode("terms").alias("word")).groupBy("word", "class").count()
-    chi_squared = F.sum(F.pow("count", 2) / share) / F.sum("count") - F.sum("count")
+def _telling_uses(train: DataFrame, priors: DataFrame, categories: int) -> DataFrame:
+    """By category, the counts of the words whose use depends on it. The others' noise would drown these."""
+    uses = train.select(F.col("label").alias("category"), F.explode("terms").alias("word"))
+    uses = materialize(lookup(uses.groupBy("word", "category").count(), priors, ["category"], "inner"))
+    chi_squared = F.sum(F.pow("count", 2) / F.col("prior")) / F.sum("count") - F.sum("count")
     words = uses.groupBy("word").agg(F.sum("count").alias("uses"), F.round(chi_squared, 3).alias("chi_squared"))
-    freedom = len(class_sizes) - 1
-    threshold = freedom + MIN_SIGNIFICANCE * math.sqrt(2 * freedom)
+    threshold = categories - 1 + MIN_SIGNIFICANCE * math.sqrt(2 * (categories - 1))
     telling = words.where((F.col("uses") >= MIN_WORD_USES) & (F.col("chi_squared") > threshold))
-    return [row.word for row in telling.orderBy(F.desc("chi_squared"), "word").limit(MAX_WORDS).collect()]
+    return materialize(uses.join(telling.select("word", "uses"), "word"))
+
+
+def _word_weights(uses: DataFrame) -> DataFrame:
+    """The log of how much likelier a word is in a category that uses it than in one that does not.
+
+    All categories of the second kind give it the same probability, so they need no rows.
+    """
+    total = uses.agg(F.sum("count")).first()[0] or 1
+    sized = lookup(uses, uses.groupBy("category").agg(F.sum("count").alias("size")), ["category"], salt_by="word")
+    lift = (F.col("count") / F.col("size")) / (F.col("uses") / total)
+    return sized.select("word", "category", "prior", F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).alias("weight"))
 
 
 def predict_categories(restaurants: DataFrame) -> DataFrame:
@@ -39,19 +51,26 @@ def predict_categories(restaurants: DataFrame) -> DataFrame:
     rows = materialize(spread(restaurants, "id").select("id", label.alias("label"), words.alias("terms")))
     rows = with_split(rows, "id")
     train = rows.where("split = 'train'")
-    sizes = most_common(train, F.col("label"), MAX_CATEGORIES)
-    if not sizes:
+    sizes = train.groupBy(F.col("label").alias("category")).count()
+    first = F.min_by("category", F.struct(-F.col("count"), "category"))
+    categories, examples, largest, commonest = sizes.agg(F.count("*"), F.sum("count"), F.max("count"), first).first()
+    if not categories:
         return rows.selectExpr("id", "label", "split", "string(NULL) AS predicted_category", "0D AS confidence")
 
-    categories = F.lit(list(sizes))
-    examples = train.withColumn("class", F.array_position(categories, F.col("label")) - 1).where("class >= 0")
-    # Without any telling word, one that never occurs leaves the model with the categories' shares.
-    vocabulary = _telling_words(examples, list(sizes.values())) or [" "]
-    model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(with_features(examples, vocabulary))
-    return model.transform(with_features(rows, vocabulary)).select(
-        "id",
-        "label",
-        "split",
-        categories[F.col("prediction").cast("int")].alias("predicted_category"),
-        F.round(F.array_max(vector_to_array(F.col("probability"))), SCORE_DIGITS).alias("confidence"),
+    priors = sizes.select("category", (F.col("count") / examples).alias("prior"))
+    weights = _word_weights(_telling_uses(train, priors, categories))
+    evidence = lookup(rows.select("id", F.explode("terms").alias("word")), weights, ["word"], "inner", salt_by="id")
+    # Of the categories that use none of a row's words, only the commonest can win.
+    fallback = rows.select("id", F.lit(commonest), F.lit(largest / examples), F.lit(0.0))
+    score = F.round(F.log("prior") + F.sum("weight"), SCORE_DIGITS + 2).alias("score")
+    candidates = evidence.drop("word").union(fallback).groupBy("id", "category", "prior").agg(score)
+    best = candidates.groupBy("id").agg(
+        F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category"),
+        F.max("score").alias("best"),
+        F.sort_array(F.collect_list("score")).alias("scores"),
+        F.greatest(1 - F.sum("prior"), F.lit(0.0)).alias("other_priors"),
     )
+    others = F.col("other_priors") * F.exp(-F.col("best"))
+    odds = F.aggregate("scores", others, lambda total, own: total + F.exp(own - F.col("best")))
+    confidence = F.round(1 / odds, SCORE_DIGITS).alias("confidence")
+    return rows.join(best, "id").select("id", "label", "split", "predicted_category", confidence)

@@ -1,8 +1,6 @@
 """What the models share."""
 
-from collections.abc import Iterable
-
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,10 @@ from venuemill.schemas import OPTION_COLUMNS
 
 # Sums of floats depend on the order in which tasks finish; rounding keeps that out of the results.
 SCORE_DIGITS = 9
+# Terms are hashed into this many buckets. That bounds a model's size while every term, however rare, still counts.
+TERM_BUCKETS = 2**20
+# As a limit on iterations, this leaves it to the tolerance to end them.
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def with_split(rows: DataFrame, id_column: str) -> DataFrame:
@@ -19,18 +21,18 @@ def with_split(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.withColumn("split", split)
 
 
-def most_common(rows: DataFrame, value: Column, limit: int) -> dict[str, int]:
-    """The commonest values and their counts, in a repeatable order. This bounds a model's size, whatever the data's."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return dict(counts.orderBy(F.desc("count"), "value").limit(limit).collect())
-
-
 def option_terms(sections: tuple[str, ...] = OPTION_COLUMNS) -> Column:
     """A restaurant's options as sorted texts like ``parking: free lot``."""
     terms = F.transform(option_list(*sections), lambda item: F.concat_ws(": ", item["section"], item["option_text"]))
     return F.sort_array(terms)
 
 
-def with_features(rows: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
-    """Add ``features``: for each term of the vocabulary, whether it is among the row's ``terms``."""
-    return CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "features", binary=True).transform(rows)
+def with_buckets(rows: DataFrame) -> DataFrame:
+    """Add the ``buckets`` of the row's ``terms``."""
+    buckets = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("string"))
+    return rows.withColumn("buckets", buckets)
+
+
+def fit_features(rows: DataFrame) -> CountVectorizerModel:
+    """A transformer that adds ``features``: 0 or 1 for each of the ``buckets`` that any of these rows has."""
+    return CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=TERM_BUCKETS, binary=True).fit(rows)

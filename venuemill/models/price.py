@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuemill.functions.values import price_level
-from venuemill.models.common import SCORE_DIGITS, most_common, option_terms, with_features, with_split
+from venuemill.models.common import SCORE_DIGITS, UNTIL_CONVERGED, fit_features, option_terms, with_buckets, with_split
 from venuemill.operators.balance import spread
 from venuemill.schemas import OPTION_COLUMNS
 from venuemill.session import materialize
 
-# Few enough for the normal equations, which take a single pass over the data.
-MAX_TERMS = 2000
+# Up to this many features the normal equations are solved in one pass; beyond, the same optimum is found iteratively.
+_MAX_DIRECT_FEATURES = 2000
 # A term seen on this many restaurants gets about half of its effect.
 SHRINKAGE_ROWS = 10
 
@@ -21,14 +21,18 @@ def predict_price_levels(restaurants: DataFrame) -> DataFrame:
     category = F.array_compact(F.array(F.concat(F.lit("category: "), "restaurant_category")))
     terms = F.concat(category, option_terms((*OPTION_COLUMNS, "doesnt_offer")))
     rows = spread(restaurants, "id").select("id", price_level().alias("label"), terms.alias("terms"))
-    rows = with_split(materialize(rows), "id")
+    rows = with_split(materialize(with_buckets(rows).drop("terms")), "id")
     train = rows.where("split = 'train'")
-    size, mean, deviation = train.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    vocabulary = most_common(train, F.explode("terms"), MAX_TERMS)
-    if not vocabulary or not deviation:
+    summary = train.agg(F.count("*"), F.avg("label"), F.stddev_pop("label"), F.max(F.size("buckets")))
+    size, mean, deviation, most_terms = summary.first()
+    if not most_terms or not deviation:
         return rows.select("id", "label", "split", F.lit(mean).cast("double").alias("predicted_level"))
 
-    ridge = LinearRegression(solver="normal", regParam=SHRINKAGE_ROWS / size, standardization=False)
-    scored = ridge.fit(with_features(train, vocabulary)).transform(with_features(rows, vocabulary))
+    features = fit_features(train)
+    examples = features.transform(train)
+    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    solver = "normal" if width <= _MAX_DIRECT_FEATURES else "l-bfgs"
+    ridge = LinearRegression(solver=solver, regParam=SHRINKAGE_ROWS / size, standardization=False)
+    scored = ridge.setMaxIter(UNTIL_CONVERGED).fit(examples).transform(features.transform(rows))
     level = F.round(F.least(F.greatest("prediction", F.lit(1.0)), F.lit(4.0)), SCORE_DIGITS)
     return scored.select("id", "label", "split", level.alias("predicted_level"))

@@ -4,13 +4,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuemill.models.common import most_common, option_terms, with_features
+from venuemill.models.common import UNTIL_CONVERGED, fit_features, option_terms, with_buckets
 from venuemill.operators.balance import spread
 from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
-MAX_TERMS = 10_000
-ITERATIONS = 12
+# K-means ends once no center moves further than this. Two different restaurants are at least 1 apart.
+TOLERANCE = 0.02
 _MIN_TASKS, _OPTIONS_PER_TASK = 8, 5_000_000
 
 
@@ -36,14 +36,15 @@ def _with_squared_distance(members: DataFrame) -> DataFrame:
 
 def segment_restaurants(restaurants: DataFrame, segments: int = 8) -> DataFrame:
     """The ``segment`` of every restaurant that offers anything, and its squared distance from that segment's mean."""
-    rows = materialize(spread(restaurants, "id").select("id", option_terms().alias("terms"))).where("size(terms) > 0")
-    vocabulary = most_common(rows, F.explode("terms"), MAX_TERMS)
-    if not vocabulary:
+    rows = materialize(with_buckets(spread(restaurants, "id").select("id", option_terms().alias("terms"))))
+    rows = rows.where("size(terms) > 0")
+    options = rows.agg(F.sum(F.size("terms"))).first()[0]
+    if not options:
         return _with_squared_distance(rows.withColumn("segment", F.lit(0)))
 
     # Seeding samples by position. A layout that depends on the data alone makes reruns agree on any cluster.
-    tasks = max(_MIN_TASKS, sum(vocabulary.values()) // _OPTIONS_PER_TASK)
-    fixed = rows.repartition(tasks, "id").sortWithinPartitions("id")
-    kmeans = KMeans(k=segments, maxIter=ITERATIONS, seed=1, predictionCol="segment")
-    members = kmeans.fit(with_features(fixed, vocabulary)).transform(with_features(rows, vocabulary))
-    return _with_squared_distance(materialize(members.drop("features")))
+    fixed = rows.repartition(max(_MIN_TASKS, options // _OPTIONS_PER_TASK), "id").sortWithinPartitions("id")
+    features = fit_features(fixed)
+    kmeans = KMeans(k=segments, maxIter=UNTIL_CONVERGED, tol=TOLERANCE, seed=1, predictionCol="segment")
+    members = kmeans.fit(features.transform(fixed)).transform(features.transform(rows))
+    return _with_squared_distance(materialize(members.select("id", "terms", "segment")))
