@@ -13,7 +13,7 @@ from tests.support import dom, plain_csv, plain_listings
 from tests.support.tables import pick, rows_of
 from venuemill.functions import text
 from venuemill.functions.csv_text import parse_link_list, split_fields, split_records
-from venuemill.functions.html import TEXT, TEXT_BLOCKS, Tag, attribute, every, first, from_html, record
+from venuemill.functions.html import FAULT, TEXT, TEXT_BLOCKS, Tag, attribute, every, first, from_html, record
 from venuemill.functions.urls import percent_encode
 from venuemill.listings.addresses import TAIL_STATE_RULES, standardize
 from venuemill.schemas import ADDRESS_COLUMNS
@@ -182,3 +182,17 @@ def test_text_blocks_are_the_outermost_elements_with_text(spark):
     (blocks,) = applied(spark, lambda html: from_html(html, TEXT_BLOCKS), [page])
     found = [(block["path"], block["text"]) for block in blocks]
     assert found == [("main > div.card > p", "Hot soup"), ("main > div.card > h2 > a", "Ash")]
+
+
+def test_entities_of_thousands_of_digits_do_not_fail_a_page(spark):
+    page = f"<a href='&#{'9' * 5000};'>&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};</a>"
+    (link,) = applied(spark, lambda html: from_html(html, first(Tag("a"), record(t=TEXT, h=attribute("href")))), [page])
+    assert link == {"t": "\ufffdA\ufffd", "h": "\ufffd"}
+
+
+def test_a_page_that_fails_partway_keeps_its_beginning_and_is_reported(spark):
+    number = TEXT._replace(read=lambda page, element: str(int(page.text(element) or 0)))
+    shape = record(numbers=every(Tag("b"), number), fault=FAULT)
+    sound, broken = applied(spark, lambda html: from_html(html, shape), ["<b>1</b>", "<b>1</b><b>2</b><b>x</b>"])
+    assert sound == {"numbers": ["1"], "fault": None}
+    assert broken["numbers"] == ["1", "2"] and broken["fault"].startswith("ValueError")

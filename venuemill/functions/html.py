@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 _NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
+# Decimal entities too long for a code point. Python refuses to read numbers of thousands of digits.
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{8})0*([0-9]{1,8})[0-9]*")
 # The HTML elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -88,8 +90,9 @@ class _Page:
 
     ROOT = -1
 
-    def __init__(self, html: str, describe: Callable):
-        pieces = _MARKUP.split(html)
+    def __init__(self, html: str, describe: Callable, fault: str | None):
+        self.fault = fault
+        pieces = _MARKUP.split(_LONG_ENTITY.sub(r"&#\1", html))
         self.texts = pieces[0::2]
         self.tags = list(map(describe, pieces[1::2]))
         self.ends = ends = list(range(len(self.tags) + 1))
@@ -147,6 +150,8 @@ def _text_blocks(page: _Page, _: int) -> list[tuple[list[int], str, str]]:
 
 
 TEXT = Shape(StringType(), (), _Page.text)
+# Why only the beginning of the page could be read; null for a page that was read to its end.
+FAULT = Shape(StringType(), (), lambda page, _: page.fault)
 # For pages of unknown layout: all their texts, each with its place in the markup.
 TEXT_BLOCKS = Shape(
     ArrayType(StructType().add("lineage", ArrayType(IntegerType())).add("path", "string").add("text", "string")),
@@ -192,16 +197,40 @@ def every(tag: Tag, shape: Shape) -> Shape:
     )
 
 
+def unless(tag: Tag, shape: Shape) -> Shape:
+    """``shape``, or null if there is a descendant selected by ``tag``."""
+    read_one = shape.read
+    return Shape(
+        shape.data_type,
+        (tag, *shape.tags),
+        lambda page, element: None if page.descendants(element, tag) else read_one(page, element),
+    )
+
+
+def _read_page(html: str, read: Callable[[_Page, int], object], describe: Callable) -> object:
+    fault = None
+    while True:
+        try:
+            return read(_Page(html, describe, fault), _Page.ROOT)
+        except Exception as error:
+            if not html:
+                raise
+            html, fault = html[: len(html) * 3 // 4], fault or f"{type(error).__name__}: {error}"
+
+
 def from_html(html: Column, shape: Shape) -> Column:
-    """Read ``shape`` from each page. Null html reads like an empty page."""
+    """Read ``shape`` from each page. Null html reads like an empty page.
+
+    No page fails the job: one that cannot be read is cut short until it can, and ``FAULT`` tells why.
+    """
     arrow_type, tags, read = to_arrow_type(shape.data_type), tuple(dict.fromkeys(shape.tags)), shape.read
 
     def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Pages of one site repeat most of their tags letter for letter.
         describe = lru_cache(maxsize=4096)(partial(_describe, tags))
         for batch in batches:
-            pages = (_Page((cell.as_py() or b"").decode(errors="replace"), describe) for cell in batch)
-            yield pa.array([read(page, _Page.ROOT) for page in pages], arrow_type)
+            pages = ((cell.as_py() or b"").decode(errors="replace") for cell in batch)
+            yield pa.array([_read_page(page, read, describe) for page in pages], arrow_type)
 
     # The flag keeps the optimizer from copying the call into filters, which would read each page twice.
     return F.arrow_udf(read_pages, shape.data_type).asNondeterministic()(html.cast("binary"))

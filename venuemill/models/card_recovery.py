@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuemill.extract.articles import CARD
-from venuemill.functions.html import TEXT_BLOCKS, attribute, first, from_html
+from venuemill.functions.html import TEXT_BLOCKS, from_html, unless
 from venuemill.functions.text import NOT_FOUND, fold, is_missing, strip, unless_missing
 from venuemill.operators.balance import spread
 from venuemill.operators.grouping import keep_first
@@ -25,9 +25,8 @@ MIN_DESCRIPTION_WORDS, MIN_KNOWN_WORD_SHARE = 4, 0.3
 def _text_blocks(captures: DataFrame) -> DataFrame:
     """The texts of the loaded articles without any usual card, in page order."""
     loaded = spread(captures.where("html IS NOT NULL"), "capture_id")
-    probed = loaded.withColumn("card", from_html(F.col("html"), first(CARD, attribute("class"))))
-    cardless = probed.where("card IS NULL").dropDuplicates(["capture_id"])
-    pages = cardless.select("capture_id", "url", from_html(F.col("html"), TEXT_BLOCKS).alias("blocks"))
+    pages = loaded.select("capture_id", "url", from_html(F.col("html"), unless(CARD, TEXT_BLOCKS)).alias("blocks"))
+    pages = pages.where("blocks IS NOT NULL").dropDuplicates(["capture_id"])
     blocks = pages.select("capture_id", "url", F.posexplode("blocks").alias("block_pos", "block"))
     blocks = blocks.select("capture_id", "url", "block_pos", "block.*")
     return materialize(blocks.withColumns({"text": strip("text"), "folded": fold("text")}))
@@ -50,11 +49,12 @@ def learn_paths(blocks: DataFrame, raw: DataFrame) -> DataFrame:
     keys = keys.selectExpr("path", "field", "count / texts AS support").where(F.col("support") >= MIN_KNOWN_SHARE)
 
     known_words = values.select(F.explode(_words(unless_missing("restaurant_description"))).alias("word")).distinct()
-    words = texts.select("path", F.explode(_words("folded")).alias("word"))
+    words = texts.select("path", F.explode(_words("folded")).alias("word")).groupBy("path", "word").count()
+    known_share = F.sum(F.when(F.col("is_known"), F.col("count")).otherwise(0)) / F.sum("count")
     prose = (
         lookup(words, known_words.withColumn("is_known", F.lit(True)), ["word"])
         .groupBy("path")
-        .agg(F.count("*").alias("words"), (F.count("is_known") / F.count("*")).alias("support"))
+        .agg(F.sum("count").alias("words"), known_share.alias("support"))
         .join(sizes, "path")
         .where((F.col("texts") >= MIN_KNOWN_TEXTS) & (F.col("words") >= MIN_DESCRIPTION_WORDS * F.col("texts")))
         .where(F.col("support") >= MIN_KNOWN_WORD_SHARE)
