@@ -42,7 +42,8 @@ def _by_rare_trigram(members: DataFrame, texts: DataFrame, threshold: float) ->
     """
     keys = ["bucket", "trigram"]
     held = members.drop("block_size").join(texts, "id").withColumn("trigram", F.explode(trigrams("text"))).drop("text")
-    counted = lookup(held, held.groupBy(*keys).count(), keys, "inner")
+    held = materialize(held)
+    counted = lookup(held, held.groupBy(*keys).count(), keys, "inner", salt_by="id")
     rarity = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("count", "trigram"))
     needed = F.col("size") - F.ceil(F.col("size") * threshold - _ROUNDING) + 1
     rare = counted.withColumn("rarity", rarity).where((F.col("rarity") <= needed) & (F.col("count") > 1))

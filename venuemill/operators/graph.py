@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuemill.operators.balance import max_group_rows
-from venuemill.operators.joins import lookup
+from venuemill.operators.balance import hot_key_test, max_group_rows, shuffle_partitions
+from venuemill.operators.joins import lookup, unmatched
 from venuemill.session import materialize
 
 _MAX_SEPARATE_LAYERS = 8
@@ -78,18 +78,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def hop_counts(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, hops)`` for the seeds and all nodes that directed edges lead to from them, breadth first."""
+    """``(node, hops)`` for the seeds and all nodes that directed edges lead to from them, breadth first.
+
+    The edges are salted and partitioned once and then cached, so a hop shuffles only its frontier. Every few hops,
+    the edges that lead to nodes already reached are dropped.
+    """
     edges = materialize(edges.where("source <> target").select("source", "target").distinct())
+    is_hub = hot_key_test(edges, ["source"], "target")
+    salts = F.lit(1) if is_hub is None else F.when(is_hub, shuffle_partitions(edges.sparkSession)).otherwise(1)
+
+    def partitioned(stored: DataFrame) -> DataFrame:
+        salted = stored.withColumn("salt", F.pmod(F.hash("target"), salts))
+        return salted.repartition("source", "salt").sortWithinPartitions("source", "salt").persist()
+
     frontier = materialize(seeds.toDF("node").distinct().withColumn("hops", F.lit(0)))
-    layers = [frontier]
-    for hops in count(1):
-        reached = reduce(DataFrame.union, layers)
-        if len(layers) > _MAX_SEPARATE_LAYERS:
-            layers = [reached := materialize(reached)]
-        leaving = lookup(edges, frontier.selectExpr("node AS source"), ["source"], "left_semi", salt_by="target")
-        arrivals = leaving.selectExpr("target AS node").distinct().join(reached, "node", "left_anti")
-        frontier = materialize(arrivals.withColumn("hops", F.lit(hops)))
-        if frontier.isEmpty():
-            break
-        layers.append(frontier)
-    return reached
+    layers, unused = [frontier], partitioned(edges)
+    try:
+        for hops in count(1):
+            reached = reduce(DataFrame.union, layers)
+            if len(layers) > _MAX_SEPARATE_LAYERS:
+                layers = [reached := materialize(reached)]
+                edges = materialize(unmatched(edges, reached.toDF("target", "hops"), ["target"], salt_by="source"))
+                unused.unpersist()
+                unused = partitioned(edges)
+            starts = frontier.select(F.col("node").cast(edges.schema["source"].dataType).alias("source"))
+            starts = starts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            targets = unused.join(starts, ["source", "salt"], "left_semi").selectExpr("target AS node").distinct()
+            frontier = materialize(targets.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops)))
+            if frontier.isEmpty():
+                return reached
+            layers.append(frontier)
+    finally:
+        unused.unpersist()

@@ -21,7 +21,7 @@ def shared_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def block_pairs(members: DataFrame, keys: Sequence[str], condition: Column | bool = True) -> DataFrame:
     """The pairs of ``shared_blocks`` members that meet ``condition``, as structs ``a`` and ``b`` with ``a.id < b.id``.
 
-    A large block is cut into tiles, and each pair of tiles is its own join key, so the comparisons of one block are
+    A large block is cut into tiles, and each unordered pair of tiles is a join key, so one block's comparisons are
     divided among many tasks. The condition is tested inside the join: rejected pairs are never emitted.
     """
     tiles = F.ceil(F.col("block_size") / TILE_ROWS)
@@ -30,11 +30,13 @@ def block_pairs(members: DataFrame, keys: Sequence[str], condition: Column | boo
     block = F.struct(*keys).alias("block")
     meeting = ["block", "tile_a", "tile_b"]
 
-    def side(own: str, other: str) -> DataFrame:
-        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-        placed = members.select(block, member.alias(own), tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"))
+    def side(own: str, other: str, met: Column) -> DataFrame:
+        other_tile = F.explode(met).alias(f"tile_{other}")
+        placed = members.select(block, member.alias(own), tile.alias(f"tile_{own}"), other_tile)
         # A fixed number of partitions, because the input's size says little about the work.
         return placed.repartition(work_partitions(members), *meeting)
 
-    pairs = side("a", "b").join(side("b", "a").hint("merge"), meeting)
-    return pairs.where((F.col("a.id") < F.col("b.id")) & condition).select("block.*", "a", "b")
+    earlier, later = side("a", "b", F.sequence(tile, tiles - 1)), side("b", "a", F.sequence(F.lit(0), tile))
+    pairs = earlier.join(later.hint("merge"), meeting).where("tile_a < tile_b OR a.id < b.id")
+    ordered = pairs.selectExpr("block.*", "if(a.id < b.id, a, b) AS a", "if(a.id < b.id, b, a) AS b")
+    return ordered.where(F.lit(condition))
