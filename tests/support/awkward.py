@@ -5,12 +5,13 @@ All names, addresses, pages and damaged files here are made up for the tests.
 
 import csv
 import io
+import json
 import random
 
 from tests.support import markup
 from tests.support.plain_listings import lookup_url
 from tests.support.tables import at
-from venuemill.schemas import LISTING_COLUMNS, OPTION_COLUMNS
+from venuemill.schemas import BUSINESS_COLUMNS, CLEANED_COLUMNS, LISTING_COLUMNS, OPTION_COLUMNS
 from venuemill.sources.formats import display_name
 
 UNKNOWN = [None, "", " \xa0", "Not available"]
@@ -185,6 +186,19 @@ class _Maker:
         whole = text.getvalue()
         return self.any(*[whole] * 4, "\ufeff\n" + whole, whole + 'x,"torn\nhere', whole.rstrip(), "\r\n", None)
 
+    def stage_text(self) -> str | None:
+        partial = (*CLEANED_COLUMNS[::-1], "star_rating")
+        names = self.any(*[BUSINESS_COLUMNS, CLEANED_COLUMNS, partial] * 3, LISTING_COLUMNS, (*CLEANED_COLUMNS, "zip"))
+        text = io.StringIO()
+        writer = csv.writer(text)
+        writer.writerow(map(display_name, names))
+        for row in self.some(self.enhanced, 12):
+            sound = (repr([{"text": "it's", "url": "/a"}]), json.dumps([{"url": "é\n", "text": None}, {}]), "[]", "")
+            damaged = ('[{"text": 1}]', '[{"href": "/a"}]', "[null]", '[{"text": "a"', "see menu", "null")
+            fields = [(row | {"embedded_links": self.any(*sound * 3, *damaged)})[name] for name in names]
+            writer.writerow(self.any(*[fields] * 9, fields[1:]))
+        return self.any(*[text.getvalue()] * 9, None)
+
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
@@ -261,4 +275,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for number, row in enumerate(stored, 1)
         ],
     }
-    return {name: make.random.sample(rows, len(rows)) for name, rows in tables.items()}
+    tables = {name: make.random.sample(rows, len(rows)) for name, rows in tables.items()}
+    handed_over = [make.stage_text() for _ in range(24)]
+    tables["stage_files"] = [
+        {"file_id": number, "file_path": "stage.csv", "received_at": at(number), "csv_text": text}
+        for number, text in enumerate(handed_over + handed_over[:4], 1)
+    ]
+    return tables

@@ -1,6 +1,9 @@
 """Reading dropped CSV files one character after the other."""
 
-from venuemill.schemas import LISTING_COLUMNS
+import ast
+import json
+
+from venuemill.schemas import BUSINESS_COLUMNS, CLEANED_COLUMNS, LISTING_COLUMNS, LISTING_KEY
 
 
 def records(text: str | None) -> list[list[str] | None]:
@@ -27,7 +30,7 @@ def records(text: str | None) -> list[list[str] | None]:
     return found + {"line start": [], "quoted": [None]}.get(state, [fields])
 
 
-def read_file(file: dict) -> tuple[list[dict], dict]:
+def read_file(file: dict, columns=LISTING_COLUMNS, required=LISTING_KEY) -> tuple[list[dict], dict]:
     """A file's good records, and its status and counts."""
     counts = {"good_records": 0, "bad_records": 0, "repeated_headers": 0}
     lines = records(file["csv_text"])
@@ -35,7 +38,7 @@ def read_file(file: dict) -> tuple[list[dict], dict]:
         return [], counts | {"status": "empty"}
     header, *body = lines
     names = [name.lower().replace(" ", "_") for name in header or []]
-    if len(set(names)) < len(names) or not {"restaurant_name", "address"} <= set(names) <= set(LISTING_COLUMNS):
+    if len(set(names)) < len(names) or not set(required) <= set(names) <= set(columns):
         return [], counts | {"status": "bad_header"}
     good = []
     for number, fields in enumerate(body, 1):
@@ -45,10 +48,35 @@ def read_file(file: dict) -> tuple[list[dict], dict]:
             counts["repeated_headers"] += 1
         else:
             counts["good_records"] += 1
-            values = dict.fromkeys(LISTING_COLUMNS, "") | dict(zip(names, fields))
+            values = dict.fromkeys(columns, "") | dict(zip(names, fields))
             good.append({"file_id": file["file_id"], "record_no": number} | values)
     return good, counts | {"status": "header_only" if not body else "damaged" if counts["bad_records"] else "ok"}
 
 
 def good_records(files: list[dict]) -> list[dict]:
     return [record for file in sorted(files, key=lambda file: file["file_id"]) for record in read_file(file)[0]]
+
+
+def links_of(text: str) -> list[dict] | None:
+    for parse in (json.loads, ast.literal_eval):
+        try:
+            links = [{"text": None, "url": None} | link for link in parse(text)]
+        except (SyntaxError, TypeError, ValueError):
+            continue
+        if all(len(link) == 2 and all(isinstance(value, str | None) for value in link.values()) for link in links):
+            return links
+    return None
+
+
+def stage_records(files: list[dict]) -> list[tuple[dict, list[str]]]:
+    """The records of cleaned and enhanced files that repeat no earlier file, each with its file's columns."""
+    found, seen = [], set()
+    for file in sorted(files, key=lambda file: file["file_id"]):
+        good = [] if file["csv_text"] in seen else read_file(file, BUSINESS_COLUMNS, CLEANED_COLUMNS)[0]
+        seen.add(file["csv_text"])
+        names = [name.lower().replace(" ", "_") for name in records(file["csv_text"])[0]] if good else []
+        for record in good:
+            links, stage = links_of(record["embedded_links"]), "enhanced" if len(names) > 12 else "cleaned"
+            is_damaged = links is None and record["embedded_links"] != ""
+            found.append((record | {"stage": stage, "embedded_links": links, "links_error": is_damaged}, names))
+    return found

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows
+from venuemill.listings.dedupe import unseen
+from venuemill.operators import joins
 from venuemill.schemas import ID, INTERCHANGE_COLUMNS, TEXT, table_schema
-from venuemill.session import materialize, scratch_folder, scratch_scope
+from venuemill.session import materialize, scratch_folder, scratch_scope, session_settings
 from venuemill.sources import dataset as dataset_module
 from venuemill.sources.dataset import ConcurrentWriteError, Dataset, no_rows
 from venuemill.sources.formats import CSV, ParquetFormat, column_name
@@ -58,7 +60,7 @@ def test_many_upserts_are_compacted(table, rows, monkeypatch):
     for number in range(3):
         table.upsert(rows({number: "own", 9: f"last {number}"}))
     assert len(table.folders()) == 1
-    assert not table.was_overwritten()
+    assert table.history()[-1].is_compaction
     assert content(table.spark.read.parquet(*table.folders())) == [(0, "own"), (1, "own"), (2, "own"), (9, "last 2")]
 
 
@@ -77,6 +79,34 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, table, rows, monkeypa
     assert len(table.folders()) == 2
 
 
+def test_merging_small_writes_spares_the_large_one(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(dataset_module, "MAX_FOLDERS", 2)
+    table.append(spark.range(10, 5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    (large,) = table.folders()
+    for number in range(3):
+        table.append(rows({number: "a"}))
+        table.upsert(rows({0: f"last {number}"}))
+    assert table.folders()[0] == large and len(table.folders()) == 3
+    assert content(table.read().where("key < 10")) == [(0, "last 2"), (1, "a"), (2, "a")]
+    assert sorted(table.folders() + table.superseded_folders()) == sorted(map(str, Path(large).parent.iterdir()))
+
+
+def test_a_small_batch_reads_only_the_part_of_a_large_table_that_may_have_its_keys(spark, tmp_path, monkeypatch):
+    for module in (joins, dataset_module):
+        monkeypatch.setattr(module, "MIN_PROBED_BYTES", 0)
+    history = Dataset(spark, str(tmp_path), table_schema("restaurant_name", "address", id=ID))
+    columns = ("id", "'Ash' AS restaurant_name", "md5(string(id)) AS address")
+    history.append(spark.range(40_000, numPartitions=8).selectExpr(*columns))
+    history.append(spark.range(-9, 0).selectExpr(*columns))
+    assert history.highest("id") == 39_999
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        new = unseen(spark.range(39_990, 40_030).selectExpr(*columns), history.read(), ["id"])
+        assert len(new.collect()) == 30
+    leaves = new._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    assert scan.metrics().apply("numOutputRows").value() <= 5000
+
+
 def test_trace_columns_are_optional_and_survive_compaction(table, rows):
     table = replace(table, trace_columns={"origin": TEXT})
     table.append(rows({1: "a"}))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from venuemill.extract import archives, articles, files, places
 from venuemill.listings import dedupe, loading
 from venuemill.listings.addresses import standardize
-from venuemill.listings.enhancing import details_by_url
+from venuemill.listings.collecting import VISIT_ORDER, visited_articles
+from venuemill.listings.enhancing import details_by_url, fetch_queue
 from venuemill.operators import balance
-from venuemill.queries import analytics, cleaning
+from venuemill.queries import AS_OF, analytics, cleaning
 from venuemill.queries import places as place_queries
 from venuemill.session import session_settings
 from venuemill.sources.warehouse import read_table
@@ -73,9 +74,27 @@ def test_finding_unseen_listings_shuffles_each_side_once(table, plan_of):
     assert plan_of(dedupe.unseen(table("cleaned_listings"), table("raw_listings"), ["row_id"])).count("Exchange") == 2
 
 
-def test_only_the_best_wanted_place_captures_are_parsed(table, plan_of):
-    _, before = plan_of(details_by_url(table("place_pages"), table("cleaned_listings"))).split("ArrowEvalPython")
-    assert re.search(r"(?s)LeftSemi.*Exchange.*WindowGroupLimit[^\n]*Partial", before)
+def test_whole_pages_are_never_shuffled(table, plan_of):
+    links = table("raw_listings").selectExpr("source_url AS article_url", *[f"1 AS {name}" for name in VISIT_ORDER])
+    for rows in (
+        details_by_url(table("place_pages"), table("cleaned_listings")),
+        fetch_queue(table("cleaned_listings"), table("place_pages")),
+        visited_articles(links, table("article_pages")),
+    ):
+        exchanges = re.findall(r"\) Exchange\nInput .*", plan_of(rows, "formatted"))
+        assert exchanges and not any("html#" in exchange for exchange in exchanges)
+
+
+def test_a_few_listings_have_only_their_own_pages_parsed(spark, table, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = plan_of(details_by_url(table("place_pages"), table("cleaned_listings").limit(5)))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan.split("ArrowEvalPython")[1])
+
+
+def test_a_load_shuffles_updated_rows_once(table, plan_of):
+    changes = loading.overwriting_changes(loading.latest_rows(table("enhanced_listings")), table("restaurants"))
+    updated, _ = re.split(r"\n   \+- ", plan_of(loading.with_identity(changes, 0, AS_OF)))
+    assert updated.count("Exchange") == updated.count("FileScan") == 2
 
 
 def test_a_load_reads_only_keys_and_ids_of_the_stored_table(table, plan_of):

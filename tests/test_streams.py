@@ -1,21 +1,24 @@
-"""The streams end with the same rows whatever the batches, and wherever they are stopped and restarted."""
+"""The streams end with the same rows whatever the batches and their order, and wherever they are restarted."""
 
 import os
 import shutil
 import threading
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support.awkward import awkward_tables
 from tests.support.plain_listings import without_new_ids
 from tests.support.stops import stop_at
 from tests.support.tables import arrow_table, assert_same_rows, frame, rows_of, write_tables
-from venuemill.queries import AS_OF
+from venuemill.plans import clean, collect
+from venuemill.queries import AS_OF, cleaning, places, streams
 from venuemill.sources import dataset
-from venuemill.sources.warehouse import Warehouse
+from venuemill.sources.warehouse import Warehouse, read_table
 from venuemill.streaming import listings, restaurants
 from venuemill.streaming.runner import Pace
 
@@ -33,18 +36,18 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> None:
 
 
 @pytest.mark.parametrize(
-    ("job", "options", "table", "order", "output", "kind"),
+    ("job", "options", "table", "output", "kind"),
     [
-        (listings.ingest_articles, {}, "article_pages", "capture_id", "raw_listings", "append"),
-        (listings.pass_first_arrivals, {}, "raw_listings", "listing_id", "first_arrivals", "append"),
-        (listings.clean_on_arrival, {"refill_seconds": 0}, "raw_listings", "listing_id", "cleaned_listings", "append"),
-        (listings.watch_progress, {}, "cleaned_listings", None, "cleaning_progress", "upsert"),
-        (restaurants.enhance_on_arrival, {}, "cleaned_listings", None, "enhanced_listings", "append"),
-        (restaurants.track_place_details, {}, "place_pages", None, "latest_place_details", "upsert"),
-        (restaurants.load_on_arrival, {"now": AS_OF}, "enhanced_listings", None, "restaurants", "upsert"),
+        (listings.ingest_articles, {}, "article_pages", "raw_listings", "append"),
+        (listings.pass_first_arrivals, {}, "raw_listings", "first_arrivals", "append"),
+        (listings.clean_on_arrival, {"refill_seconds": 0}, "raw_listings", "cleaned_listings", "append"),
+        (listings.watch_progress, {}, "cleaned_listings", "cleaning_progress", "upsert"),
+        (restaurants.enhance_on_arrival, {}, "cleaned_listings", "enhanced_listings", "append"),
+        (restaurants.track_place_details, {}, "place_pages", "latest_place_details", "upsert"),
+        (restaurants.load_on_arrival, {"now": AS_OF}, "enhanced_listings", "restaurants", "upsert"),
     ],
 )
-def test_batches_and_restarts_do_not_matter(spark, tmp_path, monkeypatch, job, options, table, order, output, kind):
+def test_batches_and_restarts_do_not_matter(spark, tmp_path, monkeypatch, job, options, table, output, kind):
     monkeypatch.setattr(dataset, "MAX_PENDING_UPSERTS", 1)
     tables = awkward_tables()
 
@@ -55,7 +58,6 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, monkeypatch, job, o
     at_once = final_rows(job(spark, write_tables(tmp_path / "whole", **tables), str(tmp_path / "once"), **options))
 
     rows = tables.pop(table)
-    rows = sorted(rows, key=lambda row: row[order]) if order else rows
     third, source = len(rows) // 3, tmp_path / "source"
     arguments = (spark, write_tables(source, **tables), str(tmp_path / "target"))
     deliver(source, table, rows[:third])
@@ -126,8 +128,73 @@ def test_a_paced_stream_runs_until_it_is_stopped(spark, tmp_path):
     assert listings.pass_first_arrivals(spark, str(tmp_path), pace=Pace(interval_seconds=0.2)).rows.count() == 1
 
 
-def test_an_overwritten_table_cannot_be_followed(spark, tmp_path):
-    tables = Warehouse(spark, str(tmp_path))
-    tables.writable("raw_listings").overwrite(frame(spark, "raw_listings", [listing(1, "1 Elm St")]))
-    with pytest.raises(ValueError, match="overwritten"):
-        tables.stream("raw_listings")
+def assert_streams_of_cleaned_listings_equal_their_batch_queries(spark, folder: str) -> None:
+    assert_same_rows(streams.stream_enhance_listings(spark, folder), rows_of(places.enhance_listings(spark, folder)))
+    progress = listings.watch_progress(spark, folder).rows.groupBy().sum().first()
+    assert tuple(progress) == tuple(cleaning.cleaning_progress_report(spark, folder).first())
+
+
+def test_a_stream_reads_all_of_a_forked_table(spark, tmp_path):
+    target = str(tmp_path / "fork")
+    assert collect.crawl(spark, write_tables(tmp_path / "source", **awkward_tables()), target).counts["appended"]
+    expected = rows_of(cleaning.listing_first_arrivals(spark, target).drop("arrivals"))
+    assert_same_rows(streams.stream_first_arrivals(spark, target), expected)
+
+
+def test_streams_see_refills_overwrites_and_no_failed_append(spark, tmp_path):
+    folder = write_tables(tmp_path, place_pages=[])
+    deliver(tmp_path, "raw_listings", [listing(2, "2 Elm St, NY 12180")])
+    listings.clean_on_arrival(spark, folder)
+    assert listings.watch_progress(spark, folder).rows.first().missing_cities == 1
+    deliver(tmp_path, "raw_listings", [listing(1, "1 Elm St, Troy, NY 12180"), listing(3, "3 Elm St, Troy")])
+    listings.clean_on_arrival(spark, folder)
+    assert_streams_of_cleaned_listings_equal_their_batch_queries(spark, folder)
+
+    clean.clean(spark, folder, require_zip=False, now=AS_OF)
+    cleaned = Warehouse(spark, folder).writable("cleaned_listings")
+    extra = frame(spark, "cleaned_listings", [{"row_id": 9, "written_at": AS_OF}])
+    with stop_at("cleaned_listings", "append", published=False):
+        cleaned.append(extra)
+    cleaned.append(extra)
+    cleaned.compact()
+    assert_streams_of_cleaned_listings_equal_their_batch_queries(spark, folder)
+
+
+def test_changes_to_delivered_files_count_once(spark, tmp_path):
+    area = {"state": "NY", "zip": "12180", "written_at": AS_OF}
+    folder = write_tables(tmp_path, place_pages=[], cleaned_listings=[area | {"row_id": 1}, area | {"row_id": 2}])
+    listings.watch_progress(spark, folder)
+    revised = frame(spark, "cleaned_listings", [area | {"row_id": 1, "city": "Troy"}])
+    Warehouse(spark, folder).writable("cleaned_listings").upsert(revised)
+    assert_streams_of_cleaned_listings_equal_their_batch_queries(spark, folder)
+
+
+@pytest.mark.parametrize("is_due_while_idle", [False, True])
+def test_cities_are_refilled_while_idle_and_on_interruption(spark, tmp_path, monkeypatch, is_due_while_idle):
+    deliver(tmp_path, "raw_listings", [listing(1, "1 Elm St, Troy, NY 12180"), listing(2, "2 Elm St, NY 12180")])
+    clock, before_the_end = SimpleNamespace(monotonic=lambda: 0), []
+    monkeypatch.setattr(listings, "time", clock)
+
+    def is_refilled() -> bool:
+        return read_table(spark, str(tmp_path), "cleaned_listings").where("city = ''").isEmpty()
+
+    def interrupt_when_idle() -> None:
+        while not spark.streams.active:
+            time.sleep(0.1)
+        spark.streams.active[0].processAllAvailable()
+        clock.monotonic, deadline = lambda: listings.REFILL_SECONDS * is_due_while_idle, time.monotonic() + 60
+        while is_due_while_idle and not is_refilled() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        before_the_end.append(is_refilled())
+
+    def wait(query, seconds) -> bool:
+        if before_the_end:
+            raise KeyboardInterrupt
+        return await_termination(query, seconds)
+
+    await_termination = StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait)
+    threading.Thread(target=interrupt_when_idle, daemon=True).start()
+    with pytest.raises(KeyboardInterrupt):
+        listings.clean_on_arrival(spark, str(tmp_path), pace=Pace(interval_seconds=0.2))
+    assert before_the_end == [is_due_while_idle] and is_refilled()

@@ -9,7 +9,7 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from venuemill.plans import clean, collect, enhance, files, full_run, load, upkeep
+from venuemill.plans import clean, collect, enhance, files, full_run, handover, load, upkeep
 from venuemill.queries import analytics, cleaning, crawl, learning, loading, places, streams
 from venuemill.queries import files as file_queries
 from venuemill.schemas import TABLES
@@ -40,12 +40,15 @@ JOBS = {
     "read-files": files.read_files,
     "clean-files": files.clean_files,
     "import-csv": files.import_csv,
+    "import-stages": handover.import_stages,
+    "load-files": handover.load_files,
     "export-log": files.export_log,
     "stack-stages": files.stack_stages,
     "back-up": upkeep.back_up,
     "restore": upkeep.restore,
     "check-table": upkeep.check_table,
     "compact": upkeep.compact,
+    "list-superseded": upkeep.list_superseded,
     "publish-typed": upkeep.publish_typed,
     "publish-history": upkeep.publish_history,
     "publish-venues": upkeep.publish_venues,
@@ -75,9 +78,10 @@ _OPTIONS = {
     "resume": _SWITCH | {"help": "skip listings that the log already has"},
     "matched_only": _SWITCH | {"help": "skip listings whose place page was never captured"},
     "refill_seconds": {"type": float, "help": "how often cities are refilled; default: 300"},
-    "path": {"required": True, "help": "a CSV file, or a folder of them"},
-    "stage": {"required": True, "choices": get_args(files.Stage), "help": "which listings the file holds"},
-    "backup": {"required": True, "help": "the folder of the backup"},
+    "path": {"help": "a CSV file, or a folder of them"},
+    "stage": {"choices": get_args(files.Stage), "help": "which listings the file holds"},
+    "backup": {"help": "the backup's name or folder; default: the newest complete one"},
+    "backup_root": {"help": "the folder of backups; default: backups in the target"},
     "table": {"choices": list(TABLES), "help": "default: restaurants"},
 }
 
@@ -95,7 +99,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command.add_argument("target", nargs="?", default=None, help="the folder to write to; default: the source")
     parameters = inspect.signature(job).parameters
     for parameter in filter(_OPTIONS.__contains__, parameters):
-        command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        required = parameters[parameter].default is inspect.Parameter.empty
+        command.add_argument(f"--{parameter.replace('_', '-')}", required=required, **_OPTIONS[parameter])
     if "pace" in parameters:
         command.add_argument("--every", type=float, default=None, help="keep running, with this many seconds per batch")
         command.add_argument("--files-per-batch", type=int, default=None)
@@ -130,9 +135,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if "every" in options:
             options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
         result = JOBS[command](spark, **options)
-    except MissingTableError as error:
+    except (MissingTableError, upkeep.NoBackupError) as error:
         logging.getLogger("venuemill").error("%s stopped: %s", command, error)
         return 1
-    if command == "check-table":
-        result.rows.show(len(TABLES["restaurants"]), truncate=False)
+    if command in ("check-table", "list-superseded"):
+        result.rows.show(result.rows.count(), truncate=False)
     return 0 if result.succeeded else 1

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuemill.functions.html import TEXT, Shape, Tag, attribute, every, first, from_html, record
+from venuemill.functions.html import FAULT, TEXT, Shape, Tag, attribute, every, first, from_html, record
 from venuemill.functions.text import NOT_AVAILABLE, collapse, extract, or_default
 from venuemill.operators.balance import spread
 from venuemill.operators.grouping import keep_first
@@ -36,13 +36,9 @@ _REVIEW_COUNT = r"\(([0-9,]+)\)"
 _COORDINATES = r"@(-?[0-9]+\.[0-9]+),(-?[0-9]+\.[0-9]+)"
 
 
-def best_captures(captures: DataFrame) -> DataFrame:
-    """One row per ``lookup_url``: a loaded page before a failed one, then the latest.
-
-    Takes captures with ``html``, or rows already extracted from them.
-    """
-    loaded = F.col("html").isNotNull() if "html" in captures.columns else F.col("loaded")
-    return keep_first(captures, ["lookup_url"], [loaded.desc(), F.desc("fetched_at"), F.desc("capture_id")])
+def best_captures(pages: DataFrame) -> DataFrame:
+    """Of rows extracted from captures, one per ``lookup_url``: a loaded page before a failed one, then the latest."""
+    return keep_first(pages, ["lookup_url"], [F.desc("loaded"), F.desc("fetched_at"), F.desc("capture_id")])
 
 
 def _read(captures: DataFrame, shape: Shape) -> DataFrame:
@@ -116,13 +112,13 @@ def _offer(section: Column) -> Column:
 
 
 def with_details(captures: DataFrame) -> DataFrame:
-    """Replace ``html`` by the detail columns, plus ``loaded``, ``has_sections`` and ``skipped_sections``.
+    """Replace ``html`` by the detail columns, plus ``loaded``, ``has_sections``, ``skipped_sections`` and ``fault``.
 
     A page's options are folded into columns within its own row, so this needs no shuffle. Whatever a failed or
     partial page lacks gets its placeholder.
     """
     titled = F.filter("page.sections", lambda section: section["title"].isNotNull())
-    pages = _read(captures, record(**_HEADER_PARTS, sections=_SECTIONS))
+    pages = _read(captures, record(**_HEADER_PARTS, sections=_SECTIONS, fault=FAULT))
     pages = pages.withColumn("sections", F.transform(titled, _judged_section))
     # Reversed, so that looking a repeated title up finds its last section.
     offers = F.reverse(F.filter(F.transform("sections", _offer), lambda offer: F.size(offer["texts"]) > 0))
@@ -136,6 +132,7 @@ def with_details(captures: DataFrame) -> DataFrame:
     refused = F.filter(F.flatten("sections.options"), lambda option: ~option["offered"])
     extras = {
         "doesnt_offer": F.concat_ws(", ", refused["text"]),
+        "fault": F.col("page.fault"),
         "skipped_sections": F.coalesce(F.array_size("page.sections") - F.array_size("sections"), F.lit(0)),
     }
     details = pages.withColumn("offers", offers).withColumns(_basics() | option_columns | extras)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from venuemill.extract.articles import explode_cards, is_listing, with_cards
 from venuemill.listings.dedupe import SIGHTING_KEY, unseen, with_sighting_key
-from venuemill.operators.balance import spread
 from venuemill.operators.grouping import keep_first
 from venuemill.schemas import LISTING_COLUMNS
 
@@ -17,15 +16,14 @@ VISIT_ORDER = ("crawl_id", "page_number", "entry_pos")
 def visited_articles(links: DataFrame, captures: DataFrame) -> DataFrame:
     """One row per linked article: its first visit, ``times_linked``, and the cards of its latest loaded capture.
 
-    Only that one capture of each linked article is parsed. ``loaded`` is false where there is none.
+    ``loaded`` is false where there is none. Pages are parsed where they are read, so only their cards are shuffled.
     """
     visits = links.groupBy("article_url").agg(
         F.min(F.struct(*VISIT_ORDER)).alias("visit"), F.count("*").alias("times_linked")
     )
-    latest = keep_first(captures, ["url"], [F.col("html").isNull(), F.desc("fetched_at"), F.desc("capture_id")])
+    latest = keep_first(with_cards(captures), ["url"], [F.desc("loaded"), F.desc("fetched_at"), F.desc("capture_id")])
     visits = visits.select("article_url", "visit.*", "times_linked")
-    pages = visits.join(latest, F.col("article_url") == F.col("url"), "left")
-    return with_cards(spread(pages, "article_url", sized_like=captures))
+    return visits.join(latest, F.col("article_url") == F.col("url"), "left").fillna(False, ["loaded"])
 
 
 def refetch_queue(visited: DataFrame) -> DataFrame:
@@ -40,10 +38,20 @@ def refetch_queue(visited: DataFrame) -> DataFrame:
     return visited.select("article_url", reason.alias("reason"), capture_id, "times_linked").where("reason IS NOT NULL")
 
 
-def new_listings(pages: DataFrame, raw: DataFrame, page_order: Sequence[str]) -> DataFrame:
-    """The first card of each name and address that ``raw`` lacks. A broken card ends its page."""
+def reachable_listings(pages: DataFrame) -> DataFrame:
+    """The cards that have a name and an address. A broken card ends its page."""
     cards = explode_cards(pages)
-    return unseen(cards.where(F.col("reachable") & is_listing(cards)), raw, [*page_order, "card_pos"])
+    return cards.where(F.col("reachable") & is_listing(cards))
+
+
+def new_listings(pages: DataFrame, raw: DataFrame, page_order: Sequence[str]) -> DataFrame:
+    """The first reachable card of each name and address that ``raw`` lacks."""
+    return unseen(reachable_listings(pages), raw, [*page_order, "card_pos"])
+
+
+def as_sightings(cards: DataFrame) -> DataFrame:
+    """Cards with their page's columns named as in the raw listings."""
+    return cards.withColumnsRenamed({"url": "source_url", "fetched_at": "scraped_at"})
 
 
 def recovered_listings(captures: DataFrame, raw: DataFrame) -> DataFrame:

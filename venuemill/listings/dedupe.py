@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from venuemill.functions.text import is_blank, or_default
 from venuemill.operators.grouping import keep_first
-from venuemill.operators.joins import lookup, narrowed_to
+from venuemill.operators.joins import lookup, narrowed_to, probed
 from venuemill.schemas import ADDRESS_COLUMNS, LISTING_KEY
 from venuemill.session import materialize
 
@@ -28,12 +28,34 @@ def first_arrivals(listings: DataFrame, id_column: str = "listing_id") -> DataFr
     return groups.select("first.*", "arrivals")
 
 
+def _related(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least the rows of ``history`` that share a name and address with ``batch``, with their sighting key."""
+    candidates = with_sighting_key(probed(history, batch, "address"))
+    return narrowed_to(candidates, with_sighting_key(batch), SIGHTING_KEY, probe=False)
+
+
 def unseen(batch: DataFrame, history: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The first row, in ``order``, of each name and address in ``batch`` that ``history`` does not have."""
-    keyed = with_sighting_key(batch)
-    seen = narrowed_to(with_sighting_key(history), keyed, SIGHTING_KEY).select(*SIGHTING_KEY).distinct()
+    firsts = keep_first(with_sighting_key(batch), SIGHTING_KEY, order)
+    seen = _related(history, batch).select(*SIGHTING_KEY).distinct()
     # Both sides are down to one row per key and already partitioned by it, so the join adds no shuffle.
-    return keep_first(keyed, SIGHTING_KEY, order).join(seen, list(SIGHTING_KEY), "left_anti").drop(*SIGHTING_KEY)
+    return firsts.join(seen, list(SIGHTING_KEY), "left_anti").drop(*SIGHTING_KEY)
+
+
+def new_or_earlier(
+    batch: DataFrame, history: DataFrame, order: Sequence[str], id_column: str, *, revisions: bool = False
+) -> DataFrame:
+    """The ``unseen`` rows, and those first rows that precede their counterpart in ``history``.
+
+    ``replaces`` is that counterpart's ``id_column``, else null. Rows of the history that lack the ``order`` columns
+    precede all others. With ``revisions``, a row also replaces the one that has its very place in the order.
+    """
+    firsts, place = keep_first(with_sighting_key(batch), SIGHTING_KEY, order), F.struct(*order)
+    seen = _related(history, batch).groupBy(*SIGHTING_KEY)
+    seen = seen.agg(F.min(place).alias("_stored"), F.min_by(id_column, place).alias("replaces"))
+    precedes = place <= F.col("_stored") if revisions else place < F.col("_stored")
+    arrivals = firsts.join(seen, list(SIGHTING_KEY), "left").where(F.col("_stored").isNull() | precedes)
+    return arrivals.drop(*SIGHTING_KEY, "_stored")
 
 
 class DuplicateRule(NamedTuple):

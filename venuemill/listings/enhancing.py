@@ -11,7 +11,7 @@ from venuemill.extract.places import best_captures, with_basics, with_details
 from venuemill.functions.text import or_default
 from venuemill.functions.times import in_utc
 from venuemill.functions.urls import lookup_url
-from venuemill.operators.joins import lookup, unmatched
+from venuemill.operators.joins import lookup, narrowed_to, unmatched
 from venuemill.schemas import BUSINESS_COLUMNS, DETAIL_COLUMNS
 
 ENHANCED_COLUMNS = ("row_id", "lookup_url", "capture_id", *BUSINESS_COLUMNS)
@@ -23,22 +23,28 @@ def with_lookup_url(listings: DataFrame) -> DataFrame:
 
 
 def details_by_url(captures: DataFrame, needed_by: DataFrame | None = None) -> DataFrame:
-    """The details of each URL's best capture. Other captures, and URLs that no listing needs, are never parsed."""
-    best = best_captures(captures)
+    """The details of each URL's best capture, at least for the URLs of the listings ``needed_by``.
+
+    Pages are parsed where they are read, so only their details are shuffled. If few listings need any, the other pages
+    are skipped at the scan.
+    """
     if needed_by is not None:
-        wanted = with_lookup_url(needed_by).select("lookup_url").distinct()
-        best = best.join(wanted, "lookup_url", "left_semi")
-    return with_details(best).select("lookup_url", "capture_id", "fetched_at", "loaded", *DETAIL_COLUMNS)
+        captures = narrowed_to(captures, with_lookup_url(needed_by), ["lookup_url"])
+    details = with_details(captures).select("lookup_url", "capture_id", "fetched_at", "loaded", *DETAIL_COLUMNS)
+    return best_captures(details)
 
 
-def enhance(listings: DataFrame, details: DataFrame, *, keep_unmatched: bool = True) -> DataFrame:
+def enhance(
+    listings: DataFrame, details: DataFrame, *, keep_unmatched: bool = True, carried: Sequence[str] = ()
+) -> DataFrame:
     """Each cleaned listing with the ``details_by_url`` of its lookup URL, and whether that page ``loaded``.
 
     A listing whose URL was never captured has a null ``capture_id`` and empty details, or is left out.
     """
     how = "left" if keep_unmatched else "inner"
     joined = lookup(with_lookup_url(listings), details, ["lookup_url"], how, salt_by="row_id")
-    return joined.fillna("", list(DETAIL_COLUMNS)).selectExpr(*ENHANCED_COLUMNS, "nvl(loaded, false) AS loaded")
+    joined = joined.fillna("", list(DETAIL_COLUMNS))
+    return joined.selectExpr(*ENHANCED_COLUMNS, *carried, "nvl(loaded, false) AS loaded")
 
 
 def fetch_queue(
@@ -47,7 +53,7 @@ def fetch_queue(
     """The lookup URLs whose place page is absent, failed, incomplete or older than ``max_age``, once each."""
     wanted = with_lookup_url(listings).groupBy("lookup_url").agg(F.count("*").alias("listing_count"))
     attempts = captures.groupBy("lookup_url").agg(F.count_distinct("capture_id").alias("attempts"))
-    pages = with_basics(best_captures(captures).join(wanted, "lookup_url", "left_semi"))
+    pages = best_captures(with_basics(narrowed_to(captures, wanted, ["lookup_url"])))
     urls = wanted.join(attempts, "lookup_url", "left").join(pages, "lookup_url", "left")
     reason = (
         F.when(F.col("capture_id").isNull(), "never_fetched")

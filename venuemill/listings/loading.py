@@ -25,8 +25,9 @@ def _stored_text(name: str) -> Column:
     return F.expr(rf"if(`{name}` <> '{NOT_AVAILABLE}' AND `{name}` RLIKE r'(?U)\S', `{name}`, NULL)")
 
 
-def with_stored_texts(log: DataFrame) -> DataFrame:
-    return log.withColumns({name: _stored_text(name) for name in TEXT_COLUMNS})
+def with_stored_texts(valid: DataFrame) -> DataFrame:
+    """``valid_rows`` with texts as they are to be stored. Their keys already are, and so keep their partitioning."""
+    return valid.withColumns({name: _stored_text(name) for name in TEXT_COLUMNS if name not in RESTAURANT_KEY})
 
 
 def _reject_reason() -> Column:
@@ -87,6 +88,19 @@ def merging_changes(log: DataFrame, stored: DataFrame, load_time: datetime) -> D
     return changed.withColumn("updated_at", F.lit(load_time))
 
 
+def partial_changes(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The restaurants that valid records reach. Each, in ``order``, overwrites only its own ``file_columns``."""
+    place = f"struct({', '.join(order)})"
+    # The struct around a value tells a null that was written from a column that no record has.
+    written = [
+        F.expr(f"max_by(struct({name} AS value), if(array_contains(file_columns, '{name}'), {place}, NULL)) AS {name}")
+        for name in _VALUE_COLUMNS
+    ]
+    latest = with_stored_texts(valid_rows(records)).groupBy(*RESTAURANT_KEY).agg(*written)
+    values = {name: F.expr(f"nvl2({name}, {name}.value, stored.{name})") for name in _VALUE_COLUMNS}
+    return _beside_stored(latest, stored).withColumns(values).drop("stored")
+
+
 def with_identity(changes: DataFrame, highest_id: int, load_time: datetime) -> DataFrame:
     """Give the new restaurants among ``changes`` ids above ``highest_id``, and the load time."""
     times = {name: F.coalesce(name, F.lit(load_time)) for name in ("created_at", "updated_at")}

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuemill.jvm import estimated_bytes
+
 # Keys with more rows than this setting says are hot: their rows are divided among several tasks.
 MAX_GROUP_ROWS = "spark.venuemill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -25,11 +27,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which follows from file sizes. No job runs."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def spread(rows: DataFrame, *id_columns: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuemill.operators.balance import estimated_bytes, hot_key_test, shuffle_partitions
+from venuemill.jvm import broadcast_threshold, estimated_bytes
+from venuemill.operators.balance import hot_key_test, shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
+# A smaller history is read faster than it is probed.
+MIN_PROBED_BYTES = 256 * 2**20
+_MAX_PROBES = 5000
 
 
 def lookup(
@@ -46,13 +50,31 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, salt_by
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", salt_by=salt_by)
 
 
-def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def probed(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least those rows of ``history`` whose ``column`` occurs in ``batch``. Null and ``''`` count as alike.
+
+    The values of a small batch become a filter on the scan of a large history. Parquet's statistics and Bloom filters
+    then skip the row groups that have none of them.
+    """
+    if estimated_bytes(history) < MIN_PROBED_BYTES:
+        return history
+    values = [value for (value,) in batch.select(column).distinct().take(_MAX_PROBES + 1)]
+    if len(values) > _MAX_PROBES:
+        return history
+    is_wanted = F.col(column).isin([value for value in values if value is not None])
+    if None in values or "" in values:
+        is_wanted |= F.col(column).isNull() | (F.col(column).cast("string") == "")
+    return history.where(is_wanted)
+
+
+def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str], *, probe: bool = True) -> DataFrame:
     """At least those rows of ``history`` whose key occurs in ``batch``.
 
     If the batch's keys are so few that Spark will broadcast them, they filter the history where it is read, and a
-    following outer or anti join need not shuffle all of it. Otherwise the history is returned whole.
+    following outer or anti join need not shuffle all of it. The last key is ``probed`` too. Otherwise the history is
+    returned whole.
     """
     wanted = batch.select(*keys)
-    if estimated_bytes(wanted) > history.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if estimated_bytes(wanted) > broadcast_threshold(history.sparkSession):
         return history
-    return lookup(history, wanted, keys, "left_semi")
+    return lookup(probed(history, wanted, keys[-1]) if probe else history, wanted, keys, "left_semi")

@@ -13,6 +13,7 @@ from venuemill.session import materialize
 # ``monotonically_increasing_id`` is documented to hold the partition above, and the row within, these low bits.
 _ROW_BITS = 33
 _ID_LANES_PER_PARTITION = 4
+_MAX_MEAN_GAP = 1000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, *, after: int = 0) -> DataFrame:
@@ -30,22 +31,28 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, *, af
     return slots.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 
-def shifted_ids(rows: DataFrame, id_column: str, *, after: int) -> Column:
-    """New ids above ``after`` in the order of a unique ``id_column``. They keep its gaps, and so need no shuffle."""
-    lowest = rows.agg(F.min(id_column)).first()[0] or 0
-    return F.col(id_column) - lowest + (after + 1)
+def with_next_ids(rows: DataFrame, id_column: str, name: str, *, after: int) -> DataFrame:
+    """Add new ids above ``after`` in the order of a unique ``id_column``.
+
+    Fairly dense ids are just shifted, gaps and all, which needs no shuffle. Sparse ones, such as hashes, are numbered.
+    """
+    lowest, highest, count = rows.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
+    if not count or highest - lowest <= _MAX_MEAN_GAP * count:
+        return rows.withColumn(name, F.col(id_column) - (lowest or 0) + (after + 1))
+    return rows.drop(name).join(number_rows(rows.select(id_column), [id_column], name, after=after), id_column)
 
 
 def fill_ids(rows: DataFrame, name: str, keys: Sequence[str], *, after: int) -> DataFrame:
     """Give the rows whose id is null unique ids above ``after``, leaving only small gaps.
 
     Rows are hashed by their unique ``keys`` into lanes, and lane i counts i, i + lanes, i + 2 lanes and so on. That
-    needs no coordination between tasks, and a retried task hands out the same ids.
+    needs no coordination between tasks, and a retried task hands out the same ids. Other rows are not shuffled.
     """
     lanes = _ID_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(F.asc_nulls_first(name), *keys)).cast("bigint")
-    return rows.withColumn(name, F.coalesce(name, (turn - 1) * lanes + lane + (after + 1)))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint")
+    numbered = rows.where(F.isnull(name)).withColumn(name, (turn - 1) * lanes + lane + (after + 1))
+    return rows.where(F.isnotnull(name)).union(numbered)
 
 
 def in_sequence(

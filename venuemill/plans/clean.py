@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venuemill.functions.times import in_utc
 from venuemill.listings import cleaning
 from venuemill.listings.cities import refill_cities
-from venuemill.operators.ordering import shifted_ids
+from venuemill.operators.ordering import with_next_ids
 from venuemill.plans.result import JobResult, finished
 from venuemill.reports.quality import progress_counts
 from venuemill.schemas import CLEANED_COLUMNS
@@ -19,8 +19,8 @@ from venuemill.sources.warehouse import Warehouse
 
 def append_cleaned(cleaned: Dataset, listings: DataFrame, now: datetime | None, label: str | None = None) -> DataFrame:
     """Append standardized raw listings behind the existing rows, in the order of their listing ids."""
-    row_id = shifted_ids(listings, "listing_id", after=cleaned.highest("row_id"))
-    return cleaned.append(listings.withColumns({"row_id": row_id, "written_at": F.lit(in_utc(now))}), label)
+    numbered = with_next_ids(listings, "listing_id", "row_id", after=cleaned.highest("row_id"))
+    return cleaned.append(numbered.withColumn("written_at", F.lit(in_utc(now))), label)
 
 
 @scratch_scope()

@@ -22,8 +22,7 @@ from venuemill.sources.warehouse import Warehouse
 
 def append_cards(raw: Dataset, cards: DataFrame, order: Sequence[str], label: str | None = None) -> DataFrame:
     """Append cards to the raw listings under the next ids, in ``order``. Each keeps its capture and position."""
-    sightings = cards.withColumnsRenamed({"url": "source_url", "fetched_at": "scraped_at"})
-    numbered = number_rows(sightings, order, "listing_id", after=raw.highest("listing_id"))
+    numbered = number_rows(collecting.as_sightings(cards), order, "listing_id", after=raw.highest("listing_id"))
     return raw.append(numbered, label)
 
 

@@ -10,12 +10,11 @@ from venuemill.functions.times import in_utc
 from venuemill.listings import enhancing
 from venuemill.listings.dedupe import unseen
 from venuemill.operators.grouping import tally
-from venuemill.operators.ordering import shifted_ids
+from venuemill.operators.ordering import with_next_ids
 from venuemill.plans.result import JobResult, finished
 from venuemill.schemas import CLEANED_COLUMNS, DETAIL_COLUMNS
 from venuemill.session import materialize, scratch_scope
 from venuemill.sources.dataset import Dataset
-from venuemill.sources.formats import CSV
 from venuemill.sources.warehouse import Warehouse
 
 
@@ -29,14 +28,10 @@ def append_enhanced(
     label: str | None = None,
 ) -> DataFrame:
     """Enhance listings and append them to the log as one new run, in row order, each with the capture it used."""
-    last_log_id, last_run_id = log.read().agg(F.max("log_id"), F.max("run_id")).first()
-    bookkeeping = {
-        "log_id": shifted_ids(listings, "row_id", after=last_log_id or 0),
-        "run_id": F.lit((last_run_id or 0) + 1),
-        "enhanced_at": F.lit(in_utc(now)),
-    }
-    rows = enhancing.enhance(listings, details, keep_unmatched=keep_unmatched).withColumns(bookkeeping)
-    return log.append(rows, label)
+    last_log_id, last_run_id = log.highest_of("log_id", "run_id")
+    numbered = with_next_ids(listings, "row_id", "log_id", after=last_log_id)
+    rows = enhancing.enhance(numbered, details, keep_unmatched=keep_unmatched, carried=["log_id"])
+    return log.append(rows.withColumns({"run_id": F.lit(last_run_id + 1), "enhanced_at": F.lit(in_utc(now))}), label)
 
 
 @scratch_scope()
@@ -76,13 +71,14 @@ def enhance(
 
 
 def extract_places(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
-    """Write the details of every place capture, marking pages without a sections block or with untitled sections."""
+    """Write the details of every place capture, marking pages that are unreadable, lack sections or their titles."""
     tables = Warehouse(spark, source, target)
     pages = tables.publish("place_details", with_details(tables.read("place_pages")).dropDuplicates(["capture_id"]))
     counts = tally(
         pages,
         captures=True,
         load_failed=~F.col("loaded"),
+        read_in_part=F.col("fault").isNotNull(),
         without_sections=F.col("loaded") & ~F.col("has_sections"),
         with_skipped_sections=F.col("skipped_sections") > 0,
     )
@@ -105,5 +101,5 @@ def report_missing(spark: SparkSession, source: str, target: str | None = None)
     missing = enhancing.missing_by_name(tables.read("cleaned_listings"), tables.read_or_empty("enhanced_listings"))
     # Kept apart from the CSV copy, which cannot tell null from empty text.
     rows = materialize(missing.select("row_id", *CLEANED_COLUMNS))
-    tables.publish("missing_listings", rows, CSV)
+    tables.export("missing_listings", rows)
     return finished("report-missing", rows, missing=rows.count())

@@ -1,5 +1,6 @@
 """Jobs that look after the restaurants table and publish tables derived from it and its inputs."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -8,33 +9,82 @@ from pyspark.sql import functions as F
 from venuemill.functions.times import in_utc
 from venuemill.listings.loading import check_key_rules
 from venuemill.matching.identity import golden_records
+from venuemill.operators.grouping import tally
 from venuemill.plans.result import JobResult, finished, stopped
 from venuemill.reports.history import rating_history
 from venuemill.reports.restaurants import TYPED_COLUMNS, sample_record, with_numbers
-from venuemill.schemas import TABLES
+from venuemill.schemas import BUSINESS_COLUMNS, TABLES
 from venuemill.session import scratch_scope
+from venuemill.sources.storage import Location
 from venuemill.sources.warehouse import Warehouse
 
+_BACKUP_NAME = re.compile(r"restaurants_backup_[0-9]{8}_[0-9]{6}")
+_COMPLETION_MARKER = "_SUCCESS"
 
-def back_up(spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None) -> JobResult:
-    """Copy the restaurants table to a new, timestamped folder of plain Parquet under ``backups``.
 
-    An existing backup of the same name is an error, never overwritten.
+class NoBackupError(FileNotFoundError):
+    """There is no complete backup to restore."""
+
+
+def _backup_root(tables: Warehouse, backup_root: str | None) -> Location:
+    return Location(tables.spark, backup_root or f"{tables.target}/backups")
+
+
+def back_up(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    backup_root: str | None = None,
+    now: datetime | None = None,
+) -> JobResult:
+    """Copy the restaurants table to a new, timestamped folder of plain Parquet, by default under ``backups``.
+
+    An existing backup of the same name is an error, never overwritten. A backup is marked once it is complete.
     """
     tables = Warehouse(spark, source, target)
     name = f"restaurants_backup_{in_utc(now):%Y%m%d_%H%M%S}"
-    folder = f"{tables.target}/backups/{name}"
-    tables.read("restaurants").write.parquet(folder, mode="errorifexists")
-    copy = spark.read.schema(TABLES["restaurants"]).parquet(folder)
+    folder = _backup_root(tables, backup_root) / name
+    tables.read("restaurants").write.parquet(folder.uri, mode="errorifexists")
+    if not (folder / _COMPLETION_MARKER).exists():
+        (folder / _COMPLETION_MARKER).create_file()
+    copy = spark.read.schema(TABLES["restaurants"]).parquet(folder.uri)
     return finished("back-up", copy.select(F.lit(name).alias("backup_name"), "*"), copied=copy.count())
 
 
-def restore(spark: SparkSession, source: str, target: str | None = None, *, backup: str) -> JobResult:
-    """Make the backup in the folder ``backup`` the current version of the restaurants table."""
-    copy = spark.read.schema(TABLES["restaurants"]).parquet(backup)
+def restore(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    backup_root: str | None = None,
+    backup: str | None = None,
+) -> JobResult:
+    """Put the restaurants table back to its newest complete backup, or to the one with the name or path ``backup``.
+
+    An unfinished backup is passed over, or refused if it was asked for. The result marks the rows as ``reverted``
+    whose business columns the restore has changed.
+    """
+    tables = Warehouse(spark, source, target)
+    root = _backup_root(tables, backup_root)
+    if backup:
+        candidates = [Location(spark, backup) if "/" in backup else root / backup]
+    else:
+        candidates = [root / name for name in sorted(filter(_BACKUP_NAME.fullmatch, root.names()), reverse=True)]
+    folder = next((folder for folder in candidates if (folder / _COMPLETION_MARKER).exists()), None)
+    if folder is None:
+        raise NoBackupError(f"There is no complete backup at {backup or root.uri}.")
+
+    copy = spark.read.schema(TABLES["restaurants"]).parquet(folder.uri)
     check_key_rules(copy)
-    rows = Warehouse(spark, source, target).writable("restaurants").overwrite(copy)
-    return finished("restore", rows, restored=rows.count())
+    table, values = tables.writable("restaurants"), F.struct(*BUSINESS_COLUMNS)
+    before = table.read().select("id", values.alias("before"))
+    compared = table.overwrite(copy).join(before, "id", "full")
+    compared = compared.withColumn("reverted", ~values.eqNullSafe(F.col("before")))
+    stays = F.col("restaurant_name").isNotNull()
+    counts = tally(compared, restored=stays, removed=~stays, reverted=stays & F.col("reverted"))
+    name = F.lit(folder.uri.rpartition("/")[2]).alias("backup_name")
+    return finished("restore", compared.where(stays).select(name, *copy.columns, "reverted"), **counts)
 
 
 def check_table(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
@@ -54,6 +104,15 @@ def compact(spark: SparkSession, source: str, target: str | None = None, *, tabl
     return finished("compact", rows, rows_written=rows.count())
 
 
+def list_superseded(
+    spark: SparkSession, source: str, target: str | None = None, *, table: str = "restaurants"
+) -> JobResult:
+    """List the folders that a table's current version does not use. Once no stream or trial reads them, they can go."""
+    folders = Warehouse(spark, source, target).output(table, TABLES[table]).superseded_folders()
+    rows = spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    return finished("list-superseded", rows, folders=len(folders))
+
+
 def publish_typed(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Write the restaurants with checked numeric rating, review count, price level and coordinates."""
     tables = Warehouse(spark, source, target)

@@ -88,6 +88,7 @@ TABLES = {
     "place_pages": table_schema(capture_id=ID, lookup_url=TEXT, final_url=TEXT, fetched_at=TIME, html=TEXT),
     "pages": table_schema(page_id=ID, url=TEXT, html=TEXT),
     "listing_files": table_schema(file_id=ID, file_path=TEXT, received_at=TIME, csv_text=TEXT),
+    "stage_files": table_schema(file_id=ID, file_path=TEXT, received_at=TIME, csv_text=TEXT),
     "raw_listings": table_schema(*LISTING_COLUMNS, listing_id=ID, scraped_at=TIME, source_url=TEXT),
     "cleaned_listings": table_schema(*CLEANED_COLUMNS, row_id=ID, written_at=TIME),
     "enhanced_listings": table_schema(*BUSINESS_COLUMNS, log_id=ID, run_id=ID, enhanced_at=TIME),
@@ -98,17 +99,19 @@ TABLES = {
 
 # The columns by which rows of these tables are updated.
 TABLE_KEYS = {
+    "raw_listings": ("listing_id",),
     "cleaned_listings": ("row_id",),
     "restaurants": ("id",),
     "latest_place_details": ("lookup_url",),
 }
 
 # Optional columns in which jobs note where a row came from, or what was done to it.
+_FROM_FILE = dict(file_id=ID, record_no=NUMBER, links_error=FLAG)
 TRACE_COLUMNS = {
     "raw_listings": dict(
         crawl_id=ID, capture_id=ID, card_pos=NUMBER, capture_count=ID, first_seen=TIME, last_seen=TIME
     ),
-    "cleaned_listings": dict(listing_id=ID, city_filled=FLAG),
-    "enhanced_listings": dict(row_id=ID, lookup_url=TEXT, capture_id=ID, loaded=FLAG),
+    "cleaned_listings": dict(listing_id=ID, city_filled=FLAG, **_FROM_FILE),
+    "enhanced_listings": dict(row_id=ID, lookup_url=TEXT, capture_id=ID, loaded=FLAG, **_FROM_FILE),
     "restaurants": dict(action=TEXT, run_id=ID, log_id=ID),
 }

@@ -1,8 +1,8 @@
 """All-or-nothing publishing on plain files.
 
-Each write goes to a new folder under ``<location>/_data`` and counts only once an empty marker of the same name
+Each write goes to a new folder under ``<location>/_data`` and counts only once a marker of the same name
 exists under ``<location>/_published``. So a failed write leaves the previous version readable, a job can replace the
-table it is reading, and nothing is ever deleted or renamed. One job at a time may write to a location.
+table it is reading, and nothing is ever deleted. One job at a time may write to a location.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from venuemill.operators.balance import estimated_bytes
+from venuemill.jvm import estimated_bytes
 from venuemill.operators.grouping import keep_first
-from venuemill.operators.joins import lookup, narrowed_to
+from venuemill.operators.joins import MIN_PROBED_BYTES, lookup, narrowed_to
 from venuemill.schemas import extended
 from venuemill.sources.formats import PARQUET, CsvFormat, ParquetFormat
 from venuemill.sources.storage import Location
@@ -30,9 +31,10 @@ FULL, FORK, APPEND, UPSERT = "full", "fork", "append", "upsert"
 # Upserts are merged in when reading. The table is rewritten once there are more than this many and they outweigh the
 # rest of it, so a rewrite never costs much more than the upserts did.
 MAX_PENDING_UPSERTS = 8
-# A long-lived stream would otherwise leave ever more small folders to list and read.
+# Beyond this many folders the small ones are merged, which a long-lived stream would otherwise pile up.
 MAX_FOLDERS = 1000
 _COMPACTION = "compaction"
+_MERGE = f"{_COMPACTION}_from-"
 
 
 class Batch(NamedTuple):
@@ -47,6 +49,11 @@ class Batch(NamedTuple):
     def name(self) -> str:
         return f"{self.version:08d}.{self.kind}.{self.label}.{self.attempt}"
 
+    @property
+    def is_compaction(self) -> bool:
+        """Whether this write only rearranged rows that the table had already."""
+        return self.label.startswith(_COMPACTION)
+
     @classmethod
     def named(cls, name: str) -> Batch:
         version, kind, rest = name.split(".", 2)
@@ -79,6 +86,7 @@ class Dataset:
     key: Sequence[str] = ()
     trace_columns: Mapping[str, DataType] = field(default_factory=dict)
     file_format: ParquetFormat | CsvFormat = PARQUET
+    with_plain_files: bool = True
 
     @property
     def traced(self) -> Dataset:
@@ -94,13 +102,24 @@ class Dataset:
     def exists(self) -> bool:
         return self._root.exists() and (self._root.holds_data() or self.version() > 0)
 
-    def was_overwritten(self) -> bool:
-        return any(batch.kind == FULL and not batch.label.startswith(_COMPACTION) for batch in self.history())
+    def plain_location(self, version: int) -> str | None:
+        """The absolute location of the plain files on which a version builds. None once they were overwritten."""
+        first = next(iter(self._live(version)), None)
+        if first and first.kind == FORK:
+            origin, forked_version = self._origin(first)
+            return origin.plain_location(forked_version)
+        return None if first and first.kind == FULL else self._root.absolute()
 
     def folders(self) -> list[str]:
-        """The data folders of the current version. Any other folder under ``_data`` is superseded or unfinished."""
+        """The data folders of the current version."""
         return [self._folder(batch).uri for batch in self._live()]
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only earlier versions use, or that a write overtaken by a later one left behind."""
+        live, version = set(self._live()), self.version()
+        stored = sorted(map(Batch.named, (self._root / "_data").names()))
+        return [self._folder(batch).uri for batch in stored if batch.version <= version and batch not in live]
+
     def next_label(self, series: str) -> str:
         """``series-N`` for the first N not published here. It stays the same until a run gets through."""
         return f"{series}-{1 + sum(batch.label.startswith(f'{series}-') for batch in self.history())}"
@@ -119,10 +138,30 @@ class Dataset:
         latest = keep_first(upserted, self.key, [F.desc("_version")]).drop("_version")
         return lookup(rows, upserted.select(*self.key), self.key, "left_anti").union(latest)
 
+    def rows_of(self, batches: Sequence[Batch]) -> DataFrame:
+        return self.file_format.read(self.spark, [self._folder(batch).uri for batch in batches], self.schema)
+
     def highest(self, column: str) -> int:
         """The highest value that an id column has or had before an upsert, and 0 if none is positive."""
-        ids = reduce(DataFrame.union, [part.select(column) for part in self._parts() if part is not None])
-        return max(ids.agg(F.max(column)).first()[0] or 0, 0)
+        return self.highest_of(column)[0]
+
+    def highest_of(self, *columns: str) -> list[int]:
+        """The ``highest`` value of each column.
+
+        A large table is searched only for values above those of its latest write, which Parquet's statistics rule out
+        without reading any rows.
+        """
+
+        def above(floors: Sequence[int], rows: DataFrame) -> list[int]:
+            is_higher = reduce(or_, (F.col(column) > floor for column, floor in zip(columns, floors)))
+            found = rows.where(is_higher).agg(*map(F.max, columns)).first()
+            return [max(value or 0, floor) for value, floor in zip(found, floors)]
+
+        parts, floors = [part for part in self._parts() if part is not None], [0] * len(columns)
+        if sum(map(estimated_bytes, parts)) >= MIN_PROBED_BYTES:
+            if latest := [batch for batch in self._live() if batch.kind != FORK][-1:]:
+                floors = above(floors, self.rows_of(latest))
+        return above(floors, reduce(DataFrame.union, [part.select(*columns) for part in parts]))
 
     def create(self) -> None:
         """Publish an empty table with the declared schema, unless there is a table already."""
@@ -163,29 +202,41 @@ class Dataset:
     def _folder(self, batch: Batch) -> Location:
         return self._root / "_data" / batch.name
 
-    def _files(self, batches: Sequence[Batch]) -> DataFrame:
-        return self.file_format.read(self.spark, [self._folder(batch).uri for batch in batches], self.schema)
+    def _origin(self, fork: Batch) -> tuple[Dataset, int]:
+        origin = json.loads((self._folder(fork) / "origin.json").read_text())
+        return replace(self, location=origin["location"]), origin["version"]
+
+    def _versioned(self, batches: Sequence[Batch]) -> DataFrame:
+        from_folder_name = F.regexp_extract("_metadata.file_path", r".*/_data/([0-9]+)", 1).cast("int")
+        return self.rows_of(batches).withColumn("_version", from_folder_name)
 
     def _live(self, version: int | None = None) -> list[Batch]:
-        history = [batch for batch in self.history() if version is None or batch.version <= version]
-        start = max((index for index, batch in enumerate(history) if batch.kind in (FULL, FORK)), default=0)
-        return history[start:]
+        live = []
+        for batch in self.history():
+            if version is not None and batch.version > version:
+                break
+            if batch.kind in (FULL, FORK):
+                live = []
+            elif batch.label.startswith(_MERGE):
+                merged_from = int(batch.label.split("-")[1])
+                live = [earlier for earlier in live if earlier.kind != batch.kind or earlier.version < merged_from]
+            live.append(batch)
+        return live
 
     def _parts(self, version: int | None = None) -> tuple[DataFrame, DataFrame | None]:
         """A version's rows before any upserts, and the upserted rows with their ``_version``, if there are any."""
         live, parts, upserted = self._live(version), [], None
         first_kind = live[0].kind if live else None
         if first_kind == FORK:
-            origin = json.loads((self._folder(live[0]) / "origin.json").read_text())
-            parts.append(replace(self, location=origin["location"]).read(origin["version"]))
-        elif first_kind != FULL and self._root.holds_data():
+            origin, forked_version = self._origin(live[0])
+            parts.append(origin.read(forked_version))
+        elif first_kind != FULL and self.with_plain_files and self._root.holds_data():
             plain = self.file_format.read(self.spark, [self.location], self.schema)
             parts.append(plain if plain.columns == self.schema.names else plain.select(*self.schema.names))
         if written := [batch for batch in live if batch.kind in (FULL, APPEND)]:
-            parts.append(self._files(written))
+            parts.append(self.rows_of(written))
         if upserts := [batch for batch in live if batch.kind == UPSERT]:
-            from_folder_name = F.regexp_extract("_metadata.file_path", r".*/_data/([0-9]+)", 1).cast("int")
-            upserted = self._files(upserts).withColumn("_version", from_folder_name)
+            upserted = self._versioned(upserts)
         return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema), upserted
 
     def _next_batch(self, kind: str, label: str | None) -> Batch:
@@ -196,15 +247,12 @@ class Dataset:
         if batch is None:
             batch = self._stage(self._next_batch(kind, label), rows)
             self._publish(batch)
-            if kind != FULL and self._is_fragmented():
-                self.compact()
-        return self.traced._files([batch])
+            if kind != FULL and not batch.is_compaction:
+                self._tidy(kind)
+        return self.traced.rows_of([batch])
 
     def _stage(self, batch: Batch, rows: DataFrame) -> Batch:
-        """Write a batch's files, or take over those of an attempt that stopped just before publishing them.
-
-        A stream that follows this table may have read that attempt's files already, and must not get them twice.
-        """
+        """Write a batch's files, or take over those of an attempt that stopped just before publishing them."""
         for earlier in map(Batch.named, (self._root / "_data").names() if batch.label else []):
             if earlier._replace(attempt=batch.attempt) == batch and (self._folder(earlier) / "_SUCCESS").exists():
                 return earlier
@@ -213,16 +261,26 @@ class Dataset:
         self.file_format.write(rows.selectExpr(*schema.names).to(schema), self._folder(batch).uri)
         return batch
 
-    def _is_fragmented(self) -> bool:
+    def _tidy(self, kind: str) -> None:
         live = self._live()
-        if len(live) > MAX_FOLDERS:
-            return True
-        if sum(batch.kind == UPSERT for batch in live) <= MAX_PENDING_UPSERTS:
-            return False
-        rest_bytes, upserted_bytes = map(estimated_bytes, self._parts())
-        return upserted_bytes > rest_bytes
+        if sum(batch.kind == UPSERT for batch in live) > MAX_PENDING_UPSERTS:
+            rest_bytes, upserted_bytes = map(estimated_bytes, self._parts())
+            if upserted_bytes > rest_bytes:
+                self.compact()
+                return
+        if len(alike := [batch for batch in live if batch.kind == kind]) > MAX_FOLDERS:
+            self._merge_small(alike)
+
+    def _merge_small(self, batches: list[Batch]) -> None:
+        """Rewrite batches of one kind as one, sparing the leading ones that outweigh all after them."""
+        sizes = [self._folder(batch).size() for batch in batches]
+        start = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        small, kind = batches[start:], batches[0].kind
+        rows = self.traced._versioned(small)
+        rows = keep_first(rows, self.key, [F.desc("_version")]) if kind == UPSERT else rows
+        self._write(kind, rows, f"{_MERGE}{small[0].version}-{small[-1].version}")
 
     def _publish(self, batch: Batch) -> None:
         if self.version() >= batch.version:
             raise ConcurrentWriteError(f"{self.location} changed while version {batch.version} was being written.")
-        (self._root / "_published" / batch.name).create_file()
+        (self._root / "_published" / batch.name).create_file(str(batch.version))

@@ -23,8 +23,16 @@ def column_name(display: str) -> str:
 
 
 class ParquetFormat:
+    # The columns by which small batches probe large tables. Each probe must rarely match, since there are thousands.
+    PROBED_COLUMNS = ("address", "cleaned_address", "lookup_url")
+    BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.max.bytes": 2**22} | {
+        f"parquet.bloom.filter.{option}#{column}": value
+        for column in PROBED_COLUMNS
+        for option, value in {"enabled": True, "fpp": 1e-5}.items()
+    }
+
     def write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.write.options(**self.BLOOM_FILTERS).parquet(folder)
 
     def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(*folders)

@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from venuemill.jvm import hadoop_configuration, java_class
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -20,11 +22,11 @@ class Location:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return java_class(self.spark, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _files(self):
-        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._path.getFileSystem(hadoop_configuration(self.spark))
 
     def absolute(self) -> str:
         return self._files.makeQualified(self._path).toString()
@@ -37,14 +39,15 @@ class Location:
         return self._files.isFile(self._path) or bool(self._files.globStatus((self / "[!_.]*")._path))
 
     def names(self) -> list[str]:
-        """The names in this folder; none if it is absent."""
+        """The names in this folder, except those that begin with a dot; none if it is absent."""
         entries = self._files.listStatus(self._path) if self.exists() else None
         if not entries:
             return []
         # Fetched as one text, ``{path,path}``, because a call for each entry would take seconds for a long history.
-        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = java_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+        return [name for name in names if not name.startswith(".")]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -53,13 +56,24 @@ class Location:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        """The bytes in this file or under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create_file(self, text: str = "") -> None:
-        """Write a new file. An existing one is an error, never overwritten."""
-        stream = self._files.create(self._path, False)
+        """Write a new file, which appears whole or not at all. An existing one is an error, never overwritten."""
+        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Give this file or folder a name that is not taken."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot rename {self.uri} to {target.uri}.")
 
 
 class TemporaryFolder(Location):

@@ -1,11 +1,15 @@
 """Tables by name, read from a source folder and written to a target folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from venuemill.schemas import TABLE_KEYS, TABLES, TRACE_COLUMNS
-from venuemill.sources.dataset import APPEND, Dataset, no_rows
-from venuemill.sources.formats import PARQUET, CsvFormat, ParquetFormat
+from venuemill.sources.changes import ChangeFeed
+from venuemill.sources.dataset import Dataset, no_rows
+from venuemill.sources.formats import CSV
+from venuemill.sources.storage import Location
 
 
 class MissingTableError(FileNotFoundError):
@@ -41,14 +45,9 @@ class Warehouse:
         table = self.find(name)
         return table.read() if table else no_rows(self.spark, TABLES[name])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The source table's plain files and appended batches as a stream, oldest file first."""
-        if self._at(f"{self.source}/{name}", name).was_overwritten():
-            raise ValueError(f"{name} was overwritten, and a stream can only follow a table that grows.")
-        reader = self.spark.readStream.schema(TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.source}/{{{name}.parquet,{name}/*.parquet,{name}/_data/*.{APPEND}.*}}")
+    def feed(self, name: str, checkpoint: str) -> ChangeFeed:
+        """The source table and its changes, for the stream that keeps its progress in ``checkpoint``."""
+        return ChangeFeed(self._at(f"{self.source}/{name}", name), checkpoint)
 
     def writable(self, name: str, *, inherit: bool = True) -> Dataset:
         """The table in the target folder. With ``inherit``, it starts out with the source folder's rows."""
@@ -56,13 +55,27 @@ class Warehouse:
         found = (self if inherit else Warehouse(self.spark, self.target)).find(name)
         return found.fork(own.location) if found and found.location != own.location else own
 
-    def output(self, name: str, schema: StructType, file_format: ParquetFormat | CsvFormat = PARQUET) -> Dataset:
+    def output(self, name: str, schema: StructType) -> Dataset:
         """A dataset in the target folder that no other job reads, such as a report or a quarantine."""
-        return Dataset(self.spark, f"{self.target}/{name}", schema.toNullable(), file_format=file_format)
+        return Dataset(self.spark, f"{self.target}/{name}", schema.toNullable())
 
-    def publish(self, name: str, rows: DataFrame, file_format: ParquetFormat | CsvFormat = PARQUET) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite an output with ``rows``, and return them as read back."""
-        return self.output(name, rows.schema, file_format).overwrite(rows)
+        return self.output(name, rows.schema).overwrite(rows)
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``<target>/<name>`` a plain folder of CSV files with exactly these rows, and return them as read back.
+
+        The files are written aside first, so a failed export leaves the earlier one in place. Like any superseded
+        version, an earlier export is kept: it goes to ``<target>/_exports``.
+        """
+        folder = Location(self.spark, f"{self.target}/{name}")
+        attempt = Location(self.spark, f"{self.target}/_exports/{name}.{uuid.uuid4().hex[:12]}")
+        CSV.write(rows, (attempt / "new").uri)
+        if folder.exists():
+            folder.rename(attempt / "superseded")
+        (attempt / "new").rename(folder)
+        return CSV.read(self.spark, [folder.uri], rows.schema.toNullable())
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Streams that collect and clean listings.
+"""Streams that collect and clean listings. Files may arrive in any order.
 
 Which listings were seen before is looked up in the output table rather than kept in Spark's state: that history never
-expires, and batch jobs add to it too. Files are expected to arrive in the order of their ids.
+expires, and batch jobs add to it too. A listing that comes late but precedes the stored one takes that one's place.
 """
 
 import time
@@ -11,23 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuemill.extract.articles import broken_cards, with_cards
+from venuemill.functions.times import in_utc
 from venuemill.listings.addresses import standardize
 from venuemill.listings.cities import revised_fills
-from venuemill.listings.collecting import new_listings
-from venuemill.listings.dedupe import unseen
+from venuemill.listings.collecting import as_sightings, reachable_listings
+from venuemill.listings.dedupe import new_or_earlier
 from venuemill.operators.balance import spread
 from venuemill.operators.joins import narrowed_to, unmatched
 from venuemill.plans.clean import append_cleaned
 from venuemill.plans.collect import append_cards
 from venuemill.plans.result import JobResult, finished
 from venuemill.reports.quality import progress_counts
-from venuemill.schemas import CLEANED_COLUMNS, LISTING_COLUMNS, TABLES
+from venuemill.schemas import CLEANED_COLUMNS, ID, LISTING_COLUMNS, TABLES, extended
 from venuemill.session import materialize
+from venuemill.sources.changes import Changes
+from venuemill.sources.dataset import Dataset, no_rows
 from venuemill.sources.warehouse import Warehouse
-from venuemill.streaming.runner import CATCH_UP, Pace, run_batches, run_totals
+from venuemill.streaming.runner import CATCH_UP, Pace, follow
 
 REFILL_SECONDS = 300.0
 PROGRESS_WINDOW = "5 minutes"
+_CARD_ORDER = ("capture_id", "card_pos")
+
+
+def _replace_overtaken(table: Dataset, arrivals: DataFrame, label: str) -> DataFrame:
+    """Put stored ``new_or_earlier`` rows in the place of those that they precede, and return the ones that are new."""
+    earlier = arrivals.where("replaces IS NOT NULL")
+    if not earlier.isEmpty():
+        table.upsert(earlier.withColumn(*table.key, F.col("replaces")), f"{label}-earlier")
+    return arrivals.where("replaces IS NULL")
 
 
 def ingest_articles(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> JobResult:
@@ -35,17 +47,18 @@ def ingest_articles(spark: SparkSession, source: str, target: str | None = None,
     tables = Warehouse(spark, source, target)
     raw = tables.writable("raw_listings")
 
-    def publish(captures: DataFrame, label: str) -> None:
-        pages = materialize(with_cards(captures))
+    def publish(captures: Changes, label: str) -> None:
+        pages = materialize(with_cards(captures.rows))
         broken = broken_cards(pages)
         quarantine = tables.output("quarantine/streamed_cards", broken.schema)
         delivered_before = narrowed_to(quarantine.read(), pages, ["capture_id"])
         quarantine.append(unmatched(broken, delivered_before, ["capture_id"]), label)
-        append_cards(raw, new_listings(pages, raw.read(), ["capture_id"]), ["capture_id", "card_pos"], label)
+        cards = new_or_earlier(reachable_listings(pages), raw.traced.read(), _CARD_ORDER, "listing_id")
+        append_cards(raw, _replace_overtaken(raw, materialize(as_sightings(cards)), label), _CARD_ORDER, label)
 
-    run_batches(tables.stream("article_pages", pace.files_per_batch), tables, "articles", publish, pace)
+    follow(tables, "article_pages", "articles", publish, pace)
     extracted = raw.traced.read().where("capture_id IS NOT NULL")
-    return finished("stream-articles", extracted.select("capture_id", "card_pos", *LISTING_COLUMNS))
+    return finished("stream-articles", extracted.select(*_CARD_ORDER, *LISTING_COLUMNS))
 
 
 def pass_first_arrivals(
@@ -53,13 +66,14 @@ def pass_first_arrivals(
 ) -> JobResult:
     """Pass each name and address of the raw listings on only the first time it arrives."""
     tables = Warehouse(spark, source, target)
-    firsts = tables.output("first_arrivals", TABLES["raw_listings"])
+    firsts = replace(tables.output("first_arrivals", extended(TABLES["raw_listings"], slot=ID)), key=["slot"])
 
-    def publish(listings: DataFrame, label: str) -> None:
-        firsts.append(unseen(listings, firsts.read(), ["listing_id"]), label)
+    def publish(listings: Changes, label: str) -> None:
+        arrivals = materialize(new_or_earlier(listings.rows, firsts.read(), ["listing_id"], "slot", revisions=True))
+        firsts.append(_replace_overtaken(firsts, arrivals, label).withColumn("slot", F.col("listing_id")), label)
 
-    run_batches(tables.stream("raw_listings", pace.files_per_batch), tables, "arrivals", publish, pace)
-    return finished("stream-first-arrivals", firsts.read())
+    follow(tables, "raw_listings", "arrivals", publish, pace)
+    return finished("stream-first-arrivals", firsts.read().drop("slot"))
 
 
 def clean_on_arrival(
@@ -72,38 +86,55 @@ def clean_on_arrival(
 ) -> JobResult:
     """Append each new raw listing that has a zip to the cleaned listings; refill cities at intervals and at the end.
 
-    A refill writes only the rows whose city changes, and withdraws an earlier fill that has become ambiguous.
+    A refill writes only the rows whose city changes, and withdraws an earlier fill that has become ambiguous. It also
+    falls due while no listings arrive, and the last one runs however the stream ends.
     """
     tables = Warehouse(spark, source, target)
-    cleaned = tables.writable("cleaned_listings", inherit=False).traced
-    last_refill = time.monotonic()
-
-    def refill() -> None:
-        nonlocal last_refill
-        cleaned.upsert(revised_fills(cleaned.read()))
-        last_refill = time.monotonic()
-
-    def publish(listings: DataFrame, label: str) -> None:
-        new = spread(unseen(listings, cleaned.read(), ["listing_id"]), "listing_id")
-        located = materialize(standardize(new).where("zip <> ''"))
-        append_cleaned(cleaned, located.withColumn("city_filled", F.lit(False)), None, label)
-        if time.monotonic() - last_refill >= refill_seconds:
-            refill()
-
-    run_batches(tables.stream("raw_listings", pace.files_per_batch), tables, "cleaning", publish, pace)
-    refill()
-    return finished("stream-clean", cleaned.read().select("listing_id", *CLEANED_COLUMNS, "city_filled"))
+    cleaned = tables.writable("cleaned_listings", inherit=False)
+    last_refill, is_stale = time.monotonic(), True
+
+    def refill(after_seconds: float = refill_seconds) -> None:
+        nonlocal last_refill, is_stale
+        if is_stale and time.monotonic() - last_refill >= after_seconds:
+            cleaned.upsert(revised_fills(cleaned.traced.read()))
+            last_refill, is_stale = time.monotonic(), False
+
+    def publish(listings: Changes, label: str) -> None:
+        nonlocal is_stale
+        is_stale = True
+        arrivals = new_or_earlier(listings.rows, cleaned.traced.read(), ["listing_id"], "row_id", revisions=True)
+        located = materialize(standardize(spread(arrivals, "listing_id", sized_like=listings.added)).where("zip <> ''"))
+        located = located.withColumns({"city_filled": F.lit(False), "written_at": F.lit(in_utc(None))})
+        append_cleaned(cleaned, _replace_overtaken(cleaned, located, label), None, label)
+
+    try:
+        follow(tables, "raw_listings", "cleaning", publish, pace, refill)
+    finally:
+        refill(after_seconds=0)
+    return finished("stream-clean", cleaned.traced.read().select("listing_id", *CLEANED_COLUMNS, "city_filled"))
 
 
 def watch_progress(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> JobResult:
     """Keep the cleaning counts of every five minutes current.
 
-    There is no watermark: a row counts in its own window however late it comes, for one small state row per window.
+    A row counts in its own window however late it comes, and a refilled or replaced row is counted anew.
     """
     tables = Warehouse(spark, source, target)
-    listings = tables.stream("cleaned_listings", pace.files_per_batch)
-    window_start = F.window("written_at", PROGRESS_WINDOW)["start"].alias("window_start")
-    counts = listings.groupBy(window_start).agg(*progress_counts())
-    progress = replace(tables.output("cleaning_progress", counts.schema), key=["window_start"])
-    run_totals(counts, tables, "progress", progress.upsert, pace)
-    return finished("stream-progress", progress.read())
+
+    def counted(listings: DataFrame) -> DataFrame:
+        window_start = F.window("written_at", PROGRESS_WINDOW)["start"].alias("window_start")
+        return listings.groupBy(window_start).agg(*progress_counts())
+
+    schema = counted(no_rows(spark, TABLES["cleaned_listings"])).schema
+    progress, names = replace(tables.output("cleaning_progress", schema), key=["window_start"]), schema.names[1:]
+
+    def publish(listings: Changes, label: str) -> None:
+        change = counted(listings.added)
+        if listings.removed is not None:
+            change = change.union(counted(listings.removed).select("window_start", *[-F.col(name) for name in names]))
+        change = materialize(change)
+        before = progress.read().join(change, "window_start", "left_semi")
+        progress.upsert(change.union(before).groupBy("window_start").sum(*names).toDF(*schema.names), label)
+
+    follow(tables, "cleaned_listings", "progress", publish, pace)
+    return finished("stream-progress", progress.read().where("total_entries > 0"))

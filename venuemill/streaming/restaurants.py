@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from venuemill.extract.places import best_captures
@@ -14,8 +14,9 @@ from venuemill.plans.enhance import append_enhanced
 from venuemill.plans.result import JobResult, finished
 from venuemill.schemas import RESTAURANT_KEY
 from venuemill.session import materialize, scratch_scope
+from venuemill.sources.changes import Changes
 from venuemill.sources.warehouse import Warehouse
-from venuemill.streaming.runner import CATCH_UP, Pace, run_batches
+from venuemill.streaming.runner import CATCH_UP, Pace, follow
 
 
 @scratch_scope()
@@ -24,16 +25,18 @@ def enhance_on_arrival(
 ) -> JobResult:
     """Append each arriving cleaned listing to the enhanced log, with details from the place pages captured so far.
 
-    The place pages are parsed once, when the stream starts.
+    The place pages are parsed once, when the stream starts. A listing that changes after it was enhanced, as by a
+    refill, is appended again, and its later row wins when the log is loaded.
     """
     tables = Warehouse(spark, source, target)
     details = materialize(details_by_url(tables.read("place_pages")))
     log = tables.writable("enhanced_listings", inherit=False)
 
-    def publish(listings: DataFrame, label: str) -> None:
+    def publish(arrivals: Changes, label: str) -> None:
+        listings = arrivals.rows
         append_enhanced(log, listings, narrowed_to(details, with_lookup_url(listings), ["lookup_url"]), label=label)
 
-    run_batches(tables.stream("cleaned_listings", pace.files_per_batch), tables, "enhancing", publish, pace)
+    follow(tables, "cleaned_listings", "enhancing", publish, pace)
     return finished("stream-enhance", log.traced.read().selectExpr(*ENHANCED_COLUMNS))
 
 
@@ -44,11 +47,12 @@ def track_place_details(
     tables = Warehouse(spark, source, target)
     table = tables.writable("latest_place_details")
 
-    def publish(captures: DataFrame, label: str) -> None:
+    def publish(arrivals: Changes, label: str) -> None:
+        captures = arrivals.rows
         known = table.read(about=captures.select("lookup_url"))
         table.upsert(best_captures(details_by_url(captures).unionByName(known)), label)
 
-    run_batches(tables.stream("place_pages", pace.files_per_batch), tables, "places", publish, pace)
+    follow(tables, "place_pages", "places", publish, pace)
     return finished("stream-places", table.read().drop("loaded"))
 
 
@@ -63,7 +67,8 @@ def load_on_arrival(
     tables = Warehouse(spark, source, target)
     table = tables.writable("restaurants").traced
 
-    def publish(log: DataFrame, label: str) -> None:
+    def publish(arrivals: Changes, label: str) -> None:
+        log = arrivals.rows
         rejects = loading.rejected_rows(log)
         tables.output("quarantine/streamed_log_rows", rejects.schema).append(rejects, label)
         stored = table.read(about=log.select(*RESTAURANT_KEY)).withColumnRenamed("log_id", "stored_log_id")
@@ -72,5 +77,5 @@ def load_on_arrival(
         changes = changes.withColumn("action", F.expr("nvl(action, if(id IS NULL, 'inserted', 'updated'))"))
         table.upsert(loading.with_identity(changes, table.highest("id"), in_utc(now)), label)
 
-    run_batches(tables.stream("enhanced_listings", pace.files_per_batch), tables, "loading", publish, pace)
+    follow(tables, "enhanced_listings", "loading", publish, pace)
     return finished("stream-load", table.read().drop("run_id", "log_id").fillna("kept", ["action"]))

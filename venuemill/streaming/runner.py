@@ -2,64 +2,69 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from venuemill.session import scratch_scope, session_settings
+from venuemill.session import scratch_scope
+from venuemill.sources.changes import Changes
 from venuemill.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: every ``interval_seconds`` until it is stopped, or by default until it has caught up."""
+    """How a stream runs: every ``interval_seconds`` until it is stopped, or by default until it has caught up.
+
+    A micro-batch takes ``files_per_batch`` delivered files, or else about ``bytes_per_batch`` of them, which bounds
+    what a restart has to redo. What a job has published in one write always stays together.
+    """
 
     interval_seconds: float | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 64 * 2**30
 
 
 CATCH_UP = Pace()
-_STATE_STORES = 4
+_UPKEEP_SECONDS = 1
 
 
-def _start(writer: DataStreamWriter, tables: Warehouse, name: str, pace: Pace) -> StreamingQuery:
+def follow(
+    tables: Warehouse,
+    table: str,
+    name: str,
+    publish: Callable[[Changes, str], object],
+    pace: Pace,
+    upkeep: Callable[[], object] = lambda: None,
+) -> None:
+    """Call ``publish(changes, label)`` for each micro-batch of a source table. A replay has the label it had before.
+
+    ``upkeep`` is called after each batch and every second between batches, but never during one.
+    """
+    checkpoint, turn = f"{tables.target}/_checkpoints/{name}", Lock()
+    feed = tables.feed(table, checkpoint)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        # A new checkpoint counts from 0 again, but under another query id.
+        query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with turn, scratch_scope():
+            publish(feed.changes(batch, number), f"{name}-{query_id}-{number}")
+            upkeep()
+
+    if pace.files_per_batch:
+        writer = feed.stream(maxFilesPerTrigger=pace.files_per_batch).writeStream
+    else:
+        writer = feed.stream(maxBytesPerTrigger=pace.bytes_per_batch).writeStream
     if pace.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    return writer.start(checkpointLocation=f"{tables.target}/_checkpoints/{name}")
-
-
-def _wait_for(query: StreamingQuery) -> None:
+    query = writer.foreachBatch(handle).start(checkpointLocation=checkpoint)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_UPKEEP_SECONDS):
+            with turn:
+                upkeep()
     finally:
         query.stop()
-
-
-def run_batches(
-    stream: DataFrame, tables: Warehouse, name: str, publish: Callable[[DataFrame, str], object], pace: Pace
-) -> None:
-    """Call ``publish(rows, label)`` for each micro-batch. A replayed batch has the label it had before."""
-
-    def handle(batch: DataFrame, number: int) -> None:
-        # A new checkpoint counts from 0 again, but under another query id.
-        query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            publish(batch, f"{name}-{query_id}-{number}")
-
-    _wait_for(_start(stream.writeStream.foreachBatch(handle), tables, name, pace))
-
-
-def run_totals(
-    totals: DataFrame, tables: Warehouse, name: str, publish: Callable[[DataFrame], object], pace: Pace
-) -> None:
-    """Call ``publish(rows)`` with the changed totals of a small streaming aggregate after each micro-batch.
-
-    Totals can be published twice without harm, so they need no label.
-    """
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: publish(changed))
-    # A stream keeps one state store per shuffle partition that the session had when it first started.
-    with session_settings(tables.spark, {"spark.sql.shuffle.partitions": str(_STATE_STORES)}):
-        query = _start(writer, tables, name, pace)
-    _wait_for(query)
+        # A batch that the stop has interrupted may still be unwinding.
+        with turn:
+            pass
