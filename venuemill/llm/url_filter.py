@@ -100,6 +100,8 @@ def train_url_model(
     distinct = labelled.select("url", F.col("blocked").cast("boolean")).distinct()
     drawn = [distinct.where(test).orderBy(F.xxhash64("url")).limit(max_examples) for test in ("blocked", "NOT blocked")]
     examples = materialize(drawn[0].union(drawn[1]).select("blocked", _features(2**feature_bits).alias("features")))
+    # The examples are few by construction, and in one partition a pass over them needs no shuffle.
+    examples = examples.coalesce(1)
     sizes = dict(examples.groupBy("blocked").count().collect())
     importance = F.when(F.col("blocked"), 0.5 / sizes.get(True, 1)).otherwise(0.5 / sizes.get(False, 1))
 
