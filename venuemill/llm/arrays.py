@@ -52,11 +52,11 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     index_bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + index_bits > 63:
         return np.argsort(keys, kind="stable")
-    packed = keys.astype(np.int64) << index_bits
-    packed |= np.arange(len(keys))
-    packed.sort()
-    packed &= 2**index_bits - 1
-    return packed
+    tagged = keys.astype(np.int64) << index_bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    tagged &= 2**index_bits - 1
+    return tagged
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +81,20 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy(zero_copy_only=False)
 
 
-def one_row(**cells: np.ndarray | pa.Array | float) -> pa.Table:
+def packed(indexes: np.ndarray) -> bytes:
+    """A long array of 32-bit indexes as one binary cell. Bytes of equal rank stand together, so they compress well."""
+    return indexes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The indexes that are ``packed`` in a column's first row."""
+    return np.stack(np.frombuffer(column[0].as_py(), np.uint8).reshape(4, -1), axis=1).view("<i4").ravel()
+
+
+def one_row(**cells: np.ndarray | pa.Array | bytes | float) -> pa.Table:
     """A table of a single row, in which arrays are array cells."""
-    return pa.table({name: [cell] if np.isscalar(cell) else lists([0, len(cell)], cell) for name, cell in cells.items()})
+    columns = [[cell] if np.isscalar(cell) else lists([0, len(cell)], cell) for cell in cells.values()]
+    return pa.table(columns, list(cells))
 
 
 def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from venuemill.llm.arrays import bounds_of, flat, lists, run_heads
+from venuemill.llm.arrays import bounds_of, flat, lists, packed, run_heads, unpacked
 
-ROUTES = "askers array<bigint>, bounds array<int>, slots array<int>"
+ROUTES = "askers array<bigint>, bounds array<int>, slots binary"
 ROUTE_COLUMNS = ("askers", "bounds", "slots")
 
 
@@ -27,8 +27,8 @@ def ask(asker: int, owners: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"owner": owners[starts], "asker": np.full(len(starts), asker), **cells})
 
 
-def gather(requests: pa.Table, sized_like: str, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Where in ``keys`` each distinct one occurs, in sorted order, and the ``ROUTES`` by which to answer.
+def gather(requests: pa.Table, sized_like: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
+    """Where in ``keys`` each distinct one occurs, in sorted order; each key's slot among these; and the ``ROUTES``.
 
     ``keys`` has an element for each element of the requests' column ``sized_like``.
     """
@@ -36,7 +36,7 @@ def gather(requests: pa.Table, sized_like: str, keys: np.ndarray) -> tuple[np.nd
     heads, slots = run_heads(keys[order]), np.empty(len(keys), np.int32)
     slots[order] = np.cumsum(heads) - 1
     bounds = bounds_of(pc.list_value_length(requests[sized_like]).to_numpy()).astype(np.int32)
-    return order[heads], {"askers": requests["asker"].to_numpy(), "bounds": bounds, "slots": slots}
+    return order[heads], slots, {"askers": requests["asker"].to_numpy(), "bounds": bounds, "slots": packed(slots)}
 
 
 def summed(slots: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -47,6 +47,6 @@ def summed(slots: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 
 def answer(shard: pa.Table | pa.RecordBatch, **values: np.ndarray) -> pa.Table:
     """A row for each asker in the ``ROUTES`` of the single row ``shard``, with the values of the keys it sent."""
-    askers, bounds, slots = (flat(shard[name]) for name in ROUTE_COLUMNS)
+    askers, bounds, slots = flat(shard["askers"]), flat(shard["bounds"]), unpacked(shard["slots"])
     cells = {name: lists(bounds, array[slots]) for name, array in values.items()}
     return pa.table({"asker": askers, "owner": pa.repeat(shard["owner"][0], len(askers)), **cells})

@@ -12,17 +12,17 @@ Counts live in three tables with a row of arrays for each block: chunks of text,
 ``exchange`` joins them. Only a few totals are ever collected. Words and bigrams are identified by 63-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from venuemill.llm.arrays import flat, mixed, one_row, part_sums, run_heads, single_rows, sort_order
+from venuemill.llm.arrays import flat, mixed, one_row, packed, part_sums, run_heads, single_rows, sort_order, unpacked
 from venuemill.llm.exchange import ROUTE_COLUMNS, ROUTES, answer, ask, gather, owner_of, summed
 from venuemill.llm.scratch import store
 from venuemill.llm.seating import sample_tables
@@ -31,10 +31,12 @@ from venuemill.session import scratch_folder, scratch_scope
 
 # The hash of the token that ends a document. It also is the context of a document's first token.
 _END = 0
+# The steps that move something for every token are done in this many parts, which divides their need for disk.
+_PARTS = 2
 _ADDRESS = "owner bigint, asker bigint"
 _RETURN_ADDRESS = "asker bigint, owner bigint"
 _CHUNKS = """doc_ids array<bigint>, trains array<boolean>, bounds array<bigint>, vocabulary array<bigint>,
-    tokens array<int>, n_tokens bigint, n_words bigint"""
+    tokens binary, n_tokens bigint, n_words bigint"""
 _WORDS = f"owner bigint, words array<bigint>, counts array<bigint>, n_tokens bigint, n_known bigint, {ROUTES}"
 _BIGRAMS = f"""owner bigint, seen array<tinyint>, contexts array<bigint>, words array<bigint>, customers array<bigint>,
     n_once bigint, n_twice bigint, {ROUTES}"""
@@ -71,6 +73,14 @@ class _Sweep(NamedTuple):
     weights: DataFrame
 
 
+def _in_parts(step: Callable[[int], DataFrame], folder: str) -> DataFrame:
+    return reduce(DataFrame.union, [store(step(part), f"{folder}/{part}") for part in range(_PARTS)])
+
+
+def _part_of(rows: DataFrame, key: str, part: int) -> GroupedData:
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(_PARTS)) == part).groupBy(key)
+
+
 def _tokenize(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"], chunk_bytes):
@@ -82,7 +92,7 @@ def _tokenize(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 trains=batch["trains"][block],
                 bounds=words.bounds + np.arange(len(words.bounds)),
                 vocabulary=vocabulary,
-                tokens=tokens,
+                tokens=packed(tokens),
                 n_tokens=len(tokens),
                 n_words=len(vocabulary),
             ).to_batches()
@@ -98,7 +108,7 @@ def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _distinct_bigrams(chunk: pa.RecordBatch | pa.Table, shards: int) -> tuple[np.ndarray, ...]:
     """The chunk's distinct bigrams as owners, contexts and words, sorted by owner, and each token's place in these."""
-    tokens, vocabulary = flat(chunk["tokens"]), flat(chunk["vocabulary"])
+    tokens, vocabulary = unpacked(chunk["tokens"]), flat(chunk["vocabulary"])
     codes = np.roll(tokens, 1).astype(np.int64) * len(vocabulary) + tokens
     order = sort_order(codes)
     heads = run_heads(codes[order])
@@ -116,13 +126,13 @@ def _count_words(chunks: DataFrame, shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in single_rows(batches):
             words = flat(chunk["vocabulary"])
-            counts = np.bincount(flat(chunk["tokens"])[_training_tokens(chunk)], minlength=len(words))
+            counts = np.bincount(unpacked(chunk["tokens"])[_training_tokens(chunk)], minlength=len(words))
             yield ask(chunk["chunk"][0].as_py(), owner_of(words, shards), words=words, counts=counts.astype(np.int32))
 
     def merge(requests: pa.Table) -> pa.Table:
         words = flat(requests["words"])
-        distinct, routes = gather(requests, "words", words)
-        counts = summed(routes["slots"], flat(requests["counts"]), len(distinct))
+        distinct, slots, routes = gather(requests, "words", words)
+        counts = summed(slots, flat(requests["counts"]), len(distinct))
         totals = {"n_tokens": counts.sum(), "n_known": np.count_nonzero(counts)}
         return one_row(owner=requests["owner"][0].as_py(), words=words[distinct], counts=counts, **totals, **routes)
 
@@ -130,19 +140,20 @@ def _count_words(chunks: DataFrame, shards: int) -> DataFrame:
     return store(requests.groupBy("owner").applyInArrow(merge, _WORDS))
 
 
-def _count_bigrams(chunks: DataFrame, shards: int) -> DataFrame:
+def _count_bigrams(chunks: DataFrame, shards: int, part: int) -> DataFrame:
     """The bigram shards: whether each bigram was ``seen`` 0, 1 or more times, and the counts of the last kind."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in single_rows(batches):
             owners, contexts, words, places = _distinct_bigrams(chunk, shards)
             counts = np.bincount(places[_training_tokens(chunk)], minlength=len(words)).astype(np.int32)
-            yield ask(chunk["chunk"][0].as_py(), owners, contexts=contexts, words=words, counts=counts)
+            asker, due = chunk["chunk"][0].as_py(), owners % _PARTS == part
+            yield ask(asker, owners[due], contexts=contexts[due], words=words[due], counts=counts[due])
 
     def merge(requests: pa.Table) -> pa.Table:
         contexts, words = flat(requests["contexts"]), flat(requests["words"])
-        distinct, routes = gather(requests, "words", _bigram_keys(contexts, words))
-        counts = summed(routes["slots"], flat(requests["counts"]), len(distinct))
+        distinct, slots, routes = gather(requests, "words", _bigram_keys(contexts, words))
+        counts = summed(slots, flat(requests["counts"]), len(distinct))
         return one_row(
             owner=requests["owner"][0].as_py(),
             seen=np.minimum(counts, 2).astype(np.int8),
@@ -155,7 +166,7 @@ def _count_bigrams(chunks: DataFrame, shards: int) -> DataFrame:
         )
 
     requests = chunks.mapInArrow(count, f"{_ADDRESS}, contexts array<bigint>, words array<bigint>, counts array<int>")
-    return store(requests.groupBy("owner").applyInArrow(merge, _BIGRAMS))
+    return requests.groupBy("owner").applyInArrow(merge, _BIGRAMS)
 
 
 def _restaurants_and_dishes(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,11 +209,11 @@ def _sweep(model: PitmanYor, bigrams: DataFrame, words: DataFrame, known: int, c
     def reseat_parent(shard: pa.Table, reports: pa.Table) -> pa.Table:
         owner, counts, reported = shard["owner"][0].as_py(), flat(shard["counts"]), flat(reports["words"])
         draws = model.rng(_PARENT_DRAWS, number, owner)
-        distinct, routes = gather(reports, "words", reported)
+        distinct, slots, routes = gather(reports, "words", reported)
         asked = np.searchsorted(flat(shard["words"]), reported[distinct])
         # Each token is the context of exactly one other, so a word's count is also the size of its restaurant.
         tables, customers = (
-            counts - summed(asked[routes["slots"]], flat(reports[joiners]), len(counts))
+            counts - summed(asked[slots], flat(reports[joiners]), len(counts))
             for joiners in ("by_restaurant", "by_dish")
         )
         parent_tables = sample_tables(customers, np.full(len(counts), parent_weight), model.parent_discount, draws)
@@ -243,7 +254,7 @@ def _sweep(model: PitmanYor, bigrams: DataFrame, words: DataFrame, known: int, c
     return _Sweep(seating, customers, tables, weights)
 
 
-def _bigram_answers(model: PitmanYor, bigrams: DataFrame, chain: list[_Sweep]) -> DataFrame:
+def _bigram_answers(model: PitmanYor, bigrams: DataFrame, chain: list[_Sweep], part: int) -> DataFrame:
     """For each bigram of each chunk, its customers less the discount of its tables, averaged over the samples.
 
     The sampled seatings are replayed from their seeds, which is cheaper than having stored them.
@@ -260,7 +271,7 @@ def _bigram_answers(model: PitmanYor, bigrams: DataFrame, chain: list[_Sweep]) -
         return answer(shard, seated=seated)
 
     weights = reduce(DataFrame.union, [chain[sweep - 1].weights.withColumn("sweep", F.lit(sweep)) for sweep in sweeps])
-    grouped = bigrams.groupBy("owner").cogroup(weights.groupBy("asker"))
+    grouped = _part_of(bigrams, "owner", part).cogroup(_part_of(weights, "asker", part))
     return grouped.applyInArrow(average, f"{_RETURN_ADDRESS}, seated array<float>")
 
 
@@ -279,19 +290,21 @@ def _word_answers(model: PitmanYor, words: DataFrame, known: int, samples: list[
 
     numbered = [sample.seating.withColumn("sample", F.lit(number)) for number, sample in enumerate(samples)]
     seatings = reduce(DataFrame.union, numbered).select("owner", "sample", "tables", "dishes")
-    columns = ", ".join(f"parent_{number} array<float>, opening_{number} array<float>" for number in range(len(samples)))
+    columns = ", ".join(f"parent_{at} array<float>, opening_{at} array<float>" for at in range(len(samples)))
     grouped = words.select("owner", "counts", *ROUTE_COLUMNS).groupBy("owner").cogroup(seatings.groupBy("owner"))
     return grouped.applyInArrow(predict, f"{_RETURN_ADDRESS}, counts array<bigint>, {columns}")
 
 
-def _scores(model: PitmanYor, chunks: DataFrame, answers: DataFrame, bigram_shards: int, base_total: int) -> DataFrame:
+def _scores(
+    model: PitmanYor, chunks: DataFrame, answers: DataFrame, bigram_shards: int, base_total: int, part: int
+) -> DataFrame:
     def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         by_owner = np.argsort(answered["owner"].to_numpy())
 
         def values(name: str) -> np.ndarray:
             return flat(answered[name].take(by_owner))
 
-        tokens, bounds = flat(chunk["tokens"]), flat(chunk["bounds"])
+        tokens, bounds = unpacked(chunk["tokens"]), flat(chunk["bounds"])
         weight = values("seated")[_distinct_bigrams(chunk, bigram_shards)[-1]].astype(np.float64)
         contexts, counts = np.roll(tokens, 1), values("counts")
         for sample in range(model.samples):
@@ -307,7 +320,7 @@ def _scores(model: PitmanYor, chunks: DataFrame, answers: DataFrame, bigram_shar
             }
         )
 
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)
+    return _part_of(chunks, "chunk", part).cogroup(_part_of(answers, "asker", part)).applyInArrow(score, _SCORES)
 
 
 def score_documents(
@@ -335,29 +348,31 @@ def score_documents(
     texts = documents.select(
         F.col("doc_id").cast("bigint"), trains.eqNullSafe(True).alias("trains"), text_bytes().alias("text")
     )
-    chunks = texts.mapInArrow(partial(_tokenize, chunk_bytes), _CHUNKS)
-    chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-    sizes = chunks.groupBy().sum("n_tokens", "n_words").first()
-    bigram_shards, word_shards = (ceil((size or 1) / shard_entries) for size in sizes)
-
-    folder = scratch_folder(documents.sparkSession)
+    spark = documents.sparkSession
+    result_folder = scratch_folder(spark)
     with scratch_scope():
-        bigrams = _count_bigrams(chunks, bigram_shards).withColumn("word_shards", F.lit(word_shards))
+        chunks = texts.mapInArrow(partial(_tokenize, chunk_bytes), _CHUNKS)
+        chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+        sizes = chunks.groupBy().sum("n_tokens", "n_words").first()
+        bigram_shards, word_shards = (ceil((size or 1) / shard_entries) for size in sizes)
         words = _count_words(chunks, word_shards)
         train_tokens, known = (total or 0 for total in words.groupBy().sum("n_tokens", "n_known").first())
-        if model.discount is None:
-            once, twice = (total or 0 for total in bigrams.groupBy().sum("n_once", "n_twice").first())
-            model = model._replace(discount=(once + 1) / (once + 2 * twice + 2))
-        chain = []
-        for _ in range(1 + model.burn_in + model.samples):
-            chain.append(_sweep(model, bigrams, words, known, chain))
-        by_bigram = store(_bigram_answers(model, bigrams, chain), f"{folder}/bigrams")
-        by_word = store(_word_answers(model, words, known, chain[-model.samples :]), f"{folder}/words")
-
-    answers = by_bigram.unionByName(by_word, allowMissingColumns=True)
-    return _scores(model, chunks, answers, bigram_shards, train_tokens + known + 1).withColumns(
-        {
-            "train_tokens": F.lit(train_tokens).cast("bigint"),
-            "perplexity": F.pow(10, -F.col("score") / F.col("n_tokens")),
-        }
-    )
+
+        answer_folder = scratch_folder(spark)
+        with scratch_scope():
+            bigrams = _in_parts(partial(_count_bigrams, chunks, bigram_shards), scratch_folder(spark))
+            bigrams = bigrams.withColumn("word_shards", F.lit(word_shards))
+            if model.discount is None:
+                once, twice = (total or 0 for total in bigrams.groupBy().sum("n_once", "n_twice").first())
+                model = model._replace(discount=(once + 1) / (once + 2 * twice + 2))
+            chain = []
+            for _ in range(1 + model.burn_in + model.samples):
+                chain.append(_sweep(model, bigrams, words, known, chain))
+            by_bigram = _in_parts(partial(_bigram_answers, model, bigrams, chain), answer_folder)
+            by_word = store(_word_answers(model, words, known, chain[-model.samples :]), f"{answer_folder}/words")
+
+        answers = by_bigram.unionByName(by_word, allowMissingColumns=True)
+        base_total = train_tokens + known + 1
+        scores = _in_parts(partial(_scores, model, chunks, answers, bigram_shards, base_total), result_folder)
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return scores.withColumns({"train_tokens": F.lit(train_tokens).cast("bigint"), "perplexity": perplexity})
