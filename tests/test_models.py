@@ -252,3 +252,29 @@ def test_card_recovery_learns_several_unseen_layouts_at_once(spark):
         for number, venue in enumerate(venues)
     ]
     assert_same_rows(result.drop("url", "support"), expected)
+
+
+def test_card_recovery_tells_table_columns_apart_and_ignores_sidebars(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    captures = spark.read.parquet(f"{folder}/redesigned_pages.parquet")
+    found = grouped(
+        rows_of(card_recovery.recover_cards(captures, read_table(spark, folder, "raw_listings")).orderBy("card_pos")),
+        lambda card: card["capture_id"],
+    )
+    tables = rows_of(captures.where("html LIKE '%</table>%</aside>%'"))
+    assert tables
+    for capture in tables:
+        rows = [[cell.text.strip() for cell in row.find_all("td")] for row in parse(capture["html"]).find_all("tr")]
+        expected = [(cells[0], cells[3] or "Address Not Found") for cells in rows if cells and cells[0]]
+        assert [(card["restaurant_name"], card["address"]) for card in found[capture["capture_id"]]] == expected
+
+
+def test_address_model_agrees_with_addresses_split_by_hand(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    by_hand = spark.read.parquet(f"{folder}/reviewed_addresses.parquet").withColumn("listing_id", -F.col("review_id"))
+    raw = read_table(spark, folder, "raw_listings").unionByName(by_hand.select("listing_id", "address"), True)
+    split = address_parts.split_addresses(raw, read_table(spark, folder, "cleaned_listings"))
+    columns = ["listing_id", *address_parts.COMPONENTS]
+    truth = rows_of(by_hand.select(columns).dropna())
+    found = {row["listing_id"]: row for row in rows_of(split.select(columns))}
+    assert fmean(found[row["listing_id"]] == row for row in truth) >= 0.95

@@ -131,19 +131,25 @@ class Shape(NamedTuple):
 
 
 def _text_blocks(page: _Page, _: int) -> list[tuple[list[int], str, str]]:
-    """The outermost elements with text of their own: their ancestors and themselves, as indexes and as a path."""
-    lineages, lineage = {}, []
+    """The outermost elements with text of their own: their ancestors and themselves, as indexes and as a path.
+
+    A step of a path is a tag name with its first class. Table cells, which often have none, also get their column.
+    """
+    lineages, lineage, columns, cell_counts = {}, [], {}, defaultdict(int)
     for index, text_after in enumerate(page.texts[1:]):
         while lineage and page.ends[lineage[-1]] <= index:
             lineage.pop()
         if page.ends[index] > index:
+            if lineage and page.tags[index][0] == "td":
+                cell_counts[lineage[-1]] += 1
+                columns[index] = f":{cell_counts[lineage[-1]]}"
             lineage.append(index)
         if lineage and text_after.strip():
             lineages.setdefault(lineage[-1], list(lineage))
 
     def step(element: int) -> str:
         name, _, _, attributes = page.tags[element]
-        return ".".join([name, *attributes.get("class", "").split()[:1]])
+        return ".".join([name, *attributes.get("class", "").split()[:1]]) + columns.get(element, "")
 
     outermost = (lineage for lineage in sorted(lineages.values()) if lineages.keys().isdisjoint(lineage[:-1]))
     return [(lineage, " > ".join(map(step, lineage)), page.text(lineage[-1])) for lineage in outermost]

@@ -94,9 +94,11 @@ def recover_cards(captures: DataFrame, raw: DataFrame) -> DataFrame:
     """Name, address and description of each restaurant on the articles without usual cards.
 
     ``support`` is that of the weakest path used, and ``is_new`` tells whether the raw listings lack the restaurant.
+    A bare name, as in a sidebar, is no card.
     """
     blocks = _text_blocks(captures)
     cards = _cards(lookup(blocks, materialize(learn_paths(blocks, raw)), ["path"], "inner", salt_by="capture_id"))
+    cards = cards.dropna("all", subset=["address", "restaurant_description"])
     cards = cards.withColumn("card_pos", F.row_number().over(Window.partitionBy("capture_id").orderBy("name_pos")))
     fields = (*LISTING_KEY, "restaurant_description")
     cards = materialize(cards.fillna({field: NOT_FOUND[field] for field in fields}))
