@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuemill.jvm import estimated_bytes
 from venuemill.llm.arrays import bounds_of, lists, mixed
 from venuemill.llm.hilbert import hilbert_keys
 from venuemill.llm.scratch import store
@@ -24,6 +25,8 @@ SEQUENCE_LENGTH = 4096
 _HASHED_FEATURES = 2048
 _KEY_BITS = 60
 _ENCODED_AT_ONCE = 2**21
+# A task meets fewer new words the more text it has seen, so small partitions are combined while all cores stay busy.
+_BYTES_PER_TASK = 2**27
 
 
 def curve_positions(encoded: list[bytes], dimensions: int) -> np.ndarray:
@@ -41,7 +44,8 @@ def curve_positions(encoded: list[bytes], dimensions: int) -> np.ndarray:
 
 
 def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int, dimensions: int) -> DataFrame:
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    context = documents.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -58,7 +62,8 @@ def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int, dimension
                     }
                 )
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    tasks = max(context.defaultParallelism, min(estimated_bytes(documents) // _BYTES_PER_TASK, 2**31 - 1))
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")).coalesce(tasks)
     return texts.mapInArrow(tokenize, "doc_id bigint, curve bigint, doc_tokens bigint, ids binary")
 
 

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from venuemill.llm.texts import split_words
 
 ID_TYPE, ID_BYTES = "<u4", 4
-_MAX_CACHED_WORDS = 750_000
+# Common words turn up early, so a full cache keeps what it has.
+_MAX_CACHED_WORDS = 650_000
 _LETTER, _PUNCTUATION = 1, 2
 _BYTE_KINDS = bytes(_LETTER * bytes([byte]).isalpha() + _PUNCTUATION * (byte in b".,;:!?") for byte in range(256))
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -64,18 +65,18 @@ class Encoder:
         return _packed(encoding.ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        letters = word.decode(errors="replace")
-        if not _LATIN_WORD.fullmatch(letters):
-            return self._encode(word)
-        return _packed([token.id for token in self._model.tokenize(letters.translate(self._spellings))])
+        if _LATIN_WORD.fullmatch(letters := word.decode(errors="replace")):
+            ids = _packed([token.id for token in self._model.tokenize(letters.translate(self._spellings))])
+        else:
+            ids = self._encode(word)
+        if len(self._known) < _MAX_CACHED_WORDS:
+            self._known[word] = ids
+        return ids
 
     def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _MAX_CACHED_WORDS:
-            known.clear()
         words = split_words([_punctuation_apart(text) for text in texts], lower=False)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        by_word = [known.get(word) or known.setdefault(word, self._encode_word(word)) for word in vocabulary]
+        by_word = [self._known.get(word) or self._encode_word(word) for word in vocabulary]
         _, offsets, ids = pa.array(by_word, pa.large_binary()).take(words.ids).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
         return [ids[start:end].to_pybytes() for start, end in pairwise(bounds)]
