@@ -34,6 +34,7 @@ _PASSAGES = "owner binary, anchor bigint, start int, content binary, copies int"
 _REMAINDERS = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
 # An odd multiplier, 2^64 divided by the golden ratio.
 _HASH_BASE = 0x9E3779B97F4A7C15
+_HASHED_AT_ONCE = 2**16
 
 
 def _digest(content: Column | str) -> Column:
@@ -46,33 +47,40 @@ def _doubling_steps(width: int, target: int) -> Iterator[int]:
         width *= 2
 
 
-def passages_of(text: bytes, length: int, anchor_length: int) -> np.ndarray:
-    """Rows of anchor, start, size, and 2 if the anchor occurs again within the passage, else 1.
+def passages_of(texts: list[bytes], length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
+    """Each passage's text number, anchor, start, size, and weight: 2 if the anchor occurs again within it, else 1.
 
-    No passage has more than ``length`` windows, so any two of its windows overlap.
+    Every text has at least ``length`` bytes. No passage has more than ``length`` windows, so any two of these overlap.
     """
-    width = min(anchor_length, 8)
-    hashes = mixed(np.ndarray(len(text) - width + 1, "<u8", text + bytes(8), strides=(1,)) << np.uint64(64 - 8 * width))
+    data, bounds, width = b"".join([*texts, bytes(8)]), bounds_of([len(text) for text in texts]), min(anchor_length, 8)
+    hashes = mixed(np.ndarray(bounds[-1] - width + 1, "<u8", data, strides=(1,)) << np.uint64(64 - 8 * width))
     for number, step in enumerate(_doubling_steps(width, anchor_length)):
         hashes = hashes[:-step] * pow(_HASH_BASE, 2**number, 2**63) + hashes[step:]
     anchors = hashes
     for step in _doubling_steps(1, length - anchor_length + 1):
         anchors = np.minimum(anchors[:-step], anchors[step:])
 
+    # The windows that cross from one text into the next form runs of their own, which are dropped at the end.
     is_head = run_heads(anchors)
-    outlives_itself = (hashes[: len(anchors)] == anchors) & ~np.roll(is_head, -1)
+    is_head[bounds[1:-1]] = is_head[bounds[1:-1] - length + 1] = True
     heads = np.flatnonzero(is_head)
     parts = -(-np.diff(heads, append=len(anchors)) // length)
     starts = heads.repeat(parts) + length * ranges(np.zeros_like(parts), parts)
     sizes = np.diff(starts, append=len(anchors)) + length - 1
-    return np.column_stack([anchors[starts], starts, sizes, 1 + np.logical_or.reduceat(outlives_itself, starts)])
+    outlives_itself = (hashes[: len(anchors)] == anchors) & ~np.roll(is_head, -1)
+    weights = 1 + np.logical_or.reduceat(outlives_itself, starts)
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    inside = starts + sizes <= bounds[owners + 1]
+    return tuple(values[inside] for values in (owners, anchors[starts], starts - bounds[owners], sizes, weights))
 
 
 def _cut(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cuts = [passages_of(text.as_py(), length, anchor_length) for text in batch["content"]]
-        owners = np.arange(len(cuts)).repeat([len(rows) for rows in cuts])
-        anchors, starts, sizes, weights = np.concatenate(cuts).T
+        found = []
+        for block in blocks(batch["content"], _HASHED_AT_ONCE):
+            owners, *cuts = passages_of(batch["content"][block].to_pylist(), length, anchor_length)
+            found.append([owners + block.start, *cuts])
+        owners, anchors, starts, sizes, weights = map(np.concatenate, zip(*found))
         yield pa.record_batch(
             {
                 "key": batch["key"].take(owners),
