@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ from pyarrow.fs import FileSystem
 from venuemill.llm.arrays import bounds_of, run_heads, sort_order
 
 _SYMBOL = np.int32
+# Wider symbols mean fewer passes, but cost more to tell apart.
+_MAX_SYMBOL_BYTES, _MIN_SYMBOLS_PER_REPEAT = 40, 3
 
 
 class PassFiles:
@@ -132,7 +133,8 @@ def repeated_starts(texts: list[bytes], length: int, files: PassFiles) -> np.nda
 
     Every text has at least ``length`` bytes, and no string crosses from one text into the next.
     """
-    width = max(divisor for divisor in range(1, isqrt(length) + 1) if length % divisor == 0)
+    widest = min(length // _MIN_SYMBOLS_PER_REPEAT, _MAX_SYMBOL_BYTES)
+    width = max((divisor for divisor in range(1, widest + 1) if length % divisor == 0), default=1)
     symbols, bounds = _symbols(b"".join(texts), width), bounds_of([len(text) for text in texts])
     ends = (bounds[1:, None] - np.arange(width)).ravel()
     sizes = (ends - bounds[:-1].repeat(width)) // width
