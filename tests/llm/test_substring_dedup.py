@@ -16,8 +16,9 @@ from venuemill.llm.substring_dedup import passages_of, remove_repeats
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    path = tmp_path_factory.mktemp("passes")
-    yield str(path)
+    path = tmp_path_factory.mktemp("passes") / "with 100% spaces"
+    path.mkdir()
+    yield f"file:{path}"
     assert not list(path.iterdir())
 
 

@@ -8,10 +8,12 @@ A pass costs as much as all that was inserted before it, so passes have to be fe
 bytes, and a text is entered once for each offset at which its groups can begin. That still yields one suffix per byte.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,9 @@ class PassFiles:
 @contextmanager
 def pass_files(parent_uri: str) -> Iterator[PassFiles]:
     """Files in a new folder, which no other task or attempt shares and which is removed afterwards."""
-    files, parent = FileSystem.from_uri(parent_uri)
+    # Hadoop leaves its URIs unescaped, and has schemes of its own for S3.
+    uri = quote(re.sub(r"\As3[an]:", "s3:", parent_uri), safe=":/@") if urlsplit(parent_uri).scheme else parent_uri
+    files, parent = FileSystem.from_uri(uri)
     folder = f"{parent}/{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:
