@@ -15,13 +15,12 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from venuemill.llm.chat_template import ASSISTANT, escape, read_turns, turn_marks, unescape
 from venuemill.llm.scratch import store
-from venuemill.operators.joins import lookup
 from venuemill.operators.ordering import in_sequence
 
 START, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("start", "delta", "edit", "regenerate", "delete")
@@ -60,7 +59,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     """The final messages ``(conv_id, message_id, first_seq, role, text)`` of a log.
 
     A message's text is that of its last start, edit or regeneration, followed by the deltas since. Superseded text is
-    dropped before anything is gathered, and messages are folded apart, so a huge conversation spreads over tasks.
+    dropped before anything is gathered. The one shuffle goes by message, so a huge conversation spreads over tasks.
 
     An event delivered twice counts once. Events with the same ``seq`` apply in the order of ``KINDS``, except that
     deltas come last, and then by text; a null ``seq`` comes first. Events of null or unknown kind are skipped. The role
@@ -72,12 +71,13 @@ def fold_events(events: DataFrame) -> DataFrame:
     log = events.where(F.col("kind").isin(*KINDS)).select(
         *_MESSAGE, "kind", "role", F.struct("seq", precedence.alias("precedence")).alias("at"), text.alias("text")
     )
-    states = log.groupBy(*_MESSAGE).agg(
-        F.min("at")["seq"].alias("first_seq"),
-        F.max(F.when(F.col("role").isNotNull(), F.struct("at", "role")))["role"].alias("last_role"),
-        F.max(F.when(F.col("kind") != DELTA, F.struct("at", "kind"))).alias("reset"),
-    )
-    current = lookup(log, states, _MESSAGE, "inner").where(
+    message = Window.partitionBy(*_MESSAGE)
+    state = {
+        "first_seq": F.min("at").over(message)["seq"],
+        "last_role": F.max(F.when(F.col("role").isNotNull(), F.struct("at", "role"))).over(message)["role"],
+        "reset": F.max(F.when(F.col("kind") != DELTA, F.struct("at", "kind"))).over(message),
+    }
+    current = log.withColumns(state).where(
         F.col("reset").isNull() | ((F.col("reset.kind") != DELETE) & (F.col("at") >= F.col("reset.at")))
     )
     is_delta = F.col("kind") == DELTA
