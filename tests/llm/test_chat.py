@@ -1,7 +1,9 @@
 """All chat turns in this module are made up for the tests."""
 
 import random
+from contextlib import redirect_stdout
 from hashlib import sha256
+from io import StringIO
 
 from tests.llm.support import with_clashes
 from venuemill.llm.chat import audit, events_from_turns, fold_events, format_conversations
@@ -89,5 +91,23 @@ def test_nulls_ties_and_repeats_in_turns(spark):
     assert list(read_turns(row.formatted)) == [("", ""), ("user", "b"), ("user", "b"), ("user", "last")]
 
 
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = spark.createDataFrame([(number % 5, number, "user", "hi") for number in range(50)], TURNS)
+    digests = audit(format_conversations(events_from_turns(turns)))
+    with redirect_stdout(StringIO()) as plan:
+        digests.explain()
+    assert plan.getvalue().count("Exchange") == 1
+    assert [row.n_turns for row in digests.collect()] == [10] * 5
+
+
+def test_a_huge_conversation_among_small_ones_is_formatted_alike(spark, any_scale):
+    turns = [(0, number // 2, "user", str(number % 3)) for number in range(200)]
+    turns += [(number, 0, "assistant", "alone") for number in range(1, 20)]
+    parts = format_conversations(events_from_turns(spark.createDataFrame(turns, TURNS)), max_turns=16)
+    ordered = parts.orderBy("conv_id", "part").collect()
+    said = [(part.conv_id, *turn) for part in ordered for turn in read_turns(part.formatted)]
+    assert said == [(conv_id, role, text) for conv_id, _, role, text in sorted(turns)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert audit(format_conversations(events_from_turns(spark.createDataFrame([], TURNS)))).collect() == []

@@ -21,10 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from venuemill.llm.chat_template import ASSISTANT, escape, read_turns, turn_marks, unescape
 from venuemill.llm.scratch import store
+from venuemill.operators.balance import hot_key_test
 from venuemill.operators.ordering import in_sequence
 
 START, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("start", "delta", "edit", "regenerate", "delete")
+_EVENT = ["conv_id", "seq", "message_id", "kind", "role", "text"]
 _MESSAGE = ["conv_id", "message_id"]
+_TURN_ORDER = ["first_seq", "role", "text", "message_id"]
+_LAST_SEQ = 2**63 - 1
 _AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -40,26 +44,21 @@ _AUDIT = pa.schema(
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """The log of finished conversations ``(conv_id, turn, role, text)``: one ``start`` event for each row.
 
-    Rows go by turn, nulls last, then by role and text. A repeated row is a turn each time. Other columns are ignored.
+    Rows go by turn, nulls last, then by role and text. A repeated row is a turn each time. Other columns are ignored,
+    and nothing is shuffled.
     """
-    rows = store(turns.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("row")))
-    order = [F.asc_nulls_last("turn"), F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")), "row"]
-    numbered = in_sequence(rows, ["conv_id"], order)
-    return numbered.select(
-        "conv_id",
-        F.col("position").alias("seq"),
-        F.col("position").alias("message_id"),
-        F.lit(START).alias("kind"),
-        "role",
-        "text",
-    )
+    seq = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_SEQ))
+    rows = turns.select("conv_id", seq.alias("seq"), "role", "text")
+    # Sorted first, so that a retried task gives each row the same id again.
+    numbered = rows.sortWithinPartitions(*rows.columns).withColumn("message_id", F.monotonically_increasing_id())
+    return numbered.withColumn("kind", F.lit(START)).select(*_EVENT)
 
 
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages ``(conv_id, message_id, first_seq, role, text)`` of a log.
 
     A message's text is that of its last start, edit or regeneration, followed by the deltas since. Superseded text is
-    dropped before anything is gathered. The one shuffle goes by message, so a huge conversation spreads over tasks.
+    dropped before anything is gathered. Work is grouped by message, so a huge conversation can spread over tasks.
 
     An event delivered twice counts once. Events with the same ``seq`` apply in the order of ``KINDS``, except that
     deltas come last, and then by text; a null ``seq`` comes first. Events of null or unknown kind are skipped. The role
@@ -87,13 +86,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, max_turns: int = 256) -> DataFrame:
-    """Format folded messages, in the order in which they began, as rows ``(conv_id, part, formatted, loss_spans)``.
-
-    ``loss_spans`` are the half-open code point ranges of ``formatted`` that hold the assistant's escaped texts. A
-    conversation of more than ``max_turns`` turns continues in further parts, so no row grows without bound.
-    """
-    numbered = in_sequence(store(messages), ["conv_id"], ["first_seq", "message_id"])
+def _rendered(numbered: DataFrame, max_turns: int) -> DataFrame:
+    """The template applied to messages that have their ``position`` in the conversation."""
     opening, closing = turn_marks(F.col("role"))
     turn = F.struct(
         "position",
@@ -121,9 +115,28 @@ def render(messages: DataFrame, max_turns: int = 256) -> DataFrame:
     )
 
 
+def render(messages: DataFrame, max_turns: int = 256) -> DataFrame:
+    """Format folded messages as rows ``(conv_id, part, formatted, loss_spans)``.
+
+    Messages stand in the order in which they began; ties go by role, text and id. ``loss_spans`` are the half-open
+    code point ranges of ``formatted`` that hold the assistant's escaped texts. A conversation of more than
+    ``max_turns`` turns continues in further parts, so no row grows without bound.
+    """
+    return _rendered(in_sequence(store(messages), ["conv_id"], _TURN_ORDER), max_turns)
+
+
 def format_conversations(events: DataFrame, max_turns: int = 256) -> DataFrame:
-    """``render`` after ``fold_events``. A conversation without surviving messages, like an empty log, gives no rows."""
-    return render(fold_events(events), max_turns)
+    """``render`` after ``fold_events``. A conversation without surviving messages, like an empty log, gives no rows.
+
+    The log is partitioned by conversation, and that one shuffle serves sorting, folding and rendering. Only the
+    conversations that are too large for one task are folded by message and then sorted across tasks.
+    """
+    events = events.select(*_EVENT)
+    is_hot = hot_key_test(events, ["conv_id"], "message_id")
+    ordinary = events if is_hot is None else events.where(~is_hot)
+    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_TURN_ORDER))
+    formatted = _rendered(fold_events(ordinary.repartition("conv_id")).withColumn("position", position), max_turns)
+    return formatted if is_hot is None else formatted.union(render(fold_events(events.where(is_hot)), max_turns))
 
 
 def _read_back(conv_id: int, parts: Iterator[dict]) -> dict:
