@@ -197,3 +197,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_writes_are_counted_without_reading_them_again(spark, tmp_path):
+    table = Dataset(spark, str(tmp_path / "numbers"), spark.range(1).schema.toNullable())
+    table.create()
+    assert table.rows_written() == 0
+    table.append(spark.range(5), "first")
+    table.append(spark.range(3).orderBy("id", ascending=False))
+    table.append(spark.range(9), "first")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    assert (table.rows_written(), table.rows_written("first")) == (3, 5)
+    assert max(jobs()) == last_job

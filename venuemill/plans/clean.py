@@ -43,8 +43,9 @@ def clean(
         # The id lets a large city span several ranges of the sort.
         survivors = survivors.orderBy("city", "listing_id")
     rows = survivors.withColumns({"row_id": F.col("listing_id"), "written_at": F.lit(in_utc(now))})
-    written = tables.writable("cleaned_listings", inherit=False).overwrite(rows)
-    return finished("clean", written.selectExpr("row_id AS listing_id", *CLEANED_COLUMNS), cleaned=written.count())
+    table = tables.writable("cleaned_listings", inherit=False)
+    written = table.overwrite(rows).selectExpr("row_id AS listing_id", *CLEANED_COLUMNS)
+    return finished("clean", written, cleaned=table.rows_written())
 
 
 def refill(spark: SparkSession, source: str, target: str | None = None) -> JobResult:

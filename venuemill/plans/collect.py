@@ -47,9 +47,10 @@ def crawl(spark: SparkSession, source: str, target: str | None = None) -> JobRes
 
     The append is all or nothing and skips what is already there, so a restart never doubles a listing.
     """
-    appended = collect_new_listings(Warehouse(spark, source, target))
+    tables = Warehouse(spark, source, target)
+    appended = collect_new_listings(tables)
     rows = appended.selectExpr("crawl_id", "source_url AS article_url", "card_pos", *LISTING_COLUMNS)
-    return finished("crawl", rows, appended=appended.count())
+    return finished("crawl", rows, appended=tables.writable("raw_listings").rows_written())
 
 
 @scratch_scope()
@@ -79,7 +80,7 @@ def backfill(spark: SparkSession, source: str, target: str | None = None) -> Job
     cards = collecting.recovered_listings(tables.read("article_pages"), raw.read())
     appended = append_cards(raw, cards.withColumn("fetched_at", F.col("last_seen")), ["capture_id", "card_pos"])
     rows = appended.select(*LISTING_COLUMNS, "capture_id", "capture_count", "first_seen", "last_seen")
-    return finished("backfill", rows, appended=appended.count())
+    return finished("backfill", rows, appended=raw.rows_written())
 
 
 def quarantine_cards(spark: SparkSession, source: str, target: str | None = None) -> JobResult:

@@ -67,7 +67,8 @@ def enhance(
     failures = tables.publish("reports/failed_lookups", failures)
     was_captured = F.col("capture_id").isNotNull()
     counts = tally(failures, never_fetched=~was_captured, load_failed=was_captured)
-    return finished("enhance", appended.selectExpr(*enhancing.ENHANCED_COLUMNS), appended=appended.count(), **counts)
+    rows = appended.selectExpr(*enhancing.ENHANCED_COLUMNS)
+    return finished("enhance", rows, appended=log.rows_written(label), **counts)
 
 
 def extract_places(spark: SparkSession, source: str, target: str | None = None) -> JobResult:

@@ -66,7 +66,7 @@ def load(
     highest_id = table.highest("id")
     written = table.upsert(loading.with_identity(changes, highest_id, load_time), label)
     rows = loading.with_actions(stored, written, highest_id, carried)
-    return finished("load", rows, **counts, upserted=written.count())
+    return finished("load", rows, **counts, upserted=table.rows_written(label))
 
 
 def set_up(spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None) -> JobResult:

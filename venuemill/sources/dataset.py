@@ -15,7 +15,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -33,6 +33,7 @@ FULL, FORK, APPEND, UPSERT = "full", "fork", "append", "upsert"
 MAX_PENDING_UPSERTS = 8
 # Beyond this many folders the small ones are merged, which a long-lived stream would otherwise pile up.
 MAX_FOLDERS = 1000
+_ROW_COUNT = "_row_count"
 _COMPACTION = "compaction"
 _MERGE = f"{_COMPACTION}_from-"
 
@@ -141,6 +142,13 @@ class Dataset:
     def rows_of(self, batches: Sequence[Batch]) -> DataFrame:
         return self.file_format.read(self.spark, [self._folder(batch).uri for batch in batches], self.schema)
 
+    def rows_written(self, label: str | None = None) -> int:
+        """How many rows the write with this label published, or else the latest one. They were counted on the way."""
+        writes = [batch for batch in self.history() if (batch.label == label if label else not batch.is_compaction)]
+        noted = self._folder(writes[-1]) / _ROW_COUNT
+        text = noted.read_text() if noted.exists() else ""
+        return int(text) if text else self.rows_of(writes[-1:]).count()
+
     def highest(self, column: str) -> int:
         """The highest value that an id column has or had before an upsert, and 0 if none is positive."""
         return self.highest_of(column)[0]
@@ -258,7 +266,10 @@ class Dataset:
                 return earlier
         present = rows.columns
         schema = extended(self.schema, **{name: kind for name, kind in self.trace_columns.items() if name in present})
-        self.file_format.write(rows.selectExpr(*schema.names).to(schema), self._folder(batch).uri)
+        folder, seen = self._folder(batch), Observation()
+        conformed = rows.selectExpr(*schema.names).to(schema)
+        self.file_format.write(conformed.observe(seen, F.count("*").alias("rows")), folder.uri)
+        (folder / _ROW_COUNT).create_file(str(seen.get["rows"]))
         return batch
 
     def _tidy(self, kind: str) -> None:
