@@ -29,9 +29,11 @@ def _band_count(threshold: float) -> int:
 
 
 def _may_be_similar(threshold: float) -> Column:
-    """The bitmap filter of Sandes, Teodoro and Melo (2017), which never rejects a similar pair."""
+    """The length filter, and the bitmap filter of Sandes, Teodoro and Melo (2017). Neither rejects a similar pair."""
+    alike_in_size = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - _ROUNDING
     allowed_difference = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + _ROUNDING
-    return F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in PARITY_WORDS)) <= allowed_difference
+    differing_bits = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in PARITY_WORDS))
+    return alike_in_size & (differing_bits <= allowed_difference)
 
 
 def _by_rare_trigram(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
