@@ -6,9 +6,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows
+from venuemill.jvm import observed_values
 from venuemill.listings.dedupe import unseen
 from venuemill.operators import joins
 from venuemill.schemas import ID, INTERCHANGE_COLUMNS, TEXT, table_schema
@@ -210,3 +212,12 @@ def test_writes_are_counted_without_reading_them_again(spark, tmp_path):
     last_job = max(jobs())
     assert (table.rows_written(), table.rows_written("first")) == (3, 5)
     assert max(jobs()) == last_job
+
+
+def test_a_count_that_never_arrives_blocks_no_write(spark, tmp_path, monkeypatch):
+    never_run = Observation()
+    spark.range(1).observe(never_run, F.count("*"))
+    monkeypatch.setattr("venuemill.sources.dataset.observed_values", lambda _: observed_values(never_run, 0.05))
+    table = Dataset(spark, str(tmp_path / "numbers"), spark.range(1).schema.toNullable())
+    table.append(spark.range(4))
+    assert table.rows_written() == 4

@@ -1,6 +1,8 @@
 """The few things that PySpark offers only through its private handles on the JVM. Nothing else touches those."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,3 +20,17 @@ def java_class(spark: SparkSession, name: str):
 
 def hadoop_configuration(spark: SparkSession):
     return spark.sparkContext._jsc.hadoopConfiguration()
+
+
+def observed_values(observation: Observation, wait_seconds: float = 2) -> dict:
+    """What a finished action observed, or nothing if that does not arrive in time.
+
+    The values travel on Spark's listener bus, which drops events when it is busy. ``Observation.get`` would then wait
+    for ever.
+    """
+    outcome, deadline = observation._jo.future(), time.monotonic() + wait_seconds
+    while not outcome.isCompleted():
+        if time.monotonic() >= deadline:
+            return {}
+        time.sleep(0.005)
+    return observation.get

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from venuemill.jvm import estimated_bytes
+from venuemill.jvm import estimated_bytes, observed_values
 from venuemill.operators.grouping import keep_first
 from venuemill.operators.joins import MIN_PROBED_BYTES, lookup, narrowed_to
 from venuemill.schemas import extended
@@ -143,7 +143,10 @@ class Dataset:
         return self.file_format.read(self.spark, [self._folder(batch).uri for batch in batches], self.schema)
 
     def rows_written(self, label: str | None = None) -> int:
-        """How many rows the write with this label published, or else the latest one. They were counted on the way."""
+        """How many rows the write with this label published, or else the latest one.
+
+        They were counted on the way. Only if that count was lost are the files read again.
+        """
         writes = [batch for batch in self.history() if (batch.label == label if label else not batch.is_compaction)]
         noted = self._folder(writes[-1]) / _ROW_COUNT
         text = noted.read_text() if noted.exists() else ""
@@ -269,7 +272,8 @@ class Dataset:
         folder, seen = self._folder(batch), Observation()
         conformed = rows.selectExpr(*schema.names).to(schema)
         self.file_format.write(conformed.observe(seen, F.count("*").alias("rows")), folder.uri)
-        (folder / _ROW_COUNT).create_file(str(seen.get["rows"]))
+        if values := observed_values(seen):
+            (folder / _ROW_COUNT).create_file(str(values["rows"]))
         return batch
 
     def _tidy(self, kind: str) -> None:
