@@ -87,6 +87,32 @@ def test_every_one_of_many_categories_and_words_is_learned(spark):
     assert predicted.where("label = predicted_category").count() == len(rows)
 
 
+@pytest.fixture
+def wordy_restaurants(spark):
+    """Made-up descriptions, in which common and rare words are used by several categories."""
+    draw = random.Random(3)
+    rows = [
+        {"id": key, "restaurant_category": f"Kind {key % 4}" if key % 7 else None}
+        | {"restaurant_description": " ".join(made_up_word(key % 4 + int(draw.paretovariate(1))) for _ in range(6))}
+        for key in range(600)
+    ]
+    return frame(spark, "restaurants", [*rows, {"id": 600}, {"id": 601, "restaurant_name": "Unheard"}])
+
+
+def test_category_scores_are_summed_without_being_shuffled(wordy_restaurants, any_scale, capsys):
+    category.predict_categories(wordy_restaurants).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(sum|score|buf)#", columns) for columns in shuffled)
+
+
+def test_categories_do_not_depend_on_which_weights_are_broadcast(wordy_restaurants, any_scale, monkeypatch):
+    expected = rows_of(category.predict_categories(wordy_restaurants))
+    assert len(expected) == 602
+    for weights in (0, 12):
+        monkeypatch.setattr(category, "BROADCAST_WEIGHTS", weights)
+        assert_same_rows(category.predict_categories(wordy_restaurants), expected)
+
+
 def test_every_one_of_many_price_terms_counts(spark):
     rows = [
         {"id": number, "restaurant_category": f"Kind {number // 25}", "price_range": ["$", "$$$$"][number // 25 % 2]}

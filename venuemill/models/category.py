@@ -1,6 +1,7 @@
 """Restaurant categories from the words of names and descriptions, by naive Bayes.
 
-The model is a table of word and category weights, and scoring is a join, so any number of either is fine.
+The model is a table of word and category weights, and scoring is a join, so any number of either is fine. Common
+words have a weight for nearly every category, so they are looked up only in the task that sums a row's scores.
 """
 
 import math
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from venuemill.functions.text import unless_missing
 from venuemill.models.common import SCORE_DIGITS, with_split
-from venuemill.operators.balance import spread
+from venuemill.operators.balance import spread, work_partitions
 from venuemill.operators.joins import lookup
 from venuemill.session import materialize
 
@@ -19,6 +20,8 @@ MIN_WORD_USES = 3
 MIN_SIGNIFICANCE = 3
 # The weight of all categories' words in each category's word distribution.
 SMOOTHING = 0.3
+# At most this many weights go to every task. The others are joined by word; results never depend on it.
+BROADCAST_WEIGHTS = 2**18
 
 
 def _telling_uses(train: DataFrame, priors: DataFrame, categories: int) -> DataFrame:
@@ -40,7 +43,39 @@ def _word_weights(uses: DataFrame) -> DataFrame:
     total = uses.agg(F.sum("count")).first()[0] or 1
     sized = lookup(uses, uses.groupBy("category").agg(F.sum("count").alias("size")), ["category"], salt_by="word")
     lift = (F.col("count") / F.col("size")) / (F.col("uses") / total)
-    return sized.select("word", "category", "prior", F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).alias("weight"))
+    weight = F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).alias("weight")
+    return materialize(sized.select("word", "uses", "category", "prior", weight))
+
+
+def _most_uses_of_rare_words(weights: DataFrame) -> int:
+    """The number of uses above which words are common: all their weights fit into the broadcast. 0 if none is rare."""
+    total = 0
+    for uses, count in sorted(weights.groupBy("uses").count().collect(), reverse=True):
+        total += count
+        if total > BROADCAST_WEIGHTS:
+            return uses
+    return 0
+
+
+def _evidence(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(id, category, prior, weight)`` for each weight of each of a row's ``terms``, partitioned by ``id``.
+
+    Each row brings one ``category``, ``prior`` and ``weight`` of its own, which is passed on once.
+    """
+    carried, partitions = ["category", "prior", "weight"], work_partitions(rows)
+    rare_uses = _most_uses_of_rare_words(weights)
+    common = weights.where(F.col("uses") > rare_uses)
+    if rare_uses:
+        mentions = rows.select("id", F.explode("terms").alias("word"))
+        mentions = mentions.join(F.broadcast(common.select("word").distinct()), "word", "left_anti")
+        rare = lookup(mentions, weights.where(F.col("uses") <= rare_uses), ["word"], "inner", salt_by="id")
+        rows = rows.unionByName(rare.select("id", *carried), allowMissingColumns=True)
+    # The null word matches nothing, and so keeps what its row brought along.
+    word = F.explode_outer(F.array_append("terms", F.lit(None).cast("string"))).alias("word")
+    words = rows.repartition(partitions, "id").select("id", *carried, word)
+    joined = words.alias("own").join(F.broadcast(common).alias("common"), "word", "left")
+    chosen = [f"if(word IS NULL, own.{name}, common.{name}) AS {name}" for name in carried]
+    return joined.selectExpr("id", *chosen).where("category IS NOT NULL")
 
 
 def predict_categories(restaurants: DataFrame) -> DataFrame:
@@ -59,11 +94,11 @@ def predict_categories(restaurants: DataFrame) -> DataFrame:
 
     priors = sizes.select("category", (F.col("count") / examples).alias("prior"))
     weights = _word_weights(_telling_uses(train, priors, categories))
-    evidence = lookup(rows.select("id", F.explode("terms").alias("word")), weights, ["word"], "inner", salt_by="id")
     # Of the categories that use none of a row's words, only the commonest can win.
-    fallback = rows.select("id", F.lit(commonest), F.lit(largest / examples), F.lit(0.0))
+    fallback = {"category": F.lit(commonest), "prior": F.lit(largest / examples), "weight": F.lit(0.0)}
+    evidence = _evidence(rows.select("id", "terms").withColumns(fallback), weights)
     score = F.round(F.log("prior") + F.sum("weight"), SCORE_DIGITS + 2).alias("score")
-    candidates = evidence.drop("word").union(fallback).groupBy("id", "category", "prior").agg(score)
+    candidates = evidence.groupBy("id", "category", "prior").agg(score)
     best = candidates.groupBy("id").agg(
         F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category"),
         F.max("score").alias("best"),
