@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import markup
 from tests.support.tables import at, rows_of, write_tables
-from venuemill.extract import articles
+from venuemill.extract import archives, articles
 from venuemill.functions.html import TEXT, from_html, record
+from venuemill.plans import collect
 from venuemill.streaming import listings
 
 NAMES = [f"Venue {number}" for number in range(96)]
@@ -64,3 +65,22 @@ def test_streamed_articles_reach_python_in_small_batches(plain_session, tmp_path
     source = write_tables(tmp_path / "source", article_pages=large_articles(), raw_listings=[])
     appended = listings.ingest_articles(plain_session, source, str(tmp_path / "target")).rows
     assert sorted(row["restaurant_name"] for row in rows_of(appended)) == sorted(NAMES)
+
+
+def test_crawled_pages_reach_python_in_small_batches(plain_session, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "from_html", from_small_batches)
+    monkeypatch.setattr(articles, "from_html", from_small_batches)
+    crawls = range(len(NAMES))
+    source = write_tables(
+        tmp_path / "source",
+        crawl_runs=[{"crawl_id": crawl, "base_url": "/archive", "start_page": 1, "end_page": 1} for crawl in crawls],
+        archive_pages=[
+            {"capture_id": crawl, "crawl_id": crawl, "fetched_at": at(0), "url": "/archive", "http_status": 200}
+            | {"html": PADDING + markup.archive(f"/{crawl}")}
+            for crawl in crawls
+        ],
+        article_pages=large_articles(),
+        raw_listings=[],
+    )
+    cleaned = collect.crawl_and_clean(plain_session, source, str(tmp_path / "target")).rows
+    assert sorted(row["restaurant_name"] for row in rows_of(cleaned)) == sorted(NAMES)
