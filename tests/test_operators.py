@@ -104,6 +104,16 @@ def test_tiled_blocks_give_each_pair_once(spark, skewed_rows, monkeypatch):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_a_symmetric_condition_gives_the_same_ordered_pairs(spark, skewed_rows, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 7)
+    members = pairs.shared_blocks(table(spark, skewed_rows), ["key"])
+    found = pairs.block_pairs(members, ["key"], F.expr("a.value = b.value"), symmetric=True).select("a.id", "b.id")
+    expected = [
+        (a["id"], b["id"]) for a, b in combinations(skewed_rows, 2) if a["key"] == b["key"] and a["value"] == b["value"]
+    ]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_components_of_a_long_chain_a_star_and_loops(spark, any_scale):
     nodes = random.Random(2).sample(range(-1000, 9000), 900)
     chain, star, couples = nodes[:400], nodes[400:800], nodes[800:]

@@ -39,7 +39,7 @@ def misspelled_pairs(restaurants: DataFrame) -> DataFrame:
     distance = F.levenshtein("a.name", "b.name", MAX_EDITS)
 
     def close_pairs(members: DataFrame, keys: list[str]) -> DataFrame:
-        return block_pairs(members, keys, distance >= 0).select(
+        return block_pairs(members, keys, distance >= 0, symmetric=True).select(
             F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"), "zip5", distance.alias("edit_distance")
         )
 

@@ -66,7 +66,7 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
         split = _by_rare_trigram(members.where(is_crowded), texts, threshold)
         members = members.where(~is_crowded).unionByName(shared_blocks(split, ["bucket"]))
 
-    pairs = block_pairs(members, ["bucket"], _may_be_similar(threshold))
+    pairs = block_pairs(members, ["bucket"], _may_be_similar(threshold), symmetric=True)
     pairs = pairs.selectExpr("a.id AS left_id", "b.id AS right_id")
     pairs = pairs.repartition(work_partitions(sketched), "left_id", "right_id").distinct()
     for side in ("left", "right"):

@@ -18,12 +18,14 @@ def shared_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(lookup(rows, sizes, keys, "inner", salt_by="id"))
 
 
-def block_pairs(members: DataFrame, keys: Sequence[str], condition: Column | bool = True) -> DataFrame:
+def block_pairs(
+    members: DataFrame, keys: Sequence[str], condition: Column | bool = True, *, symmetric: bool = False
+) -> DataFrame:
     """The pairs of ``shared_blocks`` members that meet ``condition``, as structs ``a`` and ``b`` with ``a.id < b.id``.
 
     A large block is cut into tiles, and each unordered pair of tiles is a join key, so one block's comparisons are
-    divided among many tasks. The condition, which has to be symmetric, is tested inside the join: rejected pairs are
-    never emitted.
+    divided among many tasks. The condition is tested inside the join: rejected pairs are never emitted. One that is
+    declared ``symmetric`` in ``a`` and ``b`` is tested before the pair is put in order, which is cheaper.
     """
     tiles = F.ceil(F.col("block_size") / TILE_ROWS)
     tile = F.pmod(F.xxhash64("id"), tiles)
@@ -39,5 +41,7 @@ def block_pairs(members: DataFrame, keys: Sequence[str], condition: Column | boo
 
     earlier, later = side("a", "b", F.sequence(tile, tiles - 1)), side("b", "a", F.sequence(F.lit(0), tile))
     pairs = earlier.join(later.hint("merge"), meeting).where("tile_a < tile_b OR a.id < b.id")
-    passed = pairs.where(F.lit(condition))
-    return passed.selectExpr("block.*", "if(a.id < b.id, a, b) AS a", "if(a.id < b.id, b, a) AS b")
+    in_order = ["block.*", "if(a.id < b.id, a, b) AS a", "if(a.id < b.id, b, a) AS b"]
+    if symmetric:
+        return pairs.where(F.lit(condition)).selectExpr(*in_order)
+    return pairs.selectExpr(*in_order).where(F.lit(condition))
