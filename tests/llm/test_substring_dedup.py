@@ -40,6 +40,23 @@ def plain_remainders(rows, length):
         yield {"doc_id": doc_id, "n_bytes": len(text), "spans": spans, "kept": kept}
 
 
+def plain_word_spans(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    counts = Counter(window for text in texts for window in windows_of(text, length))
+    for text in texts:
+        repeated = np.zeros(len(text), bool)
+        for at, window in enumerate(windows_of(text, length)):
+            if counts[window] > 1:
+                repeated[at : at + length] = True
+        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+        yield [{"start": start, "end": end} for start, end in zip(edges[0::2], edges[1::2])]
+
+
+def plain_reports(rows, length, words):
+    found = zip(plain_remainders(rows, length), plain_word_spans(rows, words))
+    return [row | {"word_spans": spans} for row, spans in found]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=12), min_size=1, max_size=8))
 def test_transform_and_prefixes_are_those_of_the_sorted_suffixes(folder, strings):
@@ -103,6 +120,31 @@ def test_crowded_anchors_are_cut_again_without_changing_the_result(spark):
     assert_same_rows(remove_repeats(documents(spark, rows), 64, collection_bytes=600), list(plain_remainders(rows, 64)))
 
 
+def test_word_spans_match_brute_force(spark, any_scale):
+    # All texts are made up for the test.
+    passage, footer = prose(1, 30), prose(2, 14)
+    texts = [passage, passage.replace(" ", " \n\t"), passage.upper(), passage.replace(" ", "\xa0"), " " * 99]
+    texts += ["a " * 12, "b " * 13, "c d " * 40, *[prose(seed, 150, "e f") for seed in (3, 4, 4, 5)]]
+    texts += [f"{prose(number % 20 + 6, 9)} {footer} {prose(number % 25 + 99, 9)}" for number in range(30)]
+    rows = with_odd_rows(texts)
+    found = remove_repeats(documents(spark, rows), 64, report_words=12, collection_bytes=2000)
+    assert_same_rows(found, plain_reports(rows, 64, 12))
+
+
+def test_part_of_a_copied_text_is_found_in_a_single_one(spark):
+    text = prose(1, 400)
+    rows = list(enumerate([text, text, *[f"<{text[at : at + 430]}>" for at in range(7, len(text) - 430, 433)]]))
+    assert_same_rows(remove_repeats(documents(spark, rows), report_words=51), plain_reports(rows, 400, 51))
+
+
+def test_query_reports_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    rows = [(n, f"{prose(n, 70)} <{n} {part} {n}>") for n, part in enumerate([over, over, under, under, ""])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words")
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
@@ -113,4 +155,6 @@ def test_query_matches_brute_force(spark, data_root):
     for row in expected:
         kept, spans = row.pop("kept"), row.pop("spans")
         row.update(n_removed=row["n_bytes"] - len(kept), n_spans=len(spans), kept_sha256=sha256(kept).hexdigest())
+    for row, spans in zip(expected, plain_word_spans(rows, 51)):
+        row.update(n_repeated_words=sum(span["end"] - span["start"] for span in spans))
     assert_same_rows(repeated_passages(spark, str(data_root / "sf0.001")), expected)

@@ -6,6 +6,7 @@ suffix, and copies the transform and the common-prefix array from the previous p
 
 A pass costs as much as all that was inserted before it, so passes have to be few. A symbol is therefore a group of
 bytes, and a text is entered once for each offset at which its groups can begin. That still yields one suffix per byte.
+A text may also be an array of word numbers, which then take the place of its bytes.
 """
 
 import re
@@ -23,7 +24,7 @@ from venuemill.llm.arrays import bounds_of, run_heads, sort_order
 
 _SYMBOL = np.int32
 # Wider symbols mean fewer passes, but cost more to tell apart.
-_MAX_SYMBOL_BYTES, _MIN_SYMBOLS_PER_REPEAT = 40, 3
+_MAX_SYMBOL_WIDTH, _MIN_SYMBOLS_PER_REPEAT = 40, 3
 
 
 class PassFiles:
@@ -125,27 +126,33 @@ def build(columns: list[np.ndarray], files: PassFiles) -> list[np.ndarray]:
     return inserted
 
 
-def _symbols(data: bytes, width: int) -> np.ndarray:
+def _symbols(data: bytes, width: int, offsets: np.ndarray) -> np.ndarray:
     """For each offset, a positive number that stands for exactly the ``width`` bytes that start there."""
-    groups = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,)).copy()
+    groups = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,))[offsets]
     cells = pa.Array.from_buffers(pa.binary(width), len(groups), [None, pa.py_buffer(groups)])
     return cells.dictionary_encode().indices.to_numpy() + 1
 
 
-def repeated_starts(texts: list[bytes], length: int, files: PassFiles) -> np.ndarray:
+def repeated_starts(
+    texts: list[bytes] | list[np.ndarray], length: int, files: PassFiles, ends_only: np.ndarray | None = None
+) -> np.ndarray:
     """The offsets, in the texts laid end to end, of the ``length``-byte strings that start at another offset too.
 
-    Every text has at least ``length`` bytes, and no string crosses from one text into the next.
+    Every text has at least ``length`` bytes, and no string crosses from one text into the next. A text marked in
+    ``ends_only`` is entered just at the offsets of its first and last string, so its other strings may go unseen.
     """
-    widest = min(length // _MIN_SYMBOLS_PER_REPEAT, _MAX_SYMBOL_BYTES)
+    widest = min(length // _MIN_SYMBOLS_PER_REPEAT, _MAX_SYMBOL_WIDTH)
     width = max((divisor for divisor in range(1, widest + 1) if length % divisor == 0), default=1)
-    symbols, bounds = _symbols(b"".join(texts), width), bounds_of([len(text) for text in texts])
+    bounds, item_bytes = bounds_of([len(text) for text in texts]), memoryview(texts[0]).itemsize
     ends = (bounds[1:, None] - np.arange(width)).ravel()
-    sizes = (ends - bounds[:-1].repeat(width)) // width
+    sizes, left_out = np.divmod(ends - bounds[:-1].repeat(width), width)
+    if ends_only is not None:
+        sizes[ends_only.repeat(width) & (left_out > 0) & (ends < bounds[1:].repeat(width))] = 0
     longest_first = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= length // width)]
     ends, sizes = ends[longest_first], sizes[longest_first]
     offsets = [ends[: np.count_nonzero(sizes >= back)] - back * width for back in range(1, sizes[0] + 1)]
-    inserted = build([symbols[column] for column in offsets], files)
+    symbols = _symbols(b"".join(texts), width * item_bytes, np.concatenate(offsets) * item_bytes)
+    inserted = build(np.split(symbols, bounds_of([len(column) for column in offsets])[1:-1]), files)
 
     is_long = files.consume()[1] >= length // width
     is_repeated, found = is_long | np.roll(is_long, -1), []

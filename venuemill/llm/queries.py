@@ -49,13 +49,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is repeated anywhere in the corpus, and a digest of what is left without it."""
-    return remove_repeats(read(spark, folder, "documents")).select(
+    """How much of each document is repeated anywhere in the corpus, and a digest of what is left without it.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, even those too short to be removed.
+    """
+    return remove_repeats(read(spark, folder, "documents"), report_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr("aggregate(word_spans, 0L, (words, span) -> words + span.end - span.start) AS n_repeated_words"),
     )
 
 

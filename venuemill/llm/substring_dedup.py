@@ -10,6 +10,9 @@ size such that all occurrences of a string fall into the same one:
   the anchor is the whole window, which only its copies share.
 
 Hashes only choose where a passage goes. What is removed is decided on the bytes.
+
+A run of many short words can repeat and still be too short to be removed. The same steps find such runs when windows,
+starts and sizes are counted in words.
 """
 
 from collections.abc import Iterator
@@ -24,14 +27,15 @@ from pyspark.sql import functions as F
 from venuemill.llm.arrays import bounds_of, lists, merged_spans, mixed, ranges, run_heads, structs
 from venuemill.llm.collection_bwt import pass_files, repeated_starts
 from venuemill.llm.scratch import store
-from venuemill.llm.texts import blocks, text_bytes
+from venuemill.llm.texts import BLOCK_BYTES, blocks, split_words, text_bytes
 from venuemill.operators.joins import lookup
 from venuemill.session import scratch_folder, scratch_scope
 from venuemill.sources.storage import Location
 
 _CUTS = "key binary, anchor bigint, start int, size int, weight int"
 _PASSAGES = "owner binary, anchor bigint, start int, content binary, copies int"
-_REMAINDERS = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
+_SPANS = "array<struct<start: int, end: int>>"
+_REMAINDERS = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
 # An odd multiplier, 2^64 divided by the golden ratio.
 _HASH_BASE = 0x9E3779B97F4A7C15
 _HASHED_AT_ONCE = 2**16
@@ -54,6 +58,25 @@ def passages_of(texts: list[bytes], length: int, anchor_length: int) -> tuple[np
     """
     data, bounds, width = b"".join([*texts, bytes(8)]), bounds_of([len(text) for text in texts]), min(anchor_length, 8)
     hashes = mixed(np.ndarray(bounds[-1] - width + 1, "<u8", data, strides=(1,)) << np.uint64(64 - 8 * width))
+    return _anchored_runs(hashes, width, bounds, length, anchor_length)
+
+
+def _word_passages_of(texts: list[bytes], length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
+    """``passages_of``, counted in words. A text of fewer than ``length`` words has none."""
+    words = split_words(texts, lower=False)
+    sizes = np.diff(words.bounds)
+    is_long = sizes >= length
+    if not is_long.any():
+        return (np.zeros(0, np.int64),) * 5
+    hashes = words.hashes()[words.ids[is_long.repeat(sizes)]]
+    owners, *cuts = _anchored_runs(hashes, 1, bounds_of(sizes[is_long]), length, anchor_length)
+    return np.flatnonzero(is_long)[owners], *cuts
+
+
+def _anchored_runs(
+    hashes: np.ndarray, width: int, bounds: np.ndarray, length: int, anchor_length: int
+) -> tuple[np.ndarray, ...]:
+    """The passages of texts laid end to end, from the hashes of their strings of ``width`` bytes or words."""
     for number, step in enumerate(_doubling_steps(width, anchor_length)):
         hashes = hashes[:-step] * pow(_HASH_BASE, 2**number, 2**63) + hashes[step:]
     anchors = hashes
@@ -74,11 +97,14 @@ def passages_of(texts: list[bytes], length: int, anchor_length: int) -> tuple[np
     return tuple(values[inside] for values in (owners, anchors[starts], starts - bounds[owners], sizes, weights))
 
 
-def _cut(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    length: int, anchor_length: int, in_words: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    cut, block_bytes = (_word_passages_of, BLOCK_BYTES) if in_words else (passages_of, _HASHED_AT_ONCE)
     for batch in batches:
         found = []
-        for block in blocks(batch["content"], _HASHED_AT_ONCE):
-            owners, *cuts = passages_of(batch["content"][block].to_pylist(), length, anchor_length)
+        for block in blocks(batch["content"], block_bytes):
+            owners, *cuts = cut(batch["content"][block].to_pylist(), length, anchor_length)
             found.append([owners + block.start, *cuts])
         owners, anchors, starts, sizes, weights = map(np.concatenate, zip(*found))
         yield pa.record_batch(
@@ -92,42 +118,53 @@ def _cut(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) ->
         )
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(in_words: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["content"]):
             rows = batch[block]
             texts, cuts = rows["content"].to_pylist(), rows["cuts"].flatten()
             owners = np.arange(len(rows)).repeat(rows["cuts"].value_lengths())
             places = zip(owners.tolist(), cuts.field("start").to_pylist(), cuts.field("size").to_pylist())
+            if in_words:
+                words = [text.split() for text in texts]
+                contents = [b" ".join(words[owner][start : start + size]) for owner, start, size in places]
+            else:
+                contents = [texts[owner][start : start + size] for owner, start, size in places]
             yield pa.record_batch(
                 {
                     "owner": rows["key"].take(owners),
                     "anchor": cuts.field("anchor"),
                     "start": cuts.field("start"),
-                    "content": [texts[owner][start : start + size] for owner, start, size in places],
+                    "content": contents,
                     "copies": rows["copies"].take(owners),
                 }
             )
 
 
-def _shared_passages(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+def _shared_passages(texts: DataFrame, length: int, anchor_length: int, in_words: bool) -> DataFrame:
     """The passages of ``texts`` whose anchor occurs more than once, each with a ``key`` for its content."""
-    cuts = store(texts.mapInArrow(partial(_cut, length, anchor_length), _CUTS))
+    cuts = store(texts.mapInArrow(partial(_cut, length, anchor_length, in_words), _CUTS))
     shared = cuts.groupBy("anchor").agg(F.sum("weight").alias("weight")).where("weight > 1").select("anchor")
     wanted = lookup(cuts, shared, ["anchor"], "left_semi", salt_by="key")
     wanted = store(wanted.groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "size")).alias("cuts")))
     passages = texts.join(wanted, "key").withColumn("cuts", F.array_sort("cuts", lambda a, b: a["start"] - b["start"]))
-    return store(passages.mapInArrow(_extract, _PASSAGES).withColumn("key", _digest("content")))
+    return store(passages.mapInArrow(partial(_extract, in_words), _PASSAGES).withColumn("key", _digest("content")))
 
 
-def _index_collections(passages: DataFrame, length: int, collections: int, folder: str) -> DataFrame:
-    """``(key, start, end)``: the bytes of each passage that lie in a repeated window."""
+def _index_collections(passages: DataFrame, length: int, in_words: bool, collections: int, folder: str) -> DataFrame:
+    """``(key, start, end)``: the bytes or words of each passage that lie in a repeated window."""
 
     def index(collection: pa.Table) -> pa.Table:
-        entries = np.arange(len(collection)).repeat(collection["copies"].to_numpy())
-        texts = collection["content"].take(entries).to_pylist()
+        anchors, copies = collection["anchor"].to_numpy(), collection["copies"].to_numpy()
+        contents, entries = collection["content"].to_pylist(), np.arange(len(collection)).repeat(copies)
+        if in_words:
+            words = split_words(contents, lower=False)
+            contents = np.split(words.ids, words.bounds[1:-1])
+        texts = [contents[entry] for entry in entries.tolist()]
+        # Copies match at both ends. Their inner windows matter, once, only to a single passage with the same anchor.
+        ends_only = ~(run_heads(entries) & np.isin(anchors, anchors[copies == 1])[entries])
         with pass_files(folder) as files:
-            starts = repeated_starts(texts, length, files)
+            starts = repeated_starts(texts, length, files, ends_only)
         bounds = bounds_of([len(text) for text in texts])
         found = np.searchsorted(starts, bounds)
         hit = np.flatnonzero((np.diff(found) > 0) & run_heads(entries))
@@ -139,13 +176,16 @@ def _index_collections(passages: DataFrame, length: int, collections: int, folde
             }
         )
 
-    dealt = passages.select(F.pmod(F.xxhash64("anchor"), F.lit(collections)).alias("at"), "key", "content", "copies")
+    at = F.pmod(F.xxhash64("anchor"), F.lit(collections)).alias("at")
+    dealt = passages.select(at, "key", "anchor", "content", "copies")
     return dealt.groupBy("at").applyInArrow(index, "key binary, start int, end int")
 
 
-def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, collection_bytes: int, folder: str) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, length: int, anchor_length: int, in_words: bool, collection_bytes: int, folder: str
+) -> DataFrame:
     """Overlapping spans ``(key, start, end)`` that cover the repeated windows of texts ``(key, content, copies)``."""
-    passages = _shared_passages(texts, length, anchor_length)
+    passages = _shared_passages(texts, length, anchor_length, in_words)
     at_most_twice = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
     distinct = passages.groupBy("key", "anchor", "content").agg(at_most_twice)
     distinct = store(distinct.withColumn("bytes", F.length("content") * F.col("copies")))
@@ -153,39 +193,53 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, collectio
 
     sizes = distinct.groupBy("anchor").agg(F.sum("bytes").alias("bytes"))
     crowded = store(sizes.where((F.col("bytes") > collection_bytes) & F.lit(anchor_length < length)).select("anchor"))
-    spans = _index_collections(distinct.join(crowded, "anchor", "left_anti"), length, collections, folder)
+    spans = _index_collections(distinct.join(crowded, "anchor", "left_anti"), length, in_words, collections, folder)
     if not crowded.isEmpty():
         again = store(distinct.join(crowded, "anchor", "left_semi").select("key", "content", "copies"))
         longer = length - (length - anchor_length) // 8
-        parts = _repeated_spans(again, length, longer, collection_bytes, folder)
+        parts = _repeated_spans(again, length, longer, in_words, collection_bytes, folder)
         spans = spans.union(parts.groupBy("key").agg(F.min("start"), F.max("end")))
     places = passages.select("key", "owner", F.col("start").alias("offset"))
     placed = lookup(places, store(spans), ["key"], "inner", salt_by="owner")
     return placed.selectExpr("owner AS key", "offset + start AS start", "offset + end AS end")
 
 
+def _merged(spans: pa.ListArray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs of texts no longer than ``sizes``: the bounds of each text's runs, their starts and ends."""
+    # With a gap after each text, the spans of a whole block can be merged at once.
+    origins, parts = bounds_of(sizes + 1), spans.flatten()
+    shift = origins[:-1].repeat(spans.value_lengths().fill_null(0))
+    starts, ends = merged_spans(parts.field("start").to_numpy() + shift, parts.field("end").to_numpy() + shift)
+    bounds = np.searchsorted(starts, origins)
+    shift = origins[:-1].repeat(np.diff(bounds))
+    return bounds, (starts - shift).astype(np.int32), (ends - shift).astype(np.int32)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["content"], 2**22):
             rows = batch[block]
-            texts, spans = rows["content"].to_pylist(), rows["spans"].flatten()
+            texts = rows["content"].to_pylist()
             sizes = np.array([len(text) for text in texts])
-            # With a gap after each text, the spans of a whole block can be merged at once.
-            origins = bounds_of(sizes + 1)
-            shift = origins[:-1].repeat(rows["spans"].value_lengths().fill_null(0))
-            starts, ends = merged_spans(spans.field("start").to_numpy() + shift, spans.field("end").to_numpy() + shift)
-            bounds = np.searchsorted(starts, origins)
-            shift = origins[:-1].repeat(np.diff(bounds))
-            starts, ends = (starts - shift).astype(np.int32), (ends - shift).astype(np.int32)
+            bounds, starts, ends = _merged(rows["spans"], sizes)
             for row in np.flatnonzero(np.diff(bounds)):
                 own, text = slice(bounds[row], bounds[row + 1]), texts[row]
                 texts[row] = b"".join(text[start:end] for start, end in zip([0, *ends[own]], [*starts[own], None]))
             merged = lists(bounds, structs(start=starts, end=ends))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": sizes, "spans": merged, "kept": texts})
+            columns = {"doc_id": rows["doc_id"], "n_bytes": sizes, "spans": merged, "kept": texts}
+            if "word_spans" in rows.schema.names:
+                bounds, starts, ends = _merged(rows["word_spans"], sizes)
+                columns["word_spans"] = lists(bounds, structs(start=starts, end=ends))
+            yield pa.record_batch(columns)
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, *, collection_bytes: int = 2**19, work_folder: str | None = None
+    documents: DataFrame,
+    length: int = 400,
+    *,
+    report_words: int | None = None,
+    collection_bytes: int = 2**19,
+    work_folder: str | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a ``length``-byte string which also starts elsewhere in the input.
 
@@ -193,6 +247,10 @@ def remove_repeats(
     row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as half-open offsets into the UTF-8 bytes,
     and the bytes ``kept``. These stay binary, since a span may end inside a character.
 
+    ``report_words`` adds ``word_spans``: the maximal runs, as half-open word numbers, covered by sequences of that many
+    words which also start elsewhere in the input. Words lie between ASCII white space and compare exactly. These runs
+    are only reported, and do not change what is removed.
+
     ``collection_bytes`` sizes a task's unit of work and never changes the result. Its files go to a new folder under
     ``work_folder``, a URI that PyArrow can write to, by default under ``spark.checkpoint.dir``.
 
@@ -203,11 +261,18 @@ def remove_repeats(
     rows = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("content"))
     # The id keeps the many copies of one text from sharing a join key, and the text tells rows with one id apart.
     rows = rows.withColumn("key", _digest(F.concat(F.format_string("%s:", "doc_id").cast("binary"), "content")))
-    texts = rows.where(F.length("content") >= length).select("key", "content", F.lit(1).alias("copies"))
     result_folder = scratch_folder(spark)
-    with scratch_scope():
-        folder = work_folder or Location(spark, scratch_folder(spark)).absolute()
-        spans = _repeated_spans(texts, length, ceil(length / 5), collection_bytes, folder)
-        spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        spans = store(spans, f"{result_folder}/spans")
-    return rows.join(spans, "key", "left").drop("key").mapInArrow(_remove, _REMAINDERS)
+
+    def stored_spans(name: str, window: int, in_words: bool) -> DataFrame:
+        texts = rows.where(F.length("content") >= window).select("key", "content", F.lit(1).alias("copies"))
+        with scratch_scope():
+            folder = work_folder or Location(spark, scratch_folder(spark)).absolute()
+            spans = _repeated_spans(texts, window, ceil(window / 5), in_words, collection_bytes, folder)
+            spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias(name))
+            return store(spans, f"{result_folder}/{name}")
+
+    found, schema = rows.join(stored_spans("spans", length, in_words=False), "key", "left"), _REMAINDERS
+    if report_words:
+        found = found.join(stored_spans("word_spans", report_words, in_words=True), "key", "left")
+        schema += f", word_spans {_SPANS}"
+    return found.drop("key").mapInArrow(_remove, schema)
