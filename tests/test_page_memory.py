@@ -84,3 +84,23 @@ def test_crawled_pages_reach_python_in_small_batches(plain_session, tmp_path, mo
     )
     cleaned = collect.crawl_and_clean(plain_session, source, str(tmp_path / "target")).rows
     assert sorted(row["restaurant_name"] for row in rows_of(cleaned)) == sorted(NAMES)
+
+
+@pytest.mark.parametrize(
+    ("job", "written"), [(collect.queue_articles, 1), (collect.quarantine_cards, 0)], ids=["queue", "quarantine"]
+)
+def test_pages_read_during_a_table_write_reach_python_in_small_batches(
+    plain_session, tmp_path, monkeypatch, job, written
+):
+    monkeypatch.setattr(articles, "from_html", from_small_batches)
+    source = write_tables(
+        tmp_path / "source",
+        crawl_runs=[{"crawl_id": 1, "base_url": "/archive", "start_page": 1, "end_page": 1}],
+        archive_pages=[
+            {"capture_id": 1, "crawl_id": 1, "fetched_at": at(0), "url": "/archive", "http_status": 200}
+            | {"html": markup.archive("/never-captured")}
+        ],
+        article_pages=large_articles(),
+    )
+    assert job(plain_session, source, str(tmp_path / "target")).rows.count() == written
+    assert plain_session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
